@@ -1,0 +1,108 @@
+"""Scores per account: the chance of being locked, and of going dormant."""
+
+from datetime import datetime, timedelta
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from gatebook.functions.states import failed, flag, outcome_counts, succeeded, summed_counts
+from gatebook.functions.times import date_of, duration_text, in_period, micros, micros_between, time_literal
+from gatebook.models.classifier import feature_array, fit_classifier, log_odds, probability
+from gatebook.plans.scratch import materialize
+from gatebook.schema import ADMIN_ROLE
+
+FOLDS = 3
+BURST = timedelta(minutes=15)
+BURST_SIZES = (2, 3, 5)
+RECENT_DAYS = (7, 14, 30, 60)
+
+_MICROS_PER_DAY = micros(timedelta(days=1))
+
+
+def lockout_risk(users: DataFrame, logs: DataFrame) -> DataFrame:
+    """``(user_id, locked, risk_score)``: how much each account's login history looks like a locked one's.
+
+    The accounts are split into folds, and each is scored by the model learned from the others. An unlocked
+    account with a high score is thus one to review, not one that the model has memorised.
+    """
+    failures = F.col("failures")
+    history = (
+        logs.groupBy("user_id", F.window("attempted_at", duration_text(BURST)))
+        .agg(*outcome_counts())
+        .groupBy("user_id")
+        .agg(
+            *summed_counts(),
+            F.max("failures").alias("largest_burst"),
+            *(F.count_if(failures >= size).alias(f"bursts_of_{size}") for size in BURST_SIZES),
+            F.max(F.when(failures > 0, F.col("window.start"))).alias("last_failure"),
+            F.max(F.when(failures >= BURST_SIZES[1], F.col("window.start"))).alias("last_burst"),
+            F.max(F.when(F.col("successes") > 0, F.col("window.start"))).alias("last_success"),
+        )
+    )
+    last_entry = F.coalesce("last_success", "created_at")
+    features = [
+        F.col("role") == ADMIN_ROLE,
+        F.col("attempts").isNull(),
+        F.col("last_success").isNull(),
+        F.log1p("successes"),
+        F.log1p("failures"),
+        F.log1p("largest_burst"),
+        *(F.log1p(f"bursts_of_{size}") for size in BURST_SIZES),
+        *(F.col(f"bursts_of_{size}") > 0 for size in BURST_SIZES),
+        F.col("last_burst") > last_entry,
+        F.log1p(F.greatest(micros_between(last_entry, F.col("last_failure")) / _MICROS_PER_DAY, F.lit(0))),
+    ]
+    fold = F.col("fold")
+    examples = materialize(
+        users.join(history, "user_id", "left").select(
+            "user_id",
+            flag("is_locked_out").alias("locked"),
+            F.pmod(F.xxhash64("user_id"), F.lit(FOLDS)).alias("fold"),
+            feature_array(features),
+        )
+    )
+    models = [fit_classifier(examples.filter(fold != held_out), "locked", len(features)) for held_out in range(FOLDS)]
+    score = F.coalesce(*(F.when(fold == held_out, probability(model)) for held_out, model in enumerate(models)))
+    return examples.select("user_id", "locked", score.alias("risk_score"))
+
+
+def dormancy_risk(users: DataFrame, logs: DataFrame, cutoff: datetime, horizon: timedelta) -> DataFrame:
+    """``(user_id, went_dormant, dormancy_score)`` for the accounts with a success before ``cutoff``.
+
+    The score is the chance of no success in the ``horizon`` from ``cutoff``. It is learned by asking the same
+    question one horizon earlier, so it uses nothing from ``cutoff`` on. ``went_dormant`` is what the log shows.
+    """
+    at, asked_at = F.col("attempted_at"), F.col("asked_at")
+    before = at < asked_at
+    recent = {days: before & (at >= asked_at - F.lit(timedelta(days=days))) for days in RECENT_DAYS}
+    history = (
+        logs.filter(in_period("attempted_at", None, cutoff + horizon))
+        .withColumn("asked_at", F.explode(F.array(time_literal(cutoff - horizon), time_literal(cutoff))))
+        .groupBy("user_id", "asked_at")
+        .agg(
+            (F.count_if(succeeded() & ~before) == 0).alias("went_dormant"),
+            F.count_if(before).alias("attempts"),
+            F.count_if(before & succeeded()).alias("successes"),
+            F.min(F.when(before & succeeded(), at)).alias("first_success"),
+            F.max(F.when(before & succeeded(), at)).alias("last_success"),
+            F.max(F.when(before & failed(), at)).alias("last_failure"),
+            *(F.count_if(within & succeeded()).alias(f"successes_{days}") for days, within in recent.items()),
+        )
+        .filter(F.col("successes") > 0)
+    )
+    valid_share = micros_between(asked_at, F.col("valid_to")) / micros(horizon)
+    features = [
+        F.col("role") == ADMIN_ROLE,
+        F.col("valid_to") <= asked_at,
+        F.greatest(F.least(valid_share, F.lit(1)), F.lit(0)),
+        F.log1p("successes"),
+        log_odds(F.col("successes"), F.col("attempts")),
+        date_of("last_failure") > date_of("last_success"),
+        *(F.log1p(micros_between(F.col(n), asked_at) / _MICROS_PER_DAY) for n in ("first_success", "last_success")),
+        *(F.log1p(f"successes_{days}") for days in RECENT_DAYS),
+    ]
+    described = history.join(users.select("user_id", "role", "valid_to"), "user_id")
+    examples = materialize(described.select("user_id", "asked_at", "went_dormant", feature_array(features)))
+    is_current = asked_at == time_literal(cutoff)
+    model = fit_classifier(examples.filter(~is_current), "went_dormant", len(features))
+    return examples.filter(is_current).select("user_id", "went_dormant", probability(model).alias("dormancy_score"))
