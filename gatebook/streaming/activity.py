@@ -9,7 +9,7 @@ from gatebook.functions.states import failed
 from gatebook.functions.times import micros
 from gatebook.operators.logins import login_timeseries
 from gatebook.sources.batches import AppendTable, UpsertTable
-from gatebook.streaming.runner import EVENT_TIME, Destination, run_stream, run_until_settled, with_watermark
+from gatebook.streaming.runner import EVENT_TIME, Destination, run_until_settled, run_with_updates, with_watermark
 
 
 def stream_login_counts(
@@ -26,7 +26,7 @@ def stream_login_counts(
         "window_start timestamp_ntz, window_end timestamp_ntz, attempts bigint, successes bigint, failures bigint",
         keys=["window_start"],
     )
-    run_stream(login_timeseries(logs, size, slide), destination, counts.write, mode="update")
+    run_with_updates(login_timeseries(logs, size, slide), destination, counts.write)
     return counts.read()
 
 

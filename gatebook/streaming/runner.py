@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from gatebook.functions.times import duration_text, epoch_micros, micros
-from gatebook.plans.scratch import scratch_scope
+from gatebook.plans.scratch import ScratchTable, scratch_scope
 from gatebook.sources.folders import Folder
 
 EVENT_TIME = "event_time"
