@@ -1,6 +1,7 @@
 """Values that only the holder of a secret can compute: aliases and verification tokens."""
 
 import hashlib
+import secrets
 
 import pyarrow as pa
 from pyspark.sql import Column, SparkSession
@@ -34,11 +35,12 @@ class KeyedHash:
         inner = F.unhex(F.sha2(F.concat(F.substring(pads, 1, _BLOCK_BYTES), message), 256))
         return F.sha2(F.concat(F.substring(pads, _BLOCK_BYTES + 1, _BLOCK_BYTES), inner), 256)
 
-    def token(self, value: Column) -> Column:
-        """An unguessable 8-4-4-4-12 token for ``value``.
 
-        Spark's ``uuid()`` comes from a seeded generator and is not fit for secrets. These tokens are, and a
-        retried task produces the same ones.
-        """
-        digest = self.hex_digest("token", value)
-        return F.regexp_replace(digest, "^(.{8})(.{4})(.{4})(.{4})(.{12}).*", "$1-$2-$3-$4-$5")
+def random_tokens(spark: SparkSession, id_column: str = "user_id") -> Column:
+    """A fresh, unguessable 8-4-4-4-12 token for each value of ``id_column``.
+
+    Spark's ``uuid()`` comes from a seeded generator and is not fit for secrets. These tokens are keyed by
+    random bytes that are never stored, and a retried task still produces the same ones.
+    """
+    digest = KeyedHash(spark, secrets.token_bytes()).hex_digest("token", F.col(id_column))
+    return F.regexp_replace(digest, "^(.{8})(.{4})(.{4})(.{4})(.{12}).*", "$1-$2-$3-$4-$5")

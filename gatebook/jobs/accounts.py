@@ -1,16 +1,16 @@
 """Jobs that publish the next snapshot of the account table beside the old one."""
 
-from collections.abc import Callable
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gatebook.functions.keyed import random_tokens
 from gatebook.functions.times import in_period
+from gatebook.operators import contacts, lifecycle
 from gatebook.operators.constraints import REASONS, is_valid
 from gatebook.operators.deletion import deletion_outcomes, purge_outcomes
 from gatebook.operators.ingest import check_keyed_rows, judge_batch, winning_imports
-from gatebook.operators.lifecycle import maintain_accounts
 from gatebook.operators.lockouts import detect_lockouts
 from gatebook.plans.joins import replace_rows
 from gatebook.schema import ROW_REF, USERS
@@ -18,12 +18,6 @@ from gatebook.sources.files import read_input
 from gatebook.sources.warehouse import Warehouse
 
 
-def update_accounts(warehouse: Warehouse, run_name: str, update: Callable[..., DataFrame], *inputs) -> DataFrame:
-    """Publish ``update(users, *inputs)`` as the next snapshot and return it. It must not add accounts."""
-    with warehouse.run(run_name) as run:
-        return run.publish_users(update(warehouse.users(), *inputs))
-
-
 def load_accounts(warehouse: Warehouse, run_name: str, signups_path: str, as_of: datetime) -> DataFrame:
     """Add a batch of sign-ups under every declared rule, and return the decision on each row.
 
@@ -56,6 +50,49 @@ def upsert_accounts(warehouse: Warehouse, run_name: str, imports_path: str) -> D
     return snapshot.join(changed.select("user_id", "action"), "user_id", "left").fillna({"action": "kept"})
 
 
+def apply_changes(warehouse: Warehouse, run_name: str, changes_path: str) -> DataFrame:
+    """Merge a feed of contact edits, and return the new snapshot."""
+    changes = read_input(warehouse.spark, "profile_changes", changes_path)
+    with warehouse.run(run_name) as run:
+        return run.publish_users(contacts.apply_changes(warehouse.users(), changes))
+
+
+def issue_tokens(
+    warehouse: Warehouse, run_name: str, as_of: datetime, ttl: timedelta, token: Column | None = None
+) -> DataFrame:
+    """Give a token to every unverified account that has no live one, and return the new snapshot.
+
+    ``token`` is the source of the values. By default they are random.
+    """
+    source = random_tokens(warehouse.spark) if token is None else token
+    with warehouse.run(run_name) as run:
+        return run.publish_users(lifecycle.issue_tokens(warehouse.users(), source, ttl, as_of))
+
+
+def verify_accounts(warehouse: Warehouse, run_name: str, submissions_path: str) -> DataFrame:
+    """Verify the accounts that submitted their token in time, and return the new snapshot."""
+    submissions = read_input(warehouse.spark, "token_submissions", submissions_path)
+    with warehouse.run(run_name) as run:
+        return run.publish_users(lifecycle.verify_accounts(warehouse.users(), submissions))
+
+
+def apply_lockouts(
+    warehouse: Warehouse,
+    run_name: str,
+    as_of: datetime,
+    threshold: int,
+    window: timedelta,
+    since: datetime | None = None,
+) -> DataFrame:
+    """Lock the accounts that failed ``threshold`` times within ``window``, and return the new snapshot.
+
+    With ``since``, only lockouts from then on count and older days of the log are not read.
+    """
+    with warehouse.run(run_name) as run:
+        lockouts = _lockouts(warehouse, threshold, window, since)
+        return run.publish_users(lifecycle.apply_lockouts(warehouse.users(), lockouts, as_of))
+
+
 def nightly_account_maintenance(
     warehouse: Warehouse,
     run_name: str,
@@ -72,9 +109,8 @@ def nightly_account_maintenance(
     submissions = read_input(warehouse.spark, "token_submissions", submissions_path)
 
     def changes() -> DataFrame:
-        logs = warehouse.login_logs(start=None if since is None else since - window)
-        lockouts = detect_lockouts(logs, threshold, window).filter(in_period("attempted_at", since, None))
-        return maintain_accounts(users, submissions, lockouts, as_of).filter(F.col("actions") != "")
+        lockouts = _lockouts(warehouse, threshold, window, since)
+        return lifecycle.maintain_accounts(users, submissions, lockouts, as_of).filter(F.col("actions") != "")
 
     with warehouse.run(run_name) as run:
         users = warehouse.users()
@@ -113,6 +149,11 @@ def purge_and_erase(warehouse: Warehouse, run_name: str, requests_path: str, cut
     return decisions
 
 
+def _lockouts(warehouse: Warehouse, threshold: int, window: timedelta, since: datetime | None) -> DataFrame:
+    logs = warehouse.login_logs(start=None if since is None else since - window)
+    return detect_lockouts(logs, threshold, window).filter(in_period("attempted_at", since, None))
+
+
 def _without_deleted(users: DataFrame, decisions: DataFrame) -> DataFrame:
     return users.join(decisions.filter(F.col("outcome") == "deleted"), "user_id", "left_anti")
 

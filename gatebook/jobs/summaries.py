@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 
 from gatebook.functions.states import outcome_counts, summed_counts
 from gatebook.functions.times import date_of
-from gatebook.operators.privacy import pseudonymise_logs
 from gatebook.operators.sketches import daily_sketches, distinct_rollup, email_filter
 from gatebook.plans.frames import union_all
 from gatebook.plans.scratch import ScratchTable
 from gatebook.sources.batches import AppendTable, UpsertTable
-from gatebook.sources.files import DAY, write_by_day
+from gatebook.sources.files import DAY, read_files
+from gatebook.sources.warehouse import Warehouse
 
 
 class _IncrementalTable(ABC):
@@ -102,15 +102,22 @@ class DailySketches(_IncrementalTable):
         self._table.write(daily_sketches(fresh), highest_id)
 
 
-def store_email_filter(users: DataFrame, path: str) -> DataFrame:
-    """Write the Bloom filter of the account emails to the new folder ``path`` and return it as stored."""
-    words = email_filter(users)
-    words.sortWithinPartitions("word").write.parquet(path)
-    return users.sparkSession.read.schema(words.schema).parquet(path)
+def update_daily_summary(warehouse: Warehouse, output: str) -> DataFrame:
+    """Bring the table of logins per day and account at ``output`` up to date, and return it."""
+    summary = DailySummary(warehouse.spark, output)
+    summary.load(warehouse.login_logs())
+    return summary.read()
 
 
-def export_pseudonymised_log(logs: DataFrame, secret: bytes, path: str) -> DataFrame:
-    """Write the log with aliases, by attempt date, to the new folder ``path`` and return it as stored."""
-    aliased = pseudonymise_logs(logs, secret)
-    write_by_day(aliased, path)
-    return logs.sparkSession.read.schema(aliased.schema).parquet(path).select(aliased.columns)
+def update_daily_sketches(warehouse: Warehouse, output: str) -> DataFrame:
+    """Bring the daily sketches at ``output`` up to date, and return the estimates that they give."""
+    sketches = DailySketches(warehouse.spark, output)
+    sketches.load(warehouse.login_logs())
+    return sketches.rollup()
+
+
+def store_email_filter(warehouse: Warehouse, output: str) -> DataFrame:
+    """Write the Bloom filter of the account emails to the new folder ``output``, and return it as stored."""
+    words = email_filter(warehouse.users())
+    words.sortWithinPartitions("word").write.parquet(output)
+    return read_files(warehouse.spark, output, words.schema)

@@ -50,25 +50,27 @@ def judge_batch(
     """
     if spec.foreign_key and parent is None:
         raise ValueError(f"{spec.name} needs its parent table to check {spec.foreign_key}")
-    rows = _with_all_reasons(conform(batch, spec, as_of), existing, spec, parent)
+    checked = _check_alone(conform(batch, spec, as_of), spec, parent)
+    rows = _check_keys(checked, existing, spec)
     if spec.identity not in batch.columns:
         if last_id is None:
             last_id = existing.agg(F.max(spec.identity)).first()[0] or 0
-        rows = assign_identity(materialize(rows), spec.identity, [ROW_REF], last_id, where=is_valid())
+        verdicts = materialize(rows.select(ROW_REF, REASONS))
+        numbered = assign_identity(verdicts, spec.identity, [ROW_REF], last_id, where=is_valid())
+        rows = checked.drop(REASONS).join(numbered, ROW_REF)
     return rows.select(ROW_REF, *spec.names, REASONS)
 
 
-def _with_all_reasons(
-    rows: DataFrame, existing: DataFrame, spec: TableSpec, parent: DataFrame | None
-) -> DataFrame:
+def _check_alone(rows: DataFrame, spec: TableSpec, parent: DataFrame | None) -> DataFrame:
     """Rows are checked alone before they compete for keys, so an invalid row never displaces a valid one."""
     rules = type_rules(rows, spec) + row_rules(rows, spec)
-    has_ids = spec.identity in rows.columns
-    if has_ids:
+    if spec.identity in rows.columns:
         rules.append(not_null_rule(rows, spec.identity))
-    rows = with_reasons(rows, rules, parent, spec.foreign_key).drop(TYPE_ERRORS)
-    if has_ids:
-        rows = materialize(rows)
+    return materialize(with_reasons(rows, rules, parent, spec.foreign_key).drop(TYPE_ERRORS))
+
+
+def _check_keys(rows: DataFrame, existing: DataFrame, spec: TableSpec) -> DataFrame:
+    if spec.identity in rows.columns:
         nearby = within_key_range(existing, rows.filter(is_valid()), spec.identity)
         rows = _reject_repeats(rows, nearby, F.col(spec.identity), f"primary_key:{spec.identity}")
     if spec.unique:
@@ -96,7 +98,7 @@ def judge_export_lines(lines: DataFrame, logs: DataFrame, users: DataFrame) -> D
         F.col("_fields").isNull().alias("_malformed"),
         *(F.nullif(F.col("_fields")[place], F.lit("")).alias(name) for place, name in enumerate(LOGIN_LOGS.names)),
     )
-    judged = _with_all_reasons(coerce_types(split, LOGIN_LOGS), logs, LOGIN_LOGS, users)
+    judged = _check_keys(_check_alone(coerce_types(split, LOGIN_LOGS), LOGIN_LOGS, users), logs, LOGIN_LOGS)
     reasons = F.when(F.col("_malformed"), "malformed").otherwise(F.col(REASONS))
     return judged.select(*lines.columns, *LOGIN_LOGS.names, reasons.alias(REASONS))
 

@@ -45,7 +45,7 @@ def _lockout() -> _Update:
 def issue_tokens(users: DataFrame, token: Column, ttl: timedelta, as_of: datetime) -> DataFrame:
     """Give each unverified account without a live token the value of ``token``, and add ``token_issued``.
 
-    The caller chooses the source of tokens; :meth:`gatebook.functions.keyed.KeyedHash.token` is a safe one.
+    The caller chooses the source of tokens; :func:`gatebook.functions.keyed.random_tokens` is a safe one.
     """
     issue = _Update(
         F.col("token_issued"),

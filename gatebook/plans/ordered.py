@@ -10,13 +10,14 @@ input that is expensive to compute.
 """
 
 import json
+import operator
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from itertools import groupby
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 MAX_SLICES = 8192
 SLICES_PER_PARTITION = 4
@@ -118,46 +119,61 @@ def scan_before(rows: DataFrame, keys: Sequence[str], position: str, **steps: Ru
 
 
 class _Cuts:
-    """At most ``2 * MAX_SLICES`` sorted points ``(key hash, *order)`` at which busy keys are cut."""
+    """At most ``2 * MAX_SLICES`` sorted points ``(key hash, *order)`` at which busy keys are cut.
+
+    They are held as one constant array per column, so comparing a row with a cut allocates nothing.
+    """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]):
         self.keys, self.order = keys, order
         self._key_hash = F.xxhash64(F.lit(0), *keys)
-        self._point = F.struct(_KEY_HASH, *order)
         points = rows.select(self._key_hash.alias(_KEY_HASH), *order)
         cuts = [
             cut
             for _, samples in groupby(_sorted_sample(points), key=lambda sample: sample[_KEY_HASH])
             for cut in list(samples)[SAMPLES_PER_SLICE::SAMPLES_PER_SLICE]
         ]
-        as_text = StructType([StructField(name, StringType()) for name in points.columns])
-        parsed = F.from_json(F.lit(json.dumps(cuts)), ArrayType(as_text))
-        self._cuts = parsed.cast(ArrayType(points.schema.toNullable()))
         self._count = len(cuts)
-        self.busy_hashes = sorted({int(cut[_KEY_HASH]) for cut in cuts})
+        self.is_busy = F.col(_KEY_HASH).isin({int(cut[_KEY_HASH]) for cut in cuts}) if cuts else F.lit(False)
+        self._arrays = {
+            name: F.from_json(F.lit(json.dumps([cut[name] for cut in cuts])), "array<string>").cast(f"array<{kind}>")
+            for name, kind in points.dtypes
+        }
 
     def slice(self, rows: DataFrame) -> DataFrame:
-        """Add each row's slice: the number of cuts at or before it, found by bisection."""
-        sliced = rows.withColumns({_KEY_HASH: self._key_hash, _SLICE: F.lit(0)})
-        for power in reversed(range(self._count.bit_length())):
-            further = F.col(_SLICE) + 2**power
-            passed = F.get(self._cuts, further - 1) <= self._point
-            sliced = sliced.withColumn(_SLICE, F.when(passed, further).otherwise(F.col(_SLICE)))
-        return sliced
+        """Add each row's slice: for a busy key the index of the last cut that it has reached, else -1.
+
+        The bisection is one expression. As a chain of projections, the optimizer would expand it exponentially.
+        """
+        before_all = F.lit(-1)
+        strides = F.lit([2**power for power in reversed(range(max(self._count, 1).bit_length()))])
+        last_reached = F.aggregate(
+            strides, before_all, lambda cut, stride: F.when(self._has_reached(cut + stride), cut + stride).otherwise(cut)
+        )
+        hashed = rows.withColumn(_KEY_HASH, self._key_hash)
+        return hashed.withColumn(_SLICE, F.when(self.is_busy, last_reached).otherwise(before_all))
 
     def is_on_cut(self) -> Column:
         """Whether a sliced row equals the cut that opens its slice."""
-        return F.get(self._cuts, F.col(_SLICE) - 1).eqNullSafe(self._point)
+        equal = [F.get(cuts, F.col(_SLICE)).eqNullSafe(F.col(name)) for name, cuts in self._arrays.items()]
+        return reduce(operator.and_, equal)
+
+    def _has_reached(self, index: Column) -> Column:
+        """Whether cut ``index`` exists and sorts at or before the row, nulls first."""
+        reached = F.lit(True)
+        for name, cuts in reversed(self._arrays.items()):
+            cut, value = F.get(cuts, index), F.col(name)
+            reached = F.when(cut.eqNullSafe(value), reached).otherwise(F.coalesce(cut < value, cut.isNull()))
+        return (index < self._count) & reached
 
 
-def _sorted_sample(points: DataFrame) -> list[dict[str, str | None]]:
+def _sorted_sample(points: DataFrame) -> list[Row]:
     """About ``SAMPLES_PER_SLICE`` points per slice, in order. As text, they keep every microsecond."""
     partitions = int(points.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     wanted = min(partitions * SLICES_PER_PARTITION, MAX_SLICES) * SAMPLES_PER_SLICE
     sample = points.sample(wanted / max(points.count(), wanted), seed=0)
     bounded = sample.orderBy(points.columns).limit(2 * wanted)
-    as_text = bounded.select([F.col(name).cast("string") for name in points.columns])
-    return [point.asDict() for point in as_text.collect()]
+    return bounded.select([F.col(name).cast("string") for name in points.columns]).collect()
 
 
 def _evaluate(
@@ -172,7 +188,7 @@ def _evaluate(
     carried = {name: f"_carried_{name}" for name in steps}
     slice_keys = {name: f"_summary_{name}" for name in (*cuts.keys, _SLICE)}
     summaries = (
-        sliced.filter(F.col(_KEY_HASH).isin(cuts.busy_hashes))
+        sliced.filter(cuts.is_busy)
         .groupBy(_KEY_HASH, *slice_keys)
         .agg(
             F.min(cuts.order[0]).alias("_first"),

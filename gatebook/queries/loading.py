@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gatebook.jobs import accounts as account_jobs
+from gatebook.jobs import exports
 from gatebook.jobs import logs as log_jobs
 from gatebook.operators import conform, ingest
 from gatebook.operators.constraints import REASONS, is_valid
 from gatebook.plans.frames import union_all
 from gatebook.plans.scratch import scratch_folder
 from gatebook.queries.settings import AS_OF
-from gatebook.queries.tables import TRIAL_RUN, input_path, logs, raw, sandbox, users
+from gatebook.queries.tables import TRIAL_RUN, input_path, raw, sandbox, users
 from gatebook.schema import LOGIN_LOGS, ROW_REF, USERS, Kind
 from gatebook.sources import files
 from gatebook.sources.warehouse import Warehouse
@@ -122,13 +123,24 @@ def scan_login_logs(
 
 def users_snapshot_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the account table as Parquet, CSV and JSON snapshots, and return each as read back."""
-    snapshots = scratch_folder(spark, "snapshots")
-    read_back = []
-    for file_format in files.FORMATS:
-        path = (snapshots / file_format).path
-        files.write_table(users(spark, data_dir), USERS, path, file_format)
-        read_back.append(files.scan_users(spark, path, file_format).select(F.lit(file_format).alias("file_format"), "*"))
-    return union_all(read_back)
+    warehouse = Warehouse(spark, data_dir)
+    return union_all(
+        exports.export_users(warehouse, scratch_folder(spark, "snapshot").path, file_format).select(
+            F.lit(file_format).alias("file_format"), "*"
+        )
+        for file_format in files.FORMATS
+    )
+
+
+def write_table(spark: SparkSession, data_dir: str, file_format: str = "csv") -> DataFrame:
+    """Write both stored tables as files, and count the rows read back from the snapshot and from each day."""
+    warehouse = Warehouse(spark, data_dir)
+    read_back = {
+        USERS.name: exports.export_users(warehouse, scratch_folder(spark, "snapshot").path, file_format),
+        LOGIN_LOGS.name: exports.export_login_logs(warehouse, scratch_folder(spark, "log").path, file_format),
+    }
+    rows = union_all(table.withColumn("table_name", F.lit(name)) for name, table in read_back.items())
+    return rows.groupBy("table_name", files.DAY).agg(F.count("*").alias("stored_rows"))
 
 
 def login_logs_store_and_scan(
@@ -139,5 +151,5 @@ def login_logs_store_and_scan(
 ) -> DataFrame:
     """Store the whole log with one folder per day, and read a time range back from just its days."""
     path = scratch_folder(spark, "log").path
-    files.write_table(logs(spark, data_dir), LOGIN_LOGS, path)
+    files.write_table(Warehouse(spark, data_dir).login_logs(), LOGIN_LOGS, path)
     return files.scan_login_logs(spark, path, start=start, end=end)

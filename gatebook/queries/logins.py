@@ -5,11 +5,12 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gatebook.jobs import summaries
+from gatebook.jobs import exports, summaries
 from gatebook.operators import constraints, engagement, logins, matching, sketches
 from gatebook.plans.scratch import scratch_folder
 from gatebook.queries.tables import logs, raw, users
 from gatebook.schema import ROW_REF
+from gatebook.sources.warehouse import Warehouse
 
 # Public, and so only good for seeing what an export looks like. The export job has no default secret.
 PREVIEW_SECRET = b"preview"
@@ -81,14 +82,12 @@ def incremental_daily_summary(spark: SparkSession, data_dir: str, loads: int = 3
 
 def pseudonymised_log_export(spark: SparkSession, data_dir: str, secret: bytes = PREVIEW_SECRET) -> DataFrame:
     """The log as exported for analysts: stable aliases for accounts and addresses, and no emails."""
-    return summaries.export_pseudonymised_log(logs(spark, data_dir), secret, scratch_folder(spark, "export").path)
+    return exports.export_pseudonymised_log(Warehouse(spark, data_dir), scratch_folder(spark, "export").path, secret)
 
 
 def approx_distinct_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated accounts and addresses per day, week, month and overall, from stored daily sketches."""
-    daily = summaries.DailySketches(spark, scratch_folder(spark, "sketches").path)
-    daily.load(logs(spark, data_dir))
-    return daily.rollup()
+    return summaries.update_daily_sketches(Warehouse(spark, data_dir), scratch_folder(spark, "sketches").path)
 
 
 def approx_retry_gap_quantiles(
@@ -100,5 +99,5 @@ def approx_retry_gap_quantiles(
 
 def approx_email_prescreen(spark: SparkSession, data_dir: str) -> DataFrame:
     """Screen front-end attempts against a stored filter of known emails that never turns an account away."""
-    known = summaries.store_email_filter(users(spark, data_dir), scratch_folder(spark, "emails").path)
+    known = summaries.store_email_filter(Warehouse(spark, data_dir), scratch_folder(spark, "emails").path)
     return sketches.prescreen_emails(raw(spark, data_dir, "login_attempts"), known).select(ROW_REF, "maybe_known")

@@ -1,37 +1,31 @@
 """Changes to the account table over an account's life, from verification to deletion."""
 
-import secrets
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gatebook.functions.keyed import KeyedHash
+from gatebook.functions.keyed import random_tokens
 from gatebook.jobs import accounts as jobs
-from gatebook.operators import contacts, lifecycle
-from gatebook.operators.lockouts import detect_lockouts
+from gatebook.operators import lifecycle
 from gatebook.queries.settings import AS_OF, LOCKOUT_THRESHOLD, LOCKOUT_WINDOW, LOG_RETENTION, TOKEN_LIFETIME
-from gatebook.queries.tables import TRIAL_RUN, input_path, logs, raw, sandbox, users
+from gatebook.queries.tables import TRIAL_RUN, input_path, sandbox, users
 
 
 def apply_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The next account snapshot after merging the contact edits; the latest edit per field wins."""
-    changes = raw(spark, data_dir, "profile_changes")
-    return jobs.update_accounts(sandbox(spark, data_dir), TRIAL_RUN, contacts.apply_changes, changes)
+    return jobs.apply_changes(sandbox(spark, data_dir), TRIAL_RUN, input_path(data_dir, "profile_changes"))
 
 
 def issue_tokens(
     spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, ttl: timedelta = TOKEN_LIFETIME
 ) -> DataFrame:
     """The account table with a fresh random token for every unverified account that has no live one."""
-    accounts = users(spark, data_dir)
-    token = KeyedHash(spark, secrets.token_bytes()).token(accounts["user_id"])
-    return lifecycle.issue_tokens(accounts, token, ttl, as_of)
+    return lifecycle.issue_tokens(users(spark, data_dir), random_tokens(spark), ttl, as_of)
 
 
 def verify_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The next account snapshot after verifying the accounts that submitted their token in time."""
-    submissions = raw(spark, data_dir, "token_submissions")
-    return jobs.update_accounts(sandbox(spark, data_dir), TRIAL_RUN, lifecycle.verify_accounts, submissions)
+    return jobs.verify_accounts(sandbox(spark, data_dir), TRIAL_RUN, input_path(data_dir, "token_submissions"))
 
 
 def clear_expired_tokens(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
@@ -52,8 +46,7 @@ def apply_lockouts(
     window: timedelta = LOCKOUT_WINDOW,
 ) -> DataFrame:
     """The next account snapshot after locking the accounts that failed too often in a short time."""
-    lockouts = detect_lockouts(logs(spark, data_dir), threshold, window)
-    return jobs.update_accounts(sandbox(spark, data_dir), TRIAL_RUN, lifecycle.apply_lockouts, lockouts, as_of)
+    return jobs.apply_lockouts(sandbox(spark, data_dir), TRIAL_RUN, as_of, threshold, window)
 
 
 def nightly_account_maintenance(

@@ -9,6 +9,7 @@ from pyspark.sql.types import DateType, StructType
 
 from gatebook.functions.times import date_of, in_period
 from gatebook.schema import INPUT_SCHEMAS, LOGIN_LOGS, USERS, TableSpec
+from gatebook.session import overriding
 
 FORMATS = ("parquet", "csv", "json")
 DAY = "attempt_date"
@@ -85,11 +86,13 @@ def write_table(rows: DataFrame, spec: TableSpec, path: str, file_format: str =
 def write_by_day(rows: DataFrame, path: str, file_format: str = "parquet", mode: str = "error") -> None:
     """Write ``rows`` with one folder per ``attempt_date``, which is derived from ``attempted_at`` if absent.
 
-    Rebalancing gives a quiet day one file and spreads a busy day over many tasks.
+    Rebalancing gives a quiet day one file and spreads a busy day over many tasks. A small batch over many days
+    is spread over all cores as well, because its cost lies in opening the files.
     """
     dated = rows if DAY in rows.columns else rows.withColumn(DAY, date_of("attempted_at"))
     writer = dated.hint("rebalance", DAY).write.partitionBy(DAY).mode(mode)
-    writer.format(file_format).options(**_WRITE_OPTIONS[_known_format(file_format)]).save(path)
+    with overriding(rows.sparkSession, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1b"}):
+        writer.format(file_format).options(**_WRITE_OPTIONS[_known_format(file_format)]).save(path)
 
 
 def _known_format(file_format: str) -> str:

@@ -1,7 +1,6 @@
 """Starting streams, handing their batches to a writer, and ending them without losing what they hold."""
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import timedelta
 
@@ -12,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from gatebook.functions.times import duration_text, epoch_micros, micros
 from gatebook.plans.scratch import ScratchTable, scratch_scope
+from gatebook.session import overriding
 from gatebook.sources.folders import Folder
 
 EVENT_TIME = "event_time"
@@ -24,9 +24,6 @@ _EVENT_TIME_SHIFT = timedelta(days=730_485)
 _CLOSED = "closed"
 _PROGRESS_CHECK_SECONDS = 5
 
-# Merging sessions before the shuffle keeps a busy key's rows out of a single task.
-_STREAM_SETTINGS = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
-
 
 class LateRowsError(RuntimeError):
     """Rows came later than the stream's delay allows, so its results are no longer whole."""
@@ -104,7 +101,13 @@ def _run(stream: DataFrame, destination: Destination, write: BatchWriter, mode:
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=duration_text(destination.poll))
-    with _settings(stream.sparkSession, _STREAM_SETTINGS):
+    settings = {
+        # Merging sessions before the shuffle keeps a busy key's rows out of a single task.
+        "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+        # An extra batch that only moves the watermark is wasted when everything is about to be released.
+        "spark.sql.streaming.noDataMicroBatches.enabled": "false" if destination.final else "true",
+    }
+    with overriding(stream.sparkSession, settings):
         query = writer.foreachBatch(write_batch).start()
     try:
         while not query.awaitTermination(_PROGRESS_CHECK_SECONDS):
@@ -135,16 +138,3 @@ def _computed_once(write: BatchWriter) -> BatchWriter:
 def _refuse_late_rows(query: StreamingQuery) -> None:
     if any(state.numRowsDroppedByWatermark for progress in query.recentProgress for state in progress.stateOperators):
         raise LateRowsError("rows arrived after their results were written; replay the input with a longer delay")
-
-
-@contextmanager
-def _settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """A query copies the session's settings when it starts, so the caller's can be put back right after."""
-    before = {name: spark.conf.get(name) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)

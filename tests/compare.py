@@ -5,11 +5,8 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
 
-from gatebook.schema import INPUT_SCHEMAS, LOGIN_LOGS, USERS
-
-SCHEMAS = {USERS.name: USERS.schema, LOGIN_LOGS.name: LOGIN_LOGS.schema, **INPUT_SCHEMAS}
+from tests.builders import SCHEMAS, sorted_rows
 
 
 def run_sql(data_dir: Path | str, statement: str) -> pa.Table:
@@ -20,27 +17,22 @@ def run_sql(data_dir: Path | str, statement: str) -> pa.Table:
 
 
 def sql_rows(data_dir: Path | str, statement: str) -> list[tuple]:
-    return _sorted_rows(run_sql(data_dir, statement))
+    return sorted_rows(run_sql(data_dir, statement))
 
 
-def assert_matches_sql(result: DataFrame, data_dir: Path | str, statement: str) -> None:
+def assert_matches_sql(actual: pa.Table, data_dir: Path | str, statement: str) -> None:
     """Same columns, same types and the same rows in any order. Doubles may differ by rounding."""
-    actual, expected = result.toArrow(), run_sql(data_dir, statement)
-    assert _columns(actual) == _columns(expected)
-    for got, wanted in zip(_sorted_rows(actual), _sorted_rows(expected)):
+    expected = run_sql(data_dir, statement)
+    assert _columns(actual) == _columns(expected), f"got {_columns(actual)}, expected {_columns(expected)}"
+    for got, wanted in zip(sorted_rows(actual), sorted_rows(expected)):
         assert got == wanted or all(map(_close, got, wanted)), f"got {got}, expected {wanted}"
-    assert actual.num_rows == expected.num_rows
+    assert actual.num_rows == expected.num_rows, f"got {actual.num_rows} rows, expected {expected.num_rows}"
 
 
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, str(field.type)) for field in table.schema]
 
 
-def _sorted_rows(table: pa.Table) -> list[tuple]:
-    rows = zip(*(column.to_pylist() for column in table.columns))
-    return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
-
-
 def _close(got, wanted) -> bool:
     if isinstance(got, float) and isinstance(wanted, float):
         return math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-12)
