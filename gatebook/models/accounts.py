@@ -78,6 +78,7 @@ def dormancy_risk(users: DataFrame, logs: DataFrame, cutoff: datetime, horizon:
     history = (
         logs.filter(in_period("attempted_at", None, cutoff + horizon))
         .withColumn("asked_at", F.explode(F.array(time_literal(cutoff - horizon), time_literal(cutoff))))
+        .filter(at < asked_at + F.lit(horizon))
         .groupBy("user_id", "asked_at")
         .agg(
             (F.count_if(succeeded() & ~before) == 0).alias("went_dormant"),

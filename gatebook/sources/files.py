@@ -20,6 +20,8 @@ _TIME_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 _CSV_OPTIONS = {
     "header": "true",
     "escape": '"',
+    # Left unset, this is the NUL character, which would then be dropped from quoted text.
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",

@@ -1,9 +1,14 @@
 import os
+from contextlib import contextmanager
+from fnmatch import fnmatch
 from pathlib import Path
 
 import pytest
 
 from gatebook import build_session
+from gatebook.sources.folders import Folder
+from tests.builders import SCHEMAS
+from tests.odd_tables import write_odd_tables
 
 
 @pytest.fixture(scope="session")
@@ -31,3 +36,39 @@ def data_root() -> Path:
 @pytest.fixture(scope="session")
 def sample_dir(data_root) -> str:
     return str(data_root / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def odd_dir(tmp_path_factory) -> str:
+    return write_odd_tables(tmp_path_factory.mktemp("odd"))
+
+
+@pytest.fixture(scope="session")
+def odd_table(spark, odd_dir):
+    return lambda name: spark.read.schema(SCHEMAS[name]).parquet(f"{odd_dir}/{name}.parquet")
+
+
+class Stopped(Exception):
+    """Stands for the process being killed."""
+
+
+@pytest.fixture
+def stopped_before(monkeypatch):
+    """A context in which the code must get as far as publishing or marking a path that matches ``pattern``."""
+
+    @contextmanager
+    def stop(pattern: str):
+        def guarded(method):
+            def call(folder: Folder, name: str):
+                if fnmatch((folder / name).path, pattern):
+                    raise Stopped("stopped on purpose")
+                return method(folder, name)
+
+            return call
+
+        with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped on purpose"):
+            patch.setattr(Folder, "publishing", guarded(Folder.publishing))
+            patch.setattr(Folder, "mark", guarded(Folder.mark))
+            yield
+
+    return stop

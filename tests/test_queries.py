@@ -9,7 +9,6 @@ import pytest
 from gatebook import queries
 from tests.builders import write_tables
 from tests.compare import assert_matches_sql
-from tests.odd_tables import write_odd_tables
 
 QUERIES = queries.catalogue()
 STATEMENTS = queries.sql_statements()
@@ -23,11 +22,10 @@ class Outcome(NamedTuple):
 
 
 @pytest.fixture(scope="module", params=["sample", "odd", "empty"])
-def data_dir(request, sample_dir, tmp_path_factory) -> str:
-    if request.param == "sample":
-        return sample_dir
-    write = write_odd_tables if request.param == "odd" else write_tables
-    return write(tmp_path_factory.mktemp(request.param))
+def data_dir(request, tmp_path_factory) -> str:
+    if request.param == "empty":
+        return write_tables(tmp_path_factory.mktemp("empty"))
+    return request.getfixturevalue(f"{request.param}_dir")
 
 
 @pytest.fixture(scope="module")
