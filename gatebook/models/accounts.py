@@ -1,7 +1,9 @@
 """Scores per account: the chance of being locked, and of going dormant."""
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timedelta
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -61,7 +63,10 @@ def lockout_risk(users: DataFrame, logs: DataFrame) -> DataFrame:
             feature_array(features),
         )
     )
-    models = [fit_classifier(examples.filter(fold != held_out), "locked", len(features)) for held_out in range(FOLDS)]
+    training_sets = [examples.filter(fold != held_out) for held_out in range(FOLDS)]
+    fit = inheritable_thread_target(users.sparkSession)(lambda rows: fit_classifier(rows, "locked", len(features)))
+    with ThreadPoolExecutor(FOLDS) as pool:
+        models = list(pool.map(fit, training_sets))
     score = F.coalesce(*(F.when(fold == held_out, probability(model)) for held_out, model in enumerate(models)))
     return examples.select("user_id", "locked", score.alias("risk_score"))
 

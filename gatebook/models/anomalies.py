@@ -34,7 +34,7 @@ def login_anomaly_scores(logs: DataFrame, users: DataFrame) -> DataFrame:
     * Pace: how far the time since its last login lies in either tail, given its rate since it was created.
     """
     day_part = (F.hour("attempted_at") / DAY_PART_HOURS).cast("int")
-    successes = logs.filter(succeeded()).withColumn("day_part", day_part)
+    successes = logs.filter(succeeded()).drop("email", "is_success").withColumn("day_part", day_part)
     everyone = successes.agg(*(F.count_if(F.col("day_part") == part) + 1 for part in range(_DAY_PARTS))).first()
     usual = F.lit([count / sum(everyone) for count in everyone])[F.col("day_part")]
     history = with_history(

@@ -16,7 +16,6 @@ SCOPES = {
     "account": ["user_id"],
     "address": ["ip_address"],
     "device": ["user_id", "ip_address"],
-    "spelling": ["user_id", "email"],
 }
 
 # A failure this many seconds ago counts half as much as one just now.
@@ -26,7 +25,7 @@ RETRY_SECONDS = 300
 def failure_examples(logs: DataFrame, users: DataFrame) -> DataFrame:
     """``(log_id, attempted_at, failed, features)`` for every attempt, from strictly earlier attempts only."""
     history = with_history(
-        logs,
+        logs.drop("email"),
         SCOPES,
         attempts=running_count(),
         failures=running_count(failed()),

@@ -2,27 +2,21 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from gatebook.functions.times import epoch_micros
+from gatebook.plans.cuts import Cuts
 from gatebook.plans.ordered import Running, scan_before
 
 
-def with_history(logs: DataFrame, scopes: Mapping[str, Sequence[str | Column]], **steps: Running) -> DataFrame:
+def with_history(logs: DataFrame, scopes: Mapping[str, Sequence[str]], **steps: Running) -> DataFrame:
     """Add ``at``, the attempt's time in microseconds, and a column ``<scope>_<step>`` per scope and step.
 
-    A scope names the columns that attempts must share, such as the account or the address; only its last
-    may be text. A step may use ``at`` and ``is_success``, and sees strictly earlier attempts only, so no
-    outcome leaks into its own features. All scopes share one sort.
+    A scope names the columns that attempts must share, such as the account or the address. A step may use
+    ``at`` and sees strictly earlier attempts only, so no outcome leaks into its own features.
     """
-    timed = logs.withColumn("at", epoch_micros("attempted_at"))
-    keys = F.array(*(F.concat_ws(" ", *columns) for columns in scopes.values()))
-    scoped = timed.select("log_id", "at", "is_success", F.posexplode(keys).alias("scope", "key"))
-    columns = [
-        F.max(F.when(F.col("scope") == place, F.col(step))).alias(f"{scope}_{step}")
-        for place, scope in enumerate(scopes)
-        for step in steps
-    ]
-    history = scan_before(scoped, ["scope", "key"], "at", **steps).groupBy("log_id").agg(*columns)
-    return timed.join(history.hint("merge"), "log_id")
+    described = timed = logs.withColumn("at", epoch_micros("attempted_at"))
+    for scope, keys in scopes.items():
+        named = {f"{scope}_{name}": step for name, step in steps.items()}
+        described = scan_before(described, Cuts(timed, keys, ["at"]), source=timed, **named)
+    return described

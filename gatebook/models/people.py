@@ -19,7 +19,7 @@ from gatebook.plans.ordered import previous, scan
 from gatebook.plans.scratch import materialize
 
 # The traits compared, and the edits within which two values count as near.
-TRAITS = {"first_name": 2, "last_name": 2, "phone": 1, "home": 1, "mailbox": 1}
+TRAITS = {"first_name": 2, "last_name": 2, "phone": 1, "home": 1}
 NAMES = ("first_name", "last_name")
 
 # Text that people enter in place of a value.
@@ -34,7 +34,6 @@ SORT_ORDERS = (
     ("home", "last_name", "first_name"),
     ("last_name", "first_name", "home"),
     ("first_name", "last_name", "phone"),
-    ("mailbox", "last_name", "first_name"),
 )
 
 EM_ITERATIONS = 100
@@ -72,13 +71,11 @@ def _traits(users: DataFrame) -> DataFrame:
     def given(text: Column) -> Column:
         return F.when(~text.isin(*PLACEHOLDERS), text)
 
-    mailbox = F.regexp_replace(F.substring_index(text_key("email"), "@", 1), r"\P{L}", "")
     return users.select(
         "user_id",
         *(given(text_key(name)).alias(name) for name in NAMES),
         phone_key("phone_number").alias("phone"),
         given(text_key("address")).alias("home"),
-        given(mailbox).alias("mailbox"),
     )
 
 

@@ -17,7 +17,7 @@ from gatebook.plans.frames import union_all
 from gatebook.plans.joins import lookup
 from gatebook.plans.ordered import following, scan
 from gatebook.plans.scratch import materialize
-from gatebook.plans.spans import count_covering
+from gatebook.plans.spans import count_covering, count_in_windows
 
 
 def detect_lockouts(
@@ -30,11 +30,8 @@ def detect_lockouts(
 
 def _failures_in_windows(logs: DataFrame, keys: Sequence[str], windows: Mapping[str, timedelta]) -> DataFrame:
     failures = logs.filter(failed()).select(*keys, "log_id", "attempted_at")
-    at = epoch_micros("attempted_at")
-    spans = failures.select(*keys, "log_id", at.alias("start")).withColumns(
-        {name: F.col("start") + micros(window) + 1 for name, window in windows.items()}
-    )
-    return count_covering(failures, at, spans, keys, list(windows))
+    widths = {name: micros(window) for name, window in windows.items()}
+    return count_in_windows(failures, epoch_micros("attempted_at"), keys, widths)
 
 
 def lockout_policy_comparison(

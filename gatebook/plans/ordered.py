@@ -1,30 +1,28 @@
 """Window functions that do not put a busy key, or a whole table, into one task.
 
-A plain window sorts all rows of a key in one task. Here a sample shows which keys are larger than a slice
-and where to cut them. The window runs per key and slice, and what the other slices of the same key
-contribute is joined on as one summary row per slice. The sample only places the cuts: any cuts give the
-same, exact result, and because they are constants in the plan a retried task sees the same ones.
+A plain window sorts all rows of a key in one task. Here a busy key is cut into slices of even size (see
+:mod:`gatebook.plans.cuts`). The window runs per key and slice, and what the key's other slices contribute is
+joined on as one summary row per slice.
 
 The rows are shuffled once but read up to four times (count, sample, summaries, window). Materialize an
 input that is expensive to compute.
 """
 
-import json
-import operator
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import reduce
-from itertools import groupby
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-MAX_SLICES = 8192
-SLICES_PER_PARTITION = 4
-SAMPLES_PER_SLICE = 16
+from gatebook.plans.cuts import KEY_HASH, MAX_SLICES, SLICE, Cuts
 
-_KEY_HASH = "_key_hash"
-_SLICE = "_slice"
+
+class _Windows(NamedTuple):
+    """A window without a frame, for neighbours, and with the frame that running aggregates use."""
+
+    ordered: WindowSpec
+    framed: WindowSpec
 
 
 @dataclass(frozen=True)
@@ -38,8 +36,8 @@ class Running:
     def summary(self, order: Sequence[str]) -> Column:
         return self.aggregate(self.value)
 
-    def over(self, value: Column, ordered: WindowSpec, framed: WindowSpec) -> Column:
-        return self.aggregate(value).over(framed)
+    def over(self, value: Column, windows: _Windows) -> Column:
+        return self.aggregate(value).over(windows.framed)
 
 
 @dataclass(frozen=True)
@@ -52,8 +50,8 @@ class Neighbour:
     def summary(self, order: Sequence[str]) -> Column:
         return (F.min_by if self.forward else F.max_by)(self.value, F.struct(*order))
 
-    def over(self, value: Column, ordered: WindowSpec, framed: WindowSpec) -> Column:
-        return (F.lead if self.forward else F.lag)(value).over(ordered)
+    def over(self, value: Column, windows: _Windows) -> Column:
+        return (F.lead if self.forward else F.lag)(value).over(windows.ordered)
 
     @staticmethod
     def merge(own: Column, carried: Column) -> Column:
@@ -91,112 +89,56 @@ def scan(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **steps: Ru
     ``order`` is ascending with nulls first and must be total within a key. With no ``keys`` the whole table
     is one sequence.
     """
-    cuts = _Cuts(rows, keys, order)
-    own = Window.partitionBy(*keys, _SLICE).orderBy(*order)
-    others = Window.partitionBy(_KEY_HASH, *keys).orderBy(_SLICE)
-    own_frame = own.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    others_frame = others.rowsBetween(Window.unboundedPreceding, -1)
-    return _evaluate(cuts.slice(rows), cuts, steps, (own, own_frame), (others, others_frame))
+    cuts = Cuts(rows, keys, order)
+    sliced = cuts.slice(rows)
+    own = Window.partitionBy(*keys, SLICE).orderBy(*order)
+    others = Window.partitionBy(*keys).orderBy(SLICE)
+    local = _within_slices(sliced, steps, _Windows(own, own.rowsBetween(Window.unboundedPreceding, 0)))
+    return _merged(local, sliced, cuts, steps, _Windows(others, others.rowsBetween(Window.unboundedPreceding, -1)))
+
 
+def scan_before(rows: DataFrame, cuts: Cuts, source: DataFrame | None = None, **steps: Running) -> DataFrame:
+    """Add one column per step, computed over the key's rows with a strictly lower position.
 
-def scan_before(rows: DataFrame, keys: Sequence[str], position: str, **steps: Running) -> DataFrame:
-    """Add one column per step, computed over the key's rows with a strictly lower integer ``position``.
+    ``cuts`` names the keys and the one integer column that is the position. Tied rows do not see each other.
+    So however many are tied on a cut, they form a slice of their own that is scattered over many tasks.
 
-    Tied rows do not see each other. So however many rows are tied on a cut, they form a slice of their own
-    that can be scattered over any number of tasks.
+    ``source`` may give the same rows from before an earlier scan, which is then not computed a second time.
     """
-    cuts = _Cuts(rows, keys, [position])
-    sliced = cuts.slice(rows).withColumns(
-        {
-            _SLICE: 2 * F.col(_SLICE) - cuts.is_on_cut().cast("int"),
-            "_scatter": F.when(cuts.is_on_cut(), F.pmod(F.xxhash64(*rows.columns), F.lit(MAX_SLICES))),
-        }
-    )
-    own = Window.partitionBy(*keys, _SLICE, "_scatter").orderBy(position)
-    others = Window.partitionBy(_KEY_HASH, *keys).orderBy("_first")
-    own_frame, others_frame = (window.rangeBetween(Window.unboundedPreceding, -1) for window in (own, others))
-    return _evaluate(sliced, cuts, steps, (own, own_frame), (others, others_frame)).drop("_scatter")
 
+    def sliced(frame: DataFrame) -> DataFrame:
+        scatter = F.when(cuts.is_on_cut(), F.pmod(F.xxhash64(*frame.columns), F.lit(MAX_SLICES)))
+        return cuts.slice(frame).withColumns({SLICE: 2 * F.col(SLICE) - cuts.is_on_cut().cast("int"), "_scatter": scatter})
 
-class _Cuts:
-    """At most ``2 * MAX_SLICES`` sorted points ``(key hash, *order)`` at which busy keys are cut.
+    def strictly_before(window: WindowSpec) -> _Windows:
+        return _Windows(window, window.rangeBetween(Window.unboundedPreceding, -1))
 
-    They are held as one constant array per column, so comparing a row with a cut allocates nothing.
-    """
+    own = strictly_before(Window.partitionBy(*cuts.keys, SLICE, "_scatter").orderBy(*cuts.order))
+    others = strictly_before(Window.partitionBy(*cuts.keys).orderBy("_first"))
+    local = _within_slices(sliced(rows), steps, own).drop("_scatter")
+    return _merged(local, sliced(rows if source is None else source), cuts, steps, others)
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]):
-        self.keys, self.order = keys, order
-        self._key_hash = F.xxhash64(F.lit(0), *keys)
-        points = rows.select(self._key_hash.alias(_KEY_HASH), *order)
-        cuts = [
-            cut
-            for _, samples in groupby(_sorted_sample(points), key=lambda sample: sample[_KEY_HASH])
-            for cut in list(samples)[SAMPLES_PER_SLICE::SAMPLES_PER_SLICE]
-        ]
-        self._count = len(cuts)
-        self.is_busy = F.col(_KEY_HASH).isin({int(cut[_KEY_HASH]) for cut in cuts}) if cuts else F.lit(False)
-        self._arrays = {
-            name: F.from_json(F.lit(json.dumps([cut[name] for cut in cuts])), "array<string>").cast(f"array<{kind}>")
-            for name, kind in points.dtypes
-        }
-
-    def slice(self, rows: DataFrame) -> DataFrame:
-        """Add each row's slice: for a busy key the index of the last cut that it has reached, else -1.
-
-        The bisection is one expression. As a chain of projections, the optimizer would expand it exponentially.
-        """
-        before_all = F.lit(-1)
-        strides = F.lit([2**power for power in reversed(range(max(self._count, 1).bit_length()))])
-        last_reached = F.aggregate(
-            strides, before_all, lambda cut, stride: F.when(self._has_reached(cut + stride), cut + stride).otherwise(cut)
-        )
-        hashed = rows.withColumn(_KEY_HASH, self._key_hash)
-        return hashed.withColumn(_SLICE, F.when(self.is_busy, last_reached).otherwise(before_all))
-
-    def is_on_cut(self) -> Column:
-        """Whether a sliced row equals the cut that opens its slice."""
-        equal = [F.get(cuts, F.col(_SLICE)).eqNullSafe(F.col(name)) for name, cuts in self._arrays.items()]
-        return reduce(operator.and_, equal)
-
-    def _has_reached(self, index: Column) -> Column:
-        """Whether cut ``index`` exists and sorts at or before the row, nulls first."""
-        reached = F.lit(True)
-        for name, cuts in reversed(self._arrays.items()):
-            cut, value = F.get(cuts, index), F.col(name)
-            reached = F.when(cut.eqNullSafe(value), reached).otherwise(F.coalesce(cut < value, cut.isNull()))
-        return (index < self._count) & reached
-
-
-def _sorted_sample(points: DataFrame) -> list[Row]:
-    """About ``SAMPLES_PER_SLICE`` points per slice, in order. As text, they keep every microsecond."""
-    partitions = int(points.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    wanted = min(partitions * SLICES_PER_PARTITION, MAX_SLICES) * SAMPLES_PER_SLICE
-    sample = points.sample(wanted / max(points.count(), wanted), seed=0)
-    bounded = sample.orderBy(points.columns).limit(2 * wanted)
-    return bounded.select([F.col(name).cast("string") for name in points.columns]).collect()
-
-
-def _evaluate(
-    sliced: DataFrame,
-    cuts: _Cuts,
-    steps: dict[str, Running | Neighbour],
-    own: tuple[WindowSpec, WindowSpec],
-    others: tuple[WindowSpec, WindowSpec],
+
+def _within_slices(sliced: DataFrame, steps: dict[str, Running | Neighbour], own: _Windows) -> DataFrame:
+    return sliced.withColumns({name: step.over(step.value, own) for name, step in steps.items()})
+
+
+def _merged(
+    local: DataFrame, sliced: DataFrame, cuts: Cuts, steps: dict[str, Running | Neighbour], others: _Windows
 ) -> DataFrame:
-    """Compute ``steps`` within each slice, then merge in what the key's other slices contribute."""
-    local = sliced.withColumns({name: step.over(step.value, *own) for name, step in steps.items()})
+    """Complete the ``local`` results of each slice with what the key's other slices contribute."""
     carried = {name: f"_carried_{name}" for name in steps}
-    slice_keys = {name: f"_summary_{name}" for name in (*cuts.keys, _SLICE)}
+    slice_keys = {name: f"_summary_{name}" for name in (*cuts.keys, SLICE)}
     summaries = (
         sliced.filter(cuts.is_busy)
-        .groupBy(_KEY_HASH, *slice_keys)
+        .groupBy(*slice_keys)
         .agg(
             F.min(cuts.order[0]).alias("_first"),
             *(step.summary(cuts.order).alias(name) for name, step in steps.items()),
         )
         .select(
             *(F.col(name).alias(alias) for name, alias in slice_keys.items()),
-            *(step.over(F.col(name), *others).alias(carried[name]) for name, step in steps.items()),
+            *(step.over(F.col(name), others).alias(carried[name]) for name, step in steps.items()),
         )
     )
     # Only keys with a cut have summaries, and at most three per cut, whatever the size of the table.
@@ -204,5 +146,5 @@ def _evaluate(
     return (
         local.join(F.broadcast(summaries), same_slice, "left")
         .withColumns({name: step.merge(F.col(name), F.col(carried[name])) for name, step in steps.items()})
-        .drop(_KEY_HASH, _SLICE, *slice_keys.values(), *carried.values())
+        .drop(KEY_HASH, SLICE, *slice_keys.values(), *carried.values())
     )

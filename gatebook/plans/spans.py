@@ -1,16 +1,41 @@
 """Counting the events that lie in a time window around each row, in linear time."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gatebook.plans.cuts import Cuts
 from gatebook.plans.frames import union_all
 from gatebook.plans.ordered import running_sum, scan_before
 
 
+def count_in_windows(rows: DataFrame, at: Column, keys: Sequence[str], widths: Mapping[str, int]) -> DataFrame:
+    """Add one column per width: how many rows with the same keys have their position in ``[at - width, at]``.
+
+    For most keys that is the difference of two running counts. A busy key's window can reach across any number
+    of its slices, so its rows go through :func:`count_covering`.
+    """
+    placed = rows.withColumn("_position", at)
+    cuts = Cuts(placed, keys, ["_position"])
+    by_key = Window.partitionBy(*keys).orderBy("_position")
+
+    def up_to(offset: int) -> Column:
+        return F.count("*").over(by_key.rangeBetween(Window.unboundedPreceding, offset))
+
+    quiet = placed.filter(~cuts.is_busy).withColumns({name: up_to(0) - up_to(-w - 1) for name, w in widths.items()})
+    busy = rows.filter(cuts.is_busy)
+    spans = busy.withColumn("start", at).withColumns({name: F.col("start") + w + 1 for name, w in widths.items()})
+    return quiet.drop("_position").union(count_covering(busy, at, spans, keys, list(widths), cuts))
+
+
 def count_covering(
-    points: DataFrame, at: Column, spans: DataFrame, keys: Sequence[str], measures: Sequence[str]
+    points: DataFrame,
+    at: Column,
+    spans: DataFrame,
+    keys: Sequence[str],
+    measures: Sequence[str],
+    cuts: Cuts | None = None,
 ) -> DataFrame:
     """Add one column per measure to ``points``: how many spans with the same keys cover position ``at``.
 
@@ -35,5 +60,6 @@ def count_covering(
     )
     probes = points.withColumns({"_position": at, "_is_point": F.lit(True)})
     totals = {name: running_sum(F.col(f"_step_{name}")) for name in measures}
-    swept = scan_before(union_all([probes, edges]), keys, "_position", **totals)
+    events = union_all([probes, edges])
+    swept = scan_before(events, cuts or Cuts(events, keys, ["_position"]), **totals)
     return swept.filter("_is_point").select(*points.columns, *measures)

@@ -31,6 +31,9 @@ class AppendTable:
         numbers = (int(name.partition("=")[2]) for name in self.folder.names(f"{BATCH}=*"))
         return sorted(number for number in numbers if before is None or number < before)
 
+    def has(self, batch: int) -> bool:
+        return self._batch_folder(batch).exists()
+
     def read(self, before: int | None = None) -> DataFrame:
         """The table, or the table as it was before batch ``before``."""
         return self._scan(self.batches(before)).drop(BATCH)
@@ -47,7 +50,7 @@ class AppendTable:
         return self.folder / f"{BATCH}={batch}"
 
     def _write(self, rows: DataFrame, batch: int, mark: str | None = None) -> None:
-        if self._batch_folder(batch).exists():
+        if self.has(batch):
             return
         with self.folder.publishing(f"{BATCH}={batch}") as staging:
             if DAY in self.schema.names:

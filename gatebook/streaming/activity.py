@@ -9,7 +9,7 @@ from gatebook.functions.states import failed
 from gatebook.functions.times import micros
 from gatebook.operators.logins import login_timeseries
 from gatebook.sources.batches import AppendTable, UpsertTable
-from gatebook.streaming.runner import EVENT_TIME, Destination, run_until_settled, run_with_updates, with_watermark
+from gatebook.streaming.runner import EVENT_TIME, Destination, into, run_stream, run_until_settled, with_watermark
 
 
 def stream_login_counts(
@@ -26,7 +26,7 @@ def stream_login_counts(
         "window_start timestamp_ntz, window_end timestamp_ntz, attempts bigint, successes bigint, failures bigint",
         keys=["window_start"],
     )
-    run_with_updates(login_timeseries(logs, size, slide), destination, counts.write)
+    run_stream(login_timeseries(logs, size, slide), destination, into(counts), mode="update")
     return counts.read()
 
 
@@ -49,5 +49,5 @@ def stream_failure_bursts(logs: DataFrame, destination: Destination, gap: timede
             F.count("*").alias("failures"),
         )
     )
-    run_until_settled(sessions, destination, bursts.write)
+    run_until_settled(sessions, destination, into(bursts))
     return bursts.read()

@@ -19,7 +19,14 @@ from gatebook.plans.joins import lookup
 from gatebook.plans.ordered import running_count, scan
 from gatebook.plans.scratch import materialize
 from gatebook.sources.batches import AppendTable
-from gatebook.streaming.runner import EVENT_TIME, Destination, event_micros, run_until_settled, with_watermark
+from gatebook.streaming.runner import (
+    EVENT_TIME,
+    Destination,
+    computed_once,
+    event_micros,
+    run_until_settled,
+    with_watermark,
+)
 
 # How much longer than the delay a first success waits. A longer step holds fewer rows in the state.
 NEW_ADDRESS_STEP = timedelta(minutes=10)
@@ -40,6 +47,7 @@ def stream_lockouts(
         .agg(F.min("attempted_at").alias("attempted_at"))
     )
 
+    @computed_once
     def write(released: DataFrame, batch: int) -> None:
         failures = released.withColumn("is_success", F.lit(False))
         found = detect_lockouts(failures, threshold, window, keys=["user_id", "stretch"])
@@ -77,6 +85,7 @@ def stream_changes_without_login(
         )
     )
 
+    @computed_once
     def write(released: DataFrame, batch: int) -> None:
         logins = released.filter(is_login).select("stretch", "user_id", "last_earlier", "first_later")
         at = F.col("changed_at")
@@ -113,6 +122,7 @@ def stream_new_address_alerts(logs: DataFrame, destination: Destination, delay:
         .agg(F.min(F.struct(*LOG_ORDER)).alias("first"))
     )
 
+    @computed_once
     def write(released: DataFrame, batch: int) -> None:
         known = addresses.read(before=batch).join(released.select("user_id").distinct(), "user_id", "left_semi")
         new = released.groupBy(*pair).agg(F.min("first").alias("first")).join(known, pair, "left_anti")

@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 from gatebook.functions.times import duration_text, epoch_micros, micros
 from gatebook.plans.scratch import ScratchTable, scratch_scope
 from gatebook.session import overriding
+from gatebook.sources.batches import AppendTable
 from gatebook.sources.folders import Folder
 
 EVENT_TIME = "event_time"
@@ -63,16 +64,6 @@ def with_watermark(stream: DataFrame, name: str, delay: timedelta) -> DataFrame:
     return timed.withWatermark(EVENT_TIME, duration_text(delay + timedelta(seconds=1)))
 
 
-def run_stream(stream: DataFrame, destination: Destination, write: BatchWriter) -> None:
-    """Call ``write(rows, batch)`` for each batch of a stateless stream. After a stop, the last call may repeat."""
-    _run(stream, destination, write, "append")
-
-
-def run_with_updates(groups: DataFrame, destination: Destination, write: BatchWriter) -> None:
-    """Run an aggregate, writing the groups that each batch changed."""
-    _run(groups, destination, _computed_once(write), "update")
-
-
 def run_until_settled(groups: DataFrame, destination: Destination, write: BatchWriter) -> None:
     """Run a watermarked aggregate of ``min``, ``max`` and ``count``, writing each group once it cannot change.
 
@@ -81,17 +72,23 @@ def run_until_settled(groups: DataFrame, destination: Destination, write: BatchW
     """
     checkpoint = Folder(groups.sparkSession, destination.checkpoint)
     if not (checkpoint / _CLOSED).exists():
-        _run(groups, destination, _computed_once(write), "append")
+        run_stream(groups, destination, write)
     elif not destination.final:
         raise RuntimeError(f"the stream at {destination.checkpoint} has had its final run")
     if destination.final:
         checkpoint.mark(_CLOSED)
         if (checkpoint / "commits").names():
             with scratch_scope():
-                _computed_once(write)(_open_groups(groups, checkpoint), CLOSING_BATCH)
+                write(_open_groups(groups, checkpoint), CLOSING_BATCH)
+
 
+def run_stream(stream: DataFrame, destination: Destination, write: BatchWriter, mode: str = "append") -> None:
+    """Call ``write(rows, batch)`` for each batch. After a stop, the last call may be repeated.
+
+    Computing a batch is what commits an aggregate's state, so its writer must do that exactly once, even if it
+    finds the batch stored. :func:`into` and :func:`computed_once` make such writers.
+    """
 
-def _run(stream: DataFrame, destination: Destination, write: BatchWriter, mode: str) -> None:
     def write_batch(rows: DataFrame, batch: int) -> None:
         with scratch_scope():
             write(rows, batch)
@@ -124,8 +121,20 @@ def _open_groups(groups: DataFrame, checkpoint: Folder) -> DataFrame:
     return state.toDF(*repeated_key, *groups.columns).select(groups.columns)
 
 
-def _computed_once(write: BatchWriter) -> BatchWriter:
-    """Computing a stateful batch commits its state, so it must happen even if ``write`` finds it stored."""
+def into(table: AppendTable) -> BatchWriter:
+    """A writer that stores each batch as it is."""
+
+    def write(rows: DataFrame, batch: int) -> None:
+        if table.has(batch):
+            rows.write.format("noop").mode("append").save()
+        else:
+            table.write(rows, batch)
+
+    return write
+
+
+def computed_once(write: BatchWriter) -> BatchWriter:
+    """Hand ``write`` each batch as a table that it can read repeatedly, and spare it the empty ones."""
 
     def write_computed(rows: DataFrame, batch: int) -> None:
         computed = ScratchTable(rows, counting=F.lit(True))

@@ -11,11 +11,12 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from gatebook.plans.cuts import Cuts
 from gatebook.plans.graphs import bipartite_core, connected_components
 from gatebook.plans.joins import lookup
 from gatebook.plans.ordered import following, previous, running_count, running_max, running_sum, scan, scan_before
 from gatebook.plans.scratch import materialize, scratch_folder, scratch_scope
-from gatebook.plans.spans import count_covering
+from gatebook.plans.spans import count_covering, count_in_windows
 from gatebook.session import overriding
 from tests.builders import records, values
 
@@ -65,8 +66,9 @@ def test_scan_equals_one_pass_in_order(spark, events, keys):
 
 
 def test_scan_before_hides_ties_from_each_other(spark, events):
+    rows = frame(spark, events)
     steps = dict(earlier=running_count(), most=running_max(F.col("value")))
-    found = records(scan_before(frame(spark, events), ["key"], "position", **steps))
+    found = records(scan_before(rows, Cuts(rows, ["key"], ["position"]), **steps))
 
     assert len(found) == len(events)
     for row in found:
@@ -88,12 +90,22 @@ def test_count_covering_equals_checking_every_span(spark, events):
         assert row["open"] == sum(span["start"] <= row["position"] < span["open"] for span in own)
 
 
+def test_count_in_windows_equals_counting_for_busy_and_quiet_keys(spark, events):
+    widths = {"tied": 0, "near": 30}
+    found = records(count_in_windows(frame(spark, events), F.col("position"), ["key"], widths))
+
+    assert len(found) == len(events)
+    for row in found:
+        ages = [row["position"] - event["position"] for event in events if event["key"] == row["key"]]
+        assert [row[name] for name in widths] == [sum(0 <= age <= width for age in ages) for width in widths.values()]
+
+
 def test_scans_spread_a_busy_key_over_tasks_even_if_all_its_rows_are_tied(spark):
     rows = spark.range(20_000).select("id", F.greatest(F.col("id") - 18_000, F.lit(0)).alias("key"))
     with overriding(spark, NO_COALESCING):
         assert largest_task_share(scan(rows, ["key"], ["id"], n=running_count())) < 0.35
         tied = rows.withColumn("position", F.col("key"))
-        assert largest_task_share(scan_before(tied, ["key"], "position", n=running_count())) < 0.35
+        assert largest_task_share(scan_before(tied, Cuts(tied, ["key"], ["position"]), n=running_count())) < 0.35
 
 
 def test_scan_plans_quickly_with_the_most_cuts(spark):
