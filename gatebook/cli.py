@@ -35,6 +35,7 @@ JOBS = (
     logs.record_login_attempts,
     logs.import_log_export,
     logs.merge_feed_into_log,
+    logs.compact_log,
     summaries.update_daily_summary,
     summaries.update_daily_sketches,
     summaries.store_email_filter,

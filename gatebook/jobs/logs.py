@@ -1,4 +1,4 @@
-"""Jobs that add attempts to the log. They write new files into the days concerned and touch no other."""
+"""Jobs on the login log. Those that add attempts write new files into the days concerned and touch no other."""
 
 from datetime import datetime
 
@@ -56,3 +56,9 @@ def merge_feed_into_log(warehouse: Warehouse, run_name: str, feed_path: str) ->
         run.record("quarantine", lambda: decisions.filter(verdict.isin("invalid", "conflict")))
         run.append_logs(decisions.filter(verdict == "inserted"))
     return decisions
+
+
+def compact_log(warehouse: Warehouse, run_name: str) -> None:
+    """Write the whole log anew by day, merging the starting table and the small files of many appends."""
+    with warehouse.run(run_name) as run:
+        run.publish_logs(warehouse.login_logs())

@@ -88,8 +88,9 @@ def _with_name_counts(people: DataFrame) -> DataFrame:
 
 def _neighbours(people: DataFrame) -> DataFrame:
     """Adjacent accounts in every sort order, and in one ``random`` order that pairs up strangers."""
-    orders = [F.struct(F.col(lead).alias("block"), F.concat_ws("\t", *rest).alias("place")) for lead, *rest in SORT_ORDERS]
-    orders.append(F.struct(F.lit("").alias("block"), F.hex(F.xxhash64("user_id")).alias("place")))
+    places = [(F.col(lead), F.concat_ws("\t", *rest)) for lead, *rest in SORT_ORDERS]
+    places.append((F.lit(""), F.hex(F.xxhash64("user_id"))))
+    orders = [F.struct(block.alias("block"), place.alias("place")) for block, place in places]
     listed = people.select("user_id", F.posexplode(F.array(*orders)).alias("order", "entry"))
     entries = listed.select("user_id", "order", "entry.*").dropna(subset="block")
     adjacent = scan(entries, ["order", "block"], ["place", "user_id"], other=previous(F.col("user_id")))

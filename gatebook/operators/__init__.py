@@ -1 +1 @@
-"""Operators: functions from DataFrames to DataFrames. None changes a stored table or reads the wall clock."""
+"""Operators: functions from DataFrames to DataFrames. None changes a stored table."""

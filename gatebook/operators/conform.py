@@ -56,9 +56,10 @@ def apply_defaults(batch: DataFrame, spec: TableSpec) -> DataFrame:
     return _fill_omitted(batch, {c.name: F.lit(c.default) for c in spec.columns if c.default is not None})
 
 
-def stamp_times(batch: DataFrame, spec: TableSpec, as_of: datetime) -> DataFrame:
-    """Give omitted insert times the instant ``as_of``, the same for the whole batch."""
-    return _fill_omitted(batch, {c.name: time_literal(as_of) for c in spec.columns if c.stamped})
+def stamp_times(batch: DataFrame, spec: TableSpec, as_of: datetime | None = None) -> DataFrame:
+    """Give omitted insert times one instant for the whole batch: ``as_of``, or else the session's local time."""
+    clock = as_of or batch.sparkSession.range(1).select(F.localtimestamp()).first()[0]
+    return _fill_omitted(batch, {c.name: time_literal(clock) for c in spec.columns if c.stamped})
 
 
 def _fill_omitted(batch: DataFrame, defaults: dict[str, Column]) -> DataFrame:

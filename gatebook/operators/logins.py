@@ -1,16 +1,16 @@
 """Login activity by account, address and time. Addresses are compared as exact text."""
 
-from datetime import datetime, timedelta
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gatebook.functions.states import LOG_ORDER, failed, outcome_counts, succeeded, summed_counts
+from gatebook.functions.states import LOG_ORDER, failed, outcome_counts, succeeded
 from gatebook.functions.text import text_key
-from gatebook.functions.times import duration_text, in_period
+from gatebook.functions.times import duration_text
 from gatebook.plans.joins import lookup
 from gatebook.plans.ordered import previous, running_count, scan
-from gatebook.schema import ADMIN_ROLE
+from gatebook.plans.scratch import materialize
 
 
 def user_login_summary(users: DataFrame, logs: DataFrame) -> DataFrame:
@@ -101,61 +101,31 @@ def failure_streaks(logs: DataFrame, min_length: int) -> DataFrame:
     )
 
 
-def email_drift(users: DataFrame, logs: DataFrame) -> DataFrame:
-    """The attempts whose typed email is not the account's current one, case and outer spaces aside."""
-    attempts = logs.select("log_id", "user_id", F.col("email").alias("attempt_email"))
-    # The cheap comparison comes first: it settles nearly every row without case mapping.
-    differs = (F.col("attempt_email") != F.col("email")) & (text_key("attempt_email") != text_key("email"))
-    return lookup(attempts, users.select("user_id", "email"), "user_id", "inner").filter(differs)
-
+def login_visits(logs: DataFrame, gap: timedelta) -> DataFrame:
+    """Each account's visits: runs of attempts at most ``gap`` apart, with what it took to get in.
 
-def attempts_outside_validity(users: DataFrame, logs: DataFrame) -> DataFrame:
-    """The attempts outside ``[created_at, valid_to)``, with ``before_creation`` or ``after_expiry``."""
-    at = F.col("attempted_at")
-    reason = F.when(at < F.col("created_at"), "before_creation").when(at >= F.col("valid_to"), "after_expiry")
-    joined = lookup(logs, users.select("user_id", "created_at", "valid_to"), "user_id", "inner")
-    return joined.select("log_id", "user_id", "is_success", reason.alias("reason")).dropna(subset="reason")
-
-
-def dormant_accounts(users: DataFrame, logs: DataFrame, idle: timedelta, as_of: datetime) -> DataFrame:
-    """``(user_id, email)`` of the active accounts without a success in ``[as_of - idle, as_of)``."""
-    seen = logs.filter(succeeded() & in_period("attempted_at", as_of - idle, as_of)).select("user_id")
-    return users.filter("is_active").select("user_id", "email").join(seen.distinct(), "user_id", "left_anti")
-
-
-def admin_access_review(users: DataFrame, logs: DataFrame, role: str = ADMIN_ROLE) -> DataFrame:
-    """How each account of ``role`` is used: outcomes, use after expiry, addresses and last success.
-
-    ``shared_ips`` counts the addresses of its successes from which another account got in as well.
+    ``entered_at`` is the visit's first success; it is null if the visitor gave up.
     """
-    admins = users.filter(F.col("role") == role).select("user_id", "valid_to")
-    late = succeeded() & (F.col("attempted_at") >= F.col("valid_to"))
-    by_address = (
-        lookup(logs, admins, "user_id", "inner")
-        .groupBy("user_id", "ip_address")
+    attempts = logs.select("user_id", *LOG_ORDER, "is_success")
+    at = F.col("attempted_at")
+    compared = scan(attempts, ["user_id"], LOG_ORDER, previous_at=previous(at))
+    opens = ~(at - F.col("previous_at") <= F.lit(gap)).eqNullSafe(True)
+    marked = materialize(compared.select(*attempts.columns, opens.alias("opens")))
+    return (
+        scan(marked, ["user_id"], LOG_ORDER, visit_no=running_count(F.col("opens")))
+        .groupBy("user_id", "visit_no")
         .agg(
+            F.min(at).alias("started_at"),
+            F.max(at).alias("ended_at"),
             *outcome_counts(),
-            F.count_if(late).alias("late"),
-            F.max(F.when(succeeded(), F.struct(*LOG_ORDER, "ip_address"))).alias("last"),
+            F.min(F.when(succeeded(), at)).alias("entered_at"),
         )
     )
-    shared = (
-        logs.filter(succeeded())
-        .groupBy("ip_address")
-        .agg((F.min("user_id") < F.max("user_id")).alias("shared"))
-        .filter("shared")
-    )
-    entered = F.col("successes") > 0
-    usage = (
-        lookup(by_address, shared, "ip_address")
-        .groupBy("user_id")
-        .agg(
-            *summed_counts(),
-            F.sum("late").alias("successes_after_expiry"),
-            F.count_if(entered).alias("success_ips"),
-            F.count_if(entered & F.col("shared")).alias("shared_ips"),
-            F.max("last")["attempted_at"].alias("last_success_at"),
-            F.max("last")["ip_address"].alias("last_success_ip"),
-        )
-    )
-    return admins.join(usage, "user_id", "left").drop("valid_to", "attempts").fillna(0)
+
+
+def email_drift(users: DataFrame, logs: DataFrame) -> DataFrame:
+    """The attempts whose typed email is not the account's current one, case and outer spaces aside."""
+    attempts = logs.select("log_id", "user_id", F.col("email").alias("attempt_email"))
+    # The cheap comparison comes first: it settles nearly every row without case mapping.
+    differs = (F.col("attempt_email") != F.col("email")) & (text_key("attempt_email") != text_key("email"))
+    return lookup(attempts, users.select("user_id", "email"), "user_id", "inner").filter(differs)

@@ -11,9 +11,9 @@ from gatebook.plans.joins import lookup
 def mistyped_email_matches(attempts: DataFrame, users: DataFrame) -> DataFrame:
     """``(typed_key, user_id, attempts)`` for unknown emails one insert, delete or replace from an account's.
 
-    Two texts are one edit apart when they agree before and after one place. Each is therefore split at
-    every place, and the sides are joined on a hash of the two parts. Emails that share a hash differ in one
-    code point, so nothing piles up on a common domain and hardly a candidate is wasted.
+    Each text is listed whole and with each code point left out, and the sides are joined on a hash of these
+    forms. One edit apart means that a whole text meets a shortened one, or that both lack the same place. So
+    nothing piles up on a common domain, and hardly a candidate is wasted.
     """
     accounts = users.select("user_id", text_key("email").alias("account_key"))
     longest = accounts.agg(F.max(F.length("account_key"))).scalar()
@@ -23,10 +23,12 @@ def mistyped_email_matches(attempts: DataFrame, users: DataFrame) -> DataFrame:
         .filter(F.length("typed_key") <= longest + 1)
         .join(accounts, F.col("typed_key") == F.col("account_key"), "left_anti")
     )
-    account_splits = _with_splits(accounts, "account_key").select("split", "user_id")
+    account_forms = _with_forms(accounts, "account_key").select("form", "user_id", F.col("gap").alias("account_gap"))
+    # The optimizer does not see how many rows the forms add, and would broadcast them.
     candidates = (
-        _with_splits(unknown, "typed_key")
-        .join(account_splits.hint("merge"), "split")
+        _with_forms(unknown, "typed_key")
+        .join(account_forms.hint("merge"), "form")
+        .filter((F.col("gap") == F.col("account_gap")) | (F.least("gap", "account_gap") == 0))
         .select("typed_key", "user_id", "attempts")
         .distinct()
     )
@@ -34,15 +36,11 @@ def mistyped_email_matches(attempts: DataFrame, users: DataFrame) -> DataFrame:
     return lookup(candidates, accounts, "user_id", "inner").filter(confirmed).drop("account_key")
 
 
-def _with_splits(rows: DataFrame, name: str) -> DataFrame:
-    """One row per way to split the text in two, between code points or around one, hashed as ``split``.
-
-    The optimizer does not see how many rows this adds, so a join on them must not be left to broadcast.
-    """
-    cuts = rows.withColumn("_cut", F.explode(F.sequence(F.lit(0), 2 * F.length(name))))
-    before, skipped = F.shiftright("_cut", 1), F.col("_cut").bitwiseAND(1)
-    split = F.xxhash64(F.left(name, before), F.substr(name, before + skipped + 1))
-    return cuts.withColumn("split", split).drop("_cut")
+def _with_forms(rows: DataFrame, name: str) -> DataFrame:
+    """One row per ``gap``, with ``form`` the hash of the text without that place; gap 0 is the whole text."""
+    gaps = rows.withColumn("gap", F.explode(F.sequence(F.lit(0), F.length(name))))
+    gap = F.col("gap")
+    return gaps.withColumn("form", F.xxhash64(F.concat(F.left(name, gap - 1), F.substr(name, gap + 1))))
 
 
 def duplicate_account_clusters(users: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from gatebook.functions.times import date_of
 from gatebook.plans.joins import lookup
 from gatebook.plans.ordered import previous, running_max, scan
 from gatebook.plans.scratch import materialize
-from gatebook.schema import ROW_REF, USERS
+from gatebook.schema import LOGIN_LOGS, ROW_REF, USERS
 
 _WORD_SHIFT = 6
 _WORD_BITS = 1 << _WORD_SHIFT
@@ -83,6 +83,14 @@ def _ids_without_neighbour(neighbours: Column) -> Column:
     return F.transform(places, lambda place: F.col("base") + place)
 
 
+def double_submits(logs: DataFrame) -> DataFrame:
+    """``(log_id, user_id, original_log_id)`` for each attempt that repeats an earlier one under a new id."""
+    content = [name for name in LOGIN_LOGS.names if name != "log_id"]
+    copies = logs.groupBy(content).agg(F.min("log_id").alias("original_log_id"), F.count("*").alias("copies"))
+    repeated = lookup(logs, copies.filter(F.col("copies") > 1), content, "inner")
+    return repeated.filter(F.col("log_id") > F.col("original_log_id")).select("log_id", "user_id", "original_log_id")
+
+
 def feed_lateness(feed: DataFrame, limits: Mapping[str, timedelta]) -> DataFrame:
     """Per day of delivery: how many rows lagged the newest attempt seen so far by more than each limit.
 

@@ -1,14 +1,23 @@
 """Graph algorithms on edge tables. No node's neighbours are ever gathered in one row or task."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gatebook.plans.joins import lookup
 from gatebook.plans.scratch import ScratchTable
 
 
+def _iterate(rows: DataFrame, step: Callable[[DataFrame], DataFrame], while_any: Column) -> DataFrame:
+    """Apply ``step`` until no row satisfies ``while_any``, keeping only the latest table on storage."""
+    current = ScratchTable(rows)
+    while current.rows.filter(while_any).count():
+        previous, current = current, ScratchTable(step(current.rows))
+        previous.drop()
+    return current.rows
+
+
 def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
     """``(node, component)`` for every node joined to another; a component is named by its lowest node.
 
@@ -19,15 +28,15 @@ def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
     oriented = edges.filter(F.col(left) != F.col(right)).select(
         F.greatest(left, right).alias("high"), F.least(left, right).alias("low")
     )
-    current = ScratchTable(oriented.distinct(), counting=F.lit(True))
-    while current.count:
-        contracted = ScratchTable(_small_star(_large_star(current.rows)), counting=F.col("moved"))
-        current.drop()
-        current = contracted
-    leaves = current.rows.select(F.col("high").alias("node"), F.col("low").alias("component"))
+    stars = _iterate(oriented.distinct().withColumn("moved", F.lit(True)), _contract, while_any=F.col("moved"))
+    leaves = stars.select(F.col("high").alias("node"), F.col("low").alias("component"))
     return leaves.union(leaves.select("component", "component").distinct())
 
 
+def _contract(edges: DataFrame) -> DataFrame:
+    return _small_star(_large_star(edges))
+
+
 def _large_star(edges: DataFrame) -> DataFrame:
     """Move the low end of each edge on to that node's own lowest neighbour."""
     parents = edges.groupBy("high").agg(F.min("low").alias("parent")).withColumnRenamed("high", "low")
@@ -40,9 +49,10 @@ def _small_star(edges: DataFrame) -> DataFrame:
     """Attach each node, and its other lower neighbours, to its lowest neighbour."""
     parents = edges.groupBy("high").agg(F.min("low").alias("parent"))
     moves = F.col("low") != F.col("parent")
+    child = F.when(moves, F.col("low")).otherwise(F.col("high"))
     return (
         lookup(edges, parents, "high")
-        .groupBy(F.when(moves, F.col("low")).otherwise(F.col("high")).alias("high"), F.col("parent").alias("low"))
+        .groupBy(child.alias("high"), F.col("parent").alias("low"))
         .agg(F.bool_or(moves | F.col("moved")).alias("moved"))
     )
 
@@ -63,12 +73,11 @@ def bipartite_core(edges: DataFrame, left: str, right: str, degree: int) -> Data
     Adds ``left_degree`` and ``right_degree``. Nodes below the degree are peeled until none is left.
     """
     strong = F.least("left_degree", "right_degree") >= degree
-    current = ScratchTable(_with_degrees(edges, left, right), counting=~strong)
-    while current.count:
-        peeled = ScratchTable(_with_degrees(current.rows.filter(strong), left, right), counting=~strong)
-        current.drop()
-        current = peeled
-    return current.rows
+
+    def peel(counted: DataFrame) -> DataFrame:
+        return _with_degrees(counted.filter(strong), left, right)
+
+    return _iterate(_with_degrees(edges, left, right), peel, while_any=~strong)
 
 
 def _with_degrees(edges: DataFrame, left: str, right: str) -> DataFrame:

@@ -108,7 +108,8 @@ def scan_before(rows: DataFrame, cuts: Cuts, source: DataFrame | None = None, **
 
     def sliced(frame: DataFrame) -> DataFrame:
         scatter = F.when(cuts.is_on_cut(), F.pmod(F.xxhash64(*frame.columns), F.lit(MAX_SLICES)))
-        return cuts.slice(frame).withColumns({SLICE: 2 * F.col(SLICE) - cuts.is_on_cut().cast("int"), "_scatter": scatter})
+        own_slice = 2 * F.col(SLICE) - cuts.is_on_cut().cast("int")
+        return cuts.slice(frame).withColumns({SLICE: own_slice, "_scatter": scatter})
 
     def strictly_before(window: WindowSpec) -> _Windows:
         return _Windows(window, window.rangeBetween(Window.unboundedPreceding, -1))

@@ -8,8 +8,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from gatebook.sources.folders import Folder
 
@@ -50,19 +49,13 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 class ScratchTable:
-    """A materialized frame that a loop can drop once the next one is written.
+    """A materialized frame, ``rows``, that a loop can drop once the next one is written."""
 
-    ``count`` is the number of rows that satisfy ``counting``, observed during the write.
-    """
-
-    def __init__(self, rows: DataFrame, counting: Column | None = None):
+    def __init__(self, rows: DataFrame):
         spark = rows.sparkSession
         self._folder = scratch_folder(spark, "table")
-        observation = Observation()
-        written = rows if counting is None else rows.observe(observation, F.count_if(counting).alias("count"))
-        written.write.parquet(self._folder.path)
+        rows.write.parquet(self._folder.path)
         self.rows = spark.read.schema(rows.schema).parquet(self._folder.path)
-        self.count: int | None = None if counting is None else observation.get["count"]
 
     def drop(self) -> None:
         self._folder.remove()

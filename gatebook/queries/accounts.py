@@ -4,7 +4,7 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gatebook.operators import accounts, contacts, engagement, logins, matching
+from gatebook.operators import accounts, contacts, engagement, matching, reviews
 from gatebook.queries.settings import AS_OF, IDLE_PERIOD
 from gatebook.queries.tables import logs, raw, users
 
@@ -43,12 +43,36 @@ def dormant_accounts(
     spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, idle: timedelta = IDLE_PERIOD
 ) -> DataFrame:
     """The active accounts without a recent successful login."""
-    return logins.dormant_accounts(users(spark, data_dir), logs(spark, data_dir), idle, as_of)
+    return reviews.dormant_accounts(users(spark, data_dir), logs(spark, data_dir), idle, as_of)
 
 
 def admin_access_review(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each account of role A is used: outcomes, shared addresses, use after expiry and last login."""
-    return logins.admin_access_review(users(spark, data_dir), logs(spark, data_dir))
+    return reviews.admin_access_review(users(spark, data_dir), logs(spark, data_dir))
+
+
+def logins_despite_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The locked, inactive or unverified accounts that got in all the same."""
+    return reviews.logins_despite_state(users(spark, data_dir), logs(spark, data_dir))
+
+
+def expiring_accounts(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, notice: timedelta = timedelta(days=30)
+) -> DataFrame:
+    """The active accounts that are about to expire, and how much each is still used."""
+    return reviews.expiring_accounts(users(spark, data_dir), logs(spark, data_dir), notice, as_of)
+
+
+def unlock_candidates(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, quiet: timedelta = timedelta(days=14)
+) -> DataFrame:
+    """The locked accounts on which the failures have stopped."""
+    return reviews.unlock_candidates(users(spark, data_dir), logs(spark, data_dir), quiet, as_of)
+
+
+def token_submission_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly uses of verification links by outcome: in time, too late, or with the wrong token or account."""
+    return reviews.token_submission_outcomes(users(spark, data_dir), raw(spark, data_dir, "token_submissions"))
 
 
 def active_accounts_daily(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,6 +19,10 @@ def _by_table(results: dict[str, DataFrame]) -> DataFrame:
     return union_all(rows.select(F.lit(name).alias("table_name"), "*") for name, rows in results.items())
 
 
+def _stored_tables(spark: SparkSession, data_dir: str) -> dict[TableSpec, DataFrame]:
+    return {USERS: users(spark, data_dir), LOGIN_LOGS: logs(spark, data_dir)}
+
+
 def _on_typed_inputs(
     spark: SparkSession, data_dir: str, check: Callable[[DataFrame, TableSpec], DataFrame]
 ) -> DataFrame:
@@ -31,6 +35,13 @@ def constraint_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return _on_typed_inputs(spark, data_dir, lambda rows, spec: constraints.constraint_report(rows, spec, parent))
 
 
+def stored_constraint_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the violations of every declared rule in the stored tables, whose files enforce none."""
+    stored = _stored_tables(spark, data_dir)
+    parent = stored[USERS]
+    return _by_table({spec.name: constraints.constraint_report(rows, spec, parent) for spec, rows in stored.items()})
+
+
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every null in a required column of the imported accounts and the login feed."""
     return _on_typed_inputs(spark, data_dir, constraints.check_not_null)
@@ -79,10 +90,15 @@ def import_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def identity_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The missing ranges of account ids and log ids, which point to lost or deleted rows."""
-    stored = {USERS: users(spark, data_dir), LOGIN_LOGS: logs(spark, data_dir)}
+    stored = _stored_tables(spark, data_dir)
     return _by_table({spec.name: quality.identity_gaps(rows, spec.identity) for spec, rows in stored.items()})
 
 
+def double_submits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The attempts that repeat an earlier one under a new id, and so inflate every count."""
+    return quality.double_submits(logs(spark, data_dir))
+
+
 def feed_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, how far the feed's deliveries lag behind the newest attempt already seen."""
     return quality.feed_lateness(raw(spark, data_dir, "login_feed"), _LATENESS_LIMITS)

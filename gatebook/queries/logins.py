@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gatebook.jobs import exports, summaries
-from gatebook.operators import constraints, engagement, logins, matching, sketches
+from gatebook.operators import constraints, engagement, logins, matching, reviews, sketches
 from gatebook.plans.scratch import scratch_folder
 from gatebook.queries.tables import logs, raw, users
 from gatebook.schema import ROW_REF
@@ -48,6 +48,11 @@ def recent_attempts(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame
     return logins.recent_attempts(logs(spark, data_dir), n)
 
 
+def login_visits(spark: SparkSession, data_dir: str, gap: timedelta = timedelta(minutes=30)) -> DataFrame:
+    """Each account's attempts grouped into visits, with when the visitor got in, if at all."""
+    return logins.login_visits(logs(spark, data_dir), gap)
+
+
 def email_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The attempts whose typed email is not the account's current one."""
     return logins.email_drift(users(spark, data_dir), logs(spark, data_dir))
@@ -55,7 +60,7 @@ def email_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def attempts_outside_validity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The attempts dated before their account was created or after its validity ended."""
-    return logins.attempts_outside_validity(users(spark, data_dir), logs(spark, data_dir))
+    return reviews.attempts_outside_validity(users(spark, data_dir), logs(spark, data_dir))
 
 
 def mistyped_email_matches(spark: SparkSession, data_dir: str) -> DataFrame:

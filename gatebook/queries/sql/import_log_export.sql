@@ -8,7 +8,8 @@ WITH split AS (
            nullif(f[3], '') AS ip_address,
            nullif(f[4], '') AS email,
            CASE WHEN regexp_full_match(trim(f[5], ' '), '\d{4}-\d\d-\d\d ([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,6})?')
-                 AND trim(f[5], ' ') >= '0001' THEN try_cast(trim(f[5], ' ') AS TIMESTAMP) END AS attempted_at,
+                 AND trim(f[5], ' ') >= '0001'
+                THEN try_cast(trim(f[5], ' ') AS TIMESTAMP) END AS attempted_at,
            CASE WHEN lower(trim(f[6], ' ')) IN ('0', '1', 'false', 'true')
                 THEN trim(f[6], ' ')::BOOLEAN END AS is_success
     FROM split

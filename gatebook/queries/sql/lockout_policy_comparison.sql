@@ -1,8 +1,10 @@
 WITH policies AS (
     SELECT threshold, unnest([5, 15, 60, 1440]) AS window_minutes FROM (VALUES (3), (5), (10)) t(threshold)
+), failures AS (
+    SELECT user_id, attempted_at, unnest((SELECT list(policies) FROM policies), recursive := true)
+    FROM login_logs WHERE NOT is_success
 ), fired AS (
-    SELECT * FROM (SELECT *, unnest(p) FROM (SELECT *, unnest((SELECT list(policies) FROM policies)) AS p FROM login_logs))
-    WHERE NOT is_success
+    SELECT * FROM failures
     QUALIFY count(*) OVER (PARTITION BY threshold, window_minutes, user_id ORDER BY attempted_at
                            RANGE to_minutes(window_minutes) PRECEDING) >= threshold
 ), locked AS (

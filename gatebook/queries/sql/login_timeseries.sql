@@ -1,5 +1,6 @@
 WITH placed AS (
-    SELECT is_success, time_bucket(INTERVAL 15 MINUTE, attempted_at) - to_minutes(unnest([0, 15, 30, 45])) AS window_start
+    SELECT is_success,
+           time_bucket(INTERVAL 15 MINUTE, attempted_at) - to_minutes(unnest([0, 15, 30, 45])) AS window_start
     FROM login_logs
 )
 SELECT window_start, window_start + INTERVAL 1 HOUR AS window_end,

@@ -1,6 +1,6 @@
 WITH addresses AS (
     SELECT DISTINCT ip_address, string_split(ip_address, ':')[-1] AS tail,
-           regexp_full_match(tail, '((25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])\.){3}(25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])') AS dotted
+           regexp_full_match(tail || '.', '((25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])\.){4}') AS dotted
     FROM login_logs
 ), in_hex AS (
     -- A plain IPv4 address is written as its mapped IPv6 address, so that one rule serves both.
@@ -10,7 +10,8 @@ WITH addresses AS (
                      || printf('%x:%x', o[1] * 256 + o[2], o[3] * 256 + o[4]) END AS text
     FROM addresses
 ), halves AS (
-    SELECT ip_address, [if(half = '', [], string_split(half, ':')) FOR half IN string_split(text, '::')] AS h FROM in_hex
+    SELECT ip_address, [if(half = '', [], string_split(half, ':')) FOR half IN string_split(text, '::')] AS h
+    FROM in_hex
 ), expanded AS (
     SELECT ip_address, CASE
         WHEN len(h) = 1 THEN h[1]

@@ -9,7 +9,8 @@ WITH checked AS (
                CASE WHEN is_success IS NULL THEN 'not_null:is_success' END) AS reasons
     FROM login_attempts a
 ), judged AS (
-    SELECT *, CASE WHEN reasons <> '' THEN 'rejected' WHEN user_id IS NULL THEN 'unresolved' ELSE 'recorded' END AS outcome
+    SELECT *,
+           CASE WHEN reasons <> '' THEN 'rejected' WHEN user_id IS NULL THEN 'unresolved' ELSE 'recorded' END AS outcome
     FROM checked
 )
 SELECT row_ref, outcome, reasons,

@@ -5,7 +5,8 @@ WITH entries AS (
     SELECT *,
            (SELECT count(*) FROM login_logs f
             WHERE f.user_id = e.user_id AND NOT f.is_success
-              AND f.attempted_at >= e.attempted_at - INTERVAL 1 HOUR AND f.attempted_at < e.attempted_at) AS failures_before,
+              AND f.attempted_at >= e.attempted_at - INTERVAL 1 HOUR AND f.attempted_at < e.attempted_at)
+                  AS failures_before,
            (SELECT count(DISTINCT change_id) FROM profile_changes c
             WHERE c.user_id = e.user_id
               AND c.changed_at BETWEEN e.attempted_at AND e.attempted_at + INTERVAL 1 HOUR) AS changes_after

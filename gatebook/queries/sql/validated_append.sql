@@ -19,7 +19,8 @@ WITH checked AS (
         CASE WHEN role IS NULL THEN 'not_null:role' END,
         CASE WHEN salt IS NULL THEN 'not_null:salt' END,
         CASE WHEN user_id IS NULL THEN 'not_null:user_id' END,
-        CASE WHEN NOT regexp_full_match(trim(verification_token, ' '), '[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}')
+        CASE WHEN NOT regexp_full_match(trim(verification_token, ' '),
+                                        '[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}')
              THEN 'type:verification_token' END) AS broken
     FROM user_imports
 ), keyed AS (

@@ -17,9 +17,9 @@ from gatebook.streaming.replay import Replay
 from gatebook.streaming.runner import Destination
 
 
-def _destination(spark: SparkSession) -> Destination:
-    folder = scratch_folder(spark, "stream")
-    return Destination((folder / "output").path, (folder / "checkpoint").path, final=True)
+def _destination(replay: Replay) -> Destination:
+    folder = scratch_folder(replay.stream.sparkSession, "stream")
+    return Destination((folder / "output").path, (folder / "checkpoint").path, final=True, partitions=replay.partitions)
 
 
 def _log_replay(spark: SparkSession, data_dir: str) -> Replay:
@@ -33,31 +33,33 @@ def _change_replay(spark: SparkSession, data_dir: str) -> Replay:
 def stream_ingest_logins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the login feed: every delivery that is not a repeat, with the rules it breaks."""
     feed = Replay(raw(spark, data_dir, "login_feed"), ROW_REF)
-    return upserts.stream_ingest_logins(feed.stream, _destination(spark), sandbox(spark, data_dir))
+    return upserts.stream_ingest_logins(feed.stream, _destination(feed), sandbox(spark, data_dir))
 
 
 def stream_contact_upserts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's latest contact values, kept up to date from the stream of edits."""
     changes = _change_replay(spark, data_dir)
-    return upserts.stream_contact_upserts(changes.stream, _destination(spark), Warehouse(spark, data_dir))
+    return upserts.stream_contact_upserts(changes.stream, _destination(changes), Warehouse(spark, data_dir))
 
 
 def stream_account_login_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's last login and its failures since then, kept up to date from the log."""
-    return upserts.stream_account_login_state(_log_replay(spark, data_dir).stream, _destination(spark))
+    log = _log_replay(spark, data_dir)
+    return upserts.stream_account_login_state(log.stream, _destination(log))
 
 
 def stream_login_counts(
     spark: SparkSession, data_dir: str, size: timedelta = timedelta(hours=1), slide: timedelta = timedelta(minutes=30)
 ) -> DataFrame:
     """Attempts and outcomes per sliding window, counted as the log streams in."""
-    return activity.stream_login_counts(_log_replay(spark, data_dir).stream, _destination(spark), size, slide)
+    log = _log_replay(spark, data_dir)
+    return activity.stream_login_counts(log.stream, _destination(log), size, slide)
 
 
 def stream_failure_bursts(spark: SparkSession, data_dir: str, gap: timedelta = timedelta(minutes=30)) -> DataFrame:
     """Each address's failures, grouped into bursts as the log streams in."""
     log = _log_replay(spark, data_dir)
-    return activity.stream_failure_bursts(log.stream, _destination(spark), gap, log.lateness("attempted_at"))
+    return activity.stream_failure_bursts(log.stream, _destination(log), gap, log.lateness("attempted_at"))
 
 
 def stream_lockouts(
@@ -65,13 +67,13 @@ def stream_lockouts(
 ) -> DataFrame:
     """An alert for each failure that brings its account to the lockout threshold, as the log streams in."""
     log = _log_replay(spark, data_dir)
-    return alerts.stream_lockouts(log.stream, _destination(spark), threshold, window, log.lateness("attempted_at"))
+    return alerts.stream_lockouts(log.stream, _destination(log), threshold, window, log.lateness("attempted_at"))
 
 
 def stream_new_address_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """An alert whenever an account that has logged in before succeeds from an address new to it."""
     log = _log_replay(spark, data_dir)
-    return alerts.stream_new_address_alerts(log.stream, _destination(spark), log.lateness("attempted_at"))
+    return alerts.stream_new_address_alerts(log.stream, _destination(log), log.lateness("attempted_at"))
 
 
 def stream_changes_without_login(
@@ -80,4 +82,4 @@ def stream_changes_without_login(
     """An alert for each contact edit that no recent successful login explains, from the two streams."""
     changes, log = _change_replay(spark, data_dir), _log_replay(spark, data_dir)
     delay = max(changes.lateness("changed_at"), log.lateness("attempted_at"))
-    return alerts.stream_changes_without_login(changes.stream, log.stream, _destination(spark), window, delay)
+    return alerts.stream_changes_without_login(changes.stream, log.stream, _destination(log), window, delay)

@@ -1,4 +1,4 @@
-"""A Spark session with the settings that the jobs are tuned for. Results do not depend on them."""
+"""Session settings. The library runs in any session, whatever its time zone; these only make it faster."""
 
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
@@ -15,24 +15,11 @@ _STARTUP_SETTINGS = {
     "spark.sql.artifact.isolation.enabled": "false",
 }
 
-_SQL_DEFAULTS = {
-    "spark.sql.session.timeZone": "UTC",
-    # Streaming state lives on the executors' disks instead of their heaps.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or reuse a session. SQL settings given here or to ``spark-submit`` win over the defaults."""
+    """Start or reuse a session. Without ``master``, it is the one given to ``spark-submit``."""
     builder = SparkSession.builder.appName("gatebook").config(map={**_STARTUP_SETTINGS, **(settings or {})})
-    spark = (builder.master(master) if master else builder).getOrCreate()
-    for name, value in _SQL_DEFAULTS.items():
-        if spark.conf.get(name, None) is None:
-            spark.conf.set(name, value)
-    return spark
+    return (builder.master(master) if master else builder).getOrCreate()
 
 
 @contextmanager

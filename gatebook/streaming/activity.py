@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gatebook.functions.states import failed
@@ -12,6 +12,12 @@ from gatebook.sources.batches import AppendTable, UpsertTable
 from gatebook.streaming.runner import EVENT_TIME, Destination, into, run_stream, run_until_settled, with_watermark
 
 
+def login_counts_table(spark: SparkSession, output: str) -> UpsertTable:
+    """The table that :func:`stream_login_counts` keeps under ``output``."""
+    schema = "window_start timestamp_ntz, window_end timestamp_ntz, attempts bigint, successes bigint, failures bigint"
+    return UpsertTable(spark, f"{output}/login_counts", schema, keys=["window_start"])
+
+
 def stream_login_counts(
     logs: DataFrame, destination: Destination, size: timedelta, slide: timedelta | None = None
 ) -> DataFrame:
@@ -20,12 +26,7 @@ def stream_login_counts(
     The state is one small row per window, however many attempts there are. So there is no watermark, and a
     row corrects its windows no matter how late it comes.
     """
-    counts = UpsertTable(
-        logs.sparkSession,
-        destination.table_path("login_counts"),
-        "window_start timestamp_ntz, window_end timestamp_ntz, attempts bigint, successes bigint, failures bigint",
-        keys=["window_start"],
-    )
+    counts = login_counts_table(logs.sparkSession, destination.output)
     run_stream(login_timeseries(logs, size, slide), destination, into(counts), mode="update")
     return counts.read()
 

@@ -4,6 +4,8 @@ Whether a row is an alert depends on the rows before it in time, which may arriv
 aggregate therefore holds rows until their stretch of time is complete, and the batch operators judge what it
 releases. The state is keyed by row rather than by account, so a busy account spreads over all tasks, and
 nothing stays in it for an account that has gone quiet.
+
+The window and the delay shape the state, so they must stay the same for the life of a checkpoint.
 """
 
 from datetime import timedelta
@@ -28,8 +30,8 @@ from gatebook.streaming.runner import (
     with_watermark,
 )
 
-# How much longer than the delay a first success waits. A longer step holds fewer rows in the state.
-NEW_ADDRESS_STEP = timedelta(minutes=10)
+# Rows are released in steps of about this part of the delay. A longer step needs less state, but alerts wait longer.
+STEPS_PER_DELAY = 8
 
 
 def stream_lockouts(
@@ -42,7 +44,7 @@ def stream_lockouts(
         "user_id bigint, log_id bigint, attempted_at timestamp_ntz, failures_in_window bigint",
     )
     held = (
-        _in_stretches(with_watermark(logs.filter(failed()), "attempted_at", delay), window)
+        _in_stretches(with_watermark(logs.filter(failed()), "attempted_at", delay), window, delay)
         .groupBy("stretch", "user_id", "log_id")
         .agg(F.min("attempted_at").alias("attempted_at"))
     )
@@ -51,7 +53,7 @@ def stream_lockouts(
     def write(released: DataFrame, batch: int) -> None:
         failures = released.withColumn("is_success", F.lit(False))
         found = detect_lockouts(failures, threshold, window, keys=["user_id", "stretch"])
-        alerts.write(found.filter(_in_later_half(event_micros("attempted_at"), window)), batch)
+        alerts.write(found.filter(_slot(event_micros("attempted_at"), window) > 0), batch)
 
     run_until_settled(held, destination, write)
     return alerts.read()
@@ -62,8 +64,8 @@ def stream_changes_without_login(
 ) -> DataFrame:
     """Write to ``unexplained_changes`` each edit with no success of its account in the ``window`` up to it.
 
-    Two successes per account and stretch decide every edit in its later half: the last of the earlier half
-    and the first of the later. Only they are kept, so edits are never paired with all logins.
+    With time cut into slots of one ``window``, two successes decide an edit: the first of its own slot and the
+    last of the slot before. Only those are kept, so edits are never paired with all logins.
     """
     alerts = AppendTable(
         logs.sparkSession,
@@ -73,37 +75,43 @@ def stream_changes_without_login(
     edits = changes.dropna(subset=["user_id", "changed_at"]).select("change_id", "user_id", "changed_at", "field")
     successes = logs.filter(succeeded()).select("user_id", "attempted_at")
     events = union_all([with_watermark(edits, "changed_at", delay), with_watermark(successes, "attempted_at", delay)])
-    later = _in_later_half(F.unix_micros(EVENT_TIME), window)
     is_login = F.col("change_id").isNull()
+    slot = ["stretch", "user_id", "slot"]
     held = (
-        _in_stretches(events, window)
-        .filter(is_login | later)
-        .groupBy("stretch", "user_id", "change_id", "changed_at", "field")
-        .agg(
-            F.max(F.when(~later, F.col("attempted_at"))).alias("last_earlier"),
-            F.min(F.when(later, F.col("attempted_at"))).alias("first_later"),
-        )
+        _in_stretches(events, window, delay)
+        .withColumn("slot", _slot(F.unix_micros(EVENT_TIME), window))
+        .filter(is_login | (F.col("slot") > 0))
+        .groupBy(*slot, "change_id", "changed_at", "field")
+        .agg(F.min("attempted_at").alias("first_login"), F.max("attempted_at").alias("last_login"))
     )
 
     @computed_once
     def write(released: DataFrame, batch: int) -> None:
-        logins = released.filter(is_login).select("stretch", "user_id", "last_earlier", "first_later")
+        logins = released.filter(is_login)
+        judged = released.filter(~is_login).drop("first_login", "last_login")
+        judged = lookup(judged, logins.select(*slot, "first_login"), slot)
+        judged = lookup(judged, logins.select(*slot, "last_login").withColumn("slot", F.col("slot") + 1), slot)
         at = F.col("changed_at")
-        explained = (F.col("last_earlier") >= at - F.lit(window)) | (F.col("first_later") <= at)
-        judged = lookup(released.filter(~is_login).select("stretch", *edits.columns), logins, ["stretch", "user_id"])
+        explained = (F.col("first_login") <= at) | (F.col("last_login") >= at - F.lit(window))
         alerts.write(judged.filter(~explained.eqNullSafe(True)), batch)
 
     run_until_settled(held, destination, write)
     return alerts.read()
 
 
-def _in_stretches(events: DataFrame, window: timedelta) -> DataFrame:
-    """Put each row in two stretches of twice ``window``. A stretch holds all that its later half looks back on."""
-    return events.withColumn("stretch", F.window(EVENT_TIME, duration_text(2 * window), duration_text(window)))
+def _step(delay: timedelta, unit: timedelta) -> timedelta:
+    return unit * max(delay // (STEPS_PER_DELAY * unit), 1)
+
+
+def _in_stretches(events: DataFrame, window: timedelta, delay: timedelta) -> DataFrame:
+    """Put rows in stretches that overlap by ``window``, so that each holds all that its own rows look back on."""
+    step = _step(delay, window)
+    return events.withColumn("stretch", F.window(EVENT_TIME, duration_text(step + window), duration_text(step)))
 
 
-def _in_later_half(position: Column, window: timedelta) -> Column:
-    return position >= F.unix_micros("stretch.start") + micros(window)
+def _slot(position: Column, window: timedelta) -> Column:
+    """Which ``window`` of its stretch a row lies in. Slot 0 is the overlap, whose rows another stretch judges."""
+    return F.call_function("div", position - F.unix_micros("stretch.start"), F.lit(micros(window)))
 
 
 def stream_new_address_alerts(logs: DataFrame, destination: Destination, delay: timedelta) -> DataFrame:
@@ -118,7 +126,7 @@ def stream_new_address_alerts(logs: DataFrame, destination: Destination, delay:
     pair = ["user_id", "ip_address"]
     held = (
         with_watermark(logs.filter(succeeded()), "attempted_at", delay)
-        .groupBy(F.window(EVENT_TIME, duration_text(NEW_ADDRESS_STEP)), *pair)
+        .groupBy(F.window(EVENT_TIME, duration_text(_step(delay, timedelta(minutes=1)))), *pair)
         .agg(F.min(F.struct(*LOG_ORDER)).alias("first"))
     )
 
@@ -126,8 +134,8 @@ def stream_new_address_alerts(logs: DataFrame, destination: Destination, delay:
     def write(released: DataFrame, batch: int) -> None:
         known = addresses.read(before=batch).join(released.select("user_id").distinct(), "user_id", "left_semi")
         new = released.groupBy(*pair).agg(F.min("first").alias("first")).join(known, pair, "left_anti")
-        counted = materialize(lookup(new, known.groupBy("user_id").count(), "user_id").select(*pair, "first.*", "count"))
-        ranked = scan(counted, ["user_id"], LOG_ORDER, rank=running_count())
+        counted = lookup(new, known.groupBy("user_id").count(), "user_id").select(*pair, "first.*", "count")
+        ranked = scan(materialize(counted), ["user_id"], LOG_ORDER, rank=running_count())
         addresses.write(ranked.withColumn("known_ips", F.zeroifnull("count") + F.col("rank") - 1), batch)
         alerts.write(addresses.read_batch(batch).filter(F.col("known_ips") > 0), batch)
 

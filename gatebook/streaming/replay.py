@@ -14,7 +14,10 @@ MAX_FILES_PER_BATCH = 10_000
 
 
 class Replay:
-    """All of ``rows``, unchanged, as a ``stream`` of about ``batches`` batches in order of ``arrival``."""
+    """All of ``rows``, unchanged, as a ``stream`` of about ``batches`` batches in order of ``arrival``.
+
+    ``partitions`` is a number of tasks that suits the size of a batch.
+    """
 
     def __init__(self, rows: DataFrame, arrival: str, batches: int = DEFAULT_BATCHES):
         spark = rows.sparkSession
@@ -26,6 +29,7 @@ class Replay:
         for place, name in enumerate(files, start=1):
             folder.set_modified(name, place * 1000)
         self.stream = read_stream(spark, folder.path, rows.schema, max(math.ceil(len(files) / batches), 1))
+        self.partitions = max(files_per_batch, spark.sparkContext.defaultParallelism)
         self._stored = spark.read.schema(rows.schema).parquet(folder.path)
 
     def lateness(self, time: str) -> timedelta:

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from gatebook.functions.times import duration_text, epoch_micros, micros
-from gatebook.plans.scratch import ScratchTable, scratch_scope
+from gatebook.plans.scratch import materialize, scratch_scope
 from gatebook.session import overriding
 from gatebook.sources.batches import AppendTable
 from gatebook.sources.folders import Folder
@@ -25,6 +25,17 @@ _EVENT_TIME_SHIFT = timedelta(days=730_485)
 _CLOSED = "closed"
 _PROGRESS_CHECK_SECONDS = 5
 
+# Used unless the session sets them.
+_STREAM_DEFAULTS = {
+    # State lives on the executors' disks instead of their heaps, and a batch saves only its changes.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Merging sessions before the shuffle keeps a busy key's rows out of a single task.
+    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+}
+
 
 class LateRowsError(RuntimeError):
     """Rows came later than the stream's delay allows, so its results are no longer whole."""
@@ -36,21 +47,23 @@ class Destination:
 
     By default it stops once the available input is processed; with ``poll`` it keeps looking for more.
     ``final`` declares that no more input will come, so results held back for late rows are written too.
+    ``partitions`` is the number of tasks that hold its state, by default the session's shuffle partitions.
     """
 
     output: str
     checkpoint: str
     poll: timedelta | None = None
     final: bool = False
+    partitions: int | None = None
 
     def table_path(self, name: str) -> str:
         return f"{self.output.rstrip('/')}/{name}"
 
 
 def read_stream(spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
-    """The Parquet files that appear in the folder ``path``, oldest first."""
+    """The Parquet files that appear in the folder ``path``, oldest first. None is skipped for its age."""
     options = {} if files_per_batch is None else {"maxFilesPerTrigger": files_per_batch}
-    return spark.readStream.schema(schema).options(**options).parquet(path)
+    return spark.readStream.schema(schema).options(maxFileAge="36500d", **options).parquet(path)
 
 
 def event_micros(name: str) -> Column:
@@ -98,13 +111,7 @@ def run_stream(stream: DataFrame, destination: Destination, write: BatchWriter,
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=duration_text(destination.poll))
-    settings = {
-        # Merging sessions before the shuffle keeps a busy key's rows out of a single task.
-        "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
-        # An extra batch that only moves the watermark is wasted when everything is about to be released.
-        "spark.sql.streaming.noDataMicroBatches.enabled": "false" if destination.final else "true",
-    }
-    with overriding(stream.sparkSession, settings):
+    with overriding(stream.sparkSession, _stream_settings(stream.sparkSession, destination)):
         query = writer.foreachBatch(write_batch).start()
     try:
         while not query.awaitTermination(_PROGRESS_CHECK_SECONDS):
@@ -114,6 +121,16 @@ def run_stream(stream: DataFrame, destination: Destination, write: BatchWriter,
         query.stop()
 
 
+def _stream_settings(spark: SparkSession, destination: Destination) -> dict[str, str]:
+    settings = {name: spark.conf.get(name, default) for name, default in _STREAM_DEFAULTS.items()}
+    if destination.final:
+        # A batch that only moves the watermark is wasted when everything is about to be released.
+        settings["spark.sql.streaming.noDataMicroBatches.enabled"] = "false"
+    if destination.partitions:
+        settings["spark.sql.shuffle.partitions"] = str(destination.partitions)
+    return settings
+
+
 def _open_groups(groups: DataFrame, checkpoint: Folder) -> DataFrame:
     """A state row ends with the aggregate's output columns; session state has its key before them once more."""
     state = groups.sparkSession.read.format("statestore").load(checkpoint.path).select("key.*", "value.*")
@@ -137,9 +154,9 @@ def computed_once(write: BatchWriter) -> BatchWriter:
     """Hand ``write`` each batch as a table that it can read repeatedly, and spare it the empty ones."""
 
     def write_computed(rows: DataFrame, batch: int) -> None:
-        computed = ScratchTable(rows, counting=F.lit(True))
-        if computed.count:
-            write(computed.rows, batch)
+        computed = materialize(rows)
+        if computed.count():
+            write(computed, batch)
 
     return write_computed
 

@@ -1,6 +1,6 @@
 """Streams that merge each batch into stored tables. They need no watermark and accept rows however late."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gatebook.functions.states import LOG_ORDER, failed, succeeded
@@ -14,6 +14,22 @@ from gatebook.sources.batches import AppendTable, UpsertTable
 from gatebook.sources.warehouse import Warehouse
 from gatebook.streaming.runner import Destination, run_stream
 
+_CHANGE_SCHEMA = "user_id bigint, field string, value string, changed_at timestamp_ntz, change_id bigint"
+
+
+def contacts_table(spark: SparkSession, output: str) -> UpsertTable:
+    """The table that :func:`stream_contact_upserts` keeps under ``output``."""
+    return UpsertTable(spark, f"{output}/contacts", _CHANGE_SCHEMA, keys=["user_id", "field"], newest=CHANGE_ORDER)
+
+
+def login_state_table(spark: SparkSession, output: str) -> UpsertTable:
+    """The table that :func:`stream_account_login_state` keeps under ``output``; ``success`` is the last one."""
+    schema = (
+        "user_id bigint, attempts bigint, last_attempt_at timestamp_ntz, failures_since_success bigint,"
+        " success struct<attempted_at: timestamp_ntz, log_id: bigint, ip_address: string>"
+    )
+    return UpsertTable(spark, f"{output}/login_state", schema, keys=["user_id"])
+
 
 def stream_ingest_logins(feed: DataFrame, destination: Destination, warehouse: Warehouse) -> DataFrame:
     """Append the valid first deliveries of ``feed`` to the warehouse's log, and the invalid to ``quarantine``.
@@ -41,11 +57,8 @@ def stream_contact_upserts(changes: DataFrame, destination: Destination, warehou
 
     Versions are ranked by the time of the edit, so an older edit that arrives later overwrites nothing.
     """
-    schema = "user_id bigint, field string, value string, changed_at timestamp_ntz, change_id bigint"
-    contacts = UpsertTable(
-        warehouse.spark, destination.table_path("contacts"), schema, keys=["user_id", "field"], newest=CHANGE_ORDER
-    )
-    quarantine = AppendTable(warehouse.spark, destination.table_path("quarantine"), f"{schema}, reasons string")
+    contacts = contacts_table(warehouse.spark, destination.output)
+    quarantine = AppendTable(warehouse.spark, destination.table_path("quarantine"), f"{_CHANGE_SCHEMA}, reasons string")
 
     def write(rows: DataFrame, batch: int) -> None:
         checked = materialize(check_changes(rows, warehouse.users()))
@@ -62,13 +75,7 @@ def stream_account_login_state(logs: DataFrame, destination: Destination) -> Dat
     A late success can land among failures that were already counted. The failures that no success has
     followed yet are therefore kept in ``open_failures``, from which they can be counted again.
     """
-    accounts = UpsertTable(
-        logs.sparkSession,
-        destination.table_path("login_state"),
-        "user_id bigint, attempts bigint, last_attempt_at timestamp_ntz, failures_since_success bigint,"
-        " success struct<attempted_at: timestamp_ntz, log_id: bigint, ip_address: string>",
-        keys=["user_id"],
-    )
+    accounts = login_state_table(logs.sparkSession, destination.output)
     open_failures = AppendTable(
         logs.sparkSession,
         destination.table_path("open_failures"),

@@ -53,7 +53,7 @@ def test_only_the_declared_text_forms_are_read(spark, kind):
 
 
 def test_text_key_lowers_unicode_and_trims_only_spaces(spark):
-    items = [" ÅSA@X.Example ", "İ@x", "ΟΔΟΣ@x", "\ta@x\n", " a@x", "STRAẞE"]
+    items = [" ÅSA@X.Example ", "İ@x", "ΟΔΟΣ@x", "\ta@x\n", "\xa0a@x", "STRAẞE"]
     found = values(texts(spark, items).withColumn("key", text_key("text")))
     assert dict(found) == {item: item.strip(" ").lower() for item in items}
 
@@ -96,5 +96,6 @@ def test_networks_agree_with_the_standard_library(spark):
 def test_keyed_hash_is_hmac_and_keeps_the_key_out_of_the_plan(spark, secret):
     items = ["", "1", "Åsa 🙂"]
     digests = texts(spark, items).withColumn("digest", KeyedHash(spark, secret).hex_digest("use", F.col("text")))
-    assert dict(values(digests)) == {item: hmac.new(secret, f"use:{item}".encode(), "sha256").hexdigest() for item in items}
+    expected = {item: hmac.new(secret, f"use:{item}".encode(), "sha256").hexdigest() for item in items}
+    assert dict(values(digests)) == expected
     assert "0x" not in digests._jdf.queryExecution().toString()

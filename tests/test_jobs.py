@@ -154,6 +154,14 @@ def test_imports_and_backfills_leave_other_days_untouched(warehouse, stopped_bef
     assert [Path(file).parent.name for file in changed] == ["attempt_date=2024-01-12"]
 
 
+def test_compacting_keeps_the_log_and_leaves_one_file_a_day(warehouse):
+    logs.record_login_attempts(warehouse, "first", path(warehouse, "login_attempts"), CLOCK)
+    before = values(warehouse.login_logs())
+    logs.compact_log(warehouse, "second")
+    assert values(warehouse.login_logs()) == before
+    assert len(warehouse.login_logs().inputFiles()) == 3
+
+
 def test_a_named_query_leaves_the_data_folder_alone(warehouse, tmp_path):
     before = sorted(tmp_path.rglob("*"))
     queries.upkeep.purge_and_erase(warehouse.spark, warehouse.root.path)

@@ -115,14 +115,16 @@ def test_equal_addresses_share_a_cluster(spark, kinds):
 
 def test_the_forecast_beats_a_flat_one_without_seeing_the_future(spark, sample_dir):
     cutoff, logs = datetime(2024, 1, 18), Warehouse(spark, sample_dir).login_logs()
-    hourly = dict(sql_rows(sample_dir, "SELECT date_trunc('hour', attempted_at), count(*) FROM login_logs WHERE is_success GROUP BY 1"))
+    statement = "SELECT date_trunc('hour', attempted_at), count(*) FROM login_logs WHERE is_success GROUP BY 1"
+    hourly = dict(sql_rows(sample_dir, statement))
     hours, actual, expected = zip(*values(forecast.login_volume_forecast(logs, cutoff, 336)))
     flat = sum(hourly.get(cutoff - timedelta(hours=back), 0) for back in range(1, 673)) / 672
 
     assert list(hours) == [cutoff + timedelta(hours=ahead) for ahead in range(336)]
     assert list(actual) == [hourly.get(hour, 0) for hour in hours]
     assert np.abs(np.subtract(actual, expected)).sum() <= 0.8 * np.abs(np.subtract(actual, flat)).sum()
-    assert values(forecast.login_volume_forecast(with_other_future(logs, cutoff), cutoff, 336), "forecast") == sorted(expected)
+    altered = forecast.login_volume_forecast(with_other_future(logs, cutoff), cutoff, 336)
+    assert values(altered, "hour_start", "forecast") == list(zip(hours, expected))
 
 
 def test_the_forecast_is_zero_without_an_earlier_success(spark):

@@ -25,6 +25,11 @@ def test_a_default_fills_an_omitted_column_but_not_a_sent_null(spark):
     assert values(conform.conform(omitted, USERS, CLOCK), *columns) == [("C", False, CLOCK, None)]
 
 
+def test_without_a_clock_a_batch_still_gets_one_fixed_instant(spark):
+    stamped = conform.stamp_times(spark.range(3), LOGIN_LOGS)
+    assert len({*values(stamped, "attempted_at"), *values(stamped, "attempted_at")}) == 1
+
+
 def test_validity_is_clamped_to_the_end_of_the_month(spark):
     expected = {
         datetime(2023, 8, 31, 13, 45): datetime(2024, 2, 29, 13, 45),
@@ -130,7 +135,8 @@ def test_an_update_changes_nothing_the_second_time(spark, odd_table, update):
 def test_a_lockout_window_includes_both_ends_and_ignores_successes(spark):
     rows = [attempt(1, 0), attempt(2, 5), attempt(3, 10, True), attempt(4, 15)]
     rows.append(attempt(5, attempted_at=minutes(20) + TICK))
-    assert values(lockouts.detect_lockouts(table(spark, "login_logs", rows), 3, QUARTER_HOUR)) == [(1, 4, minutes(15), 3)]
+    found = lockouts.detect_lockouts(table(spark, "login_logs", rows), 3, QUARTER_HOUR)
+    assert values(found) == [(1, 4, minutes(15), 3)]
 
 
 def test_a_streak_ends_with_a_success_or_with_the_log(spark):

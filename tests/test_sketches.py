@@ -88,4 +88,5 @@ def test_the_filter_lets_about_one_unknown_email_in_a_thousand_through(spark):
     emails = spark.range(120_000).select("id", F.format_string("user%d@shop.example", "id").alias("email"))
     passed = sketches.prescreen_emails(emails, sketches.email_filter(emails.filter("id < 20000")))
     assert 20_000 <= passed.filter("maybe_known").count() < 20_200
-    assert sketches.prescreen_emails(emails, sketches.email_filter(table(spark, "users", []))).filter("maybe_known").isEmpty()
+    nobody = sketches.email_filter(table(spark, "users", []))
+    assert sketches.prescreen_emails(emails, nobody).filter("maybe_known").isEmpty()

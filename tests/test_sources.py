@@ -10,7 +10,7 @@ from gatebook.sources.folders import Folder
 from tests.builders import attempt, table, user, values
 
 # Made-up text that trips up CSV and JSON writers: every short string of these pieces.
-PIECES = ["", "a", " ", ",", '"', "\\", "\n", "\r", "\t", "\0", "#", "﻿", " ", "🙂"]
+PIECES = ["", "a", " ", ",", '"', "\\", "\n", "\r", "\t", "\0", "#", "\ufeff", "\u2028", "🙂"]
 AWKWARD = [None, "NULL", "null", "\\N", "007", *map("".join, itertools.product(PIECES, repeat=3))]
 TIMES = [None, datetime.min, datetime.max, datetime(1582, 10, 10), datetime(2023, 3, 12, 2, 30, 0, 1)]
 DAY_MINUTES = 1440

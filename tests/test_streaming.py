@@ -114,7 +114,8 @@ def test_a_late_failure_joins_two_bursts_and_a_final_run_closes_the_stream(spark
     inbox = Inbox(spark, tmp_path, "login_logs")
 
     def run(final: bool) -> list[tuple]:
-        return values(activity.stream_failure_bursts(inbox.stream, destination(tmp_path, final=final), HALF_HOUR, HALF_HOUR))
+        target = destination(tmp_path, final=final)
+        return values(activity.stream_failure_bursts(inbox.stream, target, gap=HALF_HOUR, delay=HALF_HOUR))
 
     inbox.deliver([attempt(1, 0), attempt(2, 60)])
     assert run(final=False) == []
