@@ -8,6 +8,7 @@ import inspect
 import re
 import typing
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import fields
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -112,6 +113,7 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--output", metavar="FOLDER", required=True)
         command.add_argument("--checkpoint", metavar="FOLDER", required=True)
         command.add_argument("--files-per-batch", metavar="N", type=int)
+        command.add_argument("--partitions", metavar="N", type=int, help="tasks that hold the state")
         ending = command.add_mutually_exclusive_group()
         ending.add_argument("--poll", metavar="DURATION", type=duration, help="keep running and look for new files")
         ending.add_argument("--final", action="store_true", help="no more input will come: write all that is held")
@@ -161,7 +163,7 @@ def _call(spark: SparkSession, options: argparse.Namespace) -> DataFrame | None:
         elif parameter.annotation is DataFrame:
             arguments[name] = read_stream(spark, given[name], _STREAM_SCHEMAS[name], options.files_per_batch)
         elif parameter.annotation is Destination:
-            arguments[name] = Destination(options.output, options.checkpoint, options.poll, options.final)
+            arguments[name] = Destination(**{field.name: given[field.name] for field in fields(Destination)})
         elif name in given:
             arguments[name] = given[name]
     return options.function(**arguments)

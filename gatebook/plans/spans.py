@@ -1,4 +1,9 @@
-"""Counting the events that lie in a time window around each row, in linear time."""
+"""Counting the events that lie in a time window around each row, in linear time.
+
+A range join would pair every row with every event near it, and a sliding window frame recounts its rows at each
+step: both are quadratic in a burst. Here each event is a span that adds 1 where it starts and takes 1 away where it
+ends, and the rows read off the running sum.
+"""
 
 from collections.abc import Mapping, Sequence
 
@@ -9,57 +14,55 @@ from gatebook.plans.cuts import Cuts
 from gatebook.plans.frames import union_all
 from gatebook.plans.ordered import running_sum, scan_before
 
+_POSITION = "_position"
+
+
+def count_covering(
+    points: DataFrame, at: Column, spans: DataFrame, keys: Sequence[str], measures: Sequence[str]
+) -> DataFrame:
+    """Add one column per measure to ``points``: how many spans with the same keys cover position ``at``.
+
+    ``spans`` holds ``keys``, an integer ``start`` and one column per measure. A span covers ``[start, measure)``
+    and is left out of the measures that are null on it. It should also hold an id, by which tied spans are
+    spread over tasks.
+    """
+    events = _events(points, at, spans, measures)
+    return _sweep(events, Cuts(events, keys, [_POSITION]), measures).select(*points.columns, *measures)
+
 
 def count_in_windows(rows: DataFrame, at: Column, keys: Sequence[str], widths: Mapping[str, int]) -> DataFrame:
     """Add one column per width: how many rows with the same keys have their position in ``[at - width, at]``.
 
-    For most keys that is the difference of two running counts. A busy key's window can reach across any number
-    of its slices, so its rows go through :func:`count_covering`.
+    For a key that fits in one task, that is the difference of two running counts. Only busy keys, whose windows
+    can reach across any number of slices, pay for the extra rows of spans.
     """
-    placed = rows.withColumn("_position", at)
-    cuts = Cuts(placed, keys, ["_position"])
-    by_key = Window.partitionBy(*keys).orderBy("_position")
+    ends = {name: F.col("start") + width + 1 for name, width in widths.items()}
+    events = _events(rows, at, rows.withColumn("start", at).withColumns(ends), list(widths))
+    cuts = Cuts(events, keys, [_POSITION])
+    busy = _sweep(events.filter(cuts.is_busy), cuts, list(widths))
+    by_key = Window.partitionBy(*keys).orderBy(_POSITION)
 
     def up_to(offset: int) -> Column:
         return F.count("*").over(by_key.rangeBetween(Window.unboundedPreceding, offset))
 
-    quiet = placed.filter(~cuts.is_busy).withColumns({name: up_to(0) - up_to(-w - 1) for name, w in widths.items()})
-    busy = rows.filter(cuts.is_busy)
-    spans = busy.withColumn("start", at).withColumns({name: F.col("start") + w + 1 for name, w in widths.items()})
-    return quiet.drop("_position").union(count_covering(busy, at, spans, keys, list(widths), cuts))
+    counts = {name: up_to(0) - up_to(-width - 1) for name, width in widths.items()}
+    quiet = rows.filter(~cuts.is_busy).withColumn(_POSITION, at).withColumns(counts).drop(_POSITION)
+    return quiet.union(busy.select(quiet.columns))
 
 
-def count_covering(
-    points: DataFrame,
-    at: Column,
-    spans: DataFrame,
-    keys: Sequence[str],
-    measures: Sequence[str],
-    cuts: Cuts | None = None,
-) -> DataFrame:
-    """Add one column per measure to ``points``: how many spans with the same keys cover position ``at``.
-
-    ``spans`` holds ``keys``, an integer ``start`` and one column per measure. A span covers
-    ``[start, measure)`` and is left out of the measures that are null on it. Any further column, such as an
-    id, helps to spread tied spans over tasks.
-
-    A range join would pair every point with every span near it, and a sliding window frame recounts its
-    rows at each step: both are quadratic in a burst. Here each span adds 1 where it starts and takes 1 away
-    where it ends, and the points read off the running sum.
-    """
+def _events(points: DataFrame, at: Column, spans: DataFrame, measures: Sequence[str]) -> DataFrame:
+    """The points, and each edge of a span just before the first position that it applies to."""
 
     def edge(position: str, step: int, moved: Sequence[str]) -> Column:
         steps = [F.when(F.col(name).isNotNull(), step if name in moved else 0) for name in measures]
         named = [value.alias(f"_step_{name}") for name, value in zip(measures, steps)]
-        return F.struct((F.col(position) - 1).alias("_position"), *named)
-
-    edges = (
-        spans.select("*", F.inline(F.array(edge("start", 1, measures), *(edge(m, -1, [m]) for m in measures))))
-        .drop("start", *measures)
-        .dropna(subset="_position")
-    )
-    probes = points.withColumns({"_position": at, "_is_point": F.lit(True)})
+        return F.struct((F.col(position) - 1).alias(_POSITION), *named)
+
+    each_edge = F.inline(F.array(edge("start", 1, measures), *(edge(name, -1, [name]) for name in measures)))
+    edges = spans.select("*", each_edge).drop("start", *measures).dropna(subset=_POSITION)
+    return union_all([points.withColumns({_POSITION: at, "_is_point": F.lit(True)}), edges])
+
+
+def _sweep(events: DataFrame, cuts: Cuts, measures: Sequence[str]) -> DataFrame:
     totals = {name: running_sum(F.col(f"_step_{name}")) for name in measures}
-    events = union_all([probes, edges])
-    swept = scan_before(events, cuts or Cuts(events, keys, ["_position"]), **totals)
-    return swept.filter("_is_point").select(*points.columns, *measures)
+    return scan_before(events, cuts, **totals).filter("_is_point")

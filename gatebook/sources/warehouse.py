@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from gatebook.functions.times import in_period
 from gatebook.plans.frames import empty_frame
-from gatebook.plans.scratch import scratch_folder
+from gatebook.plans.scratch import scratch_folder, scratch_scope
 from gatebook.schema import LOGIN_LOGS, USERS, TableSpec
 from gatebook.sources.files import read_files, scan_login_logs, scan_users, write_table
 from gatebook.sources.folders import Folder
@@ -156,8 +156,8 @@ class Run:
         record = runs / self._name / label
         reader = self._warehouse.spark.read
         if not record.exists():
-            rows = build()
-            with runs.publishing(f"{self._name}/{label}") as staging:
+            with scratch_scope(), runs.publishing(f"{self._name}/{label}") as staging:
+                rows = build()
                 rows.write.parquet(staging.path)
             reader = reader.schema(rows.schema)
         return reader.parquet(record.path)
