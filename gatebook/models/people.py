@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from gatebook.functions.text import phone_key, text_key
 from gatebook.operators.matching import with_cluster_sizes
 from gatebook.plans.graphs import connected_components
-from gatebook.plans.joins import lookup
+from gatebook.plans.joins import with_count
 from gatebook.plans.ordered import previous, scan
 from gatebook.plans.scratch import materialize
 
@@ -82,7 +82,7 @@ def _traits(users: DataFrame) -> DataFrame:
 def _with_name_counts(people: DataFrame) -> DataFrame:
     counted = people
     for name in NAMES:
-        counted = lookup(counted, people.groupBy(name).agg(F.count("*").alias(f"{name}_count")), name)
+        counted = with_count(counted, name, f"{name}_count", among=people)
     return counted
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from gatebook.functions.states import failed, flag, succeeded
 from gatebook.plans.graphs import bipartite_core, components_by_shared_key
-from gatebook.plans.joins import lookup
+from gatebook.plans.joins import lookup, with_count
 from gatebook.plans.ordered import running_count, scan
 from gatebook.plans.scratch import materialize
 
@@ -39,7 +39,7 @@ def attack_campaigns(logs: DataFrame) -> DataFrame:
 
 def attack_core(logs: DataFrame, min_links: int) -> DataFrame:
     """The hostile links that remain when every address and account must keep ``min_links`` of them."""
-    core = bipartite_core(materialize(hostile_links(logs)), "ip_address", "user_id", min_links)
+    core = bipartite_core(hostile_links(logs), "ip_address", "user_id", min_links)
     return core.withColumnsRenamed({"left_degree": "ip_links", "right_degree": "user_links"})
 
 
@@ -82,8 +82,7 @@ def similar_attack_addresses(logs: DataFrame, min_targets: int, min_similarity:
     members = materialize(named.select("ip_address", "list", "targets.size"))
     lists = members.filter(F.col("ip_address") == F.col("list"))
     entries = lookup(links, lists, "ip_address", "inner").drop("ip_address")
-    popularity = entries.groupBy("user_id").agg(F.count("*").alias("popularity"))
-    entries = materialize(lookup(entries, popularity, "user_id"))
+    entries = materialize(with_count(entries, "user_id", "popularity"))
 
     shared = F.col("shared_users")
     similar = (

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from gatebook.functions.text import phone_key, text_key
 from gatebook.plans.graphs import components_by_shared_key
-from gatebook.plans.joins import lookup
+from gatebook.plans.joins import lookup, with_count
 
 
 def mistyped_email_matches(attempts: DataFrame, users: DataFrame) -> DataFrame:
@@ -58,8 +58,7 @@ def duplicate_account_clusters(users: DataFrame) -> DataFrame:
 
 def with_cluster_sizes(components: DataFrame) -> DataFrame:
     """Components of accounts as ``(user_id, cluster_id, cluster_size)``."""
-    clusters = components.toDF("user_id", "cluster_id")
-    return lookup(clusters, clusters.groupBy("cluster_id").agg(F.count("*").alias("cluster_size")), "cluster_id")
+    return with_count(components.toDF("user_id", "cluster_id"), "cluster_id", "cluster_size")
 
 
 def _filled(name: str) -> Column:

@@ -1,23 +1,14 @@
 """Graph algorithms on edge tables. No node's neighbours are ever gathered in one row or task."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gatebook.plans.joins import lookup
+from gatebook.plans.joins import lookup, with_count
 from gatebook.plans.scratch import ScratchTable
 
 
-def _iterate(rows: DataFrame, step: Callable[[DataFrame], DataFrame], while_any: Column) -> DataFrame:
-    """Apply ``step`` until no row satisfies ``while_any``, keeping only the latest table on storage."""
-    current = ScratchTable(rows)
-    while current.rows.filter(while_any).count():
-        previous, current = current, ScratchTable(step(current.rows))
-        previous.drop()
-    return current.rows
-
-
 def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
     """``(node, component)`` for every node joined to another; a component is named by its lowest node.
 
@@ -28,15 +19,13 @@ def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
     oriented = edges.filter(F.col(left) != F.col(right)).select(
         F.greatest(left, right).alias("high"), F.least(left, right).alias("low")
     )
-    stars = _iterate(oriented.distinct().withColumn("moved", F.lit(True)), _contract, while_any=F.col("moved"))
-    leaves = stars.select(F.col("high").alias("node"), F.col("low").alias("component"))
+    current = ScratchTable(oriented.distinct().withColumn("moved", F.lit(True)))
+    while current.rows.filter("moved").count():
+        current.replace(_small_star(_large_star(current.rows)))
+    leaves = current.rows.select(F.col("high").alias("node"), F.col("low").alias("component"))
     return leaves.union(leaves.select("component", "component").distinct())
 
 
-def _contract(edges: DataFrame) -> DataFrame:
-    return _small_star(_large_star(edges))
-
-
 def _large_star(edges: DataFrame) -> DataFrame:
     """Move the low end of each edge on to that node's own lowest neighbour."""
     parents = edges.groupBy("high").agg(F.min("low").alias("parent")).withColumnRenamed("high", "low")
@@ -70,18 +59,18 @@ def components_by_shared_key(members: DataFrame, node: str, keys: Sequence[str])
 def bipartite_core(edges: DataFrame, left: str, right: str, degree: int) -> DataFrame:
     """The largest set of the distinct ``edges`` in which every node keeps at least ``degree`` of them.
 
-    Adds ``left_degree`` and ``right_degree``. Nodes below the degree are peeled until none is left.
+    Adds ``left_degree`` and ``right_degree``. Nodes below the degree are peeled until none is left. They are
+    written out first, so that Spark knows when they are few and removes them without shuffling the edges.
     """
-    strong = F.least("left_degree", "right_degree") >= degree
-
-    def peel(counted: DataFrame) -> DataFrame:
-        return _with_degrees(counted.filter(strong), left, right)
-
-    return _iterate(_with_degrees(edges, left, right), peel, while_any=~strong)
-
 
-def _with_degrees(edges: DataFrame, left: str, right: str) -> DataFrame:
-    counted = edges.select(left, right)
-    for side, name in ((left, "left_degree"), (right, "right_degree")):
-        counted = lookup(counted, edges.groupBy(side).agg(F.count("*").alias(name)), side)
-    return counted
+    def weak_nodes(remaining: DataFrame) -> DataFrame:
+        degrees = remaining.groupingSets([[left], [right]], left, right).count()
+        return degrees.filter(F.col("count") < degree)
+
+    core = ScratchTable(edges.select(left, right))
+    weak = ScratchTable(weak_nodes(core.rows))
+    while weak.rows.count():
+        peeled = lookup(core.rows, weak.rows.select(left), left, "left_anti")
+        core.replace(lookup(peeled, weak.rows.select(right), right, "left_anti"))
+        weak.replace(weak_nodes(core.rows))
+    return with_count(with_count(core.rows, left, "left_degree"), right, "right_degree", among=core.rows)

@@ -29,6 +29,12 @@ def with_match(rows: DataFrame, table: DataFrame, key: str, name: str) -> DataFr
     return found.withColumn(name, F.col(name).isNotNull())
 
 
+def with_count(rows: DataFrame, key: str, name: str, among: DataFrame | None = None) -> DataFrame:
+    """Add ``name``: how many of ``rows``, or of ``among``, share the row's ``key``. Unlike a window, this splits."""
+    counted = rows if among is None else among
+    return lookup(rows, counted.groupBy(key).agg(F.count("*").alias(name)), key)
+
+
 def within_key_range(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     """The rows of ``table`` whose ``key`` lies between the lowest and highest in ``batch``.
 

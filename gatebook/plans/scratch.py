@@ -49,17 +49,26 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 class ScratchTable:
-    """A materialized frame, ``rows``, that a loop can drop once the next one is written."""
+    """A materialized frame, ``rows``, that is dropped or replaced once it has served."""
 
     def __init__(self, rows: DataFrame):
+        self._store(rows)
+
+    def replace(self, rows: DataFrame) -> None:
+        """Store ``rows``, which may be computed from the present ones, and drop those."""
+        outdated = self._folder
+        self._store(rows)
+        outdated.remove()
+
+    def drop(self) -> None:
+        self._folder.remove()
+
+    def _store(self, rows: DataFrame) -> None:
         spark = rows.sparkSession
         self._folder = scratch_folder(spark, "table")
         rows.write.parquet(self._folder.path)
         self.rows = spark.read.schema(rows.schema).parquet(self._folder.path)
 
-    def drop(self) -> None:
-        self._folder.remove()
-
 
 def _fallback_checkpoint_dir(spark: SparkSession) -> str:
     context = spark.sparkContext

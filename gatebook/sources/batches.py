@@ -115,6 +115,7 @@ class UpsertTable(AppendTable):
         return live
 
     def _latest(self, versions: DataFrame) -> DataFrame:
-        values = F.struct(*(name for name in self.schema.names if name not in self._keys))
-        latest = versions.groupBy(*self._keys).agg(F.max_by(values, F.struct(*self._newest)).alias("_row"))
-        return latest.select(*self._keys, "_row.*").select(self.schema.names)
+        # Without structs, a table of numbers and times is aggregated by hashing instead of sorting.
+        version = F.col(self._newest[0]) if len(self._newest) == 1 else F.struct(*self._newest)
+        values = [F.max_by(name, version).alias(name) for name in self.schema.names if name not in self._keys]
+        return versions.groupBy(*self._keys).agg(*values).select(self.schema.names)

@@ -32,6 +32,8 @@ _STREAM_DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the state's rows costs a read before every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     # Merging sessions before the shuffle keeps a busy key's rows out of a single task.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }

@@ -16,11 +16,22 @@ from gatebook.models import accounts, addresses, anomalies, failures, forecast,
 from gatebook.queries import predictions
 from tests.builders import attempt, minutes, records, table, user, values
 from tests.compare import sql_rows
+from tests.patterned_tables import write_patterned_tables
 
 NEW_YEAR = datetime(2024, 1, 1)
 DAY_MINUTES = 1440
 
 
+@pytest.fixture(scope="module")
+def patterned_dir(tmp_path_factory) -> str:
+    return write_patterned_tables(tmp_path_factory.mktemp("patterned"))
+
+
+@pytest.fixture(params=["patterned_dir", "sample_dir"])
+def learnable_dir(request) -> str:
+    return request.getfixturevalue(request.param)
+
+
 def area_under_curve(labels, scores) -> float:
     labels = np.array(labels)
     hits, misses = labels.sum(), (~labels).sum()
@@ -44,8 +55,8 @@ CLASSIFIERS = {
 
 
 @pytest.mark.parametrize("name", CLASSIFIERS)
-@pytest.mark.parametrize("data", ["sample_dir", "odd_dir"])
-def test_a_classifier_scores_every_row_and_ranks_the_sample_well(spark, request, name, data):
+@pytest.mark.parametrize("data", ["patterned_dir", "sample_dir", "odd_dir"])
+def test_a_classifier_scores_every_row_and_ranks_unseen_ones_well(spark, request, name, data):
     data_dir, (least_area, statement) = request.getfixturevalue(data), CLASSIFIERS[name]
     keys, labels, scores = zip(*values(getattr(predictions, name)(spark, data_dir)))
     assert list(zip(keys, labels)) == sql_rows(data_dir, statement)
@@ -91,11 +102,10 @@ def test_later_attempts_do_not_change_a_dormancy_score(odd_table):
     assert real == pytest.approx(altered)
 
 
-def test_address_clusters_are_compact(spark, sample_dir):
-    found = predictions.address_behaviour_clusters(spark, sample_dir)
-    rows = values(found)
+def test_address_clusters_are_compact(spark, learnable_dir):
+    rows = values(predictions.address_behaviour_clusters(spark, learnable_dir))
     assert [row[:-1] for row in rows] == sql_rows(
-        sample_dir,
+        learnable_dir,
         """SELECT ip_address, count(*), count(DISTINCT user_id), count(DISTINCT attempted_at::DATE),
                   count(*) FILTER (NOT is_success) / count(*) FROM login_logs GROUP BY ALL""",
     )
@@ -113,10 +123,10 @@ def test_equal_addresses_share_a_cluster(spark, kinds):
     assert len(set(values(addresses.address_behaviour_clusters(logs, 5), "failure_rate", "cluster"))) == kinds
 
 
-def test_the_forecast_beats_a_flat_one_without_seeing_the_future(spark, sample_dir):
-    cutoff, logs = datetime(2024, 1, 18), Warehouse(spark, sample_dir).login_logs()
+def test_the_forecast_beats_a_flat_one_without_seeing_the_future(spark, learnable_dir):
+    cutoff, logs = datetime(2024, 1, 18), Warehouse(spark, learnable_dir).login_logs()
     statement = "SELECT date_trunc('hour', attempted_at), count(*) FROM login_logs WHERE is_success GROUP BY 1"
-    hourly = dict(sql_rows(sample_dir, statement))
+    hourly = dict(sql_rows(learnable_dir, statement))
     hours, actual, expected = zip(*values(forecast.login_volume_forecast(logs, cutoff, 336)))
     flat = sum(hourly.get(cutoff - timedelta(hours=back), 0) for back in range(1, 673)) / 672
 
