@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from gatebook.functions.keyed import random_tokens
 from gatebook.functions.times import in_period
 from gatebook.operators import contacts, lifecycle
-from gatebook.operators.constraints import REASONS, is_valid
+from gatebook.operators.constraints import REASONS, check_keyed_rows, is_valid
 from gatebook.operators.deletion import deletion_outcomes, purge_outcomes
-from gatebook.operators.ingest import check_keyed_rows, judge_batch, winning_imports
+from gatebook.operators.ingest import judge_batch
 from gatebook.operators.lockouts import detect_lockouts
+from gatebook.operators.merging import winning_imports
 from gatebook.plans.joins import replace_rows
 from gatebook.schema import ROW_REF, USERS
 from gatebook.sources.files import read_input

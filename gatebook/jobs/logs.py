@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gatebook.operators.constraints import REASONS, is_valid
-from gatebook.operators.ingest import judge_attempts, judge_export_lines, judge_feed
+from gatebook.operators.ingest import judge_attempts, judge_export_lines
+from gatebook.operators.merging import judge_feed
 from gatebook.schema import LOGIN_LOGS
 from gatebook.sources.files import read_input
 from gatebook.sources.warehouse import Warehouse

@@ -66,25 +66,17 @@ class DailySummary(_IncrementalTable):
             *outcome_counts(), F.max("attempted_at").alias("last_at"), F.lit(True).alias("arrived")
         )
         stored = self._table.read().filter(F.col(DAY).isin(days)).withColumn("arrived", F.lit(False))
+        combined = [*summed_counts(), F.max("last_at").alias("last_at"), F.bool_or("arrived").alias("arrived")]
+        is_new_address = F.bool_and("arrived").alias("is_new_address")
         merged = ScratchTable(
             union_all([stored, arrived])
             .groupBy(DAY, "user_id", "ip_address")
-            .agg(
-                *summed_counts(),
-                F.coalesce(F.max("distinct_ips"), F.bool_and("arrived").cast("bigint")).alias("distinct_ips"),
-                F.max("last_at").alias("last_at"),
-                F.bool_or("arrived").alias("arrived"),
-            )
+            .agg(*combined, is_new_address, F.max("distinct_ips").alias("distinct_ips"))
         )
-        totals = merged.rows.groupBy(DAY, "user_id").agg(
-            *summed_counts(),
-            F.sum("distinct_ips").alias("distinct_ips"),
-            F.max("last_at").alias("last_at"),
-            F.bool_or("arrived").alias("arrived"),
-        )
-        is_new_address = F.col("arrived") & (F.col("distinct_ips") == 1)
-        new_addresses = merged.rows.filter(is_new_address).select(DAY, "user_id", "ip_address")
-        self._table.write(union_all([totals.filter("arrived"), new_addresses]), highest_id)
+        distinct_ips = (F.zeroifnull(F.max("distinct_ips")) + F.count_if("is_new_address")).alias("distinct_ips")
+        changed_totals = merged.rows.groupBy(DAY, "user_id").agg(*combined, distinct_ips).filter("arrived")
+        new_addresses = merged.rows.filter("is_new_address").select(DAY, "user_id", "ip_address")
+        self._table.write(union_all([changed_totals, new_addresses]), highest_id)
         merged.drop()
 
 

@@ -5,56 +5,60 @@ by how far it agrees on every trait. How often strangers agree is measured on ra
 person's accounts do is found by expectation maximisation.
 """
 
-from collections.abc import Sequence
-
 import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gatebook.functions.text import phone_key, text_key
-from gatebook.operators.matching import with_cluster_sizes
+from gatebook.operators.matching import with_cluster_sizes, with_typo_forms
+from gatebook.plans.frames import union_all
 from gatebook.plans.graphs import connected_components
 from gatebook.plans.joins import with_count
 from gatebook.plans.ordered import previous, scan
 from gatebook.plans.scratch import materialize
 
-# The traits compared, and the edits within which two values count as near.
-TRAITS = {"first_name": 2, "last_name": 2, "phone": 1, "home": 1}
 NAMES = ("first_name", "last_name")
+CONTACTS = ("phone", "home")
 
-# Text that people enter in place of a value.
-PLACEHOLDERS = ("", "-", "null")
+# The traits compared, and the edits within which two values count as near.
+TRAITS = {**dict.fromkeys(NAMES, 2), **dict.fromkeys(CONTACTS, 1)}
 
-# The accounts are sorted in each of these orders, and neighbours that share the leading trait are compared.
-# Whichever traits changed between two accounts of a person, some order starts with others.
+# Accounts that share the first trait of an order form a block, sorted by the other two.
 SORT_ORDERS = (
     ("phone", "first_name", "last_name"),
     ("phone", "last_name", "first_name"),
     ("home", "first_name", "last_name"),
     ("home", "last_name", "first_name"),
-    ("last_name", "first_name", "home"),
     ("first_name", "last_name", "phone"),
+    ("last_name", "first_name", "home"),
 )
 
-EM_ITERATIONS = 100
+# Text that people enter in place of a value.
+PLACEHOLDERS = ("", "-", "null")
 
+# How far a pair agrees on a trait.
 DIFFERENT, NEAR, EQUAL, UNKNOWN = range(4)
-_START_FOR_MATCHES = (0.1, 0.1, 0.8)
-_RANDOM_ORDER = len(SORT_ORDERS)
+
+EM_ITERATIONS = 100
+
+# The first guess at how often one person's accounts are different, near and equal on a trait.
+_FIRST_GUESS = (0.1, 0.1, 0.8)
+_RANDOM_BLOCK = 0
 
 
 def fuzzy_person_matching(users: DataFrame, min_probability: float = 0.5) -> DataFrame:
     """``(user_a, user_b, match_probability)`` for likely pairs, with the traits on which they agree.
 
-    Comparing sorted neighbours keeps the work linear however many accounts share a name. A person's
-    accounts come out as a chain of pairs, which :func:`fuzzy_person_clusters` closes.
+    A person's accounts come out as a chain of pairs, which :func:`fuzzy_person_clusters` closes. That keeps the
+    work and the result linear, however many accounts share a name or a phone.
     """
-    people = materialize(_with_name_counts(_traits(users)))
-    accounts = people.count()
+    people = materialize(_with_counts(_traits(users)))
     pairs = materialize(_compared(_neighbours(people), people))
-    patterns = pairs.groupBy("random", *TRAITS, F.round("rarity").alias("rarity")).count().collect()
-    chance = _learn(patterns, accounts)
-    agreeing = F.concat_ws(",", *(F.when(F.col(name).isin(NEAR, EQUAL), name) for name in TRAITS))
+    # A few levels per trait and whole-numbered logarithms: some thousands of rows, whatever the size of the table.
+    patterns = pairs.groupBy("random", *TRAITS, F.round("rarity").alias("rarity")).count().toArrow().to_pandas()
+    chance = _learn(patterns, people.count())
+    agreeing = F.concat_ws(",", *(F.when(_agrees(name), name) for name in TRAITS))
     return (
         pairs.filter(~F.col("random"))
         .select("user_a", "user_b", chance.alias("match_probability"), agreeing.alias("agrees_on"))
@@ -68,43 +72,57 @@ def fuzzy_person_clusters(matches: DataFrame) -> DataFrame:
 
 
 def _traits(users: DataFrame) -> DataFrame:
-    def given(text: Column) -> Column:
-        return F.when(~text.isin(*PLACEHOLDERS), text)
-
-    return users.select(
-        "user_id",
-        *(given(text_key(name)).alias(name) for name in NAMES),
-        phone_key("phone_number").alias("phone"),
-        given(text_key("address")).alias("home"),
-    )
+    def given(column: str) -> Column:
+        return F.when(~text_key(column).isin(*PLACEHOLDERS), text_key(column))
+
+    names = (given(name).alias(name) for name in NAMES)
+    return users.select("user_id", *names, phone_key("phone_number").alias("phone"), given("address").alias("home"))
 
 
-def _with_name_counts(people: DataFrame) -> DataFrame:
+def _with_counts(people: DataFrame) -> DataFrame:
     counted = people
-    for name in NAMES:
-        counted = with_count(counted, name, f"{name}_count", among=people)
+    for trait in TRAITS:
+        counted = with_count(counted, trait, f"{trait}_count", among=people)
     return counted
 
 
 def _neighbours(people: DataFrame) -> DataFrame:
-    """Adjacent accounts in every sort order, and in one ``random`` order that pairs up strangers."""
-    places = [(F.col(lead), F.concat_ws("\t", *rest)) for lead, *rest in SORT_ORDERS]
-    places.append((F.lit(""), F.hex(F.xxhash64("user_id"))))
-    orders = [F.struct(block.alias("block"), place.alias("place")) for block, place in places]
-    listed = people.select("user_id", F.posexplode(F.array(*orders)).alias("order", "entry"))
-    entries = listed.select("user_id", "order", "entry.*").dropna(subset="block")
-    adjacent = scan(entries, ["order", "block"], ["place", "user_id"], other=previous(F.col("user_id")))
+    """The candidate pairs: accounts that are adjacent in one of the sorted :func:`_blocks`."""
+    adjacent = scan(_blocks(people), ["block"], ["place", "user_id"], other=previous(F.col("user_id")))
     return (
-        adjacent.dropna(subset="other")
+        adjacent.filter(F.col("other") != F.col("user_id"))
         .select(
             F.least("user_id", "other").alias("user_a"),
             F.greatest("user_id", "other").alias("user_b"),
-            (F.col("order") == _RANDOM_ORDER).alias("random"),
+            (F.col("block") == _RANDOM_BLOCK).alias("random"),
         )
         .distinct()
     )
 
 
+def _blocks(people: DataFrame) -> DataFrame:
+    """``(user_id, block, place)``: groups of accounts with something in common, and an order within each.
+
+    * Those that share a trait, sorted by the others. Whichever trait changed, another leads some block.
+    * Those that share a contact and have full names one slip apart, so that no relative can sort between them.
+    * Everyone, in random order, which pairs up strangers.
+    """
+
+    def entry(block: Column, *place: str | Column) -> Column:
+        return F.struct(block.alias("block"), F.concat_ws("\t", *place).alias("place"))
+
+    def sharing(trait: str, label: str, at_least: int, *also: str) -> Column:
+        return F.when(F.col(f"{trait}_count") >= at_least, F.xxhash64(F.lit(label), trait, *also))
+
+    by_trait = [entry(sharing(order[0], " ".join(order), 2), *order[1:]) for order in SORT_ORDERS]
+    at_random = entry(F.lit(_RANDOM_BLOCK), F.hex(F.xxhash64("user_id")))
+    by_spelling = [entry(sharing(contact, contact, 3, "form"), "full_name") for contact in CONTACTS]
+    crowded = people.filter(F.greatest(*(f"{contact}_count" for contact in CONTACTS)) >= 3)
+    spellings = with_typo_forms(crowded.withColumn("full_name", F.concat_ws(" ", *NAMES)), "full_name")
+    listings = ((people, [*by_trait, at_random]), (spellings, by_spelling))
+    return union_all(rows.select("user_id", F.inline(F.array(*entries))) for rows, entries in listings).dropna()
+
+
 def _compared(pairs: DataFrame, people: DataFrame) -> DataFrame:
     """Each pair's level per trait, and ``rarity``: the log of one over how many accounts bear its equal names."""
     for side in ("a", "b"):
@@ -116,25 +134,30 @@ def _compared(pairs: DataFrame, people: DataFrame) -> DataFrame:
         level = F.when(distance == 0, EQUAL).when(distance > 0, NEAR).when(distance < 0, DIFFERENT)
         levels[name] = level.otherwise(UNKNOWN)
     rarity = sum(F.when(F.col(name) == EQUAL, -F.log(f"a.{name}_count")).otherwise(0) for name in NAMES)
-    # Relatives share a phone, a home and a last name. Only a like first and last name tells them from a person.
-    namesakes = F.col("first_name").isin(NEAR, EQUAL) & F.col("last_name").isin(NEAR, EQUAL)
+    # Relatives share a phone, a home and a last name. Only a like first and last name tells a person from them.
+    namesakes = _agrees("first_name") & _agrees("last_name")
     return pairs.withColumns(levels).withColumn("rarity", rarity).filter(F.col("random") | namesakes).drop("a", "b")
 
 
-def _learn(patterns: Sequence, accounts: int) -> Column:
-    """The chance that a compared pair is one person, fitted to the counts of the few possible patterns."""
-    table = np.array(patterns, dtype=float).reshape(-1, len(TRAITS) + 3)
-    is_random, levels, rarity, counts = table[:, 0] == 1, table[:, 1:-2].astype(int), table[:, -2], table[:, -1]
+def _agrees(trait: str) -> Column:
+    return F.col(trait).isin(NEAR, EQUAL)
+
+
+def _learn(patterns: pd.DataFrame, accounts: int) -> Column:
+    """The chance that a compared pair is one person, fitted to how often each pattern of levels occurs."""
+    levels = patterns[list(TRAITS)].to_numpy()
+    counts, is_random, rarity = (patterns[name].to_numpy() for name in ("count", "random", "rarity"))
     strangers = _level_shares(levels, counts * is_random)
-    # Strangers bear an equal name as often as accounts do: once in so many, times the count in ``rarity``.
+    # A stranger bears a given name as often as accounts do: once in so many, times the count in ``rarity``.
     strangers[: len(NAMES), EQUAL] = 1 / max(accounts, 1)
-    all_pairs = max(accounts * (accounts - 1) / 2, 1)
+    all_pairs = accounts * (accounts - 1) / 2
     candidates = counts * ~is_random
-    same_person = np.tile(_START_FOR_MATCHES, (len(TRAITS), 1))
+    same_person = np.tile(_FIRST_GUESS, (len(TRAITS), 1))
     matches = candidates / 2
     for _ in range(EM_ITERATIONS):
         prior = np.log((matches.sum() + 1) / (all_pairs + 1))
-        weights = np.pad(np.log(same_person / strangers), ((0, 0), (0, 1)))
+        # One weight per trait and level; an unknown trait weighs nothing.
+        weights = np.column_stack([np.log(same_person / strangers), np.zeros(len(TRAITS))])
         log_odds = prior + rarity + weights[np.arange(len(TRAITS)), levels].sum(axis=1)
         matches = candidates / (1 + np.exp(-log_odds))
         same_person = _level_shares(levels, matches)

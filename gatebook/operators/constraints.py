@@ -1,4 +1,4 @@
-"""Checking rows against the declared rules, and following the key between the two tables.
+"""Checking rows against the declared rules.
 
 The ``check_*`` functions return violations ``(row_ref, rule, column_name)``. A null breaks only the
 ``not_null`` and ``primary_key`` rules.
@@ -28,6 +28,7 @@ class Rule(NamedTuple):
 
 
 def type_rules(rows: DataFrame, spec: TableSpec) -> list[Rule]:
+    """Text must be readable as its column's type."""
     typed = [column.name for column in spec.columns if column.kind is not Kind.TEXT]
     return [Rule("type", name, was_unreadable(rows, name)) for name in typed]
 
@@ -38,14 +39,17 @@ def not_null_rule(rows: DataFrame, name: str) -> Rule:
 
 
 def not_null_rules(rows: DataFrame, spec: TableSpec) -> list[Rule]:
+    """A required column must have a value."""
     return [not_null_rule(rows, column.name) for column in spec.columns if column.required]
 
 
 def length_rules(spec: TableSpec) -> list[Rule]:
+    """Text must fit its column."""
     return [Rule("length", c.name, F.length(c.name) > c.max_length) for c in spec.columns if c.max_length]
 
 
 def domain_rules(spec: TableSpec) -> list[Rule]:
+    """A column with a set of allowed values must hold one of them."""
     return [Rule("domain", c.name, ~F.col(c.name).isin(*c.allowed)) for c in spec.columns if c.allowed]
 
 
@@ -70,6 +74,12 @@ def with_reasons(
     return rows.withColumn(REASONS, reasons).drop("_has_parent")
 
 
+def check_keyed_rows(rows: DataFrame, spec: TableSpec, parent: DataFrame | None = None) -> DataFrame:
+    """Add ``reasons`` to typed rows that bring their own id, by the rules that need no other row of theirs."""
+    no_id = Rule("primary_key", spec.identity, F.col(spec.identity).isNull())
+    return with_reasons(rows, [*row_rules(rows, spec), no_id], parent, spec.foreign_key)
+
+
 def is_valid() -> Column:
     """Whether :func:`with_reasons` found nothing wrong with the row."""
     return F.col(REASONS) == ""
@@ -164,21 +174,3 @@ def _tally(counted: DataFrame, rules: Sequence[Rule]) -> DataFrame:
         for rule in rules
     ]
     return counted.agg(F.array(*lines).alias("lines")).select(F.inline("lines"))
-
-
-def join_user_logins(users: DataFrame, logs: DataFrame, how: str = "inner") -> DataFrame:
-    """Each attempt with its account's name, role and email; ``how="left"`` adds accounts without attempts.
-
-    Spark cannot split a busy key on the optional side of an outer join, so the left form is an inner join
-    plus the accounts that it misses.
-    """
-    if how not in ("inner", "left"):
-        raise ValueError(f"how must be 'inner' or 'left', got {how!r}")
-    accounts = users.select("user_id", "email", "first_name", "last_name", "role")
-    attempts = logs.withColumnRenamed("email", "attempt_email")
-    joined = lookup(attempts, accounts, "user_id", "inner").select(
-        *accounts.columns, "log_id", "ip_address", "attempt_email", "attempted_at", "is_success"
-    )
-    if how == "inner":
-        return joined
-    return union_all([joined, accounts.join(logs.select("user_id").distinct(), "user_id", "left_anti")])

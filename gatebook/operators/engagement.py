@@ -1,6 +1,6 @@
 """How many accounts come, come back and stay, and what happened to each."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gatebook.functions.states import flag, outcome_counts, succeeded, summed_counts
@@ -52,21 +52,21 @@ def active_accounts_daily(logs: DataFrame) -> DataFrame:
     )
 
 
-def _successes_since_creation(users: DataFrame, logs: DataFrame) -> DataFrame:
-    successes = logs.filter(succeeded()).select("user_id", "attempted_at")
-    joined = lookup(successes, users.select("user_id", "created_at"), "user_id", "inner")
-    return joined.filter(F.col("attempted_at") >= F.col("created_at"))
-
-
 def retention_cohorts(users: DataFrame, logs: DataFrame) -> DataFrame:
     """The share of each month's new accounts that logs in ``month_offset`` calendar months later."""
     cohort = month_of("created_at")
-    offset = F.months_between(month_of("attempted_at"), cohort).cast("int")
+    offset = F.months_between("month", cohort).cast("int")
     sizes = users.groupBy(cohort.alias("cohort_month")).agg(F.count("*").alias("cohort_users"))
+    active_months = (
+        logs.filter(succeeded())
+        .groupBy("user_id", month_of("attempted_at").alias("month"))
+        .agg(F.max("attempted_at").alias("last_at"))
+    )
     return (
-        _successes_since_creation(users, logs)
+        lookup(active_months, users.select("user_id", "created_at"), "user_id", "inner")
+        .filter(F.col("last_at") >= F.col("created_at"))
         .groupBy(cohort.alias("cohort_month"), offset.alias("month_offset"))
-        .agg(F.count_distinct("user_id").alias("retained_users"))
+        .agg(F.count("*").alias("retained_users"))
         .join(sizes, "cohort_month")
         .select("cohort_month", "month_offset", "cohort_users", "retained_users")
         .withColumn("retention", F.col("retained_users") / F.col("cohort_users"))
@@ -79,8 +79,10 @@ def signup_funnel(users: DataFrame, logs: DataFrame) -> DataFrame:
     ``median_wait_seconds`` is the exact median time to the first login. It is found by rank, because Spark's
     exact percentile would gather a whole week's values in one task.
     """
+    verified = users.filter("is_verified").select("user_id", "created_at")
     visits = (
-        _successes_since_creation(users.filter("is_verified"), logs)
+        lookup(logs.filter(succeeded()), verified, "user_id", "inner")
+        .filter(F.col("attempted_at") >= F.col("created_at"))
         .groupBy("user_id")
         .agg(F.min("attempted_at").alias("first_at"), F.max("attempted_at").alias("last_at"))
     )
@@ -148,7 +150,7 @@ def account_timeline(
     """Everything that happened to each account, numbered from 1 in time order. Repeated events count once."""
     place = {kind: F.lit(index) for index, kind in enumerate(EVENT_KINDS)}
 
-    def events(rows: DataFrame, time: str, kind, source_id: str | None = None) -> DataFrame:
+    def events(rows: DataFrame, time: str, kind: Column, source_id: str | None = None) -> DataFrame:
         source = F.col(source_id) if source_id else F.lit(None).cast("bigint")
         return rows.select("user_id", F.col(time).alias("event_at"), kind.alias("place"), source.alias("source_id"))
 

@@ -7,19 +7,11 @@ from pyspark.sql import functions as F
 
 from gatebook.functions.text import text_key
 from gatebook.functions.times import time_literal
-from gatebook.operators.conform import TYPE_ERRORS, assign_identity, coerce_types, conform, derive_valid_to
-from gatebook.operators.constraints import (
-    REASONS,
-    Rule,
-    is_valid,
-    not_null_rule,
-    row_rules,
-    type_rules,
-    with_reasons,
-)
+from gatebook.operators.conform import TYPE_ERRORS, assign_identity, coerce_types, conform
+from gatebook.operators.constraints import REASONS, is_valid, not_null_rule, row_rules, type_rules, with_reasons
 from gatebook.plans.joins import lookup, with_match, within_key_range
 from gatebook.plans.scratch import materialize
-from gatebook.schema import LOGIN_LOGS, ROW_REF, USERS, TableSpec
+from gatebook.schema import LOGIN_LOGS, ROW_REF, TableSpec
 
 
 def validated_append(
@@ -127,73 +119,3 @@ def judge_attempts(attempts: DataFrame, users: DataFrame, as_of: datetime, last_
     recorded = F.col("outcome") == "recorded"
     numbered = assign_identity(judged, "log_id", ["attempted_at", ROW_REF], last_id, where=recorded)
     return numbered.select(ROW_REF, "outcome", REASONS, *LOGIN_LOGS.names)
-
-
-def check_keyed_rows(rows: DataFrame, spec: TableSpec, parent: DataFrame | None = None) -> DataFrame:
-    """Add ``reasons`` to typed rows that bring their own id, by the rules that need no other row of theirs."""
-    no_id = Rule("primary_key", spec.identity, F.col(spec.identity).isNull())
-    return with_reasons(rows, [*row_rules(rows, spec), no_id], parent, spec.foreign_key)
-
-
-def judge_feed(feed: DataFrame, logs: DataFrame, users: DataFrame) -> DataFrame:
-    """Compare a replayed feed with the log, adding ``reasons`` and a ``verdict`` to each delivery.
-
-    A stored row always wins its id; otherwise the first valid delivery does and is ``inserted``. Any other
-    valid delivery is a ``duplicate`` of the winner or in ``conflict`` with it. The rest are ``invalid``.
-    """
-    content = F.struct(*(name for name in LOGIN_LOGS.names if name != "log_id"))
-    checked = materialize(check_keyed_rows(feed, LOGIN_LOGS, users))
-    valid = checked.filter(is_valid())
-    stored = within_key_range(logs, valid, "log_id").select("log_id", content.alias("_stored"))
-    winners = (
-        valid.groupBy("log_id")
-        .agg(F.min(ROW_REF).alias("_first_ref"), F.min_by(content, ROW_REF).alias("_first"))
-        .join(stored, "log_id", "left")
-    )
-    verdict = (
-        F.when(~is_valid(), "invalid")
-        .when(F.col("_stored").isNull() & (F.col(ROW_REF) == F.col("_first_ref")), "inserted")
-        .when(content == F.coalesce("_stored", "_first"), "duplicate")
-        .otherwise("conflict")
-    )
-    return lookup(checked, winners, "log_id").select(*checked.columns, verdict.alias("verdict"))
-
-
-def first_deliveries(feed: DataFrame, seen: DataFrame) -> DataFrame:
-    """``feed`` without its redeliveries: of each ``log_id``, the lowest ``row_ref``, unless it is in ``seen``.
-
-    A row without an id or a time cannot be recognised again, so it is always kept and never counts as seen.
-    """
-    recognisable = F.col("log_id").isNotNull() & F.col("attempted_at").isNotNull()
-    candidates = feed.filter(recognisable)
-    earlier = within_key_range(seen.filter(recognisable), candidates, "log_id").select("log_id")
-    firsts = candidates.groupBy("log_id").agg(F.min_by(F.struct(*feed.columns), ROW_REF).alias("_row"))
-    return firsts.join(earlier, "log_id", "left_anti").select("_row.*").union(feed.filter(~recognisable))
-
-
-def winning_imports(imports: DataFrame, users: DataFrame) -> DataFrame:
-    """The imported accounts that replace or extend ``users``, with ``action`` ``updated`` or ``inserted``.
-
-    Of an account's valid versions the latest by ``updated_at``, then ``row_ref``, stands, and only if it is
-    newer than the stored one; a missing time is older than any. It must not take another stored account's
-    email, and of several that want the same email the first gets it.
-    """
-    valid = check_keyed_rows(imports, USERS).filter(is_valid())
-    version = F.struct("updated_at", ROW_REF, text_key("email").alias("key"))
-    latest = valid.groupBy("user_id").agg(F.max(version).alias("version")).select("user_id", "version.*")
-    stored = users.select("user_id", F.struct("updated_at").alias("stored"))
-    is_new = F.col("stored").isNull()
-    newer = latest.join(stored, "user_id", "left").filter(is_new | (F.struct("updated_at") > F.col("stored")))
-
-    owners = users.groupBy(text_key("email").alias("key")).agg(
-        F.min("user_id").alias("owner"), F.count("*").alias("owners")
-    )
-    own_or_free = F.col("owner").isNull() | ((F.col("owner") == F.col("user_id")) & (F.col("owners") == 1))
-    winners = (
-        lookup(newer, owners, "key")
-        .filter(own_or_free)
-        .groupBy("key")
-        .agg(F.min(ROW_REF).alias(ROW_REF), F.min_by(is_new, ROW_REF).alias("is_new"))
-        .select(ROW_REF, F.when(F.col("is_new"), "inserted").otherwise("updated").alias("action"))
-    )
-    return derive_valid_to(imports.join(winners, ROW_REF)).select(*USERS.names, "action")

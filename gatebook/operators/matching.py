@@ -16,17 +16,17 @@ def mistyped_email_matches(attempts: DataFrame, users: DataFrame) -> DataFrame:
     nothing piles up on a common domain, and hardly a candidate is wasted.
     """
     accounts = users.select("user_id", text_key("email").alias("account_key"))
-    longest = accounts.agg(F.max(F.length("account_key"))).scalar()
+    longest = accounts.agg(F.max(F.length("account_key"))).first()[0] or 0
     unknown = (
         attempts.groupBy(text_key("email").alias("typed_key"))
         .agg(F.count("*").alias("attempts"))
         .filter(F.length("typed_key") <= longest + 1)
         .join(accounts, F.col("typed_key") == F.col("account_key"), "left_anti")
     )
-    account_forms = _with_forms(accounts, "account_key").select("form", "user_id", F.col("gap").alias("account_gap"))
+    account_forms = with_typo_forms(accounts, "account_key").withColumnRenamed("gap", "account_gap")
     # The optimizer does not see how many rows the forms add, and would broadcast them.
     candidates = (
-        _with_forms(unknown, "typed_key")
+        with_typo_forms(unknown, "typed_key")
         .join(account_forms.hint("merge"), "form")
         .filter((F.col("gap") == F.col("account_gap")) | (F.least("gap", "account_gap") == 0))
         .select("typed_key", "user_id", "attempts")
@@ -36,7 +36,7 @@ def mistyped_email_matches(attempts: DataFrame, users: DataFrame) -> DataFrame:
     return lookup(candidates, accounts, "user_id", "inner").filter(confirmed).drop("account_key")
 
 
-def _with_forms(rows: DataFrame, name: str) -> DataFrame:
+def with_typo_forms(rows: DataFrame, name: str) -> DataFrame:
     """One row per ``gap``, with ``form`` the hash of the text without that place; gap 0 is the whole text."""
     gaps = rows.withColumn("gap", F.explode(F.sequence(F.lit(0), F.length(name))))
     gap = F.col("gap")

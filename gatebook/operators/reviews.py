@@ -9,6 +9,7 @@ from gatebook.functions.states import LOG_ORDER, failed, flag, outcome_counts, s
 from gatebook.functions.text import joined_labels, text_key
 from gatebook.functions.times import in_period, time_literal, week_of
 from gatebook.plans.joins import lookup, with_match
+from gatebook.plans.scratch import materialize
 from gatebook.schema import ADMIN_ROLE
 
 
@@ -31,7 +32,8 @@ def admin_access_review(users: DataFrame, logs: DataFrame, role: str = ADMIN_ROL
 
     ``shared_ips`` counts the addresses of its successes from which another account got in as well.
     """
-    admins = users.filter(F.col("role") == role).select("user_id", "valid_to")
+    # Written out so that Spark sees how few they are, and can then join them without shuffling the log.
+    admins = materialize(users.filter(F.col("role") == role).select("user_id", "valid_to"))
     late = succeeded() & (F.col("attempted_at") >= F.col("valid_to"))
     by_address = (
         lookup(logs, admins, "user_id", "inner")

@@ -87,7 +87,7 @@ def scan(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **steps: Ru
     """Add one column per step, computed along each key's rows in ``order``, the current row included.
 
     ``order`` is ascending with nulls first and must be total within a key. With no ``keys`` the whole table
-    is one sequence.
+    is one sequence; the unpartitioned window that Spark then warns of holds only the summary rows.
     """
     cuts = Cuts(rows, keys, order)
     sliced = cuts.slice(rows)

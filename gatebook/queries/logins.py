@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gatebook.jobs import exports, summaries
-from gatebook.operators import constraints, engagement, logins, matching, reviews, sketches
+from gatebook.operators import engagement, logins, matching, reviews, sketches
 from gatebook.plans.scratch import scratch_folder
 from gatebook.queries.tables import logs, raw, users
 from gatebook.schema import ROW_REF
@@ -23,7 +23,7 @@ def user_login_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def join_user_logins(spark: SparkSession, data_dir: str, how: str = "left") -> DataFrame:
     """Each attempt with its account's name, role and email, and the accounts that have none."""
-    return constraints.join_user_logins(users(spark, data_dir), logs(spark, data_dir), how)
+    return logins.join_user_logins(users(spark, data_dir), logs(spark, data_dir), how)
 
 
 def ip_login_summary(spark: SparkSession, data_dir: str) -> DataFrame:

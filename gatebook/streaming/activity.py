@@ -50,5 +50,5 @@ def stream_failure_bursts(logs: DataFrame, destination: Destination, gap: timede
             F.count("*").alias("failures"),
         )
     )
-    run_until_settled(sessions, destination, into(bursts))
+    run_until_settled(sessions, destination, into(bursts), gap)
     return bursts.read()

@@ -55,7 +55,7 @@ def stream_lockouts(
         found = detect_lockouts(failures, threshold, window, keys=["user_id", "stretch"])
         alerts.write(found.filter(_slot(event_micros("attempted_at"), window) > 0), batch)
 
-    run_until_settled(held, destination, write)
+    run_until_settled(held, destination, write, window, delay)
     return alerts.read()
 
 
@@ -95,7 +95,7 @@ def stream_changes_without_login(
         explained = (F.col("first_login") <= at) | (F.col("last_login") >= at - F.lit(window))
         alerts.write(judged.filter(~explained.eqNullSafe(True)), batch)
 
-    run_until_settled(held, destination, write)
+    run_until_settled(held, destination, write, window, delay)
     return alerts.read()
 
 
@@ -139,5 +139,5 @@ def stream_new_address_alerts(logs: DataFrame, destination: Destination, delay:
         addresses.write(ranked.withColumn("known_ips", F.zeroifnull("count") + F.col("rank") - 1), batch)
         alerts.write(addresses.read_batch(batch).filter(F.col("known_ips") > 0), batch)
 
-    run_until_settled(held, destination, write)
+    run_until_settled(held, destination, write, delay)
     return alerts.read()

@@ -22,7 +22,8 @@ class Replay:
     def __init__(self, rows: DataFrame, arrival: str, batches: int = DEFAULT_BATCHES):
         spark = rows.sparkSession
         folder = scratch_folder(spark, "replay")
-        files_per_batch = min(max(rows.rdd.getNumPartitions(), 1), MAX_FILES_PER_BATCH)
+        input_tasks = rows.select(F.spark_partition_id()).distinct().count()
+        files_per_batch = min(max(input_tasks, 1), MAX_FILES_PER_BATCH)
         rows.repartitionByRange(batches * files_per_batch, arrival).write.parquet(folder.path)
         # A file stream goes by modification time, while the range of a file is told by its name.
         files = sorted(folder.names("part-*"), key=_part_number)

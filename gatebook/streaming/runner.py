@@ -1,6 +1,6 @@
 """Starting streams, handing their batches to a writer, and ending them without losing what they hold."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
@@ -23,6 +23,7 @@ BatchWriter = Callable[[DataFrame, int], None]
 # Exactly 2,000 years. A watermark starts at 1970 and would drop the rows of a clock that is set earlier.
 _EVENT_TIME_SHIFT = timedelta(days=730_485)
 _CLOSED = "closed"
+_SPANS = "spans"
 _PROGRESS_CHECK_SECONDS = 5
 
 # Used unless the session sets them.
@@ -79,13 +80,16 @@ def with_watermark(stream: DataFrame, name: str, delay: timedelta) -> DataFrame:
     return timed.withWatermark(EVENT_TIME, duration_text(delay + timedelta(seconds=1)))
 
 
-def run_until_settled(groups: DataFrame, destination: Destination, write: BatchWriter) -> None:
+def run_until_settled(groups: DataFrame, destination: Destination, write: BatchWriter, *spans: timedelta) -> None:
     """Run a watermarked aggregate of ``min``, ``max`` and ``count``, writing each group once it cannot change.
 
     A watermark never passes the newest rows. On a ``final`` run the groups still open are therefore read from
     the state store and written as a last batch, and the stream takes no more input from then on.
+
+    ``spans`` are the lengths of time that shaped the groups. Spark would resume with others and mix the two.
     """
     checkpoint = Folder(groups.sparkSession, destination.checkpoint)
+    _pin_spans(checkpoint, spans)
     if not (checkpoint / _CLOSED).exists():
         run_stream(groups, destination, write)
     elif not destination.final:
@@ -133,6 +137,13 @@ def _stream_settings(spark: SparkSession, destination: Destination) -> dict[str,
     return settings
 
 
+def _pin_spans(checkpoint: Folder, spans: Sequence[timedelta]) -> None:
+    mark = ".".join([_SPANS, *(str(micros(span)) for span in spans)])
+    if checkpoint.names(f"{_SPANS}*") not in ([], [mark]):
+        raise ValueError(f"the stream at {checkpoint.path} was started with another window or delay")
+    checkpoint.mark(mark)
+
+
 def _open_groups(groups: DataFrame, checkpoint: Folder) -> DataFrame:
     """A state row ends with the aggregate's output columns; session state has its key before them once more."""
     state = groups.sparkSession.read.format("statestore").load(checkpoint.path).select("key.*", "value.*")

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gatebook.functions.states import LOG_ORDER, failed, succeeded
-from gatebook.operators.constraints import is_valid
+from gatebook.operators.constraints import check_keyed_rows, is_valid
 from gatebook.operators.contacts import CHANGE_ORDER, check_changes, latest_changes
-from gatebook.operators.ingest import check_keyed_rows, first_deliveries
+from gatebook.operators.merging import first_deliveries
 from gatebook.plans.joins import lookup
 from gatebook.plans.scratch import materialize
 from gatebook.schema import LOGIN_LOGS
@@ -35,7 +35,8 @@ def stream_ingest_logins(feed: DataFrame, destination: Destination, warehouse: W
     """Append the valid first deliveries of ``feed`` to the warehouse's log, and the invalid to ``quarantine``.
 
     Returns the table ``deliveries``: every first delivery with its ``reasons``. It is also what a redelivery
-    is recognised by, even months later. The feed must arrive in ``row_ref`` order.
+    is recognised by, even months later. The feed must arrive in ``row_ref`` order. An id that the log already
+    holds is not stored again.
     """
     schema = f"row_ref bigint, {LOGIN_LOGS.schema.toDDL()}, reasons string"
     deliveries = AppendTable(warehouse.spark, destination.table_path("deliveries"), schema)

@@ -184,7 +184,7 @@ def test_fuzzy_matching_finds_planted_people_and_spares_relatives_and_namesakes(
         misspelt = person[name][:place] + rng.choice(["", "x", person[name][place]]) + person[name][place + 1 :]
         moved = {key: stranger()[key] for key in (contact, "email")}
         second_accounts.append({**person, name: misspelt.upper(), **moved})
-    relatives = [{**person, "first_name": word(), "email": word()} for person in originals[150:300]]
+    relatives = [{**person, "first_name": word(), "email": word()} for person in originals[75:225] * 3]
     users = table(spark, "users", [user(n, **row) for n, row in enumerate(originals + second_accounts + relatives)])
 
     matches = people.fuzzy_person_matching(users)

@@ -80,7 +80,7 @@ def test_a_referenced_account_is_not_deleted(spark):
     remaining, blocked = restrict_delete(users, logs, requests)
     assert (values(remaining, "user_id"), values(blocked, "user_id")) == ([1, 3], [1])
     assert remaining.columns == USERS.names
-    assert values(constraints.join_user_logins(users, logs), "user_id") == [1]
+    assert values(logins.join_user_logins(users, logs), "user_id") == [1]
 
 
 def test_a_token_must_be_the_accounts_own_and_used_before_its_expiry(spark):

@@ -1,5 +1,6 @@
 """Every named query on the sample tables, on awkward tables and on empty ones, against its SQL statement."""
 
+import re
 from concurrent.futures import ThreadPoolExecutor
 from typing import NamedTuple
 
@@ -51,5 +52,20 @@ def test_query(name, data_dir, outcomes):
         assert_matches_sql(outcome.rows, data_dir, STATEMENTS[name])
 
 
+@pytest.mark.parametrize(
+    ("query", "columns", "pushed"),
+    [
+        ("user_login_summary", ["user_id", "ip_address", "attempted_at", "is_success"], "IsNotNull(user_id)"),
+        ("top_failing_ips", ["user_id", "ip_address", "is_success"], "EqualTo(is_success,true)"),
+        ("dormant_accounts", ["user_id", "attempted_at", "is_success"], "GreaterThanOrEqual(attempted_at"),
+    ],
+)
+def test_columns_and_filters_reach_the_log_scan(spark, sample_dir, capsys, query, columns, pushed):
+    QUERIES[query](spark, sample_dir).explain("formatted")
+    scan = re.search(r"login_logs.parquet.*\nPushedFilters: (.*)\nReadSchema: (.*)", capsys.readouterr().out)
+    assert pushed in scan[1]
+    assert re.findall(r"(\w+):", scan[2]) == columns
+
+
 def test_every_statement_belongs_to_a_query():
     assert set(STATEMENTS) <= set(QUERIES)

@@ -97,9 +97,9 @@ def test_ingest_stores_good_rows_once_and_quarantines_the_rest(spark, odd_dir, t
 def test_lockouts_wait_for_the_delay_then_forget_quiet_accounts(spark, tmp_path):
     inbox = Inbox(spark, tmp_path, "login_logs")
 
-    def run(*rows: dict) -> list[int]:
+    def run(*rows: dict, delay: timedelta = QUARTER_HOUR) -> list[int]:
         inbox.deliver(list(rows))
-        found = alerts.stream_lockouts(inbox.stream, destination(tmp_path), 3, QUARTER_HOUR, delay=QUARTER_HOUR)
+        found = alerts.stream_lockouts(inbox.stream, destination(tmp_path), 3, QUARTER_HOUR, delay)
         return values(found, "log_id")
 
     assert run(attempt(3, 15)) == []
@@ -108,6 +108,8 @@ def test_lockouts_wait_for_the_delay_then_forget_quiet_accounts(spark, tmp_path)
     assert set(values(state, "key.user_id")) == {2}
     with pytest.raises(LateRowsError):
         run(attempt(5, 1))
+    with pytest.raises(ValueError, match="another window or delay"):
+        run(delay=DELAY)
 
 
 def test_a_late_failure_joins_two_bursts_and_a_final_run_closes_the_stream(spark, tmp_path):
