@@ -1,6 +1,6 @@
 WITH runs AS (
-    SELECT *, count(*) FILTER (is_success) OVER (PARTITION BY user_id ORDER BY attempted_at, log_id) AS run,
-           count(*) FILTER (is_success) OVER (PARTITION BY user_id) AS last_run
+    SELECT *, count(CASE WHEN is_success THEN 1 END) OVER (PARTITION BY user_id ORDER BY attempted_at, log_id) AS run,
+           count(CASE WHEN is_success THEN 1 END) OVER (PARTITION BY user_id) AS last_run
     FROM login_logs
 )
 SELECT user_id, first(log_id ORDER BY attempted_at, log_id) AS first_log_id, min(attempted_at) AS started_at,

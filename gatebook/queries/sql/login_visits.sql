@@ -3,7 +3,8 @@ WITH gaps AS (
     FROM login_logs
     WINDOW account AS (PARTITION BY user_id ORDER BY attempted_at, log_id)
 ), numbered AS (
-    SELECT *, 1 + count(*) FILTER (opens) OVER (PARTITION BY user_id ORDER BY attempted_at, log_id) AS visit_no
+    SELECT *,
+           1 + count(CASE WHEN opens THEN 1 END) OVER (PARTITION BY user_id ORDER BY attempted_at, log_id) AS visit_no
     FROM gaps
 )
 SELECT user_id, visit_no, min(attempted_at) AS started_at, max(attempted_at) AS ended_at,

@@ -8,11 +8,12 @@ from pyspark.sql import SparkSession
 _STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
-    # Recording the Python call site of every column expression doubles the time to build a plan.
+    # Adaptive execution describes the plan anew after every stage, and the long form is slow to write.
+    "spark.sql.ui.explainMode": "simple",
+    # Recording the Python call site of every column expression slows down building a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # Loops and streams repeat their plans. These two let them reuse the generated code.
+    # Loops and streams repeat their plans. A larger cache lets them reuse the generated code.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
 from gatebook.plans.frames import empty_frame
+from gatebook.session import overriding
 from gatebook.sources.files import DAY, write_by_day
 from gatebook.sources.folders import Folder
 
@@ -65,7 +66,10 @@ class AppendTable:
         if not batches:
             return empty_frame(self.spark, schema)
         reader = self.spark.read.schema(schema).option("basePath", self.folder.path)
-        return reader.parquet(*(self._batch_folder(batch).path for batch in batches)).select(schema.names)
+        # By default Spark would list each day of each batch in a task of its own.
+        cores = str(self.spark.sparkContext.defaultParallelism)
+        with overriding(self.spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}):
+            return reader.parquet(*(self._batch_folder(batch).path for batch in batches)).select(schema.names)
 
 
 class UpsertTable(AppendTable):
