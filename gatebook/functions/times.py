@@ -31,6 +31,11 @@ def micros_between(start: Column, end: Column) -> Column:
     return ((end - start).cast("decimal(18,6)") * MICROS_PER_SECOND).cast("bigint")
 
 
+def days_between(start: Column, end: Column) -> Column:
+    """Days from ``start`` to ``end``, with their fraction."""
+    return micros_between(start, end) / micros(timedelta(days=1))
+
+
 def epoch_micros(name: str) -> Column:
     """Microseconds from 1970-01-01 00:00:00 to the time in column ``name``."""
     return micros_between(time_literal(EPOCH), F.col(name))

@@ -1,7 +1,9 @@
 """Logistic regression on a column ``features`` that holds an array of doubles."""
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -38,6 +40,16 @@ def probability(model: LogisticRegressionModel) -> Column:
     return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
 
 
+def held_out_probability(examples: DataFrame, label: str, size: int, key: str, folds: int) -> Column:
+    """Each example's chance by a model learned from the other folds, into which a hash of ``key`` splits them."""
+    fold = F.pmod(F.xxhash64(key), F.lit(folds))
+    in_thread = inheritable_thread_target(examples.sparkSession)
+    with ThreadPoolExecutor(folds) as pool:
+        training_sets = (examples.filter(fold != own) for own in range(folds))
+        fits = [pool.submit(in_thread(fit_classifier), rows, label, size) for rows in training_sets]
+    return F.coalesce(*(F.when(fold == own, probability(fit.result())) for own, fit in enumerate(fits)))
+
+
 def log_odds(hits: Column, total: Column) -> Column:
     """The smoothed log odds of ``hits`` in ``total`` trials; 0 where there are none."""
     return F.log1p(hits) - F.log1p(total - hits)

@@ -104,9 +104,12 @@ def signup_funnel(users: DataFrame, logs: DataFrame) -> DataFrame:
         F.count_if("came_back").alias("returned"),
     )
     ranked = scan(accounts.dropna(subset="wait"), ["signup_week"], ["wait", "user_id"], rank=running_count())
+    in_the_middle = (2 * F.col("rank") - F.col("logged_in")).between(0, 2)
+    # One row per calendar week, however many accounts there are.
+    sizes = F.broadcast(stages.select("signup_week", "logged_in"))
     medians = (
-        lookup(ranked, stages.select("signup_week", "logged_in"), "signup_week", "inner")
-        .filter((2 * F.col("rank") - F.col("logged_in")).between(0, 2))
+        ranked.join(sizes, "signup_week")
+        .filter(in_the_middle)
         .groupBy("signup_week")
         .agg((F.avg("wait") / MICROS_PER_SECOND).alias("median_wait_seconds"))
     )

@@ -5,7 +5,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from gatebook.functions.times import in_period
-from gatebook.models import accounts, addresses, anomalies, failures, forecast, people
+from gatebook.models import addresses, anomalies, dormancy, failures, forecast, lockouts, people
 from gatebook.plans.scratch import materialize, scratch_folder
 from gatebook.queries.settings import AS_OF, IDLE_PERIOD
 from gatebook.queries.tables import logs, users
@@ -21,14 +21,14 @@ def login_failure_model(spark: SparkSession, data_dir: str, cutoff: datetime = d
 
 def lockout_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each account's login history looks like that of a locked account."""
-    return accounts.lockout_risk(users(spark, data_dir), logs(spark, data_dir))
+    return lockouts.lockout_risk(users(spark, data_dir), logs(spark, data_dir))
 
 
 def dormancy_model(
     spark: SparkSession, data_dir: str, cutoff: datetime = AS_OF - IDLE_PERIOD, horizon: timedelta = IDLE_PERIOD
 ) -> DataFrame:
     """Each account's chance of not logging in during the period after the cutoff, and whether it did not."""
-    return accounts.dormancy_risk(users(spark, data_dir), logs(spark, data_dir), cutoff, horizon)
+    return dormancy.dormancy_risk(users(spark, data_dir), logs(spark, data_dir), cutoff, horizon)
 
 
 def address_behaviour_clusters(spark: SparkSession, data_dir: str, clusters: int = 5) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from gatebook import Warehouse
 from gatebook.functions.times import time_literal
 from gatebook.jobs import scoring
-from gatebook.models import accounts, addresses, anomalies, failures, forecast, people
+from gatebook.models import addresses, anomalies, dormancy, failures, forecast, lockouts, people
 from gatebook.queries import predictions
 from tests.builders import attempt, minutes, records, table, user, values
 from tests.compare import sql_rows
@@ -87,7 +87,7 @@ def test_an_accounts_own_lock_does_not_change_its_risk(odd_table):
     users, logs = odd_table("users"), odd_table("login_logs")
     own = F.col("user_id") == 3
     locked, unlocked = (
-        values(accounts.lockout_risk(users.withColumn("is_locked_out", flags), logs).filter(own), "risk_score")
+        values(lockouts.lockout_risk(users.withColumn("is_locked_out", flags), logs).filter(own), "risk_score")
         for flags in (F.col("is_locked_out") | own, F.col("is_locked_out") & ~own)
     )
     assert locked == pytest.approx(unlocked)
@@ -96,7 +96,7 @@ def test_an_accounts_own_lock_does_not_change_its_risk(odd_table):
 def test_later_attempts_do_not_change_a_dormancy_score(odd_table):
     users, logs = odd_table("users"), odd_table("login_logs")
     real, altered = (
-        dict(values(accounts.dormancy_risk(users, log, NEW_YEAR, timedelta(days=30)), "user_id", "dormancy_score"))
+        dict(values(dormancy.dormancy_risk(users, log, NEW_YEAR, timedelta(days=30)), "user_id", "dormancy_score"))
         for log in (logs, with_other_future(logs, NEW_YEAR))
     )
     assert real == pytest.approx(altered)
