@@ -25,7 +25,7 @@ def load_accounts(warehouse: Warehouse, run_name: str, signups_path: str, as_of:
     Rejected rows go to the run's ``quarantine`` as they were sent, with their reasons.
     """
     signups = read_input(warehouse.spark, "signups", signups_path)
-    with warehouse.run(run_name) as run:
+    with warehouse.run("load_accounts", run_name) as run:
         users = warehouse.users()
         decisions = run.record(
             "decisions", lambda: judge_batch(signups, users, USERS, as_of, last_id=warehouse.last_id(USERS))
@@ -43,7 +43,7 @@ def upsert_accounts(warehouse: Warehouse, run_name: str, imports_path: str) -> D
     Rows that break a rule go to the run's ``quarantine`` with their reasons.
     """
     imports = read_input(warehouse.spark, "user_imports", imports_path)
-    with warehouse.run(run_name) as run:
+    with warehouse.run("upsert_accounts", run_name) as run:
         users = warehouse.users()
         changed = run.record("changes", lambda: winning_imports(imports, users))
         run.record("quarantine", lambda: check_keyed_rows(imports, USERS).filter(~is_valid()))
@@ -54,7 +54,7 @@ def upsert_accounts(warehouse: Warehouse, run_name: str, imports_path: str) -> D
 def apply_changes(warehouse: Warehouse, run_name: str, changes_path: str) -> DataFrame:
     """Merge a feed of contact edits, and return the new snapshot."""
     changes = read_input(warehouse.spark, "profile_changes", changes_path)
-    with warehouse.run(run_name) as run:
+    with warehouse.run("apply_changes", run_name) as run:
         return run.publish_users(contacts.apply_changes(warehouse.users(), changes))
 
 
@@ -66,14 +66,14 @@ def issue_tokens(
     ``token`` is the source of the values. By default they are random.
     """
     source = random_tokens(warehouse.spark) if token is None else token
-    with warehouse.run(run_name) as run:
+    with warehouse.run("issue_tokens", run_name) as run:
         return run.publish_users(lifecycle.issue_tokens(warehouse.users(), source, ttl, as_of))
 
 
 def verify_accounts(warehouse: Warehouse, run_name: str, submissions_path: str) -> DataFrame:
     """Verify the accounts that submitted their token in time, and return the new snapshot."""
     submissions = read_input(warehouse.spark, "token_submissions", submissions_path)
-    with warehouse.run(run_name) as run:
+    with warehouse.run("verify_accounts", run_name) as run:
         return run.publish_users(lifecycle.verify_accounts(warehouse.users(), submissions))
 
 
@@ -89,7 +89,7 @@ def apply_lockouts(
 
     With ``since``, only lockouts from then on count and older days of the log are not read.
     """
-    with warehouse.run(run_name) as run:
+    with warehouse.run("apply_lockouts", run_name) as run:
         lockouts = _lockouts(warehouse, threshold, window, since)
         return run.publish_users(lifecycle.apply_lockouts(warehouse.users(), lockouts, as_of))
 
@@ -113,7 +113,7 @@ def nightly_account_maintenance(
         lockouts = _lockouts(warehouse, threshold, window, since)
         return lifecycle.maintain_accounts(users, submissions, lockouts, as_of).filter(F.col("actions") != "")
 
-    with warehouse.run(run_name) as run:
+    with warehouse.run("nightly_account_maintenance", run_name) as run:
         users = warehouse.users()
         changed = run.record("changes", changes)
         snapshot = run.publish_users(replace_rows(users, changed, "user_id"))
@@ -126,7 +126,7 @@ def delete_accounts(warehouse: Warehouse, run_name: str, requests_path: str) ->
     The others are listed in the run's ``blocked`` record. The ids of deleted accounts are not used again.
     """
     requests = read_input(warehouse.spark, "deletion_requests", requests_path)
-    with warehouse.run(run_name) as run:
+    with warehouse.run("delete_accounts", run_name) as run:
         users = warehouse.users()
         outcomes = deletion_outcomes(users.select("user_id"), warehouse.login_logs(), requests)
         decisions = run.record("decisions", lambda: outcomes.filter(F.col("outcome") != "kept"))
@@ -142,7 +142,7 @@ def purge_and_erase(warehouse: Warehouse, run_name: str, requests_path: str, cut
     Returns each account's purged and remaining attempts and its outcome.
     """
     requests = read_input(warehouse.spark, "deletion_requests", requests_path)
-    with warehouse.run(run_name) as run:
+    with warehouse.run("purge_and_erase", run_name) as run:
         users = warehouse.users()
         decisions = run.record("decisions", lambda: purge_outcomes(users, warehouse.login_logs(), requests, cutoff))
         run.publish_logs(warehouse.login_logs(start=cutoff))

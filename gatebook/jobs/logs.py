@@ -20,7 +20,7 @@ def record_login_attempts(warehouse: Warehouse, run_name: str, attempts_path: st
     """
     attempts = read_input(warehouse.spark, "login_attempts", attempts_path)
     outcome = F.col("outcome")
-    with warehouse.run(run_name) as run:
+    with warehouse.run("record_login_attempts", run_name) as run:
         decisions = run.record(
             "decisions", lambda: judge_attempts(attempts, warehouse.users(), as_of, warehouse.last_id(LOGIN_LOGS))
         )
@@ -36,7 +36,7 @@ def import_log_export(warehouse: Warehouse, run_name: str, lines_path: str) -> D
     Rejected lines go to the run's ``quarantine`` with their raw text and reasons.
     """
     lines = read_input(warehouse.spark, "log_export_lines", lines_path)
-    with warehouse.run(run_name) as run:
+    with warehouse.run("import_log_export", run_name) as run:
         decisions = run.record(
             "decisions", lambda: judge_export_lines(lines, warehouse.login_logs(), warehouse.users())
         )
@@ -52,7 +52,7 @@ def merge_feed_into_log(warehouse: Warehouse, run_name: str, feed_path: str) ->
     """
     feed = read_input(warehouse.spark, "login_feed", feed_path)
     verdict = F.col("verdict")
-    with warehouse.run(run_name) as run:
+    with warehouse.run("merge_feed_into_log", run_name) as run:
         decisions = run.record("decisions", lambda: judge_feed(feed, warehouse.login_logs(), warehouse.users()))
         run.record("quarantine", lambda: decisions.filter(verdict.isin("invalid", "conflict")))
         run.append_logs(decisions.filter(verdict == "inserted"))
@@ -61,5 +61,5 @@ def merge_feed_into_log(warehouse: Warehouse, run_name: str, feed_path: str) ->
 
 def compact_log(warehouse: Warehouse, run_name: str) -> None:
     """Write the whole log anew by day, merging the starting table and the small files of many appends."""
-    with warehouse.run(run_name) as run:
+    with warehouse.run("compact_log", run_name) as run:
         run.publish_logs(warehouse.login_logs())

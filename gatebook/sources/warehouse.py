@@ -8,6 +8,8 @@
     runs/<run>/<record>/                       what a run decided and what it quarantined
     finished/<run>                             marks a completed run
 
+``<run>`` is the job's name and the name given to the run.
+
 There is one writer at a time. Readers need no coordination, since folders appear only when complete.
 """
 
@@ -28,7 +30,7 @@ from gatebook.sources.folders import Folder
 
 _FIRST_LOG = "000000-start"
 _LAST_ID = "_last_id."
-_RUN_NAME = re.compile(r"[A-Za-z0-9][A-Za-z0-9._-]*")
+_RUN_NAME = re.compile(r"[A-Za-z0-9._-]+")
 
 
 class UnfinishedRunError(RuntimeError):
@@ -98,7 +100,7 @@ class Warehouse:
         table = self.root / spec.name
         versions = self._versions(spec)
         for version in versions:
-            if version.partition("-")[2] == run and version != _FIRST_LOG:
+            if version.partition("-")[2] == run:
                 return table / version
         number = int(versions[-1].partition("-")[0]) + 1 if versions else 1
         last_id = self.last_id(spec)
@@ -108,10 +110,11 @@ class Warehouse:
         return table / f"{number:06d}-{run}"
 
     @contextmanager
-    def run(self, name: str) -> Iterator["Run"]:
-        """Start the run ``name``, or resume it where it stopped. Use one name per batch."""
-        if not _RUN_NAME.fullmatch(name):
-            raise ValueError(f"a run name takes letters, digits, '.', '_' and '-', got {name!r}")
+    def run(self, job: str, run_name: str) -> Iterator["Run"]:
+        """Start a run of ``job``, or resume it where it stopped. Each batch of a job needs its own ``run_name``."""
+        if not _RUN_NAME.fullmatch(run_name):
+            raise ValueError(f"a run name takes letters, digits, '.', '_' and '-', got {run_name!r}")
+        name = f"{job}-{run_name}"
         finished = set((self.root / "finished").names())
         unfinished = set((self.root / "runs").names("[!_.]*")) - finished - {name}
         if unfinished:

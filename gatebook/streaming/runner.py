@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from gatebook.functions.times import duration_text, epoch_micros, micros
 from gatebook.plans.scratch import materialize, scratch_scope
 from gatebook.session import overriding
-from gatebook.sources.batches import AppendTable
+from gatebook.sources.batches import BATCH, AppendTable
 from gatebook.sources.folders import Folder
 
 EVENT_TIME = "event_time"
@@ -46,7 +46,7 @@ class LateRowsError(RuntimeError):
 
 @dataclass(frozen=True)
 class Destination:
-    """Where a stream keeps its tables and its progress, and how long it runs.
+    """Where a stream keeps its tables and its progress, both for itself alone, and how long it runs.
 
     By default it stops once the available input is processed; with ``poll`` it keeps looking for more.
     ``final`` declares that no more input will come, so results held back for late rows are written too.
@@ -112,6 +112,7 @@ def run_stream(stream: DataFrame, destination: Destination, write: BatchWriter,
         with scratch_scope():
             write(rows, batch)
 
+    _refuse_foreign_output(stream.sparkSession, destination)
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", destination.checkpoint)
     if destination.poll is None:
         writer = writer.trigger(availableNow=True)
@@ -137,6 +138,14 @@ def _stream_settings(spark: SparkSession, destination: Destination) -> dict[str,
     return settings
 
 
+def _refuse_foreign_output(spark: SparkSession, destination: Destination) -> None:
+    """A new checkpoint numbers its batches from 0 again, and the tables would skip them as already stored."""
+    if not (Folder(spark, destination.checkpoint) / "offsets").names():
+        output = Folder(spark, destination.output)
+        if any((output / table).names(f"{BATCH}=*") for table in output.names()):
+            raise FileExistsError(f"{destination.output} holds the tables of a stream with another checkpoint")
+
+
 def _pin_spans(checkpoint: Folder, spans: Sequence[timedelta]) -> None:
     mark = ".".join([_SPANS, *(str(micros(span)) for span in spans)])
     if checkpoint.names(f"{_SPANS}*") not in ([], [mark]):

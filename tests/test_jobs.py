@@ -36,14 +36,14 @@ def path(warehouse: Warehouse, name: str) -> str:
 
 
 def record(warehouse: Warehouse, label: str):
-    return warehouse.spark.read.parquet(f"{warehouse.root.path}/runs/first/{label}")
+    return warehouse.spark.read.parquet(f"{warehouse.root.path}/runs/*-first/{label}")
 
 
 def snapshots(warehouse: Warehouse) -> list[str]:
     return (warehouse.root / "users").names("[!_]*")
 
 
-@pytest.mark.parametrize("stop", ["*/users/000001-first", "*/finished/first"])
+@pytest.mark.parametrize("stop", ["*/users/000001-*", "*/finished/*"])
 def test_load_accounts_adds_each_account_once(warehouse, stopped_before, stop):
     with stopped_before(stop):
         accounts.load_accounts(warehouse, "first", path(warehouse, "signups"), CLOCK)
@@ -51,7 +51,7 @@ def test_load_accounts_adds_each_account_once(warehouse, stopped_before, stop):
 
     assert values(decisions, "row_ref", "user_id") == [(1, 6), (2, None), (3, None), (4, 7)]
     assert values(warehouse.users(), "user_id") == [1, 2, 5, 6, 7]
-    assert (snapshots(warehouse), warehouse.last_id(USERS)) == (["000001-first"], 7)
+    assert (snapshots(warehouse), warehouse.last_id(USERS)) == (["000001-load_accounts-first"], 7)
     quarantined = values(record(warehouse, "quarantine"), "is_active", "reasons")
     assert quarantined == [(None, "unique:email"), ("maybe", "type:is_active")]
 
@@ -66,9 +66,9 @@ def test_an_empty_folder_is_a_new_warehouse(warehouse, tmp_path):
 
 
 def test_a_stopped_run_must_finish_before_another_starts(warehouse, stopped_before):
-    with stopped_before("*/finished/first"):
+    with stopped_before("*/finished/*"):
         accounts.verify_accounts(warehouse, "first", path(warehouse, "token_submissions"))
-    with stopped_before("*/runs/second/quarantine"):
+    with stopped_before("*/runs/*-second/quarantine"):
         logs.record_login_attempts(warehouse, "second", path(warehouse, "login_attempts"), CLOCK)
     with pytest.raises(UnfinishedRunError, match="second"):
         logs.record_login_attempts(warehouse, "third", path(warehouse, "login_attempts"), CLOCK)
@@ -79,7 +79,7 @@ def test_upsert_accounts_publishes_and_quarantines(warehouse):
         merged = accounts.upsert_accounts(warehouse, "first", path(warehouse, "user_imports"))
         assert values(merged, "user_id", "action") == [(1, "updated"), (2, "kept"), (5, "kept"), (20, "inserted")]
     assert values(record(warehouse, "quarantine"), "user_id", "reasons") == [(21, "not_null:role")]
-    assert (snapshots(warehouse), warehouse.last_id(USERS)) == (["000001-first"], 20)
+    assert (snapshots(warehouse), warehouse.last_id(USERS)) == (["000001-upsert_accounts-first"], 20)
 
 
 def test_nightly_snapshot_is_visible_only_when_complete(warehouse, stopped_before):
@@ -109,14 +109,14 @@ def test_issued_tokens_are_stored_once(warehouse):
 def test_the_id_of_a_deleted_account_is_not_used_again(warehouse):
     accounts.delete_accounts(warehouse, "first", path(warehouse, "deletion_requests"))
     assert values(record(warehouse, "blocked"), "user_id") == values(warehouse.users(), "user_id") == [1, 2]
-    accounts.load_accounts(warehouse, "second", path(warehouse, "signups"), CLOCK)
+    accounts.load_accounts(warehouse, "first", path(warehouse, "signups"), CLOCK)
     assert values(warehouse.users(), "user_id") == [1, 2, 6, 7]
-    assert snapshots(warehouse) == ["000001-first", "000002-second"]
+    assert snapshots(warehouse) == ["000001-delete_accounts-first", "000002-load_accounts-first"]
 
 
 def test_a_purge_publishes_the_log_before_the_accounts(warehouse, stopped_before):
     arguments = (warehouse, "first", path(warehouse, "deletion_requests"), MORNING)
-    with stopped_before("*/users/000001-first"):
+    with stopped_before("*/users/000001-*"):
         accounts.purge_and_erase(*arguments)
     assert (values(warehouse.login_logs(), "log_id"), values(warehouse.users(), "user_id")) == ([1, 2, 3], [1, 2, 5])
 
@@ -128,7 +128,7 @@ def test_a_purge_publishes_the_log_before_the_accounts(warehouse, stopped_before
 def test_an_append_that_stopped_between_two_days_is_completed(warehouse, stopped_before, monkeypatch):
     arguments = (warehouse, "first", path(warehouse, "login_attempts"), CLOCK)
     append = warehouse.append_logs
-    with stopped_before("*/finished/first"), monkeypatch.context() as patch:
+    with stopped_before("*/finished/*"), monkeypatch.context() as patch:
         patch.setattr(warehouse, "append_logs", lambda rows: append(rows.filter("log_id = 6")))
         logs.record_login_attempts(*arguments)
     logs.record_login_attempts(*arguments)
@@ -140,7 +140,7 @@ def test_an_append_that_stopped_between_two_days_is_completed(warehouse, stopped
 
 def test_imports_and_backfills_leave_other_days_untouched(warehouse, stopped_before):
     export = (warehouse, "first", path(warehouse, "log_export_lines"))
-    with stopped_before("*/finished/first"):
+    with stopped_before("*/finished/*"):
         logs.import_log_export(*export)
     logs.import_log_export(*export)
     assert values(record(warehouse, "quarantine")) == [(2, "cut\tshort", "malformed")]

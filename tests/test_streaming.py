@@ -125,3 +125,9 @@ def test_a_late_failure_joins_two_bursts_and_a_final_run_closes_the_stream(spark
     assert run(final=True) == run(final=True) == [("192.0.2.1", minutes(0), minutes(60), 3)]
     with pytest.raises(RuntimeError, match="final run"):
         run(final=False)
+
+
+def test_a_new_checkpoint_cannot_write_into_old_tables(spark, tmp_path):
+    (tmp_path / "output" / "login_counts" / "batch=0").mkdir(parents=True)
+    with pytest.raises(FileExistsError):
+        activity.stream_login_counts(Inbox(spark, tmp_path, "login_logs").stream, destination(tmp_path), HOUR)
