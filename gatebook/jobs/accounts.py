@@ -13,7 +13,7 @@ from gatebook.operators.deletion import deletion_outcomes, purge_outcomes
 from gatebook.operators.ingest import judge_batch
 from gatebook.operators.lockouts import detect_lockouts
 from gatebook.operators.merging import winning_imports
-from gatebook.plans.joins import replace_rows
+from gatebook.plans.joins import replace_rows, update_rows
 from gatebook.schema import ROW_REF, USERS
 from gatebook.sources.files import read_input
 from gatebook.sources.warehouse import Warehouse
@@ -111,12 +111,12 @@ def nightly_account_maintenance(
 
     def changes() -> DataFrame:
         lockouts = _lockouts(warehouse, threshold, window, since)
-        return lifecycle.maintain_accounts(users, submissions, lockouts, as_of).filter(F.col("actions") != "")
+        states = warehouse.users().select(*lifecycle.STATE_COLUMNS)
+        return lifecycle.maintain_accounts(states, submissions, lockouts, as_of).filter(F.col("actions") != "")
 
     with warehouse.run("nightly_account_maintenance", run_name) as run:
-        users = warehouse.users()
         changed = run.record("changes", changes)
-        snapshot = run.publish_users(replace_rows(users, changed, "user_id"))
+        snapshot = run.publish_users(update_rows(warehouse.users(), changed, "user_id"))
     return snapshot.join(changed.select("user_id", "actions"), "user_id", "left").fillna({"actions": ""})
 
 

@@ -9,7 +9,7 @@ from gatebook.functions.states import succeeded
 from gatebook.functions.times import epoch_micros, micros
 from gatebook.models.history import with_history
 from gatebook.plans.joins import lookup
-from gatebook.plans.ordered import running_count, running_max
+from gatebook.plans.ordered import running_count, running_max, running_min
 
 DAY_PART_HOURS = 3
 
@@ -42,10 +42,10 @@ def login_anomaly_scores(logs: DataFrame, users: DataFrame) -> DataFrame:
         {"account": ["user_id"], "part": ["user_id", "day_part"], "device": ["user_id", "ip_address"]},
         logins=running_count(),
         last=running_max(F.col("at")),
-        minus_first=running_max(-F.col("at")),
+        first=running_min(F.col("at")),
     )
     logins = F.col("account_logins")
-    age = F.col("account_last") - F.least(epoch_micros("created_at"), -F.col("account_minus_first"))
+    age = F.col("account_last") - F.least(epoch_micros("created_at"), "account_first")
     gap = F.col("at") - F.col("account_last") + _SHORTEST_GAP
     still_waiting = F.exp(-gap * logins.cast("double") / (age + logins * float(_SHORTEST_GAP)))
     likelihoods = {

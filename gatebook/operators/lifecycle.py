@@ -11,6 +11,18 @@ from gatebook.functions.text import joined_labels, text_key
 from gatebook.functions.times import time_literal
 from gatebook.plans.joins import lookup
 
+STATE_COLUMNS = (
+    "user_id",
+    "is_verified",
+    "verification_token",
+    "verification_token_expiry",
+    "is_active",
+    "is_locked_out",
+    "updated_at",
+    "valid_to",
+)
+"""All that these operators read or change. Other columns pass through, and need not be shuffled along."""
+
 
 class _Update(NamedTuple):
     """New ``values`` for the rows that satisfy ``where``. All expressions see the row as it was."""

@@ -11,7 +11,6 @@ from gatebook.functions.times import duration_text
 from gatebook.plans.frames import union_all
 from gatebook.plans.joins import lookup
 from gatebook.plans.ordered import previous, running_count, scan
-from gatebook.plans.scratch import materialize
 
 
 def user_login_summary(users: DataFrame, logs: DataFrame) -> DataFrame:
@@ -123,21 +122,28 @@ def failure_streaks(logs: DataFrame, min_length: int) -> DataFrame:
 def login_visits(logs: DataFrame, gap: timedelta) -> DataFrame:
     """Each account's visits: runs of attempts at most ``gap`` apart, with what it took to get in.
 
-    ``entered_at`` is the visit's first success; it is null if the visitor gave up.
+    ``entered_at`` is the visit's first success; it is null if the visitor gave up. Attempts in the same ``gap``-long
+    slot of time always share a visit, so they are counted together first. The calendar then bounds what the
+    window holds, however busy an account is.
     """
-    attempts = logs.select("user_id", *LOG_ORDER, "is_success")
     at = F.col("attempted_at")
-    compared = scan(attempts, ["user_id"], LOG_ORDER, previous_at=previous(at))
-    opens = ~(at - F.col("previous_at") <= F.lit(gap)).eqNullSafe(True)
-    marked = materialize(compared.select(*attempts.columns, opens.alias("opens")))
+    slots = logs.groupBy("user_id", F.window(at, duration_text(gap))).agg(
+        F.min(at).alias("started_at"),
+        F.max(at).alias("ended_at"),
+        *outcome_counts(),
+        F.min(F.when(succeeded(), at)).alias("entered_at"),
+    )
+    by_account = Window.partitionBy("user_id").orderBy("started_at")
+    after_pause = F.col("started_at") - F.lag("ended_at").over(by_account) > F.lit(gap)
     return (
-        scan(marked, ["user_id"], LOG_ORDER, visit_no=running_count(F.col("opens")))
+        slots.withColumn("after_pause", after_pause)
+        .withColumn("visit_no", F.count_if("after_pause").over(by_account) + 1)
         .groupBy("user_id", "visit_no")
         .agg(
-            F.min(at).alias("started_at"),
-            F.max(at).alias("ended_at"),
-            *outcome_counts(),
-            F.min(F.when(succeeded(), at)).alias("entered_at"),
+            F.min("started_at").alias("started_at"),
+            F.max("ended_at").alias("ended_at"),
+            *summed_counts(),
+            F.min("entered_at").alias("entered_at"),
         )
     )
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from gatebook.functions.text import joined_labels
 from gatebook.functions.times import date_of
 from gatebook.plans.joins import lookup
-from gatebook.plans.ordered import previous, running_max, scan
+from gatebook.plans.ordered import previous, running_max, running_min, scan
 from gatebook.plans.scratch import materialize
 from gatebook.schema import LOGIN_LOGS, ROW_REF, USERS
 
@@ -86,8 +86,7 @@ def _ids_without_neighbour(neighbours: Column) -> Column:
 def double_submits(logs: DataFrame) -> DataFrame:
     """``(log_id, user_id, original_log_id)`` for each attempt that repeats an earlier one under a new id."""
     content = [name for name in LOGIN_LOGS.names if name != "log_id"]
-    copies = logs.groupBy(content).agg(F.min("log_id").alias("original_log_id"), F.count("*").alias("copies"))
-    repeated = lookup(logs, copies.filter(F.col("copies") > 1), content, "inner")
+    repeated = scan(logs, content, ["log_id"], original_log_id=running_min(F.col("log_id")))
     return repeated.filter(F.col("log_id") > F.col("original_log_id")).select("log_id", "user_id", "original_log_id")
 
 

@@ -44,6 +44,15 @@ def within_key_range(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     return table.filter(F.col(key).between(lowest, highest))
 
 
+def update_rows(table: DataFrame, changed: DataFrame, key: str) -> DataFrame:
+    """``table`` with the columns that ``changed`` also has overwritten on the rows that it holds."""
+    names = [name for name in changed.columns if name in table.columns and name != key]
+    joined = table.join(changed.select(key, F.struct(*names).alias("_new")), key, "left")
+    untouched = F.col("_new").isNull()
+    values = {name: F.when(untouched, F.col(name)).otherwise(F.col("_new")[name]) for name in names}
+    return joined.withColumns(values).select(table.columns)
+
+
 def replace_rows(table: DataFrame, changed: DataFrame, key: str) -> DataFrame:
     """``table`` with the rows of ``changed`` put in, each replacing the row that has its ``key``."""
     untouched = table.join(changed.select(key), key, "left_anti")

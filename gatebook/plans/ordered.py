@@ -73,6 +73,11 @@ def running_max(value: Column) -> Running:
     return Running(value, F.max, F.greatest)
 
 
+def running_min(value: Column) -> Running:
+    """The least ``value`` so far; null if there is none."""
+    return Running(value, F.min, F.least)
+
+
 def previous(value: Column) -> Neighbour:
     """``value`` on the row before; null on a key's first row."""
     return Neighbour(F.struct(value.alias("value")), forward=False)
