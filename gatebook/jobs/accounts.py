@@ -10,7 +10,7 @@ from gatebook.functions.times import in_period
 from gatebook.operators import contacts, lifecycle
 from gatebook.operators.constraints import REASONS, check_keyed_rows, is_valid
 from gatebook.operators.deletion import deletion_outcomes, purge_outcomes
-from gatebook.operators.ingest import judge_batch
+from gatebook.operators.ingest import decide_batch
 from gatebook.operators.lockouts import detect_lockouts
 from gatebook.operators.merging import winning_imports
 from gatebook.plans.joins import replace_rows, update_rows
@@ -28,7 +28,7 @@ def load_accounts(warehouse: Warehouse, run_name: str, signups_path: str, as_of:
     with warehouse.run("load_accounts", run_name) as run:
         users = warehouse.users()
         decisions = run.record(
-            "decisions", lambda: judge_batch(signups, users, USERS, as_of, last_id=warehouse.last_id(USERS))
+            "decisions", lambda: decide_batch(signups, users, USERS, as_of, last_id=warehouse.last_id(USERS))
         )
         rejected = decisions.filter(~is_valid()).select(ROW_REF, REASONS)
         run.record("quarantine", lambda: signups.join(rejected, ROW_REF))

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gatebook.operators.constraints import REASONS, is_valid
-from gatebook.operators.ingest import judge_attempts, judge_export_lines
-from gatebook.operators.merging import judge_feed
+from gatebook.operators.ingest import decide_attempts, decide_export_lines
+from gatebook.operators.merging import decide_feed
 from gatebook.schema import LOGIN_LOGS
 from gatebook.sources.files import read_input
 from gatebook.sources.warehouse import Warehouse
@@ -22,7 +22,7 @@ def record_login_attempts(warehouse: Warehouse, run_name: str, attempts_path: st
     outcome = F.col("outcome")
     with warehouse.run("record_login_attempts", run_name) as run:
         decisions = run.record(
-            "decisions", lambda: judge_attempts(attempts, warehouse.users(), as_of, warehouse.last_id(LOGIN_LOGS))
+            "decisions", lambda: decide_attempts(attempts, warehouse.users(), as_of, warehouse.last_id(LOGIN_LOGS))
         )
         run.record("unresolved", lambda: decisions.filter(outcome == "unresolved").select(attempts.columns))
         run.record("quarantine", lambda: decisions.filter(outcome == "rejected").select(*attempts.columns, REASONS))
@@ -38,7 +38,7 @@ def import_log_export(warehouse: Warehouse, run_name: str, lines_path: str) -> D
     lines = read_input(warehouse.spark, "log_export_lines", lines_path)
     with warehouse.run("import_log_export", run_name) as run:
         decisions = run.record(
-            "decisions", lambda: judge_export_lines(lines, warehouse.login_logs(), warehouse.users())
+            "decisions", lambda: decide_export_lines(lines, warehouse.login_logs(), warehouse.users())
         )
         run.record("quarantine", lambda: decisions.filter(~is_valid()).select(*lines.columns, REASONS))
         run.append_logs(decisions.filter(is_valid()))
@@ -46,16 +46,16 @@ def import_log_export(warehouse: Warehouse, run_name: str, lines_path: str) -> D
 
 
 def merge_feed_into_log(warehouse: Warehouse, run_name: str, feed_path: str) -> DataFrame:
-    """Backfill the log from a replayed feed, and return the verdict on each delivery.
+    """Backfill the log from a replayed feed, and return the decision on each delivery.
 
     Invalid deliveries, and those that disagree with the row that holds their id, go to the run's ``quarantine``.
     """
     feed = read_input(warehouse.spark, "login_feed", feed_path)
-    verdict = F.col("verdict")
+    outcome = F.col("outcome")
     with warehouse.run("merge_feed_into_log", run_name) as run:
-        decisions = run.record("decisions", lambda: judge_feed(feed, warehouse.login_logs(), warehouse.users()))
-        run.record("quarantine", lambda: decisions.filter(verdict.isin("invalid", "conflict")))
-        run.append_logs(decisions.filter(verdict == "inserted"))
+        decisions = run.record("decisions", lambda: decide_feed(feed, warehouse.login_logs(), warehouse.users()))
+        run.record("quarantine", lambda: decisions.filter(outcome.isin("invalid", "conflict")))
+        run.append_logs(decisions.filter(outcome == "inserted"))
     return decisions
 
 

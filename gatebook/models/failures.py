@@ -1,4 +1,4 @@
-"""How likely an attempt is to fail, judged from the earlier behaviour of its account and address."""
+"""How likely an attempt is to fail, going by the earlier behaviour of its account and address."""
 
 from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import Column, DataFrame

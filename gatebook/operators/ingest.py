@@ -22,12 +22,12 @@ def validated_append(
     parent: DataFrame | None = None,
     last_id: int | None = None,
 ) -> tuple[DataFrame, DataFrame]:
-    """Split ``batch`` into ``(accepted, rejected)`` by :func:`judge_batch`. Both keep ``row_ref``."""
-    decisions = materialize(judge_batch(batch, existing, spec, as_of, parent, last_id))
+    """Split ``batch`` into ``(accepted, rejected)`` by :func:`decide_batch`. Both keep ``row_ref``."""
+    decisions = materialize(decide_batch(batch, existing, spec, as_of, parent, last_id))
     return decisions.filter(is_valid()).drop(REASONS), decisions.filter(~is_valid())
 
 
-def judge_batch(
+def decide_batch(
     batch: DataFrame,
     existing: DataFrame,
     spec: TableSpec,
@@ -47,8 +47,8 @@ def judge_batch(
     if spec.identity not in batch.columns:
         if last_id is None:
             last_id = existing.agg(F.max(spec.identity)).first()[0] or 0
-        verdicts = materialize(rows.select(ROW_REF, REASONS))
-        numbered = assign_identity(verdicts, spec.identity, [ROW_REF], last_id, where=is_valid())
+        outcomes = materialize(rows.select(ROW_REF, REASONS))
+        numbered = assign_identity(outcomes, spec.identity, [ROW_REF], last_id, where=is_valid())
         rows = checked.drop(REASONS).join(numbered, ROW_REF)
     return rows.select(ROW_REF, *spec.names, REASONS)
 
@@ -79,7 +79,7 @@ def _reject_repeats(rows: DataFrame, existing: DataFrame, key: Column, reason: s
     return marked.withColumn(REASONS, F.when(refused, reason).otherwise(F.col(REASONS))).drop("_granted")
 
 
-def judge_export_lines(lines: DataFrame, logs: DataFrame, users: DataFrame) -> DataFrame:
+def decide_export_lines(lines: DataFrame, logs: DataFrame, users: DataFrame) -> DataFrame:
     """Read tab-separated log lines that carry their own ids, adding the log's columns and ``reasons``.
 
     A line without exactly the log's six fields is ``malformed``. An empty field is null and takes no default.
@@ -90,9 +90,9 @@ def judge_export_lines(lines: DataFrame, logs: DataFrame, users: DataFrame) -> D
         F.col("_fields").isNull().alias("_malformed"),
         *(F.nullif(F.col("_fields")[place], F.lit("")).alias(name) for place, name in enumerate(LOGIN_LOGS.names)),
     )
-    judged = _check_keys(_check_alone(coerce_types(split, LOGIN_LOGS), LOGIN_LOGS, users), logs, LOGIN_LOGS)
+    decided = _check_keys(_check_alone(coerce_types(split, LOGIN_LOGS), LOGIN_LOGS, users), logs, LOGIN_LOGS)
     reasons = F.when(F.col("_malformed"), "malformed").otherwise(F.col(REASONS))
-    return judged.select(*lines.columns, *LOGIN_LOGS.names, reasons.alias(REASONS))
+    return decided.select(*lines.columns, *LOGIN_LOGS.names, reasons.alias(REASONS))
 
 
 def with_account(attempts: DataFrame, users: DataFrame) -> DataFrame:
@@ -107,7 +107,7 @@ def resolve_attempts(attempts: DataFrame, users: DataFrame) -> tuple[DataFrame,
     return matched.dropna(subset="user_id"), matched.filter(F.col("user_id").isNull()).drop("user_id")
 
 
-def judge_attempts(attempts: DataFrame, users: DataFrame, as_of: datetime, last_id: int) -> DataFrame:
+def decide_attempts(attempts: DataFrame, users: DataFrame, as_of: datetime, last_id: int) -> DataFrame:
     """Turn front-end attempts into log rows, with ``outcome`` ``recorded``, ``unresolved`` or ``rejected``.
 
     An attempt without a time takes ``as_of``. Recorded attempts are numbered in time order after ``last_id``.
@@ -115,7 +115,7 @@ def judge_attempts(attempts: DataFrame, users: DataFrame, as_of: datetime, last_
     stamped = attempts.withColumn("attempted_at", F.coalesce("attempted_at", time_literal(as_of)))
     rules = [rule for rule in row_rules(stamped, LOGIN_LOGS) if rule.column in attempts.columns]
     outcome = F.when(~is_valid(), "rejected").when(F.col("user_id").isNull(), "unresolved").otherwise("recorded")
-    judged = materialize(with_account(with_reasons(stamped, rules), users).withColumn("outcome", outcome))
+    decided = materialize(with_account(with_reasons(stamped, rules), users).withColumn("outcome", outcome))
     recorded = F.col("outcome") == "recorded"
-    numbered = assign_identity(judged, "log_id", ["attempted_at", ROW_REF], last_id, where=recorded)
+    numbered = assign_identity(decided, "log_id", ["attempted_at", ROW_REF], last_id, where=recorded)
     return numbered.select(ROW_REF, "outcome", REASONS, *LOGIN_LOGS.names)

@@ -1,14 +1,11 @@
 """The graph of addresses and the accounts that they tried."""
 
-from fractions import Fraction
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gatebook.functions.states import failed, flag, succeeded
+from gatebook.functions.states import flag, succeeded
 from gatebook.plans.graphs import bipartite_core, components_by_shared_key
-from gatebook.plans.joins import lookup, with_count
-from gatebook.plans.ordered import running_count, scan
+from gatebook.plans.joins import lookup
 from gatebook.plans.scratch import materialize
 
 _ITERATIONS_PER_PLAN = 5
@@ -63,80 +60,3 @@ def risk_propagation(users: DataFrame, logs: DataFrame, iterations: int, damping
         if done % _ITERATIONS_PER_PLAN == 0:
             risks = materialize(risks)
     return accounts.join(risks, "user_id", "left").select("user_id", F.coalesce("risk", "base").alias("risk"))
-
-
-def similar_attack_addresses(logs: DataFrame, min_targets: int, min_similarity: float) -> DataFrame:
-    """Every pair of addresses whose sets of failed accounts have at least the given Jaccard similarity.
-
-    Addresses with the same targets are searched as one list. The search is exact and does not pair up the
-    attackers of a popular account: see :func:`_candidate_lists`.
-    """
-    if not 0 < min_similarity <= 1:
-        raise ValueError(f"min_similarity must be above 0 and at most 1, got {min_similarity}")
-    links = materialize(logs.filter(failed()).select("ip_address", "user_id").distinct())
-    # Two independent 64-bit checksums and the size identify a set, whatever the order of its members.
-    checksums = [F.bit_xor(F.xxhash64(F.lit(seed), "user_id")).alias(f"checksum_{seed}") for seed in (1, 2)]
-    signed = links.groupBy("ip_address").agg(F.struct(F.count("*").alias("size"), *checksums).alias("targets"))
-    signed = signed.filter(F.col("targets.size") >= min_targets)
-    named = lookup(signed, signed.groupBy("targets").agg(F.min("ip_address").alias("list")), "targets")
-    members = materialize(named.select("ip_address", "list", "targets.size"))
-    lists = members.filter(F.col("ip_address") == F.col("list"))
-    entries = lookup(links, lists, "ip_address", "inner").drop("ip_address")
-    entries = materialize(with_count(entries, "user_id", "popularity"))
-
-    shared = F.col("shared_users")
-    similar = (
-        _with_shared_users(_candidate_lists(entries, Fraction(str(min_similarity))), entries)
-        .withColumn("similarity", shared / (F.col("size_a") + F.col("size_b") - shared))
-        .filter(F.col("similarity") >= min_similarity)
-        .select("list_a", "list_b", shared, "similarity")
-        .union(lists.select("list", "list", "size", F.lit(1.0)))
-    )
-    return (
-        similar.join(members.select("ip_address", "list").toDF("a", "list_a"), "list_a")
-        .join(members.select("ip_address", "list").toDF("b", "list_b"), "list_b")
-        .filter((F.col("list_a") != F.col("list_b")) | (F.col("a") < F.col("b")))
-        .select(F.least("a", "b").alias("ip_a"), F.greatest("a", "b").alias("ip_b"), shared, "similarity")
-    )
-
-
-def _candidate_lists(entries: DataFrame, threshold: Fraction) -> DataFrame:
-    """The pairs of lists that can reach ``threshold``, the smaller list first.
-
-    With every list sorted from its rarest account to its most popular, two similar lists must meet early,
-    while enough of both is left to make up the overlap (Xiao et al., "Efficient Similarity Joins for Near
-    Duplicate Detection", 2008). Popular accounts sort last and are therefore not joined on.
-    """
-
-    def at_least(part: Column, whole: Column, share: Fraction) -> Column:
-        return part * share.denominator >= whole * share.numerator
-
-    overlap_share = threshold / (1 + threshold)
-    ranked = scan(entries, ["list"], ["popularity", "user_id"], rank=running_count())
-    rest = (F.col("size") - F.col("rank") + 1).alias("rest")
-    early = materialize(
-        ranked.filter(F.col("popularity") > 1)
-        .select("user_id", "list", "size", rest)
-        .filter(at_least(F.col("rest"), F.col("size"), threshold))
-    )
-    smaller = early.filter(at_least(F.col("rest"), F.col("size"), 2 * overlap_share))
-    size_a, size_b = F.col("size_a"), F.col("size_b")
-    return (
-        smaller.toDF("user_id", "list_a", "size_a", "rest_a")
-        .join(early.toDF("user_id", "list_b", "size_b", "rest_b"), "user_id")
-        .filter((size_a < size_b) | ((size_a == size_b) & (F.col("list_a") < F.col("list_b"))))
-        .filter(at_least(F.least("rest_a", "rest_b"), size_a + size_b, overlap_share))
-        .select("list_a", "size_a", "list_b", "size_b")
-        .distinct()
-    )
-
-
-def _with_shared_users(candidates: DataFrame, entries: DataFrame) -> DataFrame:
-    """Count each pair's overlap by looking up the smaller list's accounts in the larger list."""
-    targets = entries.select("list", "user_id")
-    return (
-        candidates.join(targets.toDF("list_a", "user_id"), "list_a")
-        .join(targets.toDF("list_b", "user_id"), ["list_b", "user_id"], "left_semi")
-        .groupBy(candidates.columns)
-        .agg(F.count("*").alias("shared_users"))
-    )

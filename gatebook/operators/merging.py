@@ -11,8 +11,8 @@ from gatebook.plans.scratch import materialize
 from gatebook.schema import LOGIN_LOGS, ROW_REF, USERS
 
 
-def judge_feed(feed: DataFrame, logs: DataFrame, users: DataFrame) -> DataFrame:
-    """Compare a replayed feed with the log, adding ``reasons`` and a ``verdict`` to each delivery.
+def decide_feed(feed: DataFrame, logs: DataFrame, users: DataFrame) -> DataFrame:
+    """Compare a replayed feed with the log, adding ``reasons`` and an ``outcome`` to each delivery.
 
     A stored row always wins its id; otherwise the first valid delivery does and is ``inserted``. Any other
     valid delivery is a ``duplicate`` of the winner or in ``conflict`` with it. The rest are ``invalid``.
@@ -26,13 +26,13 @@ def judge_feed(feed: DataFrame, logs: DataFrame, users: DataFrame) -> DataFrame:
         .agg(F.min(ROW_REF).alias("_first_ref"), F.min_by(content, ROW_REF).alias("_first"))
         .join(stored, "log_id", "left")
     )
-    verdict = (
+    outcome = (
         F.when(~is_valid(), "invalid")
         .when(F.col("_stored").isNull() & (F.col(ROW_REF) == F.col("_first_ref")), "inserted")
         .when(content == F.coalesce("_stored", "_first"), "duplicate")
         .otherwise("conflict")
     )
-    return lookup(checked, winners, "log_id").select(*checked.columns, verdict.alias("verdict"))
+    return lookup(checked, winners, "log_id").select(*checked.columns, outcome.alias("outcome"))
 
 
 def first_deliveries(feed: DataFrame, seen: DataFrame) -> DataFrame:

@@ -1,10 +1,12 @@
-"""Joins of a large, possibly skewed table with a table that has one row per key."""
+"""Joins that stay spread over many tasks when one key holds much of a table."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+ROWS_PER_PIECE = 1000
+
 
 def lookup(rows: DataFrame, table: DataFrame, keys: str | Sequence[str], how: str = "left") -> DataFrame:
     """``rows.join(table, keys, how)``, in a shape in which Spark can always split a hot key of ``rows``.
@@ -35,6 +37,18 @@ def with_count(rows: DataFrame, key: str, name: str, among: DataFrame | None = N
     return lookup(rows, counted.groupBy(key).agg(F.count("*").alias(name)), key)
 
 
+def join_groups(rows: DataFrame, groups: DataFrame, key: str, size: str) -> DataFrame:
+    """The inner join of ``rows`` with the rows of ``groups`` that have their ``key``, where both sides may have many.
+
+    Adaptive execution goes by a task's input and so cannot see that its output multiplies. Both sides therefore
+    bring ``size``, an upper bound on the key's rows in ``groups``, by which a large group is joined in pieces.
+    """
+    pieces = F.ceil(F.col(size) / ROWS_PER_PIECE)
+    scattered = groups.withColumn("_piece", F.pmod(F.xxhash64(*groups.columns), pieces) + 1).drop(size)
+    repeated = rows.withColumn("_piece", F.explode(F.sequence(F.lit(1), pieces))).drop(size)
+    return repeated.join(scattered, [key, "_piece"]).drop("_piece")
+
+
 def within_key_range(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     """The rows of ``table`` whose ``key`` lies between the lowest and highest in ``batch``.
 

@@ -48,12 +48,12 @@ def import_log_export(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_feed_into_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill the log from the feed: every row's origin and how many deliveries disagree with it."""
     warehouse = sandbox(spark, data_dir)
-    verdict = F.col("verdict")
+    outcome = F.col("outcome")
     notes = (
         log_jobs.merge_feed_into_log(warehouse, TRIAL_RUN, input_path(data_dir, "login_feed"))
-        .filter(verdict.isin("inserted", "conflict"))
+        .filter(outcome.isin("inserted", "conflict"))
         .groupBy("log_id")
-        .agg(F.bool_or(verdict == "inserted").alias("inserted"), F.count_if(verdict == "conflict").alias("conflicts"))
+        .agg(F.bool_or(outcome == "inserted").alias("inserted"), F.count_if(outcome == "conflict").alias("conflicts"))
     )
     origin = F.when(F.col("inserted"), "inserted").otherwise("stored")
     merged = warehouse.login_logs().join(notes, "log_id", "left")
@@ -61,7 +61,7 @@ def merge_feed_into_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validated_append(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
-    """Judge a second system's accounts as plain inserts under their own ids: accepted, or rejected and why."""
+    """Check a second system's accounts as plain inserts under their own ids: accepted, or rejected and why."""
     imports = raw(spark, data_dir, "user_imports")
     accepted, rejected = ingest.validated_append(imports, users(spark, data_dir), USERS, as_of)
     decided = _with_outcome(accepted=accepted.withColumn(REASONS, F.lit("")), rejected=rejected)

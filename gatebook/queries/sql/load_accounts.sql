@@ -60,7 +60,7 @@ WITH filled AS (
         CASE WHEN sent.verification_token_expiry IS NOT NULL AND verification_token_expiry IS NULL
              THEN 'type:verification_token_expiry' END) AS broken
     FROM typed
-), judged AS (
+), decided AS (
     SELECT *, CASE
         WHEN broken <> '' THEN broken
         WHEN email_key IN (SELECT lower(trim(email, ' ')) FROM users)
@@ -72,6 +72,6 @@ SELECT row_ref, reasons,
        (SELECT coalesce(max(user_id), 0) FROM users) + row_number() OVER (ORDER BY row_ref) AS user_id,
        email, role, is_verified, verification_token, verification_token_expiry, is_active, is_locked_out,
        created_at, updated_at, created_at + INTERVAL 6 MONTH AS valid_to
-FROM judged WHERE reasons = ''
+FROM decided WHERE reasons = ''
 UNION ALL BY NAME
-SELECT row_ref, reasons FROM judged WHERE reasons <> ''
+SELECT row_ref, reasons FROM decided WHERE reasons <> ''

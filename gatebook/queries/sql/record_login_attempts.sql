@@ -8,7 +8,7 @@ WITH checked AS (
                CASE WHEN ip_address IS NULL THEN 'not_null:ip_address' END,
                CASE WHEN is_success IS NULL THEN 'not_null:is_success' END) AS reasons
     FROM login_attempts a
-), judged AS (
+), decided AS (
     SELECT *,
            CASE WHEN reasons <> '' THEN 'rejected' WHEN user_id IS NULL THEN 'unresolved' ELSE 'recorded' END AS outcome
     FROM checked
@@ -17,4 +17,4 @@ SELECT row_ref, outcome, reasons,
        CASE WHEN outcome = 'recorded' THEN (SELECT coalesce(max(log_id), 0) FROM login_logs)
            + row_number() OVER (PARTITION BY outcome ORDER BY attempted_at, row_ref) END AS log_id,
        user_id, ip_address, email, attempted_at, is_success
-FROM judged
+FROM decided

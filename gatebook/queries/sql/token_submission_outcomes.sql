@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH decided AS (
     SELECT s.user_id, s.submitted_at, CASE
         WHEN s.user_id IS NULL OR s.token IS NULL OR s.submitted_at IS NULL THEN 'incomplete'
         WHEN u.user_id IS NULL THEN 'unknown_account'
@@ -10,5 +10,5 @@ WITH judged AS (
 )
 SELECT date_trunc('week', submitted_at)::DATE AS week_start, outcome,
        count(*) AS submissions, count(DISTINCT user_id) AS distinct_users
-FROM judged
+FROM decided
 GROUP BY ALL

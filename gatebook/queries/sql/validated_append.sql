@@ -30,7 +30,7 @@ WITH checked AS (
           OR row_number() OVER (PARTITION BY user_id, broken ORDER BY row_ref) > 1 THEN 'primary_key:user_id'
         ELSE '' END AS so_far
     FROM checked
-), judged AS (
+), decided AS (
     SELECT *, CASE
         WHEN so_far <> '' THEN so_far
         WHEN email_key IN (SELECT lower(trim(email, ' ')) FROM users)
@@ -40,4 +40,4 @@ WITH checked AS (
 )
 SELECT row_ref, if(reasons = '', 'accepted', 'rejected') AS outcome, reasons, user_id, email,
        created_at + INTERVAL 6 MONTH AS valid_to
-FROM judged
+FROM decided

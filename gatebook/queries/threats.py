@@ -4,7 +4,7 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gatebook.operators import links, lockouts, logins, sketches, threats
+from gatebook.operators import links, lockouts, logins, similarity, sketches, threats
 from gatebook.queries.settings import LOCKOUT_THRESHOLD, LOCKOUT_WINDOW
 from gatebook.queries.tables import logs, raw, users
 
@@ -92,7 +92,7 @@ def similar_attack_addresses(
     spark: SparkSession, data_dir: str, min_targets: int = 5, min_similarity: float = 0.5
 ) -> DataFrame:
     """The pairs of addresses that work through nearly the same list of accounts."""
-    return links.similar_attack_addresses(logs(spark, data_dir), min_targets, min_similarity)
+    return similarity.similar_attack_addresses(logs(spark, data_dir), min_targets, min_similarity)
 
 
 def risk_propagation(spark: SparkSession, data_dir: str, iterations: int = 10, damping: float = 0.85) -> DataFrame:

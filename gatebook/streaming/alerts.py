@@ -1,7 +1,7 @@
 """Alerts that are written once and never taken back.
 
 Whether a row is an alert depends on the rows before it in time, which may arrive after it. A watermarked
-aggregate therefore holds rows until their stretch of time is complete, and the batch operators judge what it
+aggregate therefore holds rows until their stretch of time is complete, and the batch operators work on what it
 releases. The state is keyed by row rather than by account, so a busy account spreads over all tasks, and
 nothing stays in it for an account that has gone quiet.
 
@@ -88,12 +88,12 @@ def stream_changes_without_login(
     @computed_once
     def write(released: DataFrame, batch: int) -> None:
         logins = released.filter(is_login)
-        judged = released.filter(~is_login).drop("first_login", "last_login")
-        judged = lookup(judged, logins.select(*slot, "first_login"), slot)
-        judged = lookup(judged, logins.select(*slot, "last_login").withColumn("slot", F.col("slot") + 1), slot)
+        decided = released.filter(~is_login).drop("first_login", "last_login")
+        decided = lookup(decided, logins.select(*slot, "first_login"), slot)
+        decided = lookup(decided, logins.select(*slot, "last_login").withColumn("slot", F.col("slot") + 1), slot)
         at = F.col("changed_at")
         explained = (F.col("first_login") <= at) | (F.col("last_login") >= at - F.lit(window))
-        alerts.write(judged.filter(~explained.eqNullSafe(True)), batch)
+        alerts.write(decided.filter(~explained.eqNullSafe(True)), batch)
 
     run_until_settled(held, destination, write, window, delay)
     return alerts.read()
@@ -110,7 +110,7 @@ def _in_stretches(events: DataFrame, window: timedelta, delay: timedelta) -> Dat
 
 
 def _slot(position: Column, window: timedelta) -> Column:
-    """Which ``window`` of its stretch a row lies in. Slot 0 is the overlap, whose rows another stretch judges."""
+    """Which ``window`` of its stretch a row lies in. Slot 0 is the overlap, whose rows another stretch decides."""
     return F.call_function("div", position - F.unix_micros("stretch.start"), F.lit(micros(window)))
 
 

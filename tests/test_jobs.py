@@ -147,8 +147,8 @@ def test_imports_and_backfills_leave_other_days_untouched(warehouse, stopped_bef
     files = set(warehouse.login_logs().inputFiles())
 
     first, second = (logs.merge_feed_into_log(warehouse, run, path(warehouse, "login_feed")) for run in ("a", "b"))
-    assert values(first, "verdict") == ["conflict", "duplicate", "duplicate", "inserted", "invalid"]
-    assert "inserted" not in values(second, "verdict")
+    assert values(first, "outcome") == ["conflict", "duplicate", "duplicate", "inserted", "invalid"]
+    assert "inserted" not in values(second, "outcome")
     assert values(warehouse.login_logs(), "log_id") == [1, 2, 3, 4, 10, 30]
     changed = files ^ set(warehouse.login_logs().inputFiles())
     assert [Path(file).parent.name for file in changed] == ["attempt_date=2024-01-12"]

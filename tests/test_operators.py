@@ -9,7 +9,7 @@ from gatebook import LOGIN_LOGS, USERS
 from gatebook.functions.keyed import random_tokens
 from gatebook.operators import conform, constraints, contacts, ingest, lifecycle, lockouts, logins, matching, quality
 from gatebook.operators.deletion import restrict_delete
-from gatebook.operators.links import similar_attack_addresses
+from gatebook.operators.similarity import similar_attack_addresses
 from gatebook.operators.threats import failure_spikes
 from tests.builders import CLOCK, MORNING, TICK, TOKEN, attempt, minutes, records, table, user, values
 

@@ -13,7 +13,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from gatebook.plans.cuts import Cuts
 from gatebook.plans.graphs import bipartite_core, connected_components
-from gatebook.plans.joins import lookup
+from gatebook.plans.joins import join_groups, lookup
 from gatebook.plans.ordered import following, previous, running_count, running_max, running_sum, scan, scan_before
 from gatebook.plans.scratch import materialize, scratch_folder, scratch_scope
 from gatebook.plans.spans import count_covering, count_in_windows
@@ -134,6 +134,14 @@ def test_lookup_matches_no_null_keys(spark):
     assert values(lookup(keyed.select("key"), keyed, "key")) == [(None, None), (1, "one")]
 
 
+def test_a_large_group_is_joined_whole_but_in_several_tasks(spark):
+    groups = spark.range(20_000).selectExpr("id", "id DIV 20000 AS key", "20000 AS size")
+    with overriding(spark, {**NO_COALESCING, "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        pairs = join_groups(groups.filter("id < 2").withColumnRenamed("id", "other"), groups, "key", "size")
+        assert values(pairs, "other", "id") == [(other, member) for other in (0, 1) for member in range(20_000)]
+        assert largest_task_share(pairs) < 0.35
+
+
 def test_components_follow_long_chains(spark):
     chain = random.Random(2).sample(range(-300, 300), 400)
     pairs = [*zip(chain, chain[1:]), *((1000, spoke) for spoke in range(900, 950)), (2000, 2000), (900, 1000)]
