@@ -10,6 +10,9 @@ from gatebook.plans.joins import join_groups, lookup, with_count
 from gatebook.plans.ordered import running_count, scan
 from gatebook.plans.scratch import materialize
 
+# About the most accounts that are ever held in one array.
+CHUNK_SIZE = 512
+
 
 def similar_attack_addresses(logs: DataFrame, min_targets: int, min_similarity: float) -> DataFrame:
     """Every pair of addresses whose sets of failed accounts have at least the given Jaccard similarity.
@@ -82,13 +85,23 @@ def _candidate_lists(entries: DataFrame, threshold: Fraction) -> DataFrame:
 
 
 def _with_shared_users(candidates: DataFrame, entries: DataFrame) -> DataFrame:
-    """Count each pair's overlap by looking up the smaller list's accounts in the larger list."""
-    targets = entries.select("list", "user_id")
+    """Count each pair's overlap by intersecting arrays, which is far cheaper than a joined row per account.
+
+    A list is hashed into a power of two of chunks, so no array grows with it. Each chunk of the larger list then
+    has its possible matches in just one chunk of the smaller.
+    """
+
+    def chunk_count(size: str) -> Column:
+        return F.pow(2, F.ceil(F.log2(F.ceil(F.col(size) / CHUNK_SIZE)))).cast("bigint")
+
+    chunk = F.pmod(F.xxhash64("user_id"), chunk_count("size")).alias("chunk")
+    chunks = materialize(entries.groupBy("list", chunk).agg(F.collect_list("user_id").alias("users")))
     return (
-        candidates.join(targets.toDF("list_a", "user_id"), "list_a")
-        .join(targets.toDF("list_b", "user_id"), ["list_b", "user_id"], "left_semi")
+        candidates.join(chunks.toDF("list_b", "chunk_b", "users_b"), "list_b")
+        .withColumn("chunk_a", F.pmod("chunk_b", chunk_count("size_a")))
+        .join(chunks.toDF("list_a", "chunk_a", "users_a"), ["list_a", "chunk_a"])
         .groupBy(candidates.columns)
-        .agg(F.count("*").alias("shared_users"))
+        .agg(F.sum(F.size(F.array_intersect("users_a", "users_b"))).alias("shared_users"))
     )
 
 

@@ -182,3 +182,9 @@ def test_similar_addresses_equal_comparing_every_pair(spark, least):
         if a < b and min(len(x), len(y)) >= 4 and len(x & y) / len(x | y) >= least
     ]
     assert values(similar_attack_addresses(table(spark, "login_logs", rows), 4, least)) == expected != []
+
+
+def test_similar_addresses_with_lists_of_different_numbers_of_chunks(spark):
+    targets = {"a": range(1000), "b": range(100, 1700), "c": range(1500, 3000)}
+    rows = [attempt(0, ip_address=address, user_id=target) for address in targets for target in targets[address]]
+    assert values(similar_attack_addresses(table(spark, "login_logs", rows), 5, 0.5)) == [("a", "b", 900, 900 / 1700)]
