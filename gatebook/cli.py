@@ -5,6 +5,7 @@ Each command is a library function, and its options are that function's paramete
 
 import argparse
 import inspect
+import logging
 import re
 import typing
 from collections.abc import Callable, Mapping, Sequence
@@ -98,6 +99,7 @@ _OPTION_TYPES = {
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """A parser with one command per report, job and stream."""
     parser = argparse.ArgumentParser(prog="gatebook", description="Load, maintain and analyse accounts and logins.")
     kinds = parser.add_subparsers(required=True)
 
@@ -178,6 +180,9 @@ def _run_report(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run one command, and remove its intermediate tables afterwards."""
     options = build_parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s gatebook: %(message)s")
+    logging.getLogger("gatebook").setLevel(logging.INFO)
     with scratch_scope():
         options.run(build_session(), options)

@@ -59,6 +59,7 @@ class DailySummary(_IncrementalTable):
         super().__init__(UpsertTable(spark, path, schema, keys=[DAY, "user_id", "ip_address"]))
 
     def read(self) -> DataFrame:
+        """Attempts by outcome, addresses and the last attempt, per day and account."""
         return self._table.read().filter(F.col("ip_address").isNull()).drop("ip_address")
 
     def _store(self, highest_id: int, fresh: DataFrame, days: list[date]) -> None:

@@ -34,9 +34,11 @@ class Running:
     merge: Callable[[Column, Column], Column]
 
     def summary(self, order: Sequence[str]) -> Column:
+        """What a whole slice contributes to the slices after it."""
         return self.aggregate(self.value)
 
     def over(self, value: Column, windows: _Windows) -> Column:
+        """The step along the rows of a slice, or along the summaries of a key."""
         return self.aggregate(value).over(windows.framed)
 
 
@@ -48,6 +50,7 @@ class Neighbour:
     forward: bool
 
     def summary(self, order: Sequence[str]) -> Column:
+        """The value at the end of a slice that the adjacent slice sees."""
         return (F.min_by if self.forward else F.max_by)(self.value, F.struct(*order))
 
     def over(self, value: Column, windows: _Windows) -> Column:

@@ -9,18 +9,22 @@ TRIAL_RUN = "trial"
 
 
 def users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current account table."""
     return Warehouse(spark, data_dir).users()
 
 
 def logs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole login log."""
     return Warehouse(spark, data_dir).login_logs()
 
 
 def input_path(data_dir: str, name: str) -> str:
+    """Where the raw input ``name`` lies."""
     return f"{data_dir}/{name}.parquet"
 
 
 def raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The raw input ``name``, in its declared schema."""
     return read_input(spark, name, input_path(data_dir, name))
 
 

@@ -1,5 +1,6 @@
 """The stored tables and raw inputs as Parquet, CSV or JSON files, always read with a declared schema."""
 
+import secrets
 import uuid
 from datetime import datetime, timedelta
 
@@ -93,6 +94,8 @@ def write_by_day(rows: DataFrame, path: str, file_format: str = "parquet", mode:
     """
     dated = rows if DAY in rows.columns else rows.withColumn(DAY, date_of("attempted_at"))
     writer = dated.hint("rebalance", DAY).write.partitionBy(DAY).mode(mode)
+    # Jobs that share this number share a staging folder, and one would publish the files of another that was killed.
+    writer = writer.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
     with overriding(rows.sparkSession, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1b"}):
         writer.format(file_format).options(**_WRITE_OPTIONS[_known_format(file_format)]).save(path)
 

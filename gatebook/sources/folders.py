@@ -1,5 +1,6 @@
 """Folders on any file system that Spark can reach."""
 
+import logging
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -7,6 +8,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Folder:
@@ -37,6 +40,7 @@ class Folder:
         self._file_system().createNewFile((self / name)._hadoop_path())
 
     def set_modified(self, name: str, epoch_millis: int) -> None:
+        """Set the modification time of the file ``name``."""
         self._file_system().setTimes((self / name)._hadoop_path(), epoch_millis, -1)
 
     def remove(self) -> None:
@@ -57,6 +61,7 @@ class Folder:
         self._file_system().mkdirs(target._hadoop_path().getParent())
         if target.exists() or not self._file_system().rename(staging._hadoop_path(), target._hadoop_path()):
             raise OSError(f"could not publish {staging.path} as {target.path}")
+        logger.info("published %s", target.path)
 
     def _hadoop_path(self):
         return self.spark._jvm.org.apache.hadoop.fs.Path(self.path)

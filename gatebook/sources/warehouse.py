@@ -10,9 +10,10 @@
 
 ``<run>`` is the job's name and the name given to the run.
 
-There is one writer at a time. Readers need no coordination, since folders appear only when complete.
+There is one writer at a time. A new version appears only when complete; an append to the log appears file by file.
 """
 
+import logging
 import re
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -28,6 +29,8 @@ from gatebook.schema import LOGIN_LOGS, USERS, TableSpec
 from gatebook.sources.files import read_files, scan_login_logs, scan_users, write_table
 from gatebook.sources.folders import Folder
 
+logger = logging.getLogger(__name__)
+
 _FIRST_LOG = "000000-start"
 _LAST_ID = "_last_id."
 _RUN_NAME = re.compile(r"[A-Za-z0-9._-]+")
@@ -94,6 +97,7 @@ class Warehouse:
         log = self._current(LOGIN_LOGS) or self.root / LOGIN_LOGS.name / _FIRST_LOG
         log.mark(f"{_LAST_ID}{max(last_id, highest)}")
         write_table(rows, LOGIN_LOGS, log.path)
+        logger.info("appended the new ids from %d to %d to %s", lowest, highest, log.path)
 
     def publish(self, spec: TableSpec, rows: DataFrame, run: str, highest_new_id: int | None = None) -> Folder:
         """Write ``rows`` as the table's next version beside the old, unless ``run`` already did."""
@@ -119,6 +123,8 @@ class Warehouse:
         unfinished = set((self.root / "runs").names("[!_.]*")) - finished - {name}
         if unfinished:
             raise UnfinishedRunError(f"repeat run {min(unfinished)!r} to its end before starting {name!r}")
+        if name in finished:
+            logger.warning("run %s has finished before and stores nothing new", name)
         yield Run(self, name, finished=name in finished)
         (self.root / "finished").mark(name)
 

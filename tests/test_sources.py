@@ -52,6 +52,13 @@ def test_the_log_appends_by_day_and_a_range_opens_only_its_days(spark, tmp_path,
     assert values(found, *LOGIN_LOGS.names) == values(table(spark, "login_logs", first[1:3] + late))
 
 
+def test_an_append_does_not_publish_what_a_killed_one_left_behind(spark, tmp_path):
+    rows = table(spark, "login_logs", [attempt(1)])
+    write_table(rows, LOGIN_LOGS, str(tmp_path / "_temporary" / "0" / "task_of_a_killed_job"))
+    write_table(rows, LOGIN_LOGS, str(tmp_path))
+    assert values(scan_login_logs(spark, str(tmp_path)), "log_id") == [1]
+
+
 def test_a_folder_is_published_whole_or_not_at_all(spark, tmp_path):
     root = Folder(spark, str(tmp_path))
     with pytest.raises(KeyError), root.publishing("result") as staging:
