@@ -1,5 +1,6 @@
 """Starting streams, handing their batches to a writer, and ending them without losing what they hold."""
 
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
@@ -15,6 +16,8 @@ from gatebook.session import overriding
 from gatebook.sources.batches import BATCH, AppendTable
 from gatebook.sources.folders import Folder
 
+logger = logging.getLogger(__name__)
+
 EVENT_TIME = "event_time"
 CLOSING_BATCH = 2**62
 
@@ -92,7 +95,9 @@ def run_until_settled(groups: DataFrame, destination: Destination, write: BatchW
     _pin_spans(checkpoint, spans)
     if not (checkpoint / _CLOSED).exists():
         run_stream(groups, destination, write)
-    elif not destination.final:
+    elif destination.final:
+        logger.warning("the stream at %s is closed and reads no new input", destination.checkpoint)
+    else:
         raise RuntimeError(f"the stream at {destination.checkpoint} has had its final run")
     if destination.final:
         checkpoint.mark(_CLOSED)
@@ -155,6 +160,8 @@ def _pin_spans(checkpoint: Folder, spans: Sequence[timedelta]) -> None:
 
 def _open_groups(groups: DataFrame, checkpoint: Folder) -> DataFrame:
     """A state row ends with the aggregate's output columns; session state has its key before them once more."""
+    # RocksDB reports to a coordinator that only exists once the session has been asked for its streams.
+    _ = groups.sparkSession.streams
     state = groups.sparkSession.read.format("statestore").load(checkpoint.path).select("key.*", "value.*")
     repeated_key = [f"_key_{place}" for place in range(len(state.columns) - len(groups.columns))]
     return state.toDF(*repeated_key, *groups.columns).select(groups.columns)
