@@ -13,15 +13,15 @@ def lookup(rows: DataFrame, table: DataFrame, keys: str | Sequence[str], how: st
 
     Adaptive execution splits a skewed join only if both sides come straight from the join's own shuffle and
     no later step relies on its partitioning. A grouping by the same key next to the join breaks both
-    conditions, and the hot key then lands in one task. Null-safe equality is shuffled on derived
-    expressions, so the join never shares a partitioning with its neighbours. Null keys still match nothing.
+    conditions, and the hot key then lands in one task. So each key is compared as ``greatest(key, key)``: the
+    same value, but an expression whose partitioning no neighbouring step shares.
 
     Nothing is hinted: Spark broadcasts ``table`` only when its size is below the session's threshold.
     """
     names = [keys] if isinstance(keys, str) else list(keys)
     renamed = {name: f"_lookup_{name}" for name in names}
     keyed = table.dropna(subset=names).withColumnsRenamed(renamed)
-    same_key = [F.col(name).eqNullSafe(F.col(other)) for name, other in renamed.items()]
+    same_key = [F.greatest(name, name) == F.greatest(other, other) for name, other in renamed.items()]
     return rows.join(keyed, same_key, how).drop(*renamed.values())
 
 
