@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from gatebook.functions.states import flag, succeeded
 from gatebook.plans.graphs import bipartite_core, components_by_shared_key
 from gatebook.plans.joins import lookup
-from gatebook.plans.scratch import materialize
+from gatebook.plans.scratch import ScratchTable, materialize
 
 _ITERATIONS_PER_PLAN = 5
 
@@ -47,12 +47,12 @@ def risk_propagation(users: DataFrame, logs: DataFrame, iterations: int, damping
     accounts, and an account takes ``damping`` times the mean of its addresses plus the rest of its start.
     """
     accounts = users.select("user_id", flag("is_locked_out").cast("double").alias("base"))
-    edges = materialize(lookup(logs.select("user_id", "ip_address").distinct(), accounts, "user_id", "inner"))
+    edges = _numbered(lookup(logs.select("user_id", "ip_address").distinct(), accounts, "user_id", "inner"))
     risks = accounts.withColumnRenamed("base", "risk")
     for done in range(1, iterations + 1):
-        addresses = lookup(edges, risks, "user_id", "inner").groupBy("ip_address").agg(F.avg("risk").alias("risk"))
+        addresses = lookup(edges, risks, "user_id", "inner").groupBy("address").agg(F.avg("risk").alias("risk"))
         risks = (
-            lookup(edges, addresses, "ip_address", "inner")
+            lookup(edges, addresses, "address", "inner")
             .groupBy("user_id")
             .agg(((1 - damping) * F.max("base") + damping * F.avg("risk")).alias("risk"))
         )
@@ -60,3 +60,17 @@ def risk_propagation(users: DataFrame, logs: DataFrame, iterations: int, damping
         if done % _ITERATIONS_PER_PLAN == 0:
             risks = materialize(risks)
     return accounts.join(risks, "user_id", "left").select("user_id", F.coalesce("risk", "base").alias("risk"))
+
+
+def _numbered(edges: DataFrame) -> DataFrame:
+    """Replace ``ip_address`` by a number, ``address``, which every iteration joins and groups much faster.
+
+    The numbers are written out before they are used, since a retried task could hand them out differently.
+    """
+    stored = ScratchTable(edges)
+    numbers = ScratchTable(
+        stored.rows.select("ip_address").distinct().withColumn("address", F.monotonically_increasing_id())
+    )
+    stored.replace(lookup(stored.rows, numbers.rows, "ip_address").drop("ip_address"))
+    numbers.drop()
+    return stored.rows
