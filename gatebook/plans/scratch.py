@@ -4,23 +4,32 @@ import atexit
 import shutil
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gatebook.session import overriding
 from gatebook.sources.folders import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Nothing reads the shuffle files behind a stored table again. Spark would keep them until a garbage collection.
+_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
+_PROCESS_FOLDER = f"gatebook-{uuid.uuid4().hex}"
+
 _scope: ContextVar[list[Folder] | None] = ContextVar("scratch_scope", default=None)
 
 
 def scratch_folder(spark: SparkSession, label: str) -> Folder:
-    """A new, not yet created folder that every executor can reach."""
+    """A new, not yet created folder that every executor can reach. It goes with its scope, or with the process."""
     shared = spark.conf.get(CHECKPOINT_SETTING, None) or _fallback_checkpoint_dir(spark)
-    folder = Folder(spark, shared) / f"gatebook-{label}-{uuid.uuid4().hex}"
+    own = Folder(spark, shared) / _PROCESS_FOLDER
+    own.create()
+    own.remove_on_exit()
+    folder = own / f"{label}-{uuid.uuid4().hex}"
     if (made := _scope.get()) is not None:
         made.append(folder)
     return folder
@@ -48,6 +57,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return ScratchTable(rows).rows
 
 
+def materialize_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what ``compute`` returns, and drop the scratch tables that it made on the way."""
+    folder = scratch_folder(spark, "table")
+    with scratch_scope():
+        return _stored(compute(), folder)
+
+
 class ScratchTable:
     """A materialized frame, ``rows``, that is dropped or replaced once it has served."""
 
@@ -64,10 +80,14 @@ class ScratchTable:
         self._folder.remove()
 
     def _store(self, rows: DataFrame) -> None:
-        spark = rows.sparkSession
-        self._folder = scratch_folder(spark, "table")
-        rows.write.parquet(self._folder.path)
-        self.rows = spark.read.schema(rows.schema).parquet(self._folder.path)
+        self._folder = scratch_folder(rows.sparkSession, "table")
+        self.rows = _stored(rows, self._folder)
+
+
+def _stored(rows: DataFrame, folder: Folder) -> DataFrame:
+    with overriding(rows.sparkSession, _FREE_SHUFFLE_FILES):
+        rows.write.parquet(folder.path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
 
 
 def _fallback_checkpoint_dir(spark: SparkSession) -> str:

@@ -47,6 +47,10 @@ class Folder:
         """Delete the folder. Only for scratch folders that this process named and filled itself."""
         self._file_system().delete(self._hadoop_path(), True)
 
+    def remove_on_exit(self) -> None:
+        """Like :meth:`remove`, but when the application ends."""
+        self._file_system().deleteOnExit(self._hadoop_path())
+
     @contextmanager
     def publishing(self, name: str) -> Iterator["Folder"]:
         """Yield a hidden folder to fill, and rename it to ``name`` if no error is raised.

@@ -15,7 +15,7 @@ from gatebook.plans.cuts import Cuts
 from gatebook.plans.graphs import bipartite_core, connected_components
 from gatebook.plans.joins import join_groups, lookup
 from gatebook.plans.ordered import following, previous, running_count, running_max, running_sum, scan, scan_before
-from gatebook.plans.scratch import materialize, scratch_folder, scratch_scope
+from gatebook.plans.scratch import materialize, materialize_result, scratch_folder, scratch_scope
 from gatebook.plans.spans import count_covering, count_in_windows
 from gatebook.session import overriding
 from tests.builders import records, values
@@ -159,14 +159,22 @@ def test_core_peels_a_tail_link_by_link(spark):
 def test_scratch_lies_in_the_checkpoint_folder_and_goes_with_its_scope(spark):
     shared = Path(spark.conf.get("spark.checkpoint.dir"))
     kept = materialize(spark.range(3))
-    before = set(shared.iterdir())
+    before = set(shared.glob("*/*"))
     with scratch_scope():
         materialize(spark.range(3))
-        assert len(set(shared.iterdir()) - before) == 1
-    assert set(shared.iterdir()) == before
+        assert len(set(shared.glob("*/*")) - before) == 1
+    assert set(shared.glob("*/*")) == before
     assert kept.count() == 3
 
 
+def test_only_the_result_of_a_computation_is_left_in_scratch(spark):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.glob("*/*"))
+    result = materialize_result(spark, lambda: materialize(spark.range(3)).union(materialize(spark.range(2))))
+    assert len(set(shared.glob("*/*")) - before) == 1
+    assert result.count() == 5
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
