@@ -59,13 +59,21 @@ def extract_main_text(pages: DataFrame, url_col: str = "url", html_col: str = "h
 
 
 def _shared_with_neighbours(outlines: DataFrame) -> DataFrame:
-    """``(document, shared)``: for the page before and the page after in URL order, the own lines that align."""
-    lines = F.col("lines")
-    ordered = outlines.withColumn("tie", F.hex("document"))
-    paired = scan(ordered, ["host"], ["path", "tie"], before=previous(lines), after=following(lines))
+    """``(document, shared)``: for each nearest page, the numbers of the own lines that align with its lines.
 
-    def aligned_with(neighbour: str) -> Column:
-        return F.arrow_udf(_aligned, "array<int>")(lines, neighbour)
+    Of the pages before and after in URL order, the nearest is the one that shares more path segments; or both are.
+    """
+    page = F.struct("path", "lines")
+    ordered = outlines.filter(F.size("lines") > 0).withColumn("tie", F.hex("document"))
+    paired = scan(ordered, ["host"], ["path", "tie"], before=previous(page), after=following(page))
+
+    def nearness(side: str) -> Column:
+        agreeing = F.zip_with(F.split("path", "[/?&]"), F.split(f"{side}.path", "[/?&]"), F.equal_null)
+        return F.array_position(F.array_append(agreeing, False), False)
+
+    def aligned_with(side: str) -> Column:
+        is_nearest = nearness(side) == F.greatest(nearness("before"), nearness("after"))
+        return F.arrow_udf(_aligned, "array<int>")("lines", F.when(is_nearest, F.col(f"{side}.lines")))
 
     both = F.array(aligned_with("before"), aligned_with("after"))
     return paired.select("document", both.alias("both")).select("document", F.array_compact("both").alias("shared"))
@@ -118,13 +126,14 @@ def _without_template(content: dict[int, Line], shared: list[set[int]]) -> list[
     from the other neighbour. An article's headline stays too.
     """
     sizes = {number: len(line.text) for number, line in content.items()}
-    most = _SAME_ARTICLE_SHARE * sum(sizes.values())
     article = {number for number, line in content.items() if line.place.marking == 2}
-    neighbours = [
-        numbers
-        for numbers in shared
-        if (not article <= numbers if article else sum(sizes.get(number, 0) for number in numbers) <= most)
-    ]
+
+    def is_same_article(numbers: set[int]) -> bool:
+        if article:
+            return article <= numbers
+        return sum(sizes.get(number, 0) for number in numbers) > _SAME_ARTICLE_SHARE * sum(sizes.values())
+
+    neighbours = [numbers for numbers in shared if numbers and not is_same_article(numbers)]
     votes = Counter(number for numbers in neighbours for number in numbers)
     own_slots = {line.place.slot for number, line in content.items() if not votes[number]}
     if article:
