@@ -51,6 +51,18 @@ def hour_of(name: str) -> Column:
     return date_of(name).cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), F.hour(name))
 
 
+def slot_of(name: str, length: timedelta) -> Column:
+    """Which stretch of ``length``, counted from 1970, holds the time in column ``name``."""
+    width = F.lit(max(micros(length), 1))
+    return F.call_function("div", epoch_micros(name) - F.pmod(epoch_micros(name), width), width)
+
+
+def dates_between(start: Column, end: Column) -> Column:
+    """The dates from that of ``start`` to that of ``end``."""
+    days = F.sequence(F.unix_date(start.cast("date")), F.unix_date(end.cast("date")))
+    return F.transform(days, F.date_from_unix_date)
+
+
 def week_of(name: str) -> Column:
     """The Monday on or before the time in column ``name``."""
     return F.trunc(date_of(name), "week")

@@ -1,7 +1,6 @@
 """Jobs that store tables derived from the log and the accounts, at locations of the caller's choice."""
 
 from abc import ABC, abstractmethod
-from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,8 +9,7 @@ from gatebook.functions.states import outcome_counts, summed_counts
 from gatebook.functions.times import date_of
 from gatebook.operators.sketches import daily_sketches, distinct_rollup, email_filter
 from gatebook.plans.frames import union_all
-from gatebook.plans.scratch import ScratchTable
-from gatebook.sources.batches import AppendTable, UpsertTable
+from gatebook.sources.batches import AppendTable, by_day
 from gatebook.sources.files import DAY, read_files
 from gatebook.sources.warehouse import Warehouse
 
@@ -35,20 +33,20 @@ class _IncrementalTable(ABC):
         """Take in the rows of ``logs`` above :attr:`last_log_id`."""
         position = self.last_log_id
         fresh = logs if position is None else logs.filter(F.col("log_id") > position)
-        highest, days = fresh.agg(F.max("log_id"), F.collect_set(date_of("attempted_at"))).first()
+        highest = fresh.agg(F.max("log_id")).first()[0]
         if highest is not None:
-            self._store(highest, fresh, days)
+            self._store(highest, fresh)
 
     @abstractmethod
-    def _store(self, highest_id: int, fresh: DataFrame, days: list[date]) -> None:
-        """Write the load ``fresh``, whose rows fall on ``days``, as batch ``highest_id``."""
+    def _store(self, highest_id: int, fresh: DataFrame) -> None:
+        """Write the load ``fresh`` as batch ``highest_id``."""
 
 
 class DailySummary(_IncrementalTable):
-    """Logins per day and account. A load reads and writes only the days that its rows fall on.
+    """Logins per day and account. Each day has one current version, and a load replaces only those that it touches.
 
-    Beside each total, the table holds one row per address already counted, so that ``distinct_ips`` stays
-    exact when a late row repeats an address. Totals are the rows without an address.
+    Beside each total, the table holds its parts by address, so that ``distinct_ips`` stays exact when a late row
+    repeats an address. Totals are the rows without an address.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -56,29 +54,21 @@ class DailySummary(_IncrementalTable):
             "attempt_date date, user_id bigint, ip_address string, attempts bigint, successes bigint,"
             " failures bigint, distinct_ips bigint, last_at timestamp_ntz"
         )
-        super().__init__(UpsertTable(spark, path, schema, keys=[DAY, "user_id", "ip_address"]))
+        super().__init__(AppendTable(spark, path, schema, by_day(DAY)))
 
     def read(self) -> DataFrame:
         """Attempts by outcome, addresses and the last attempt, per day and account."""
         return self._table.read().filter(F.col("ip_address").isNull()).drop("ip_address")
 
-    def _store(self, highest_id: int, fresh: DataFrame, days: list[date]) -> None:
-        arrived = fresh.groupBy(date_of("attempted_at").alias(DAY), "user_id", "ip_address").agg(
-            *outcome_counts(), F.max("attempted_at").alias("last_at"), F.lit(True).alias("arrived")
-        )
-        stored = self._table.read().filter(F.col(DAY).isin(days)).withColumn("arrived", F.lit(False))
-        combined = [*summed_counts(), F.max("last_at").alias("last_at"), F.bool_or("arrived").alias("arrived")]
-        is_new_address = F.bool_and("arrived").alias("is_new_address")
-        merged = ScratchTable(
-            union_all([stored, arrived])
-            .groupBy(DAY, "user_id", "ip_address")
-            .agg(*combined, is_new_address, F.max("distinct_ips").alias("distinct_ips"))
-        )
-        distinct_ips = (F.zeroifnull(F.max("distinct_ips")) + F.count_if("is_new_address")).alias("distinct_ips")
-        changed_totals = merged.rows.groupBy(DAY, "user_id").agg(*combined, distinct_ips).filter("arrived")
-        new_addresses = merged.rows.filter("is_new_address").select(DAY, "user_id", "ip_address")
-        self._table.write(union_all([changed_totals, new_addresses]), highest_id)
-        merged.drop()
+    def _store(self, highest_id: int, fresh: DataFrame) -> None:
+        dated, grain = fresh.withColumn(DAY, date_of("attempted_at")), [DAY, "user_id", "ip_address"]
+        days = self._table.segments_of(dated)
+        arrived = dated.groupBy(grain).agg(*outcome_counts(), F.max("attempted_at").alias("last_at"))
+        combined = [*summed_counts(), F.max("last_at").alias("last_at")]
+        stored = self._table.read(only=days).dropna(subset="ip_address")
+        parts = union_all([stored, arrived]).groupBy(grain).agg(*combined)
+        with_totals = parts.groupingSets([grain, grain[:2]], *grain).agg(*combined, F.count("*").alias("distinct_ips"))
+        self._table.write(with_totals, highest_id, replacing=days)
 
 
 class DailySketches(_IncrementalTable):
@@ -91,7 +81,7 @@ class DailySketches(_IncrementalTable):
         """Estimates per day, week, month and overall, from the stored sketches alone."""
         return distinct_rollup(self._table.read())
 
-    def _store(self, highest_id: int, fresh: DataFrame, days: list[date]) -> None:
+    def _store(self, highest_id: int, fresh: DataFrame) -> None:
         self._table.write(daily_sketches(fresh), highest_id)
 
 

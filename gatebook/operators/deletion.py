@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gatebook.functions.times import time_literal
-from gatebook.plans.joins import with_match
+from gatebook.plans.joins import with_flag
 
 
 def deletion_outcomes(users: DataFrame, logs: DataFrame, requests: DataFrame) -> DataFrame:
@@ -34,6 +34,6 @@ def purge_outcomes(users: DataFrame, logs: DataFrame, requests: DataFrame, cutof
 
 
 def _with_outcome(accounts: DataFrame, requests: DataFrame, referenced: Column) -> DataFrame:
-    marked = with_match(accounts, requests.select("user_id").distinct(), "user_id", "_requested")
+    marked = with_flag(accounts, requests.select("user_id").distinct(), "user_id", "_requested")
     outcome = F.when(~F.col("_requested"), "kept").when(referenced, "blocked").otherwise("deleted")
     return marked.withColumn("outcome", outcome).drop("_requested")

@@ -47,6 +47,24 @@ def first_deliveries(feed: DataFrame, seen: DataFrame) -> DataFrame:
     return firsts.join(earlier, "log_id", "left_anti").select("_row.*").union(feed.filter(~recognisable))
 
 
+def decide_first_deliveries(fresh: DataFrame, logs: DataFrame, users: DataFrame) -> DataFrame:
+    """Add ``reasons`` and an ``outcome`` to the :func:`first_deliveries` of a feed.
+
+    An invalid one is ``rejected``, and one with a new id is ``appended``. Any other is ``already_stored`` if it equals
+    the log's row, and else in ``conflict`` with it.
+    """
+    content = F.struct(*LOGIN_LOGS.names)
+    checked = check_keyed_rows(fresh, LOGIN_LOGS, users)
+    outcome = (
+        F.when(~is_valid(), "rejected")
+        .when(F.col("_stored").isNull(), "appended")
+        .when(content == F.col("_stored"), "already_stored")
+        .otherwise("conflict")
+    )
+    compared = lookup(checked, logs.select("log_id", content.alias("_stored")), "log_id")
+    return compared.select(*checked.columns, outcome.alias("outcome"))
+
+
 def winning_imports(imports: DataFrame, users: DataFrame) -> DataFrame:
     """The imported accounts that replace or extend ``users``, with ``action`` ``updated`` or ``inserted``.
 

@@ -1,6 +1,8 @@
 """Joins that stay spread over many tasks when one key holds much of a table."""
 
+import operator
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,11 +28,17 @@ def lookup(rows: DataFrame, table: DataFrame, keys: str | Sequence[str], how: st
 
 
 def with_match(rows: DataFrame, table: DataFrame, key: str, name: str) -> DataFrame:
-    """Add flag ``name``: whether ``key`` occurs in ``table``, which must hold each key once."""
+    """Add flag ``name``: whether ``key``, which may be skewed, occurs in ``table``, which must hold each key once."""
     found = lookup(rows, table.select(key, F.lit(True).alias(name)), key)
     return found.withColumn(name, F.col(name).isNotNull())
 
 
+def with_flag(rows: DataFrame, table: DataFrame, key: str, name: str) -> DataFrame:
+    """:func:`with_match` for a key that is unique in ``rows`` too. A plain join can share its neighbours' shuffles."""
+    found = rows.join(table.select(key, F.lit(True).alias(name)), key, "left")
+    return found.select(*rows.columns, F.col(name).isNotNull().alias(name))
+
+
 def with_count(rows: DataFrame, key: str, name: str, among: DataFrame | None = None) -> DataFrame:
     """Add ``name``: how many of ``rows``, or of ``among``, share the row's ``key``. Unlike a window, this splits."""
     counted = rows if among is None else among
@@ -50,12 +58,17 @@ def join_groups(rows: DataFrame, groups: DataFrame, key: str, size: str) -> Data
 
 
 def within_key_range(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
-    """The rows of ``table`` whose ``key`` lies between the lowest and highest in ``batch``.
+    """The rows of ``table`` whose integer ``key`` lies in one of the ranges that the keys of ``batch`` span.
 
-    The bounds reach the Parquet scan, so joining a small batch skips most of a table stored in id order.
+    The ranges reach the Parquet scan, so joining a small batch skips most of a table stored in id order. There is
+    one for each doubling of the distance from the middle key, at most 129, so a stray key widens none of them much.
     """
-    lowest, highest = batch.agg(F.min(key), F.max(key)).first()
-    return table.filter(F.col(key).between(lowest, highest))
+    middle = batch.agg(F.percentile_approx(key, 0.5, 100)).scalar()
+    distance = F.col(key).cast("double") - middle
+    band = F.signum(distance) * F.ceil(F.log2(F.abs(distance) + 1))
+    spans = batch.dropna(subset=key).select(key, band.alias("band")).groupBy("band").agg(F.min(key), F.max(key))
+    ranges = [F.col(key).between(lowest, highest) for _, lowest, highest in spans.collect()]
+    return table.filter(reduce(operator.or_, ranges, F.lit(False)))
 
 
 def update_rows(table: DataFrame, changed: DataFrame, key: str) -> DataFrame:

@@ -10,3 +10,5 @@ LOCKOUT_WINDOW = timedelta(minutes=15)
 TOKEN_LIFETIME = timedelta(days=7)
 IDLE_PERIOD = timedelta(days=30)
 LOG_RETENTION = timedelta(days=90)
+QUIET_PERIOD = timedelta(days=14)
+STREAM_DELAY = timedelta(hours=1)

@@ -1,85 +1,96 @@
-"""The final result of each stream job when the stored tables are replayed through it in arrival order.
+"""The final result of each stream job when the stored tables are replayed through it in arrival order."""
 
-Where a job waits for late rows, its delay is the greatest lateness in the replay, so no row is lost.
-"""
+from datetime import datetime, timedelta
 
-from datetime import timedelta
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from pyspark.sql import DataFrame, SparkSession
-
-from gatebook.plans.scratch import scratch_folder
-from gatebook.queries.settings import LOCKOUT_THRESHOLD, LOCKOUT_WINDOW
-from gatebook.queries.tables import logs, raw, sandbox
-from gatebook.schema import ROW_REF
+from gatebook.functions.states import failed, succeeded
+from gatebook.jobs.logs import record_login_attempts
+from gatebook.plans.frames import union_all
+from gatebook.queries.settings import AS_OF, LOCKOUT_THRESHOLD, LOCKOUT_WINDOW, STREAM_DELAY
+from gatebook.queries.tables import TRIAL_RUN, input_path, logs, raw, sandbox
+from gatebook.schema import LOGIN_LOGS, ROW_REF
 from gatebook.sources.warehouse import Warehouse
-from gatebook.streaming import activity, alerts, upserts
-from gatebook.streaming.replay import Replay
-from gatebook.streaming.runner import Destination
+from gatebook.streaming import activity, alerts, ingest, upserts
+from gatebook.streaming.replay import Replay, replayed
 
 
-def _destination(replay: Replay) -> Destination:
-    folder = scratch_folder(replay.stream.sparkSession, "stream")
-    return Destination((folder / "output").path, (folder / "checkpoint").path, final=True, partitions=replay.partitions)
+def _log_replay(spark: SparkSession, data_dir: str, *columns: str, only: Column | None = None) -> Replay:
+    rows = logs(spark, data_dir).select("log_id", "attempted_at", "is_success", *columns)
+    return Replay(rows if only is None else rows.filter(only), "log_id")
 
 
-def _log_replay(spark: SparkSession, data_dir: str) -> Replay:
-    return Replay(logs(spark, data_dir), "log_id")
+def _feed_replay(spark: SparkSession, data_dir: str) -> Replay:
+    return Replay(raw(spark, data_dir, "login_feed").drop("received_at"), ROW_REF)
 
 
-def _change_replay(spark: SparkSession, data_dir: str) -> Replay:
-    return Replay(raw(spark, data_dir, "profile_changes"), "change_id")
+def stream_ingest_logins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest the login feed: every delivery that is not a repeat, with the rules it breaks and what became of it."""
+    return replayed(ingest.stream_ingest_logins, _feed_replay(spark, data_dir), warehouse=sandbox(spark, data_dir))
 
 
-def stream_ingest_logins(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingest the login feed: every delivery that is not a repeat, with the rules it breaks."""
-    feed = Replay(raw(spark, data_dir, "login_feed"), ROW_REF)
-    return upserts.stream_ingest_logins(feed.stream, _destination(feed), sandbox(spark, data_dir))
+def consolidate_login_log(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """The log after the front end's batch and then the feed have been added under one sequence of ids."""
+    warehouse, source_ref = sandbox(spark, data_dir), F.col(ROW_REF).alias("source_ref")
+    feed, shared = _feed_replay(spark, data_dir), warehouse.last_id(LOGIN_LOGS)
+    recorded = record_login_attempts(warehouse, TRIAL_RUN, input_path(data_dir, "login_attempts"), as_of)
+    streamed = replayed(ingest.stream_renumber_logins, feed, warehouse=warehouse, shared_through=shared)
+    origins = [
+        recorded.dropna(subset="log_id").select("log_id", F.lit("front_end").alias("origin"), source_ref),
+        streamed.select("log_id", F.lit("feed").alias("origin"), source_ref, "sender_log_id"),
+    ]
+    return warehouse.login_logs().join(union_all(origins), "log_id", "left").fillna({"origin": "stored"})
 
 
 def stream_contact_upserts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's latest contact values, kept up to date from the stream of edits."""
-    changes = _change_replay(spark, data_dir)
-    return upserts.stream_contact_upserts(changes.stream, _destination(changes), Warehouse(spark, data_dir))
+    changes = Replay(raw(spark, data_dir, "profile_changes"), "change_id")
+    return replayed(upserts.stream_contact_upserts, changes, warehouse=Warehouse(spark, data_dir))
 
 
 def stream_account_login_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's last login and its failures since then, kept up to date from the log."""
-    log = _log_replay(spark, data_dir)
-    return upserts.stream_account_login_state(log.stream, _destination(log))
+    return replayed(upserts.stream_account_login_state, _log_replay(spark, data_dir, "user_id", "ip_address"))
 
 
 def stream_login_counts(
     spark: SparkSession, data_dir: str, size: timedelta = timedelta(hours=1), slide: timedelta = timedelta(minutes=30)
 ) -> DataFrame:
     """Attempts and outcomes per sliding window, counted as the log streams in."""
-    log = _log_replay(spark, data_dir)
-    return activity.stream_login_counts(log.stream, _destination(log), size, slide)
+    return replayed(activity.stream_login_counts, _log_replay(spark, data_dir), size=size, slide=slide)
 
 
-def stream_failure_bursts(spark: SparkSession, data_dir: str, gap: timedelta = timedelta(minutes=30)) -> DataFrame:
+def stream_failure_bursts(
+    spark: SparkSession, data_dir: str, gap: timedelta = timedelta(minutes=30), delay: timedelta = STREAM_DELAY
+) -> DataFrame:
     """Each address's failures, grouped into bursts as the log streams in."""
-    log = _log_replay(spark, data_dir)
-    return activity.stream_failure_bursts(log.stream, _destination(log), gap, log.lateness("attempted_at"))
+    log = _log_replay(spark, data_dir, "ip_address", only=failed())
+    return replayed(activity.stream_failure_bursts, log, gap=gap, delay=delay)
 
 
 def stream_lockouts(
-    spark: SparkSession, data_dir: str, threshold: int = LOCKOUT_THRESHOLD, window: timedelta = LOCKOUT_WINDOW
+    spark: SparkSession,
+    data_dir: str,
+    threshold: int = LOCKOUT_THRESHOLD,
+    window: timedelta = LOCKOUT_WINDOW,
+    delay: timedelta = STREAM_DELAY,
 ) -> DataFrame:
     """An alert for each failure that brings its account to the lockout threshold, as the log streams in."""
-    log = _log_replay(spark, data_dir)
-    return alerts.stream_lockouts(log.stream, _destination(log), threshold, window, log.lateness("attempted_at"))
+    log = _log_replay(spark, data_dir, "user_id", only=failed())
+    return replayed(alerts.stream_lockouts, log, threshold=threshold, window=window, delay=delay)
 
 
-def stream_new_address_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_new_address_alerts(spark: SparkSession, data_dir: str, delay: timedelta = STREAM_DELAY) -> DataFrame:
     """An alert whenever an account that has logged in before succeeds from an address new to it."""
-    log = _log_replay(spark, data_dir)
-    return alerts.stream_new_address_alerts(log.stream, _destination(log), log.lateness("attempted_at"))
+    log = _log_replay(spark, data_dir, "user_id", "ip_address", only=succeeded())
+    return replayed(alerts.stream_new_address_alerts, log, delay=delay)
 
 
 def stream_changes_without_login(
-    spark: SparkSession, data_dir: str, window: timedelta = timedelta(minutes=30)
+    spark: SparkSession, data_dir: str, window: timedelta = timedelta(minutes=30), delay: timedelta = STREAM_DELAY
 ) -> DataFrame:
     """An alert for each contact edit that no recent successful login explains, from the two streams."""
-    changes, log = _change_replay(spark, data_dir), _log_replay(spark, data_dir)
-    delay = max(changes.lateness("changed_at"), log.lateness("attempted_at"))
-    return alerts.stream_changes_without_login(changes.stream, log.stream, _destination(log), window, delay)
+    changes = Replay(raw(spark, data_dir, "profile_changes").drop("value"), "change_id")
+    log = _log_replay(spark, data_dir, "user_id", only=succeeded())
+    return replayed(alerts.stream_changes_without_login, changes, log, window=window, delay=delay)

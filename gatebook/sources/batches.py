@@ -1,125 +1,259 @@
-"""Tables that grow by numbered batches, for streams and incremental loads.
+"""Tables that grow by numbered batches, for the log, streams and incremental loads.
 
 Each batch is one folder that appears complete or not at all, and a batch number is written once. Repeating
 a batch after a stop therefore neither loses nor repeats rows.
+
+A table may be divided into segments, such as days or ranges of ids. A batch adds to some segments or replaces them,
+and ends with an index of the folders that now make up each. So work on a few segments opens only their files, however
+long the table's history is. Replaced folders stay where they are, and :meth:`AppendTable.superseded` lists them.
 """
 
-from collections.abc import Sequence
+import json
+import math
+from collections.abc import Collection, Sequence
+from itertools import accumulate
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructType
+from pyspark.sql.types import StructType
 
+from gatebook.functions.times import date_of, week_of
 from gatebook.plans.frames import empty_frame
 from gatebook.session import overriding
-from gatebook.sources.files import DAY, write_by_day
+from gatebook.sources.files import DAY, write_by
 from gatebook.sources.folders import Folder
 
 BATCH = "batch"
-_WHOLE_TABLE = "_whole_table"
+CHANGE = "change"
+UNDIVIDED = ""
+TARGET_FILE_BYTES = 128 << 20
+
+# Ranges of ids wrap around after this many, which bounds a table's segments whatever ids it is sent.
+MAX_ID_RANGES = 4096
+ACCOUNT_RANGE_BITS = 18
+LOG_RANGE_BITS = 24
+
+_INDEX = "_index.json"
+
+Index = dict[str, list[str]]
+
+
+class Segments(NamedTuple):
+    """How a table is divided: the ``name`` of its folders, and the ``value`` that tells a row's."""
+
+    name: str
+    value: Column
+
+
+def by_day(column: str = "attempted_at") -> Segments:
+    """A segment for each date of ``column``."""
+    return Segments(DAY, date_of(column))
+
+
+def by_week(column: str) -> Segments:
+    """A segment for each week of ``column``, named by its Monday."""
+    return Segments("week", week_of(column))
+
+
+def by_id_range(column: str, bits: int) -> Segments:
+    """A segment for each ``2 ** bits`` consecutive values of ``column``."""
+    return Segments("id_range", F.pmod(F.shiftright(F.zeroifnull(column), bits), F.lit(MAX_ID_RANGES)))
 
 
 class AppendTable:
-    """Rows that never change once written. A table with an ``attempt_date`` is stored by that date."""
+    """Rows that never change once written, unless a batch replaces their whole segment."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str):
+    def __init__(self, spark: SparkSession, path: str, schema: str, segments: Segments | None = None):
         self.spark = spark
         self.folder = Folder(spark, str(path))
         self.schema = StructType.fromDDL(schema)
+        self._segments = segments
 
-    def batches(self, before: int | None = None) -> list[int]:
-        """The numbers of the stored batches, or of those below ``before``, in order."""
-        numbers = (int(name.partition("=")[2]) for name in self.folder.names(f"{BATCH}=*"))
-        return sorted(number for number in numbers if before is None or number < before)
+    def batches(self) -> list[int]:
+        """The numbers of the stored batches, in order."""
+        return [batch for batch, compaction in self._versions() if not compaction]
 
     def has(self, batch: int) -> bool:
-        return self._batch_folder(batch).exists()
+        return (self.folder / _version_name(batch)).exists()
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The table, or the table as it was before batch ``before``."""
-        return self._scan(self.batches(before)).drop(BATCH)
+    def segments(self) -> list[str]:
+        """The segments that hold rows."""
+        return sorted(self._index())
 
-    def read_batch(self, batch: int) -> DataFrame:
-        """The rows that one batch wrote."""
-        return self._scan([batch]).drop(BATCH)
+    def segments_of(self, rows: DataFrame) -> list[str]:
+        """The segments in which ``rows`` belong."""
+        return [row[0] for row in rows.select(self._segments.value.cast("string")).distinct().collect()]
 
-    def write(self, rows: DataFrame, batch: int) -> None:
-        """Store ``rows`` as batch ``batch``, unless it is stored."""
-        self._write(rows, batch)
+    def read(self, before: int | None = None, only: Collection[str] | None = None) -> DataFrame:
+        """The table, or ``only`` some segments; as it is, or as it was before batch ``before``."""
+        return self._current(self._scan(_part_of(self._index(before), only)))
 
-    def _batch_folder(self, batch: int) -> Folder:
-        return self.folder / f"{BATCH}={batch}"
+    def read_batch(self, batch: int) -> DataFrame:
+        """The rows that one batch wrote."""
+        return self._read([self.folder / _version_name(batch)], self.folder).drop(BATCH)
 
-    def _write(self, rows: DataFrame, batch: int, mark: str | None = None) -> None:
+    def write(self, rows: DataFrame, batch: int, replacing: Collection[str] = ()) -> None:
+        """Store ``rows`` as batch ``batch``, unless it is stored. The segments in ``replacing`` lose their old rows."""
         if self.has(batch):
             return
-        with self.folder.publishing(f"{BATCH}={batch}") as staging:
-            if DAY in self.schema.names:
-                write_by_day(rows.select(self.schema.names), staging.path)
+        index = self._index(batch)
+        with self.folder.publishing(_version_name(batch)) as staging:
+            if self._segments:
+                write_by(self._with_segment(rows), self._segments.name, staging.path)
             else:
                 rows.select(self.schema.names).write.parquet(staging.path)
-            if mark:
-                staging.mark(mark)
+            self._write_index(staging, _version_name(batch), _part_of(index, index.keys() - set(replacing)))
+
+    def file_sizes(self) -> DataFrame:
+        """``(segment, files, bytes)`` of the current data files, from their listing alone."""
+        folders = self._folders(self._index())
+        if not folders:
+            return empty_frame(self.spark, StructType.fromDDL("segment string, files bigint, bytes bigint"))
+        files = self._load(self.spark.read.format("binaryFile"), folders, self.folder)
+        return files.groupBy(self._segment_text().alias("segment")).agg(
+            F.count("*").alias("files"), F.sum("length").alias("bytes")
+        )
+
+    def compact(self, target_bytes: int = TARGET_FILE_BYTES) -> list[str]:
+        """Rewrite the segments that have more files than their size needs, and return them.
+
+        The new files count only once they have been read back and found equal to the old. A batch that is written
+        meanwhile goes on from the old files, and so loses nothing.
+        """
+        versions = self._versions()
+        index = self._index(before=versions[-1][0] + 1) if versions else {}
+        needed = {
+            segment: math.ceil(size / target_bytes)
+            for segment, files, size in self.file_sizes().collect()
+            if files > math.ceil(size / target_bytes) and not all("." in name for name in index.get(segment, []))
+        }
+        if not needed:
+            return []
+        name = _version_name(versions[-1][0], versions[-1][1] + 1)
+        rows = self._current(self._scan(_part_of(index, needed)))
+        with self.folder.publishing(name) as staging:
+            writer = self._dealt_into_files(self._with_segment(rows), needed).write
+            (writer.partitionBy(self._segments.name) if self._segments else writer).parquet(staging.path)
+            if _fingerprint(self._read([staging], staging).drop(BATCH)) != _fingerprint(rows):
+                raise OSError(f"the compacted files in {staging.path} differ from those they should replace")
+            self._write_index(staging, name, _part_of(index, index.keys() - needed.keys()))
+        return sorted(needed)
+
+    def superseded(self) -> list[str]:
+        """The data folders that the table no longer reads. The library leaves it to the operator to remove them."""
+        written: Index = {}
+        for name in (_version_name(*version) for version in self._versions()):
+            for segment in self._segments_in(self.folder / name):
+                written.setdefault(segment, []).append(name)
+        current = {folder.path for folder in self._folders(self._index())}
+        return sorted({folder.path for folder in self._folders(written)} - current)
+
+    def _current(self, versions: DataFrame) -> DataFrame:
+        return versions.drop(BATCH)
+
+    def _versions(self) -> list[tuple[int, int]]:
+        """Each batch as ``(number, 0)``, and each compaction that followed it as ``(number, 1)`` and so on."""
+        names = (name.partition("=")[2].partition(".") for name in self.folder.names(f"{BATCH}=*"))
+        return sorted((int(batch), int(compaction or 0)) for batch, _, compaction in names)
+
+    def _index(self, before: int | None = None) -> Index:
+        earlier = [version for version in self._versions() if before is None or version[0] < before]
+        return json.loads((self.folder / _version_name(*earlier[-1])).read_note(_INDEX)) if earlier else {}
 
-    def _scan(self, batches: Sequence[int]) -> DataFrame:
-        schema = StructType(list(self.schema)).add(BATCH, LongType())
-        if not batches:
+    def _write_index(self, staging: Folder, name: str, kept: Index) -> None:
+        added = {segment: [*kept.get(segment, []), name] for segment in self._segments_in(staging)}
+        staging.write_note(_INDEX, json.dumps(kept | added))
+
+    def _segments_in(self, version: Folder) -> list[str]:
+        if not self._segments:
+            return [UNDIVIDED]
+        return [name.partition("=")[2] for name in version.names(f"{self._segments.name}=*")]
+
+    def _folders(self, index: Index) -> list[Folder]:
+        return [
+            self.folder / (f"{name}/{self._segments.name}={segment}" if self._segments else name)
+            for segment, names in index.items()
+            for name in names
+        ]
+
+    def _scan(self, index: Index) -> DataFrame:
+        return self._read(self._folders(index), self.folder)
+
+    def _read(self, folders: Sequence[Folder], base: Folder) -> DataFrame:
+        schema = StructType(list(self.schema)).add(BATCH, "string")
+        if not folders:
             return empty_frame(self.spark, schema)
-        reader = self.spark.read.schema(schema).option("basePath", self.folder.path)
-        # By default Spark would list each day of each batch in a task of its own.
+        return self._load(self.spark.read.format("parquet").schema(schema), folders, base).select(schema.names)
+
+    def _load(self, reader: DataFrameReader, folders: Sequence[Folder], base: Folder) -> DataFrame:
+        # By default Spark would list each folder in a task of its own.
         cores = str(self.spark.sparkContext.defaultParallelism)
         with overriding(self.spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}):
-            return reader.parquet(*(self._batch_folder(batch).path for batch in batches)).select(schema.names)
+            return reader.option("basePath", base.path).load([folder.path for folder in folders])
+
+    def _with_segment(self, rows: DataFrame) -> DataFrame:
+        declared = rows.select(self.schema.names)
+        return declared.withColumn(*self._segments) if self._segments else declared
+
+    def _segment_text(self) -> Column:
+        return F.col(self._segments.name).cast("string") if self._segments else F.lit(UNDIVIDED)
+
+    def _dealt_into_files(self, rows: DataFrame, files: dict[str, int]) -> DataFrame:
+        """Spread each segment evenly over as many tasks as it needs files."""
+
+        def of_segment(numbers: dict[str, int]) -> Column:
+            return F.from_json(F.lit(json.dumps(numbers)), "map<string, int>")[self._segment_text()]
+
+        first = dict(zip(files, accumulate(files.values(), initial=0)))
+        tasks = sum(files.values()) - len(files) + self.spark.sparkContext.defaultParallelism
+        return rows.repartitionById(tasks, of_segment(first) + F.pmod(F.hash(*self.schema.names), of_segment(files)))
 
 
 class UpsertTable(AppendTable):
-    """One row per key, where a batch stores only the rows that it changes.
+    """One row per key, where a batch stores only the rows that it changes, each key once.
 
-    Of a key's versions, the one that is greatest in ``newest`` counts; by default, the last written. Every
-    ``compact_every``-th batch stores the whole table, so a read opens at most that many batches and a key
-    has at most that many versions.
+    Of a key's versions, the one that is greatest in ``newest`` counts; by default, the last written. Compaction
+    leaves only that one.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: str,
-        keys: Sequence[str],
-        newest: Sequence[str] = (BATCH,),
-        compact_every: int = 24,
-    ):
+    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], newest: Sequence[str] = ()):
         super().__init__(spark, path, schema)
         self._keys = keys
-        self._newest = newest
-        self._compact_every = compact_every
-
-    def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows. ``matching`` holds key columns, and keeps only the rows with its values."""
-        versions = self._scan(self._live_batches(before))
-        if matching is not None:
-            versions = versions.join(matching, matching.columns, "left_semi")
-        return self._latest(versions)
-
-    def write(self, rows: DataFrame, batch: int) -> None:
-        """Insert or replace ``rows``, which hold each key once."""
-        live = self._live_batches(batch)
-        if len(live) < self._compact_every:
-            self._write(rows, batch)
-        else:
-            numbered = rows.select(*self.schema.names, F.lit(batch).alias(BATCH))
-            self._write(self._latest(numbered.unionByName(self._scan(live))), batch, _WHOLE_TABLE)
-
-    def _live_batches(self, before: int | None) -> list[int]:
-        live = []
-        for batch in reversed(self.batches(before)):
-            live.append(batch)
-            if (self._batch_folder(batch) / _WHOLE_TABLE).exists():
-                break
-        return live
-
-    def _latest(self, versions: DataFrame) -> DataFrame:
-        # Without structs, a table of numbers and times is aggregated by hashing instead of sorting.
-        version = F.col(self._newest[0]) if len(self._newest) == 1 else F.struct(*self._newest)
-        values = [F.max_by(name, version).alias(name) for name in self.schema.names if name not in self._keys]
+        self._version = F.struct(*newest) if newest else F.substring_index(BATCH, ".", 1).cast("long")
+
+    def _current(self, versions: DataFrame) -> DataFrame:
+        values = [F.max_by(name, self._version).alias(name) for name in self.schema.names if name not in self._keys]
         return versions.groupBy(*self._keys).agg(*values).select(self.schema.names)
+
+
+class RevisedTable(AppendTable):
+    """Results that a late row can overturn. A row is written with ``change`` 1, and withdrawn with ``change`` -1."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, segments: Segments | None = None):
+        super().__init__(spark, path, f"{schema}, {CHANGE} bigint", segments)
+        self._columns = self.schema.names[:-1]
+
+    def results(self, before: int | None = None, only: Collection[str] | None = None) -> DataFrame:
+        """The rows that stand."""
+        return self.read(before, only).drop(CHANGE)
+
+    def revise(self, old: DataFrame, new: DataFrame, batch: int) -> None:
+        """Turn the standing rows ``old`` into ``new``, writing only the difference."""
+        signed = [rows.select(*self._columns, F.lit(sign).alias(CHANGE)) for rows, sign in ((old, -1), (new, 1))]
+        self.write(self._current(signed[0].union(signed[1])), batch)
+
+    def _current(self, versions: DataFrame) -> DataFrame:
+        return versions.groupBy(self._columns).agg(F.sum(CHANGE).alias(CHANGE)).filter(F.col(CHANGE) != 0)
+
+
+def _version_name(batch: int, compaction: int = 0) -> str:
+    return f"{BATCH}={batch}.{compaction}" if compaction else f"{BATCH}={batch}"
+
+
+def _part_of(index: Index, segments: Collection[str] | None) -> Index:
+    return index if segments is None else {segment: index[segment] for segment in sorted(index.keys() & set(segments))}
+
+
+def _fingerprint(rows: DataFrame) -> tuple:
+    return tuple(rows.agg(F.count("*"), F.sum(F.xxhash64(*rows.columns).cast("decimal(38,0)"))).first())

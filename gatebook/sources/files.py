@@ -87,13 +87,18 @@ def write_table(rows: DataFrame, spec: TableSpec, path: str, file_format: str =
 
 
 def write_by_day(rows: DataFrame, path: str, file_format: str = "parquet", mode: str = "error") -> None:
-    """Write ``rows`` with one folder per ``attempt_date``, which is derived from ``attempted_at`` if absent.
+    """Write ``rows`` with one folder per ``attempt_date``, which is derived from ``attempted_at`` if absent."""
+    dated = rows if DAY in rows.columns else rows.withColumn(DAY, date_of("attempted_at"))
+    write_by(dated, DAY, path, file_format, mode)
+
 
-    Rebalancing gives a quiet day one file and spreads a busy day over many tasks. A small batch over many days
+def write_by(rows: DataFrame, column: str, path: str, file_format: str = "parquet", mode: str = "error") -> None:
+    """Write ``rows`` with one folder per value of ``column``.
+
+    Rebalancing gives a rare value one file and spreads a frequent one over many tasks. A small batch over many values
     is spread over all cores as well, because its cost lies in opening the files.
     """
-    dated = rows if DAY in rows.columns else rows.withColumn(DAY, date_of("attempted_at"))
-    writer = dated.hint("rebalance", DAY).write.partitionBy(DAY).mode(mode)
+    writer = rows.hint("rebalance", column).write.partitionBy(column).mode(mode)
     # Jobs that share this number share a staging folder, and one would publish the files of another that was killed.
     writer = writer.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
     with overriding(rows.sparkSession, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1b"}):

@@ -3,7 +3,7 @@
 import logging
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -39,9 +39,23 @@ class Folder:
         """Create the empty file ``name``, unless it is there."""
         self._file_system().createNewFile((self / name)._hadoop_path())
 
-    def set_modified(self, name: str, epoch_millis: int) -> None:
-        """Set the modification time of the file ``name``."""
-        self._file_system().setTimes((self / name)._hadoop_path(), epoch_millis, -1)
+    def read_note(self, name: str) -> str | None:
+        """The text of the small file ``name``; ``None`` if it is missing."""
+        if not (self / name).exists():
+            return None
+        with closing(self._file_system().open((self / name)._hadoop_path())) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
+    def write_note(self, name: str, text: str) -> None:
+        """Make ``text`` the content of the small file ``name``."""
+        with closing(self._file_system().create((self / name)._hadoop_path())) as stream:
+            stream.write(text.encode())
+
+    def move_to(self, target: "Folder") -> None:
+        """Rename the folder to ``target``, which must not exist."""
+        self._file_system().mkdirs(target._hadoop_path().getParent())
+        if target.exists() or not self._file_system().rename(self._hadoop_path(), target._hadoop_path()):
+            raise OSError(f"could not move {self.path} to {target.path}")
 
     def remove(self) -> None:
         """Delete the folder. Only for scratch folders that this process named and filled itself."""
@@ -62,13 +76,11 @@ class Folder:
             raise FileExistsError(f"{target.path} is already published")
         staging = self / f"_staging-{uuid.uuid4().hex}"
         yield staging
-        self._file_system().mkdirs(target._hadoop_path().getParent())
-        if target.exists() or not self._file_system().rename(staging._hadoop_path(), target._hadoop_path()):
-            raise OSError(f"could not publish {staging.path} as {target.path}")
+        staging.move_to(target)
         logger.info("published %s", target.path)
 
     def _hadoop_path(self):
-        return self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
 
     def _file_system(self):
         return self._hadoop_path().getFileSystem(self.spark._jsc.hadoopConfiguration())

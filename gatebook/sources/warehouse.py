@@ -2,37 +2,45 @@
 
 ::
 
-    users.parquet, login_logs.parquet          optional starting tables, read in place
-    users/000001-<run>/                        account snapshots; the highest number is current
-    login_logs/000000-start/attempt_date=.../  the log; a purge starts the next number
-    runs/<run>/<record>/                       what a run decided and what it quarantined
-    finished/<run>                             marks a completed run
+    users.parquet, login_logs.parquet                  optional starting tables, read in place
+    users/000001-<run>/                                account snapshots; the highest number is current
+    users/000001-<run>/_releases/                      every unlock so far, in the snapshots that unlocked accounts
+    login_logs/000000-start/batch=N/attempt_date=.../  the log, by append and day; a purge starts the next number
+    runs/<run>/<record>/                               what a run decided and what it quarantined
+    latest_run, finished/<run>                         the last run that decided anything, and the completed ones
 
-``<run>`` is the job's name and the name given to the run.
+``<run>`` is the job's name and the name given to the run. Each batch of a stream that writes the log is a run too.
 
-There is one writer at a time. A new version appears only when complete; an append to the log appears file by file.
+There is one writer at a time. A new version, and an append to the log, appears only when complete.
 """
 
 import logging
 import re
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructType, TimestampNTZType
 
 from gatebook.functions.times import in_period
 from gatebook.plans.frames import empty_frame
-from gatebook.plans.scratch import scratch_folder, scratch_scope
+from gatebook.plans.joins import within_key_range
+from gatebook.plans.scratch import materialize, scratch_folder, scratch_scope
 from gatebook.schema import LOGIN_LOGS, USERS, TableSpec
-from gatebook.sources.files import read_files, scan_login_logs, scan_users, write_table
+from gatebook.sources.batches import AppendTable, by_day
+from gatebook.sources.files import read_files, scan_users, write_table
 from gatebook.sources.folders import Folder
 
 logger = logging.getLogger(__name__)
 
 _FIRST_LOG = "000000-start"
 _LAST_ID = "_last_id."
+_LATEST_RUN = "latest_run"
+_RELEASES = "_releases"
+_RELEASE_SCHEMA = StructType().add("user_id", LongType()).add("released_at", TimestampNTZType())
+_TICK = timedelta(microseconds=1)
 _RUN_NAME = re.compile(r"[A-Za-z0-9._-]+")
 
 
@@ -40,6 +48,10 @@ class UnfinishedRunError(RuntimeError):
     """Another run stopped halfway. Its ids and decisions would go stale if the tables changed under it."""
 
 
+class LogConflictError(RuntimeError):
+    """An attempt cannot be appended, because the log holds another under its id."""
+
+
 class Warehouse:
     """The stored tables under ``root``. An empty folder is an empty warehouse.
 
@@ -71,10 +83,42 @@ class Warehouse:
         current = self._current(LOGIN_LOGS)
         if current is None:
             return self._starting_logs(start, end)
-        stored = scan_login_logs(self.spark, current.path, start=start, end=end).select(LOGIN_LOGS.names)
+        log = _log_table(current)
+        first, last = start or datetime.min, max(end, datetime.min + _TICK) - _TICK if end else datetime.max
+        days = [day for day in log.segments() if first.date().isoformat() <= day <= last.date().isoformat()]
+        stored = log.read(only=days if start or end else None).filter(in_period("attempted_at", start, end))
         is_first = current == self.root / LOGIN_LOGS.name / _FIRST_LOG
         return stored.unionByName(self._starting_logs(start, end)) if is_first else stored
 
+    def logs_near(self, rows: DataFrame) -> DataFrame:
+        """The stored attempts whose ids are near those of ``rows``. If these are all new, the log is not opened."""
+        old = rows.filter(F.col("log_id") <= self.last_id(LOGIN_LOGS))
+        if old.isEmpty():
+            return empty_frame(self.spark, LOGIN_LOGS.schema)
+        return within_key_range(self.login_logs(), old, "log_id")
+
+    def stored_log(self) -> AppendTable:
+        """The files of the current log, without those of a starting table."""
+        return _log_table(self._current(LOGIN_LOGS) or self.root / LOGIN_LOGS.name / _FIRST_LOG)
+
+    def releases(self) -> DataFrame:
+        """``(user_id, released_at)`` for each time that an account was unlocked."""
+        for version in reversed(self._versions(USERS)):
+            if (stored := self.root / USERS.name / version / _RELEASES).exists():
+                return read_files(self.spark, (stored / "rows").path, _RELEASE_SCHEMA)
+        return self._base.releases() if self._base else empty_frame(self.spark, _RELEASE_SCHEMA)
+
+    def versions(self) -> Iterator[tuple[str, DataFrame]]:
+        """The folder of each version of the two tables, starting tables included, with the rows that it holds."""
+        if self._base:
+            yield from self._base.versions()
+        for spec in (USERS, LOGIN_LOGS):
+            if (start := self.root / f"{spec.name}.parquet").exists():
+                yield start.path, self._starting_table(spec)
+            for version in (self.root / spec.name / name for name in self._versions(spec)):
+                rows = _log_table(version).read() if spec == LOGIN_LOGS else scan_users(self.spark, version.path)
+                yield version.path, rows
+
     def last_id(self, spec: TableSpec) -> int:
         """The highest id the table ever held, deleted rows included; 0 if it never held any."""
         current = self._current(spec)
@@ -86,21 +130,32 @@ class Warehouse:
         return self._starting_table(spec).agg(F.max(spec.identity)).first()[0] or 0
 
     def append_logs(self, rows: DataFrame) -> None:
-        """Add those of ``rows`` whose ``log_id`` is not stored yet, so that a repeat adds nothing."""
+        """Add those of ``rows`` that are not stored yet, so that a repeat adds nothing.
+
+        If the log holds one of their ids with other content, nothing is added and :class:`LogConflictError` is raised.
+        """
         lowest, highest = rows.agg(F.min("log_id"), F.max("log_id")).first()
         if lowest is None:
             return
-        last_id = self.last_id(LOGIN_LOGS)
-        if lowest <= last_id:
-            stored = self.login_logs().filter(F.col("log_id").between(lowest, highest))
-            rows = rows.join(stored.select("log_id"), "log_id", "left_anti")
-        log = self._current(LOGIN_LOGS) or self.root / LOGIN_LOGS.name / _FIRST_LOG
-        log.mark(f"{_LAST_ID}{max(last_id, highest)}")
-        write_table(rows, LOGIN_LOGS, log.path)
-        logger.info("appended the new ids from %d to %d to %s", lowest, highest, log.path)
-
-    def publish(self, spec: TableSpec, rows: DataFrame, run: str, highest_new_id: int | None = None) -> Folder:
-        """Write ``rows`` as the table's next version beside the old, unless ``run`` already did."""
+        log, last_id = self.stored_log(), self.last_id(LOGIN_LOGS)
+        with scratch_scope():
+            missing = rows if lowest > last_id else self._not_stored(rows.select(LOGIN_LOGS.names))
+            log.folder.mark(f"{_LAST_ID}{max(last_id, highest)}")
+            log.write(missing, max(log.batches(), default=-1) + 1)
+        logger.info("appended the new ids from %d to %d to %s", lowest, highest, log.folder.path)
+
+    def publish(
+        self,
+        spec: TableSpec,
+        rows: DataFrame,
+        run: str,
+        highest_new_id: int | None = None,
+        releases: DataFrame | None = None,
+    ) -> Folder:
+        """Write ``rows`` as the table's next version beside the old, unless ``run`` already did.
+
+        ``releases`` replaces those of :meth:`releases` in the same step.
+        """
         table = self.root / spec.name
         versions = self._versions(spec)
         for version in versions:
@@ -109,7 +164,12 @@ class Warehouse:
         number = int(versions[-1].partition("-")[0]) + 1 if versions else 1
         last_id = self.last_id(spec)
         with table.publishing(f"{number:06d}-{run}") as staging:
-            write_table(rows, spec, staging.path)
+            if spec == LOGIN_LOGS:
+                _log_table(staging).write(rows, 0)
+            else:
+                write_table(rows, spec, staging.path)
+            if releases is not None:
+                releases.write.parquet((staging / _RELEASES / "rows").path)
             staging.mark(f"{_LAST_ID}{last_id if highest_new_id is None else max(last_id, highest_new_id)}")
         return table / f"{number:06d}-{run}"
 
@@ -119,14 +179,21 @@ class Warehouse:
         if not _RUN_NAME.fullmatch(run_name):
             raise ValueError(f"a run name takes letters, digits, '.', '_' and '-', got {run_name!r}")
         name = f"{job}-{run_name}"
-        finished = set((self.root / "finished").names())
-        unfinished = set((self.root / "runs").names("[!_.]*")) - finished - {name}
-        if unfinished:
-            raise UnfinishedRunError(f"repeat run {min(unfinished)!r} to its end before starting {name!r}")
-        if name in finished:
+        finished, latest = self.root / "finished", self.root.read_note(_LATEST_RUN)
+        if latest and latest != name and not (finished / latest).exists():
+            raise UnfinishedRunError(f"repeat run {latest!r} to its end before starting {name!r}")
+        if has_finished := (finished / name).exists():
             logger.warning("run %s has finished before and stores nothing new", name)
-        yield Run(self, name, finished=name in finished)
-        (self.root / "finished").mark(name)
+        yield Run(self, name, has_finished)
+        finished.mark(name)
+
+    def _not_stored(self, rows: DataFrame) -> DataFrame:
+        content = F.struct(*LOGIN_LOGS.names)
+        stored = self.logs_near(rows).select("log_id", content.alias("stored"))
+        compared = materialize(rows.join(stored, "log_id", "left"))
+        if clash := compared.filter(content != F.col("stored")).select("log_id").first():
+            raise LogConflictError(f"the log holds another attempt under id {clash.log_id}")
+        return compared.filter(F.col("stored").isNull())
 
     def _versions(self, spec: TableSpec) -> list[str]:
         return sorted((self.root / spec.name).names("[0-9]*-*"), key=lambda name: int(name.partition("-")[0]))
@@ -147,14 +214,23 @@ class Warehouse:
         return self._starting_table(LOGIN_LOGS).filter(in_period("attempted_at", start, end))
 
 
+def _log_table(version: Folder) -> AppendTable:
+    return AppendTable(version.spark, version.path, LOGIN_LOGS.schema.toDDL(), by_day())
+
+
 class Run:
     """The writes of one job run. Each happens once, however often the run is repeated."""
 
     def __init__(self, warehouse: Warehouse, name: str, finished: bool):
         self._warehouse = warehouse
-        self._name = name
+        self.name = name
         self._finished = finished
 
+    def claim(self) -> None:
+        """Keep all other runs out until this one has finished. Call it before storing a decision anywhere else."""
+        if not self._finished and self._warehouse.root.read_note(_LATEST_RUN) != self.name:
+            self._warehouse.root.write_note(_LATEST_RUN, self.name)
+
     def record(self, label: str, build: Callable[[], DataFrame]) -> DataFrame:
         """Store the result of ``build`` with the run and return it.
 
@@ -162,23 +238,26 @@ class Run:
         changed the tables that it was computed from.
         """
         runs = self._warehouse.root / "runs"
-        record = runs / self._name / label
+        record = runs / self.name / label
         reader = self._warehouse.spark.read
         if not record.exists():
-            with scratch_scope(), runs.publishing(f"{self._name}/{label}") as staging:
+            with scratch_scope(), runs.publishing(f"{self.name}/{label}") as staging:
                 rows = build()
                 rows.write.parquet(staging.path)
+                self.claim()
             reader = reader.schema(rows.schema)
         return reader.parquet(record.path)
 
-    def publish_users(self, users: DataFrame, highest_new_id: int | None = None) -> DataFrame:
+    def publish_users(
+        self, users: DataFrame, highest_new_id: int | None = None, releases: DataFrame | None = None
+    ) -> DataFrame:
         """Write the next account snapshot and return it as stored."""
-        snapshot = self._warehouse.publish(USERS, users, self._name, highest_new_id)
+        snapshot = self._warehouse.publish(USERS, users, self.name, highest_new_id, releases)
         return scan_users(self._warehouse.spark, snapshot.path)
 
     def publish_logs(self, logs: DataFrame) -> None:
         """Write ``logs`` as the whole log from now on."""
-        self._warehouse.publish(LOGIN_LOGS, logs, self._name)
+        self._warehouse.publish(LOGIN_LOGS, logs, self.name)
 
     def append_logs(self, rows: DataFrame) -> None:
         """Add ``rows`` to the log. A finished run adds nothing, so it cannot bring purged rows back."""

@@ -1,15 +1,20 @@
 """Login counts and failure bursts as the log streams in."""
 
+from dataclasses import replace
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gatebook.functions.states import failed
-from gatebook.functions.times import micros
+from gatebook.functions.times import dates_between, slot_of, week_of
 from gatebook.operators.logins import login_timeseries
-from gatebook.sources.batches import AppendTable, UpsertTable
-from gatebook.streaming.runner import EVENT_TIME, Destination, into, run_stream, run_until_settled, with_watermark
+from gatebook.sources.batches import RevisedTable, Segments, UpsertTable
+from gatebook.streaming.runner import Destination, into, run_stream
+from gatebook.streaming.settling import INPUT, run_with_delay
+
+_ACROSS_WEEKS = "several"
+_BURST_TOTALS = {"first_at": F.min, "last_at": F.max, "failures": F.sum}
 
 
 def login_counts_table(spark: SparkSession, output: str) -> UpsertTable:
@@ -18,6 +23,13 @@ def login_counts_table(spark: SparkSession, output: str) -> UpsertTable:
     return UpsertTable(spark, f"{output}/login_counts", schema, keys=["window_start"])
 
 
+def failure_bursts_table(spark: SparkSession, output: str) -> RevisedTable:
+    """The table that :func:`stream_failure_bursts` keeps under ``output``, by week; a few bursts span several."""
+    week = F.when(week_of("first_at") == week_of("last_at"), week_of("first_at").cast("string"))
+    schema = "ip_address string, first_at timestamp_ntz, last_at timestamp_ntz, failures bigint"
+    return RevisedTable(spark, f"{output}/failure_bursts", schema, Segments("week", week.otherwise(_ACROSS_WEEKS)))
+
+
 def stream_login_counts(
     logs: DataFrame, destination: Destination, size: timedelta, slide: timedelta | None = None
 ) -> DataFrame:
@@ -27,28 +39,52 @@ def stream_login_counts(
     row corrects its windows no matter how late it comes.
     """
     counts = login_counts_table(logs.sparkSession, destination.output)
-    run_stream(login_timeseries(logs, size, slide), destination, into(counts), mode="update")
+    partitions = destination.partitions or logs.sparkSession.sparkContext.defaultParallelism
+    run_stream(login_timeseries(logs, size, slide), replace(destination, partitions=partitions), into(counts), "update")
     return counts.read()
 
 
 def stream_failure_bursts(logs: DataFrame, destination: Destination, gap: timedelta, delay: timedelta) -> DataFrame:
     """Write each address's bursts to ``failure_bursts``: runs of failures at most ``gap`` apart.
 
-    A burst is written once no row within ``delay`` can extend it or join it to another.
+    A burst is written once no row within ``delay`` can extend it or join it to another. A row that comes later than
+    that is merged with the stored bursts around it, which are then revised.
     """
-    bursts = AppendTable(
-        logs.sparkSession,
-        destination.table_path("failure_bursts"),
-        "ip_address string, first_at timestamp_ntz, last_at timestamp_ntz, failures bigint",
+    bursts = failure_bursts_table(logs.sparkSession, destination.output)
+    at = F.col("attempted_at")
+    singles = logs.filter(failed()).select(
+        "ip_address", at.alias("first_at"), at.alias("last_at"), F.lit(1).cast("long").alias("failures")
     )
-    sessions = (
-        with_watermark(logs.filter(failed()), "attempted_at", delay)
-        .groupBy("ip_address", F.session_window(EVENT_TIME, f"{micros(gap)} microseconds"))
-        .agg(
-            F.min("attempted_at").alias("first_at"),
-            F.max("attempted_at").alias("last_at"),
-            F.count("*").alias("failures"),
-        )
+
+    def combine(waiting: DataFrame) -> DataFrame:
+        return _merged(waiting, gap).withColumn(INPUT, F.lit(0))
+
+    def write(released: DataFrame, batch: int) -> None:
+        days = F.explode(dates_between(F.col("first_at") - F.lit(gap), F.col("last_at") + F.lit(gap)))
+        weeks = bursts.segments_of(released.select(days.alias("first_at")).withColumn("last_at", F.col("first_at")))
+        stored = bursts.results(before=batch, only=[*weeks, _ACROSS_WEEKS])
+        old = stored.join(released.select("ip_address").distinct(), "ip_address", "left_semi")
+        bursts.revise(old, _merged(old.union(released.select(old.columns)), gap), batch)
+
+    run_with_delay([singles], "last_at", delay + gap, destination, write, f"a gap of {gap}", combine)
+    return bursts.results()
+
+
+def _merged(bursts: DataFrame, gap: timedelta) -> DataFrame:
+    """Join each address's bursts that are at most ``gap`` apart.
+
+    Those that start in one ``gap``-long slot of time always join, so they are added up first. The calendar then bounds
+    what the window holds, however busy an address is.
+    """
+    totals = [total(name).alias(name) for name, total in _BURST_TOTALS.items()]
+    in_order = Window.partitionBy("ip_address").orderBy("first_at")
+    reached = F.max("last_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        bursts.groupBy("ip_address", slot_of("first_at", gap))
+        .agg(*totals)
+        .withColumn("after_pause", F.col("first_at") > reached + F.lit(gap))
+        .withColumn("burst", F.count_if("after_pause").over(in_order))
+        .groupBy("ip_address", "burst")
+        .agg(*totals)
+        .drop("burst")
     )
-    run_until_settled(sessions, destination, into(bursts), gap)
-    return bursts.read()

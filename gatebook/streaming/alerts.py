@@ -1,62 +1,63 @@
-"""Alerts that are written once and never taken back.
+"""Alerts on the log as it streams in.
 
-Whether a row is an alert depends on the rows before it in time, which may arrive after it. A watermarked
-aggregate therefore holds rows until their stretch of time is complete, and the batch operators work on what it
-releases. The state is keyed by row rather than by account, so a busy account spreads over all tasks, and
-nothing stays in it for an account that has gone quiet.
-
-The window and the delay shape the state, so they must stay the same for the life of a checkpoint.
+An alert is written once, when the delay has passed it (see :mod:`gatebook.streaming.settling`). A row that comes later
+than that, by however much, revises the few alerts that it touches, so each table always equals the batch answer.
 """
 
+from collections.abc import Callable
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gatebook.functions.states import LOG_ORDER, failed, succeeded
-from gatebook.functions.times import duration_text, micros
+from gatebook.functions.times import dates_between, slot_of
 from gatebook.operators.lockouts import detect_lockouts
-from gatebook.plans.frames import union_all
 from gatebook.plans.joins import lookup
 from gatebook.plans.ordered import running_count, scan
 from gatebook.plans.scratch import materialize
-from gatebook.sources.batches import AppendTable
-from gatebook.streaming.runner import (
-    EVENT_TIME,
-    Destination,
-    computed_once,
-    event_micros,
-    run_until_settled,
-    with_watermark,
-)
+from gatebook.sources.batches import ACCOUNT_RANGE_BITS, AppendTable, RevisedTable, by_id_range, by_week
+from gatebook.streaming.runner import BatchWriter, Destination
+from gatebook.streaming.settling import run_with_delay
+
+_ADDRESS_SCHEMA = "log_id bigint, user_id bigint, ip_address string, attempted_at timestamp_ntz, known_ips bigint"
+
+
+def lockout_alerts_table(spark: SparkSession, output: str) -> RevisedTable:
+    """The table that :func:`stream_lockouts` keeps under ``output``."""
+    schema = "user_id bigint, log_id bigint, attempted_at timestamp_ntz, failures_in_window bigint"
+    return RevisedTable(spark, f"{output}/lockout_alerts", schema, by_week("attempted_at"))
+
 
-# Rows are released in steps of about this part of the delay. A longer step needs less state, but alerts wait longer.
-STEPS_PER_DELAY = 8
+def unexplained_changes_table(spark: SparkSession, output: str) -> RevisedTable:
+    """The table that :func:`stream_changes_without_login` keeps under ``output``."""
+    schema = "change_id bigint, user_id bigint, changed_at timestamp_ntz, field string"
+    return RevisedTable(spark, f"{output}/unexplained_changes", schema, by_week("changed_at"))
+
+
+def new_address_alerts_table(spark: SparkSession, output: str) -> RevisedTable:
+    """The table of alerts that :func:`stream_new_address_alerts` keeps under ``output``."""
+    return RevisedTable(spark, f"{output}/new_address_alerts", _ADDRESS_SCHEMA)
+
+
+def known_addresses_table(spark: SparkSession, output: str) -> RevisedTable:
+    """Each account's first success from each address, as :func:`stream_new_address_alerts` keeps it."""
+    return RevisedTable(spark, f"{output}/known_addresses", _ADDRESS_SCHEMA, by_id_range("user_id", ACCOUNT_RANGE_BITS))
 
 
 def stream_lockouts(
     logs: DataFrame, destination: Destination, threshold: int, window: timedelta, delay: timedelta
 ) -> DataFrame:
     """Write to ``lockout_alerts`` each failure that brings its account to ``threshold`` within ``window``."""
-    alerts = AppendTable(
-        logs.sparkSession,
-        destination.table_path("lockout_alerts"),
-        "user_id bigint, log_id bigint, attempted_at timestamp_ntz, failures_in_window bigint",
-    )
-    held = (
-        _in_stretches(with_watermark(logs.filter(failed()), "attempted_at", delay), window, delay)
-        .groupBy("stretch", "user_id", "log_id")
-        .agg(F.min("attempted_at").alias("attempted_at"))
-    )
-
-    @computed_once
-    def write(released: DataFrame, batch: int) -> None:
-        failures = released.withColumn("is_success", F.lit(False))
-        found = detect_lockouts(failures, threshold, window, keys=["user_id", "stretch"])
-        alerts.write(found.filter(_slot(event_micros("attempted_at"), window) > 0), batch)
+    alerts = lockout_alerts_table(logs.sparkSession, destination.output)
+    failures = logs.filter(failed()).select("user_id", "log_id", "attempted_at")
 
-    run_until_settled(held, destination, write, window, delay)
-    return alerts.read()
+    def find(nearby: DataFrame) -> DataFrame:
+        return detect_lockouts(nearby.withColumn("is_success", F.lit(False)), threshold, window)
+
+    write = _looking_back(alerts, destination, failures.schema.toDDL(), "attempted_at", window, find)
+    run_with_delay([failures], "attempted_at", delay, destination, write, rule=f"{threshold} failures in {window}")
+    return alerts.results()
 
 
 def stream_changes_without_login(
@@ -65,79 +66,77 @@ def stream_changes_without_login(
     """Write to ``unexplained_changes`` each edit with no success of its account in the ``window`` up to it.
 
     With time cut into slots of one ``window``, two successes decide an edit: the first of its own slot and the
-    last of the slot before. Only those are kept, so edits are never paired with all logins.
+    last of the slot before. So edits are never paired with all logins.
     """
-    alerts = AppendTable(
-        logs.sparkSession,
-        destination.table_path("unexplained_changes"),
-        "change_id bigint, user_id bigint, changed_at timestamp_ntz, field string",
-    )
+    alerts = unexplained_changes_table(logs.sparkSession, destination.output)
     edits = changes.dropna(subset=["user_id", "changed_at"]).select("change_id", "user_id", "changed_at", "field")
-    successes = logs.filter(succeeded()).select("user_id", "attempted_at")
-    events = union_all([with_watermark(edits, "changed_at", delay), with_watermark(successes, "attempted_at", delay)])
-    is_login = F.col("change_id").isNull()
-    slot = ["stretch", "user_id", "slot"]
-    held = (
-        _in_stretches(events, window, delay)
-        .withColumn("slot", _slot(F.unix_micros(EVENT_TIME), window))
-        .filter(is_login | (F.col("slot") > 0))
-        .groupBy(*slot, "change_id", "changed_at", "field")
-        .agg(F.min("attempted_at").alias("first_login"), F.max("attempted_at").alias("last_login"))
-    )
-
-    @computed_once
-    def write(released: DataFrame, batch: int) -> None:
-        logins = released.filter(is_login)
-        decided = released.filter(~is_login).drop("first_login", "last_login")
-        decided = lookup(decided, logins.select(*slot, "first_login"), slot)
-        decided = lookup(decided, logins.select(*slot, "last_login").withColumn("slot", F.col("slot") + 1), slot)
-        at = F.col("changed_at")
-        explained = (F.col("first_login") <= at) | (F.col("last_login") >= at - F.lit(window))
-        alerts.write(decided.filter(~explained.eqNullSafe(True)), batch)
-
-    run_until_settled(held, destination, write, window, delay)
-    return alerts.read()
-
-
-def _step(delay: timedelta, unit: timedelta) -> timedelta:
-    return unit * max(delay // (STEPS_PER_DELAY * unit), 1)
-
+    successes = logs.filter(succeeded()).select("user_id", F.col("attempted_at").alias("changed_at"))
+    at, is_login, slot = F.col("changed_at"), F.col("change_id").isNull(), ["user_id", "slot"]
+
+    def find(nearby: DataFrame) -> DataFrame:
+        logins = nearby.filter(is_login).groupBy(slot).agg(F.min(at).alias("first"), F.max(at).alias("last"))
+        decided = lookup(nearby.filter(~is_login).distinct(), logins.drop("last"), slot)
+        decided = lookup(decided, logins.drop("first").withColumn("slot", F.col("slot") + 1), slot)
+        explained = (F.col("first") <= at) | (F.col("last") >= at - F.lit(window))
+        return decided.filter(~explained.eqNullSafe(True))
+
+    write = _looking_back(alerts, destination, edits.schema.toDDL(), "changed_at", window, find)
+    run_with_delay([edits, successes], "changed_at", delay, destination, write, rule=f"a login within {window}")
+    return alerts.results()
+
+
+def _looking_back(
+    alerts: RevisedTable,
+    destination: Destination,
+    schema: str,
+    time: str,
+    window: timedelta,
+    find: Callable[[DataFrame], DataFrame],
+) -> BatchWriter:
+    """A writer for alerts that depend on their account's events in the ``window`` up to them.
+
+    Events are stored by week. An event can change the alerts of its own ``slot`` of time and of the next, which in
+    turn look back one slot. Only those slots of its account are read and decided again.
+    """
+    events = AppendTable(alerts.spark, destination.table_path("events"), schema, by_week(time))
+    slot, reach = slot_of(time, window), F.lit(2 * window)
+    days_in_reach = F.explode(dates_between(F.col(time) - reach, F.col(time) + reach)).alias(time)
 
-def _in_stretches(events: DataFrame, window: timedelta, delay: timedelta) -> DataFrame:
-    """Put rows in stretches that overlap by ``window``, so that each holds all that its own rows look back on."""
-    step = _step(delay, window)
-    return events.withColumn("stretch", F.window(EVENT_TIME, duration_text(step + window), duration_text(step)))
+    def write(released: DataFrame, batch: int) -> None:
+        def touched(rows: DataFrame, *offsets: int) -> DataFrame:
+            slots = released.select("user_id", F.explode(F.array(*(slot + step for step in offsets))).alias("slot"))
+            return lookup(rows.withColumn("slot", slot), slots.distinct(), ["user_id", "slot"], "left_semi")
 
+        events.write(released, batch)
+        weeks = events.segments_of(released.select(days_in_reach))
+        found = find(touched(events.read(before=batch + 1, only=weeks), -1, 0, 1))
+        alerts.revise(touched(alerts.results(before=batch, only=weeks), 0, 1), touched(found, 0, 1), batch)
 
-def _slot(position: Column, window: timedelta) -> Column:
-    """Which ``window`` of its stretch a row lies in. Slot 0 is the overlap, whose rows another stretch decides."""
-    return F.call_function("div", position - F.unix_micros("stretch.start"), F.lit(micros(window)))
+    return write
 
 
 def stream_new_address_alerts(logs: DataFrame, destination: Destination, delay: timedelta) -> DataFrame:
     """Write to ``new_address_alerts`` each first success from an address, other than an account's very first.
 
-    ``known_ips`` counts the account's addresses before it. Addresses are never forgotten, so they are kept in
-    the table ``known_addresses`` instead of the stream's state.
+    ``known_ips`` counts the account's addresses before it. Addresses are never forgotten, so they are kept in the
+    table ``known_addresses``, of which a batch reads the ranges of accounts that it touches.
     """
-    schema = "log_id bigint, user_id bigint, ip_address string, attempted_at timestamp_ntz, known_ips bigint"
-    addresses = AppendTable(logs.sparkSession, destination.table_path("known_addresses"), schema)
-    alerts = AppendTable(logs.sparkSession, destination.table_path("new_address_alerts"), schema)
-    pair = ["user_id", "ip_address"]
-    held = (
-        with_watermark(logs.filter(succeeded()), "attempted_at", delay)
-        .groupBy(F.window(EVENT_TIME, duration_text(_step(delay, timedelta(minutes=1)))), *pair)
-        .agg(F.min(F.struct(*LOG_ORDER)).alias("first"))
-    )
-
-    @computed_once
+    addresses = known_addresses_table(logs.sparkSession, destination.output)
+    alerts = new_address_alerts_table(logs.sparkSession, destination.output)
+    pair, place = ["user_id", "ip_address"], F.struct(*LOG_ORDER)
+
+    def firsts(successes: DataFrame) -> DataFrame:
+        return successes.groupBy(pair).agg(F.min(place).alias("first")).select(*pair, "first.*")
+
     def write(released: DataFrame, batch: int) -> None:
-        known = addresses.read(before=batch).join(released.select("user_id").distinct(), "user_id", "left_semi")
-        new = released.groupBy(*pair).agg(F.min("first").alias("first")).join(known, pair, "left_anti")
-        counted = lookup(new, known.groupBy("user_id").count(), "user_id").select(*pair, "first.*", "count")
-        ranked = scan(materialize(counted), ["user_id"], LOG_ORDER, rank=running_count())
-        addresses.write(ranked.withColumn("known_ips", F.zeroifnull("count") + F.col("rank") - 1), batch)
+        known = addresses.results(before=batch, only=addresses.segments_of(released))
+        compared = firsts(released).join(known.select(*pair, place.alias("stored")), pair, "left")
+        earlier = materialize(compared.filter(F.col("stored").isNull() | (place < F.col("stored"))).drop("stored"))
+        old = lookup(known, earlier.select("user_id").distinct(), "user_id", "left_semi")
+        merged = materialize(firsts(earlier.union(old.select(earlier.columns))))
+        ranked = scan(merged, ["user_id"], LOG_ORDER, rank=running_count())
+        addresses.revise(old, ranked.withColumn("known_ips", F.col("rank") - 1), batch)
         alerts.write(addresses.read_batch(batch).filter(F.col("known_ips") > 0), batch)
 
-    run_until_settled(held, destination, write, delay)
-    return alerts.read()
+    run_with_delay([logs.filter(succeeded()).select(*pair, *LOG_ORDER)], "attempted_at", delay, destination, write)
+    return alerts.results()

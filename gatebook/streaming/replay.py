@@ -1,47 +1,70 @@
-"""Feeding a stored table to a stream job, to backfill it or to try it on history."""
+"""Feeding stored tables to a stream job, to backfill it or to try it on history."""
 
 import math
-from datetime import timedelta
+from collections.abc import Callable
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gatebook.plans.scratch import scratch_folder
-from gatebook.streaming.runner import read_stream
+from gatebook.streaming.runner import Destination, read_stream
 
-DEFAULT_BATCHES = 3
-MAX_FILES_PER_BATCH = 10_000
+BATCH_BYTES = 64 << 30
+MIN_BATCHES = 3
+
+_DELIVERY = "delivery"
+_NUMBER_BYTES = 8
 
 
 class Replay:
-    """All of ``rows``, unchanged, as a ``stream`` of about ``batches`` batches in order of ``arrival``.
+    """All of ``rows``, unchanged, as a ``stream`` that receives them in order of ``arrival``.
 
-    ``partitions`` is a number of tasks that suits the size of a batch.
+    The rows are copied without a shuffle into deliveries of about ``batch_bytes``, so select only what the job reads.
+    A delivery reaches the stream's folder only when it is its turn, so the order does not rest on file times.
     """
 
-    def __init__(self, rows: DataFrame, arrival: str, batches: int = DEFAULT_BATCHES):
-        spark = rows.sparkSession
-        folder = scratch_folder(spark, "replay")
-        input_tasks = rows.select(F.spark_partition_id()).distinct().count()
-        files_per_batch = min(max(input_tasks, 1), MAX_FILES_PER_BATCH)
-        rows.repartitionByRange(batches * files_per_batch, arrival).write.parquet(folder.path)
-        # A file stream goes by modification time, while the range of a file is told by its name.
-        files = sorted(folder.names("part-*"), key=_part_number)
-        for place, name in enumerate(files, start=1):
-            folder.set_modified(name, place * 1000)
-        self.stream = read_stream(spark, folder.path, rows.schema, max(math.ceil(len(files) / batches), 1))
-        self.partitions = max(files_per_batch, spark.sparkContext.defaultParallelism)
-        self._stored = spark.read.schema(rows.schema).parquet(folder.path)
-
-    def lateness(self, time: str) -> timedelta:
-        """The most that column ``time`` falls behind an earlier file: the delay with which no row is late."""
-        files = self._stored.groupBy("_metadata.file_name").agg(F.min(time), F.max(time)).dropna().collect()
-        lateness, newest = timedelta(0), None
-        for _, earliest, latest in sorted(files, key=lambda file: _part_number(file[0])):
-            lateness = max(lateness, (newest or earliest) - earliest)
-            newest = max(newest or latest, latest)
-        return lateness
-
-
-def _part_number(file_name: str) -> int:
-    return int(file_name.split("-")[1])
+    def __init__(self, rows: DataFrame, arrival: str, batch_bytes: int = BATCH_BYTES):
+        self._folder = scratch_folder(rows.sparkSession, "replay")
+        self._waiting, self._inbox = self._folder / "waiting", self._folder / "inbox"
+        _with_delivery(rows, arrival, batch_bytes).write.partitionBy(_DELIVERY).parquet(self._waiting.path)
+        self.pending = sorted(int(name.partition("=")[2]) for name in self._waiting.names(f"{_DELIVERY}=*"))
+        (self._inbox / "start").create()
+        self.stream = read_stream(rows.sparkSession, (self._inbox / "*").path, rows.schema)
+
+    def deliver(self) -> None:
+        """Hand the next delivery to the stream, if there is one."""
+        if self.pending:
+            number = self.pending.pop(0)
+            (self._waiting / f"{_DELIVERY}={number}").move_to(self._inbox / str(number))
+
+    def drop(self) -> None:
+        """Remove the copy."""
+        self._folder.remove()
+
+
+def replayed(job: Callable[..., DataFrame], *replays: Replay, **settings) -> DataFrame:
+    """Run a stream ``job`` on each delivery of ``replays`` in turn, into scratch tables, and return its result."""
+    spark = replays[0].stream.sparkSession
+    folder = scratch_folder(spark, "stream")
+    while True:
+        for replay in replays:
+            replay.deliver()
+        is_last = not any(replay.pending for replay in replays)
+        destination = Destination((folder / "output").path, (folder / "checkpoint").path, final=is_last)
+        result = job(*(replay.stream for replay in replays), destination, **settings)
+        if is_last:
+            break
+    for replay in replays:
+        replay.drop()
+    return result
+
+
+def _with_delivery(rows: DataFrame, arrival: str, batch_bytes: int) -> DataFrame:
+    sizes = (F.zeroifnull(F.octet_length(name)) if kind == "string" else _NUMBER_BYTES for name, kind in rows.dtypes)
+    total = rows.agg(F.sum(sum(sizes, F.lit(0)))).first()[0] or 0
+    batches = max(MIN_BATCHES, math.ceil(total / batch_bytes))
+    cuts = rows.approxQuantile(arrival, [batch / batches for batch in range(1, batches)], 0.01 / batches)
+    splits = [-math.inf, *sorted(set(cuts) or {0}), math.inf]
+    dealt = Bucketizer(splits=splits, inputCol=arrival, outputCol=_DELIVERY).transform(rows)
+    return dealt.withColumn(_DELIVERY, F.col(_DELIVERY).cast("int"))

@@ -1,33 +1,22 @@
-"""Starting streams, handing their batches to a writer, and ending them without losing what they hold."""
+"""Starting streams and handing their batches to a writer."""
 
-import logging
-from collections.abc import Callable, Sequence
+import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from gatebook.functions.times import duration_text, epoch_micros, micros
-from gatebook.plans.scratch import materialize, scratch_scope
+from gatebook.functions.times import duration_text
+from gatebook.plans.scratch import scratch_scope
 from gatebook.session import overriding
 from gatebook.sources.batches import BATCH, AppendTable
 from gatebook.sources.folders import Folder
 
-logger = logging.getLogger(__name__)
-
-EVENT_TIME = "event_time"
-CLOSING_BATCH = 2**62
-
 BatchWriter = Callable[[DataFrame, int], None]
 
-# Exactly 2,000 years. A watermark starts at 1970 and would drop the rows of a clock that is set earlier.
-_EVENT_TIME_SHIFT = timedelta(days=730_485)
-_CLOSED = "closed"
-_SPANS = "spans"
-_PROGRESS_CHECK_SECONDS = 5
+_STREAM_ID = "stream_id"
 
 # Used unless the session sets them.
 _STREAM_DEFAULTS = {
@@ -38,22 +27,16 @@ _STREAM_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Counting the state's rows costs a read before every write.
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    # Merging sessions before the shuffle keeps a busy key's rows out of a single task.
-    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 
 
-class LateRowsError(RuntimeError):
-    """Rows came later than the stream's delay allows, so its results are no longer whole."""
-
-
 @dataclass(frozen=True)
 class Destination:
     """Where a stream keeps its tables and its progress, both for itself alone, and how long it runs.
 
     By default it stops once the available input is processed; with ``poll`` it keeps looking for more.
     ``final`` declares that no more input will come, so results held back for late rows are written too.
-    ``partitions`` is the number of tasks that hold its state, by default the session's shuffle partitions.
+    ``partitions`` is the number of tasks that hold its state, if it has any; by default, one per core.
     """
 
     output: str
@@ -72,45 +55,19 @@ def read_stream(spark: SparkSession, path: str, schema: StructType, files_per_ba
     return spark.readStream.schema(schema).options(maxFileAge="36500d", **options).parquet(path)
 
 
-def event_micros(name: str) -> Column:
-    """The position of the zone-less time in column ``name`` on a stream's time axis."""
-    return epoch_micros(name) + micros(_EVENT_TIME_SHIFT)
-
-
-def with_watermark(stream: DataFrame, name: str, delay: timedelta) -> DataFrame:
-    """Add ``event_time`` from column ``name``, and wait for rows up to and including ``delay`` behind the newest."""
-    timed = stream.withColumn(EVENT_TIME, F.timestamp_micros(event_micros(name)))
-    return timed.withWatermark(EVENT_TIME, duration_text(delay + timedelta(seconds=1)))
-
-
-def run_until_settled(groups: DataFrame, destination: Destination, write: BatchWriter, *spans: timedelta) -> None:
-    """Run a watermarked aggregate of ``min``, ``max`` and ``count``, writing each group once it cannot change.
-
-    A watermark never passes the newest rows. On a ``final`` run the groups still open are therefore read from
-    the state store and written as a last batch, and the stream takes no more input from then on.
-
-    ``spans`` are the lengths of time that shaped the groups. Spark would resume with others and mix the two.
-    """
-    checkpoint = Folder(groups.sparkSession, destination.checkpoint)
-    _pin_spans(checkpoint, spans)
-    if not (checkpoint / _CLOSED).exists():
-        run_stream(groups, destination, write)
-    elif destination.final:
-        logger.warning("the stream at %s is closed and reads no new input", destination.checkpoint)
-    else:
-        raise RuntimeError(f"the stream at {destination.checkpoint} has had its final run")
-    if destination.final:
-        checkpoint.mark(_CLOSED)
-        if (checkpoint / "commits").names():
-            with scratch_scope():
-                write(_open_groups(groups, checkpoint), CLOSING_BATCH)
+def stream_id(spark: SparkSession, destination: Destination) -> str:
+    """A name that stays the same for the life of the checkpoint, and that no other stream has."""
+    checkpoint = Folder(spark, destination.checkpoint)
+    if not checkpoint.read_note(_STREAM_ID):
+        checkpoint.write_note(_STREAM_ID, uuid.uuid4().hex)
+    return checkpoint.read_note(_STREAM_ID)
 
 
 def run_stream(stream: DataFrame, destination: Destination, write: BatchWriter, mode: str = "append") -> None:
     """Call ``write(rows, batch)`` for each batch. After a stop, the last call may be repeated.
 
     Computing a batch is what commits an aggregate's state, so its writer must do that exactly once, even if it
-    finds the batch stored. :func:`into` and :func:`computed_once` make such writers.
+    finds the batch stored. :func:`into` makes such a writer.
     """
 
     def write_batch(rows: DataFrame, batch: int) -> None:
@@ -126,18 +83,13 @@ def run_stream(stream: DataFrame, destination: Destination, write: BatchWriter,
     with overriding(stream.sparkSession, _stream_settings(stream.sparkSession, destination)):
         query = writer.foreachBatch(write_batch).start()
     try:
-        while not query.awaitTermination(_PROGRESS_CHECK_SECONDS):
-            _refuse_late_rows(query)
-        _refuse_late_rows(query)
+        query.awaitTermination()
     finally:
         query.stop()
 
 
 def _stream_settings(spark: SparkSession, destination: Destination) -> dict[str, str]:
     settings = {name: spark.conf.get(name, default) for name, default in _STREAM_DEFAULTS.items()}
-    if destination.final:
-        # A batch that only moves the watermark is wasted when everything is about to be released.
-        settings["spark.sql.streaming.noDataMicroBatches.enabled"] = "false"
     if destination.partitions:
         settings["spark.sql.shuffle.partitions"] = str(destination.partitions)
     return settings
@@ -151,22 +103,6 @@ def _refuse_foreign_output(spark: SparkSession, destination: Destination) -> Non
             raise FileExistsError(f"{destination.output} holds the tables of a stream with another checkpoint")
 
 
-def _pin_spans(checkpoint: Folder, spans: Sequence[timedelta]) -> None:
-    mark = ".".join([_SPANS, *(str(micros(span)) for span in spans)])
-    if checkpoint.names(f"{_SPANS}*") not in ([], [mark]):
-        raise ValueError(f"the stream at {checkpoint.path} was started with another window or delay")
-    checkpoint.mark(mark)
-
-
-def _open_groups(groups: DataFrame, checkpoint: Folder) -> DataFrame:
-    """A state row ends with the aggregate's output columns; session state has its key before them once more."""
-    # RocksDB reports to a coordinator that only exists once the session has been asked for its streams.
-    _ = groups.sparkSession.streams
-    state = groups.sparkSession.read.format("statestore").load(checkpoint.path).select("key.*", "value.*")
-    repeated_key = [f"_key_{place}" for place in range(len(state.columns) - len(groups.columns))]
-    return state.toDF(*repeated_key, *groups.columns).select(groups.columns)
-
-
 def into(table: AppendTable) -> BatchWriter:
     """A writer that stores each batch as it is."""
 
@@ -177,19 +113,3 @@ def into(table: AppendTable) -> BatchWriter:
             table.write(rows, batch)
 
     return write
-
-
-def computed_once(write: BatchWriter) -> BatchWriter:
-    """Hand ``write`` each batch as a table that it can read repeatedly, and spare it the empty ones."""
-
-    def write_computed(rows: DataFrame, batch: int) -> None:
-        computed = materialize(rows)
-        if computed.count():
-            write(computed, batch)
-
-    return write_computed
-
-
-def _refuse_late_rows(query: StreamingQuery) -> None:
-    if any(state.numRowsDroppedByWatermark for progress in query.recentProgress for state in progress.stateOperators):
-        raise LateRowsError("rows arrived after their results were written; replay the input with a longer delay")

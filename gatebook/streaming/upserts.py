@@ -4,13 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gatebook.functions.states import LOG_ORDER, failed, succeeded
-from gatebook.operators.constraints import check_keyed_rows, is_valid
+from gatebook.operators.constraints import is_valid
 from gatebook.operators.contacts import CHANGE_ORDER, check_changes, latest_changes
-from gatebook.operators.merging import first_deliveries
 from gatebook.plans.joins import lookup
 from gatebook.plans.scratch import materialize
-from gatebook.schema import LOGIN_LOGS
-from gatebook.sources.batches import AppendTable, UpsertTable
+from gatebook.sources.batches import ACCOUNT_RANGE_BITS, AppendTable, UpsertTable, by_id_range
 from gatebook.sources.warehouse import Warehouse
 from gatebook.streaming.runner import Destination, run_stream
 
@@ -22,35 +20,13 @@ def contacts_table(spark: SparkSession, output: str) -> UpsertTable:
     return UpsertTable(spark, f"{output}/contacts", _CHANGE_SCHEMA, keys=["user_id", "field"], newest=CHANGE_ORDER)
 
 
-def login_state_table(spark: SparkSession, output: str) -> UpsertTable:
+def login_state_table(spark: SparkSession, output: str) -> AppendTable:
     """The table that :func:`stream_account_login_state` keeps under ``output``; ``success`` is the last one."""
     schema = (
         "user_id bigint, attempts bigint, last_attempt_at timestamp_ntz, failures_since_success bigint,"
         " success struct<attempted_at: timestamp_ntz, log_id: bigint, ip_address: string>"
     )
-    return UpsertTable(spark, f"{output}/login_state", schema, keys=["user_id"])
-
-
-def stream_ingest_logins(feed: DataFrame, destination: Destination, warehouse: Warehouse) -> DataFrame:
-    """Append the valid first deliveries of ``feed`` to the warehouse's log, and the invalid to ``quarantine``.
-
-    Returns the table ``deliveries``: every first delivery with its ``reasons``. It is also what a redelivery
-    is recognised by, even months later. The feed must arrive in ``row_ref`` order. An id that the log already
-    holds is not stored again.
-    """
-    schema = f"row_ref bigint, {LOGIN_LOGS.schema.toDDL()}, reasons string"
-    deliveries = AppendTable(warehouse.spark, destination.table_path("deliveries"), schema)
-    quarantine = AppendTable(warehouse.spark, destination.table_path("quarantine"), schema)
-
-    def write(rows: DataFrame, batch: int) -> None:
-        fresh = first_deliveries(rows, deliveries.read(before=batch))
-        deliveries.write(check_keyed_rows(fresh, LOGIN_LOGS, warehouse.users()), batch)
-        checked = deliveries.read_batch(batch)
-        quarantine.write(checked.filter(~is_valid()), batch)
-        warehouse.append_logs(checked.filter(is_valid()))
-
-    run_stream(feed, destination, write)
-    return deliveries.read()
+    return AppendTable(spark, f"{output}/login_state", schema, by_id_range("user_id", ACCOUNT_RANGE_BITS))
 
 
 def stream_contact_upserts(changes: DataFrame, destination: Destination, warehouse: Warehouse) -> DataFrame:
@@ -75,26 +51,26 @@ def stream_account_login_state(logs: DataFrame, destination: Destination) -> Dat
 
     A late success can land among failures that were already counted. The failures that no success has
     followed yet are therefore kept in ``open_failures``, from which they can be counted again.
+
+    Both tables are stored by range of accounts, and a batch replaces the ranges that it touches. So each account has
+    one stored row, closed failures are shed, and the work of a batch does not grow with the stream's history.
     """
     accounts = login_state_table(logs.sparkSession, destination.output)
     open_failures = AppendTable(
         logs.sparkSession,
         destination.table_path("open_failures"),
         "user_id bigint, attempted_at timestamp_ntz, log_id bigint",
+        by_id_range("user_id", ACCOUNT_RANGE_BITS),
     )
 
     def write(rows: DataFrame, batch: int) -> None:
-        stored = accounts.read(before=batch, matching=rows.select("user_id").distinct())
-        merged = materialize(_merged_state(rows, stored))
+        ranges = accounts.segments_of(rows)
+        merged = materialize(_merged_state(rows, accounts.read(before=batch, only=ranges)))
         failures = rows.filter(failed()).select("user_id", *LOG_ORDER)
-        open_failures.write(_after_success(failures, merged), batch)
-
-        renewed = merged.filter("renewed")
-        oldest = renewed.agg(F.min("success.attempted_at")).scalar()
-        earlier = open_failures.read(before=batch).filter(F.col("attempted_at") >= oldest)
-        counts = open_failures.read_batch(batch).union(_after_success(earlier, renewed)).groupBy("user_id").count()
-        since = F.when(F.col("renewed"), 0).otherwise(F.zeroifnull("failures_since_success")) + F.zeroifnull("count")
-        accounts.write(merged.join(counts, "user_id", "left").withColumn("failures_since_success", since), batch)
+        candidates = failures.union(open_failures.read(before=batch, only=ranges))
+        open_failures.write(_after_success(candidates, merged), batch, replacing=ranges)
+        counts = open_failures.read_batch(batch).groupBy("user_id").agg(F.count("*").alias("failures_since_success"))
+        accounts.write(merged.join(counts, "user_id", "left").fillna(0), batch, replacing=ranges)
 
     run_stream(logs, destination, write)
     return accounts.read().select(
@@ -108,20 +84,14 @@ def stream_account_login_state(logs: DataFrame, destination: Destination) -> Dat
 
 
 def _merged_state(rows: DataFrame, stored: DataFrame) -> DataFrame:
-    """The batch's accounts with stored and new figures combined. ``renewed``: the last success has moved."""
-    arrived = rows.groupBy("user_id").agg(
-        F.count("*").alias("new_attempts"),
-        F.max("attempted_at").alias("new_last_at"),
-        F.max(F.when(succeeded(), F.struct(*LOG_ORDER, "ip_address"))).alias("new_success"),
-    )
-    success = F.greatest("success", "new_success")
-    return arrived.join(stored, "user_id", "left").select(
-        "user_id",
-        (F.zeroifnull("attempts") + F.col("new_attempts")).alias("attempts"),
-        F.greatest("last_attempt_at", "new_last_at").alias("last_attempt_at"),
-        "failures_since_success",
-        (~success.eqNullSafe(F.col("success"))).alias("renewed"),
-        success.alias("success"),
+    """Each account's stored and new figures combined."""
+    success = F.when(succeeded(), F.struct(*LOG_ORDER, "ip_address"))
+    arrived = rows.select("user_id", F.lit(1), "attempted_at", success)
+    return (
+        stored.select("user_id", "attempts", "last_attempt_at", "success")
+        .union(arrived)
+        .groupBy("user_id")
+        .agg(F.sum("attempts").alias("attempts"), *(F.max(name).alias(name) for name in ("last_attempt_at", "success")))
     )
 
 

@@ -4,9 +4,10 @@ from datetime import datetime
 import pytest
 
 from gatebook import LOGIN_LOGS, USERS, Warehouse
-from gatebook.sources.batches import AppendTable, UpsertTable
+from gatebook.sources.batches import AppendTable, UpsertTable, by_id_range
 from gatebook.sources.files import FORMATS, scan_login_logs, scan_users, write_table
 from gatebook.sources.folders import Folder
+from gatebook.sources.warehouse import LogConflictError
 from tests.builders import attempt, table, user, values
 
 # Made-up text that trips up CSV and JSON writers: every short string of these pieces.
@@ -81,12 +82,47 @@ def test_a_batch_is_written_once(spark, tmp_path):
 
 
 def test_upserts_keep_the_latest_version_across_compactions(spark, tmp_path):
-    latest = UpsertTable(spark, tmp_path, "id bigint, version int", keys=["id"], compact_every=2)
+    latest = UpsertTable(spark, tmp_path, "id bigint, version int", keys=["id"])
     for batch in range(6):
         latest.write(spark.range(batch, batch + 2).selectExpr("id", f"{batch} AS version"), batch)
+        assert latest.read_batch(batch).count() == 2
+        if batch in (2, 4):
+            latest.compact()
     assert values(latest.read()) == [(n, min(n, 5)) for n in range(7)]
     assert values(latest.read(before=4)) == [(n, min(n, 3)) for n in range(5)]
-    assert {file.split("/")[-2] for file in latest.read().inputFiles()} == {"batch=4", "batch=5"}
+    assert {file.split("/")[-2] for file in latest.read().inputFiles()} == {"batch=4.1", "batch=5"}
+
+
+def test_a_batch_replaces_only_the_segments_that_it_names(spark, tmp_path):
+    numbers = AppendTable(spark, tmp_path, "id bigint", by_id_range("id", bits=2))
+    numbers.write(spark.range(12), 0)
+    numbers.write(spark.range(5, 6), 1, replacing=["1", "2"])
+    assert values(numbers.read(), "id") == [0, 1, 2, 3, 5]
+    assert values(numbers.read(before=1, only=numbers.segments_of(spark.range(9, 10))), "id") == [8, 9, 10, 11]
+    assert numbers.superseded() == [f"{tmp_path}/batch=0/id_range={segment}" for segment in (1, 2)]
+
+
+def test_a_batch_that_is_written_during_a_compaction_is_kept(spark, tmp_path, monkeypatch):
+    numbers, sizes = AppendTable(spark, tmp_path, "id bigint"), AppendTable.file_sizes
+    numbers.write(spark.range(4), 0)
+
+    def sizes_then_append(table: AppendTable):
+        listed = sizes(table)
+        numbers.write(spark.range(4, 6), 1)
+        return listed
+
+    monkeypatch.setattr(AppendTable, "file_sizes", sizes_then_append)
+    assert numbers.compact()
+    assert values(numbers.read(), "id") == list(range(6))
+
+
+def test_the_log_refuses_another_attempt_under_a_stored_id(spark, tmp_path):
+    warehouse = Warehouse(spark, tmp_path)
+    for rows in ([attempt(1)], [attempt(1), attempt(2)]):
+        warehouse.append_logs(table(spark, "login_logs", rows))
+    with pytest.raises(LogConflictError, match="id 2"):
+        warehouse.append_logs(table(spark, "login_logs", [attempt(2, ok=True), attempt(3)]))
+    assert values(warehouse.login_logs(), "log_id", "is_success") == [(1, False), (2, False)]
 
 
 def test_a_mistyped_warehouse_path_is_an_error(spark, tmp_path):

@@ -8,14 +8,19 @@ import pyarrow.parquet as pq
 import pytest
 
 from gatebook import Warehouse, queries
+from gatebook.jobs import compaction, logs
 from gatebook.sources.batches import AppendTable
-from gatebook.streaming import activity, alerts, upserts
-from gatebook.streaming.runner import Destination, LateRowsError, read_stream
-from tests.builders import SCHEMAS, arrow_table, attempt, minutes, values
+from gatebook.sources.warehouse import UnfinishedRunError
+from gatebook.streaming import activity, alerts, ingest, upserts
+from gatebook.streaming.replay import Replay
+from gatebook.streaming.runner import Destination, read_stream, run_stream
+from gatebook.streaming.settling import CLOSING_BATCH
+from tests.builders import CLOCK, SCHEMAS, arrow_table, attempt, minutes, user, values, write_tables
 from tests.compare import assert_matches_sql
 
 QUARTER_HOUR, HALF_HOUR, HOUR = (timedelta(minutes=count) for count in (15, 30, 60))
-DELAY = timedelta(days=30)
+DELAY, OVERLAP = timedelta(hours=1), timedelta(days=30)
+DAY_MINUTES = 1440
 
 
 class Inbox:
@@ -36,17 +41,17 @@ def destination(folder: Path, **options) -> Destination:
 
 
 def halves(data_dir: str, name: str) -> list[pa.Table]:
-    """Two deliveries. The feed is cut in order; the others overlap in time by less than ``DELAY``."""
+    """Two deliveries. The feed is cut in order; the others overlap in time by far more than ``DELAY``."""
     rows = pq.read_table(f"{data_dir}/{name}.parquet")
     if name == "login_feed":
         return [rows[:150], rows[150:]]
     times = rows["attempted_at" if name == "login_logs" else "changed_at"].to_pylist()
-    early = [time is None or time < minutes(0) - DELAY * (place % 2) for place, time in enumerate(times)]
+    early = [time is None or time < minutes(0) - OVERLAP * (place % 2) for place, time in enumerate(times)]
     return [rows.filter([is_early == wanted for is_early in early]) for wanted in (True, False)]
 
 
 STREAMS = {
-    "stream_ingest_logins": (upserts.stream_ingest_logins, ["login_feed"], [Warehouse]),
+    "stream_ingest_logins": (ingest.stream_ingest_logins, ["login_feed"], [Warehouse]),
     "stream_contact_upserts": (upserts.stream_contact_upserts, ["profile_changes"], [Warehouse]),
     "stream_account_login_state": (upserts.stream_account_login_state, ["login_logs"], []),
     "stream_login_counts": (activity.stream_login_counts, ["login_logs"], [HOUR, HALF_HOUR]),
@@ -66,19 +71,19 @@ def test_a_stream_resumes_without_losing_or_repeating(spark, odd_dir, tmp_path,
     job, tables, settings = STREAMS[name]
     settings = [Warehouse(spark, odd_dir).sandbox() if setting is Warehouse else setting for setting in settings]
     inboxes = [Inbox(spark, tmp_path, table) for table in tables]
-    store = AppendTable._write
+    store = AppendTable.write
 
     def deliver_and_run(half: int):
         for inbox, table in zip(inboxes, tables):
             inbox.deliver(halves(odd_dir, table)[half])
         return job(*(inbox.stream for inbox in inboxes), destination(tmp_path, final=half == 1), *settings)
 
-    def store_then_stop(*arguments):
-        store(*arguments)
+    def store_then_stop(*arguments, **options):
+        store(*arguments, **options)
         raise RuntimeError("stopped on purpose")
 
     with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped on purpose"):
-        patch.setattr(AppendTable, "_write", store_then_stop)
+        patch.setattr(AppendTable, "write", store_then_stop)
         deliver_and_run(0)
     assert_matches_sql(deliver_and_run(1).toArrow(), odd_dir, queries.sql_statements()[name])
 
@@ -87,29 +92,120 @@ def test_ingest_stores_good_rows_once_and_quarantines_the_rest(spark, odd_dir, t
     warehouse, inbox = Warehouse(spark, odd_dir).sandbox(), Inbox(spark, tmp_path, "login_feed")
     for rows in ([attempt(5000), attempt(5001, ok=None), attempt(2000)], [attempt(5000, 9), attempt(5001)]):
         inbox.deliver(rows)
-        upserts.stream_ingest_logins(inbox.stream, destination(tmp_path), warehouse)
+        ingest.stream_ingest_logins(inbox.stream, destination(tmp_path), warehouse)
     added = warehouse.login_logs().exceptAll(Warehouse(spark, odd_dir).login_logs())
     assert values(added, "log_id", "attempted_at") == [(5000, minutes(0))]
     quarantine = spark.read.parquet(str(tmp_path / "output" / "quarantine"))
-    assert values(quarantine, "log_id", "reasons") == [(5001, "not_null:is_success")]
+    found = values(quarantine, "log_id", "outcome", "reasons")
+    assert found == [(2000, "conflict", ""), (5001, "rejected", "not_null:is_success")]
 
 
-def test_lockouts_wait_for_the_delay_then_forget_quiet_accounts(spark, tmp_path):
-    inbox = Inbox(spark, tmp_path, "login_logs")
+@pytest.fixture
+def warehouse(spark, tmp_path) -> Warehouse:
+    tables = {"users": [user(1)], "login_logs": [attempt(1)], "login_attempts": [attempt(None, 7)]}
+    return Warehouse(spark, write_tables(tmp_path / "data", **tables))
+
+
+def record_attempts(warehouse: Warehouse):
+    return logs.record_login_attempts(warehouse, "first", f"{warehouse.root.path}/login_attempts.parquet", CLOCK)
+
+
+def test_a_stream_cannot_take_the_id_of_a_stopped_job(spark, warehouse, tmp_path, stopped_before):
+    inbox = Inbox(spark, tmp_path, "login_feed")
+    inbox.deliver([attempt(2, 9)])
+    with stopped_before("*/unresolved"):
+        record_attempts(warehouse)
+    with pytest.raises(Exception, match="repeat run 'record_login_attempts-first'"):
+        ingest.stream_ingest_logins(inbox.stream, destination(tmp_path), warehouse)
+    record_attempts(warehouse)
+    deliveries = ingest.stream_ingest_logins(inbox.stream, destination(tmp_path), warehouse)
+    assert values(deliveries, "outcome") == ["conflict"]
+    assert values(warehouse.login_logs(), "log_id", "attempted_at") == [(1, minutes(0)), (2, minutes(7))]
+
+
+def test_a_job_cannot_take_the_id_of_a_stopped_stream(spark, warehouse, tmp_path, stopped_before):
+    inbox = Inbox(spark, tmp_path, "login_feed")
+
+    def run() -> list[tuple]:
+        numbered = ingest.stream_renumber_logins(inbox.stream, destination(tmp_path), warehouse, shared_through=1)
+        return values(numbered, "sender_log_id", "log_id")
+
+    inbox.deliver([attempt(1), attempt(70, 9)])
+    with stopped_before("*/login_logs/*/batch=0"):
+        run()
+    with pytest.raises(UnfinishedRunError):
+        record_attempts(warehouse)
+    assert run() == [(70, 2)]
+    assert values(record_attempts(warehouse), "log_id") == [3]
+    inbox.deliver([attempt(70, 9), attempt(70, 10), attempt(3, 11)])
+    assert run() == [(3, 4), (70, 2)]
+    assert values(warehouse.login_logs(), "log_id") == [1, 2, 3, 4]
+    assert values(spark.read.parquet(f"{tmp_path}/output/quarantine"), "log_id", "outcome") == [(70, "conflict")]
+
+
+def test_lockouts_wait_for_the_delay_then_forget_quiet_accounts_and_lose_no_late_row(spark, tmp_path):
+    inbox, months = Inbox(spark, tmp_path, "login_logs"), 100 * DAY_MINUTES
 
-    def run(*rows: dict, delay: timedelta = QUARTER_HOUR) -> list[int]:
+    def run(*rows: dict, window: timedelta = QUARTER_HOUR) -> list[tuple]:
         inbox.deliver(list(rows))
-        found = alerts.stream_lockouts(inbox.stream, destination(tmp_path), 3, QUARTER_HOUR, delay)
-        return values(found, "log_id")
+        found = alerts.stream_lockouts(inbox.stream, destination(tmp_path), 3, window, delay=QUARTER_HOUR)
+        return values(found, "log_id", "failures_in_window")
 
     assert run(attempt(3, 15)) == []
-    assert run(attempt(2, 5), attempt(1, 0), attempt(4, 600, user_id=2)) == [3]
-    state = spark.read.format("statestore").load(str(tmp_path / "checkpoint"))
-    assert set(values(state, "key.user_id")) == {2}
-    with pytest.raises(LateRowsError):
-        run(attempt(5, 1))
-    with pytest.raises(ValueError, match="another window or delay"):
-        run(delay=DELAY)
+    assert run(attempt(2, 5), attempt(1, 0), attempt(4, months, user_id=2)) == [(3, 3)]
+    assert values(spark.read.parquet(f"{tmp_path}/output/held/batch=1"), "user_id") == [2]
+    compaction.compact_stream_tables(spark, destination(tmp_path).output)
+    assert run(attempt(5, 1)) == [(2, 3), (3, 4)]
+    with pytest.raises(ValueError, match="another rule"):
+        run(window=HOUR)
+
+
+def test_a_very_late_row_overturns_what_was_written(spark, tmp_path):
+    log, edits = Inbox(spark, tmp_path, "login_logs"), Inbox(spark, tmp_path, "profile_changes")
+    a, b, c = (destination(tmp_path / name) for name in "abc")
+    months = 100 * DAY_MINUTES
+
+    def run() -> list[list]:
+        bursts = activity.stream_failure_bursts(log.stream, a, HALF_HOUR, DELAY)
+        new = alerts.stream_new_address_alerts(log.stream, b, DELAY)
+        unexplained = alerts.stream_changes_without_login(edits.stream, log.stream, c, HALF_HOUR, DELAY)
+        return [values(bursts, "failures"), values(new, "log_id", "known_ips"), values(unexplained, "change_id")]
+
+    log.deliver([attempt(1, 0), attempt(2, 60), attempt(3, 100, True), attempt(4, 200, True, ip_address="b")])
+    log.deliver([attempt(5, months), attempt(6, months, True)])
+    edits.deliver([{"change_id": n, "user_id": 1, "changed_at": minutes(at)} for n, at in ((1, 80), (2, months))])
+    assert run() == [[1, 1], [(4, 1)], [1]]
+    log.deliver([attempt(7, 30), attempt(8, 50, True, ip_address="b")])
+    assert run() == [[3], [(3, 1)], []]
+
+
+def test_most_alerts_are_written_while_the_stream_runs(spark, sample_dir):
+    files = queries.streams.stream_lockouts(spark, sample_dir).inputFiles()
+    running = [file for file in files if f"batch={CLOSING_BATCH}" not in file]
+    assert spark.read.parquet(*running).count() > 0.95 * spark.read.parquet(*files).count()
+
+
+@pytest.mark.parametrize("name", ["stream_ingest_logins", "stream_account_login_state"])
+def test_a_late_batch_opens_no_more_folders_than_an_early_one(spark, warehouse, tmp_path, monkeypatch, name):
+    job, (table,), settings = STREAMS[name]
+    inbox, opened, load = Inbox(spark, tmp_path, table), [], AppendTable._load
+    monkeypatch.setattr(ingest, "LOG_RANGE_BITS", 1)
+    monkeypatch.setattr(AppendTable, "_load", lambda *arguments: opened.append(len(arguments[2])) or load(*arguments))
+    for batch in range(12):
+        inbox.deliver([attempt(batch + 2, batch * DAY_MINUTES, ok=batch % 2 == 1)])
+    one_by_one = read_stream(spark, str(tmp_path / table), SCHEMAS[table], files_per_batch=1)
+    job(one_by_one, destination(tmp_path), *[warehouse] * len(settings))
+    *by_batches, _ = opened
+    assert len(by_batches) >= 12 and max(by_batches) == 1
+
+
+def test_a_replay_is_cut_by_bytes_and_arrives_in_order(spark, tmp_path):
+    replay, batches = Replay(spark.range(1000).orderBy("id", ascending=False), "id", batch_bytes=1600), []
+    while replay.pending:
+        replay.deliver()
+        run_stream(replay.stream, destination(tmp_path), lambda rows, _: batches.append(values(rows, "id")))
+    assert sum(batches, []) == list(range(1000))
+    assert [len(batch) for batch in batches] == pytest.approx([200] * 5, abs=5)
 
 
 def test_a_late_failure_joins_two_bursts_and_a_final_run_closes_the_stream(spark, tmp_path):
