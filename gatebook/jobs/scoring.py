@@ -1,26 +1,49 @@
 """Jobs that learn the login failure model once and score later attempts with it."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 
-from gatebook.functions.times import in_period
+from gatebook.functions.times import EPOCH, micros
 from gatebook.models import failures
 from gatebook.plans.scratch import materialize, scratch_scope
+from gatebook.sources.batches import UNDIVIDED, AppendTable
 from gatebook.sources.files import read_files
 from gatebook.sources.warehouse import Warehouse
 
+_TOTALS_SCHEMA = (
+    "user_id bigint, ip_address string, attempts bigint, failures bigint, last_failure bigint, last_success bigint"
+)
+
 
 def train_failure_model(warehouse: Warehouse, model_path: str, cutoff: datetime) -> None:
     """Learn from the attempts before ``cutoff``, and store the model in the new folder ``model_path``."""
-    examples = failures.failure_examples(warehouse.login_logs(end=cutoff), warehouse.users())
     with scratch_scope():
+        examples = failures.failure_examples(warehouse.login_logs(end=cutoff), warehouse.users())
         failures.train_failure_model(materialize(examples), model_path)
 
 
-def score_attempts(warehouse: Warehouse, model_path: str, output: str, since: datetime) -> DataFrame:
-    """Write the chance of failure of each attempt from ``since`` on to the new folder ``output``."""
-    examples = failures.failure_examples(warehouse.login_logs(), warehouse.users())
-    scores = failures.score_failures(examples.filter(in_period("attempted_at", since, None)), model_path)
-    scores.write.parquet(output)
+def score_attempts(
+    warehouse: Warehouse, model_path: str, output: str, since: datetime, totals_path: str | None = None
+) -> DataFrame:
+    """Write the chance of failure of each attempt from ``since`` on to the new folder ``output``.
+
+    Earlier attempts enter only as totals. With ``totals_path`` these are kept between runs, and a run opens only the
+    days since the last. Attempts that are stored later still for the days before that are then not counted.
+    """
+    earlier = _totals_before(warehouse, since, totals_path)
+    with scratch_scope():
+        examples = failures.failure_examples(warehouse.login_logs(start=since), warehouse.users(), earlier)
+        scores = failures.score_failures(examples, model_path)
+        scores.write.parquet(output)
     return read_files(warehouse.spark, output, scores.schema)
+
+
+def _totals_before(warehouse: Warehouse, end: datetime, path: str | None) -> DataFrame:
+    """Stored totals are numbered by the time at which they end, in microseconds."""
+    if path is None:
+        return failures.failure_totals(warehouse.login_logs(end=end))
+    table, batch = AppendTable(warehouse.spark, path, _TOTALS_SCHEMA), micros(end - EPOCH)
+    start = max((EPOCH + timedelta(microseconds=stored) for stored in table.batches() if stored < batch), default=None)
+    table.write(failures.failure_totals(warehouse.login_logs(start, end), table.read(before=batch)), batch, [UNDIVIDED])
+    return table.read_batch(batch)

@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gatebook.functions.states import succeeded
@@ -16,9 +16,6 @@ DAY_PART_HOURS = 3
 # An account starts out with this many logins' worth of everyone's habits.
 PRIOR_LOGINS = 4
 
-# No single trait can be less likely than this, so that one alone cannot drown the others.
-MIN_LIKELIHOOD = 1e-3
-
 _DAY_PARTS = 24 // DAY_PART_HOURS
 _SHORTEST_GAP = micros(timedelta(hours=1))
 
@@ -32,6 +29,7 @@ def login_anomaly_scores(logs: DataFrame, users: DataFrame) -> DataFrame:
     * Hour: the account's share of logins in this part of the day, smoothed towards everyone's.
     * Address: its share from this address. A new address surprises more the more logins came before it.
     * Pace: how far the time since its last login lies in either tail, given its rate since it was created.
+      Logins come in spurts, so the tails are heavy: one gap in ``n + 1`` is ``n`` times the usual or longer.
     """
     day_part = (F.hour("attempted_at") / DAY_PART_HOURS).cast("int")
     successes = logs.filter(succeeded()).drop("email", "is_success").withColumn("day_part", day_part)
@@ -47,19 +45,16 @@ def login_anomaly_scores(logs: DataFrame, users: DataFrame) -> DataFrame:
     logins = F.col("account_logins")
     age = F.col("account_last") - F.least(epoch_micros("created_at"), "account_first")
     gap = F.col("at") - F.col("account_last") + _SHORTEST_GAP
-    still_waiting = F.exp(-gap * logins.cast("double") / (age + logins * float(_SHORTEST_GAP)))
-    likelihoods = {
-        "hour_surprise": (F.col("part_logins") + PRIOR_LOGINS * usual) / (logins + PRIOR_LOGINS),
-        "address_surprise": (F.col("device_logins") + 1) / (logins + 1),
-        "pace_surprise": F.when(logins >= PRIOR_LOGINS, 2 * F.least(still_waiting, 1 - still_waiting)).otherwise(1),
+    due = gap * logins.cast("double") / (age + logins * float(_SHORTEST_GAP))
+    too_soon, too_late = F.log2(1 + 1 / due), F.log2(1 + due)
+    surprises = {
+        "hour_surprise": F.log2((logins + PRIOR_LOGINS) / (F.col("part_logins") + PRIOR_LOGINS * usual)),
+        "address_surprise": F.log2((logins + 1) / (F.col("device_logins") + 1)),
+        "pace_surprise": F.when(logins >= PRIOR_LOGINS, F.greatest(too_soon, too_late) - 1).otherwise(0),
     }
     return (
         lookup(history, users.select("user_id", "created_at"), "user_id")
-        .withColumns({name: _bits(likelihood) for name, likelihood in likelihoods.items()})
-        .select("log_id", "user_id", "ip_address", "attempted_at", *likelihoods)
-        .withColumn("anomaly_score", sum(F.col(name) for name in likelihoods))
+        .withColumns(surprises)
+        .select("log_id", "user_id", "ip_address", "attempted_at", *surprises)
+        .withColumn("anomaly_score", sum(F.col(name) for name in surprises))
     )
-
-
-def _bits(likelihood: Column) -> Column:
-    return F.log2(1 / F.greatest(likelihood, F.lit(MIN_LIKELIHOOD)))

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 from gatebook.functions.states import failed, succeeded
 from gatebook.functions.times import MICROS_PER_SECOND
 from gatebook.models.classifier import feature_array, fit_classifier, log_odds, probability
-from gatebook.models.history import with_history
+from gatebook.models.history import history_totals, with_history
 from gatebook.plans.joins import lookup
-from gatebook.plans.ordered import running_count, running_max
+from gatebook.plans.ordered import Running, running_count, running_max
 from gatebook.schema import ADMIN_ROLE
 
 SCOPES = {
@@ -22,20 +22,30 @@ SCOPES = {
 RETRY_SECONDS = 300
 
 
-def failure_examples(logs: DataFrame, users: DataFrame) -> DataFrame:
-    """``(log_id, attempted_at, failed, features)`` for every attempt, from strictly earlier attempts only."""
-    history = with_history(
-        logs.drop("email"),
-        SCOPES,
-        attempts=running_count(),
-        failures=running_count(failed()),
-        last_failure=running_max(F.when(failed(), F.col("at"))),
-        last_success=running_max(F.when(succeeded(), F.col("at"))),
-    )
+def failure_examples(logs: DataFrame, users: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+    """``(log_id, attempted_at, failed, features)`` for every attempt, from strictly earlier attempts only.
+
+    ``earlier`` holds the :func:`failure_totals` of the attempts before those of ``logs``, if there are any.
+    """
+    history = with_history(logs.drop("email"), SCOPES, earlier, **_steps())
     described = lookup(history, users.select("user_id", "role", "created_at", "valid_to"), "user_id")
     return described.select("log_id", "attempted_at", failed().alias("failed"), feature_array(_features()))
 
 
+def failure_totals(logs: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+    """All that later features need to know of ``logs`` and of the totals ``earlier``, per account and address."""
+    return history_totals(logs, SCOPES["device"], earlier, **_steps())
+
+
+def _steps() -> dict[str, Running]:
+    return {
+        "attempts": running_count(),
+        "failures": running_count(failed()),
+        "last_failure": running_max(F.when(failed(), F.col("at"))),
+        "last_success": running_max(F.when(succeeded(), F.col("at"))),
+    }
+
+
 def _features() -> list[Column]:
     features = [
         F.col("role") == ADMIN_ROLE,

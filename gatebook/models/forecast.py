@@ -17,7 +17,6 @@ HOURS_PER_WEEK = HOURS_PER_DAY * DAYS_PER_WEEK
 LEVEL_GAIN = 0.5
 TREND_GAIN = 0.2
 TREND_DAMPING = 0.7
-LEVEL_WEEKS = 26
 
 
 def login_volume_forecast(logs: DataFrame, cutoff: datetime, hours: int) -> DataFrame:
@@ -35,15 +34,13 @@ def login_volume_forecast(logs: DataFrame, cutoff: datetime, hours: int) -> Data
     # Weeks are counted from the cutoff, so the last week before it is always a whole one.
     week = F.floor(hour / HOURS_PER_WEEK).cast("int")
     moment = start + one_hour * hour
-    weekly, by_day, by_hour = (
-        hourly.filter(hour < 0)
-        .agg(
-            _totals(week + LEVEL_WEEKS, LEVEL_WEEKS),
-            _totals(F.weekday(moment.cast("date")), DAYS_PER_WEEK),
-            _totals(F.hour(moment), HOURS_PER_DAY),
-        )
-        .first()
-    )
+    past = hourly.filter(hour < 0)
+    # One row per week of the calendar, whatever the size of the log.
+    by_week = dict(past.groupBy(week).sum("successes").collect())
+    weekly = [by_week.get(number, 0) for number in range(min(by_week, default=-1), 0)]
+    by_day, by_hour = past.agg(
+        _totals(F.weekday(moment.cast("date")), DAYS_PER_WEEK), _totals(F.hour(moment), HOURS_PER_DAY)
+    ).first()
     levels = F.lit(_weekly_levels(weekly, hours // HOURS_PER_WEEK + 1))
     forecast = levels[week] * _shares(by_day)[F.weekday(moment.cast("date"))] * _shares(by_hour)[F.hour(moment)]
     return (
@@ -65,9 +62,8 @@ def _shares(totals: list[int]) -> Column:
 
 def _weekly_levels(totals: list[int], weeks: int) -> list[float]:
     """The expected total of each of the next ``weeks``, from the totals since the first week with a login."""
-    first = next((place for place, total in enumerate(totals) if total), len(totals) - 1)
-    level, trend = float(totals[first]), 0.0
-    for total in totals[first + 1 :]:
+    level, trend = float(totals[0]), 0.0
+    for total in totals[1:]:
         error = total - (level + TREND_DAMPING * trend)
         level += TREND_DAMPING * trend + LEVEL_GAIN * error
         trend = TREND_DAMPING * trend + TREND_GAIN * error

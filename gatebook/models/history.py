@@ -3,20 +3,42 @@
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from gatebook.functions.times import epoch_micros
 from gatebook.plans.cuts import Cuts
+from gatebook.plans.joins import lookup
 from gatebook.plans.ordered import Running, scan_before
+from gatebook.plans.scratch import materialize
 
 
-def with_history(logs: DataFrame, scopes: Mapping[str, Sequence[str]], **steps: Running) -> DataFrame:
+def with_history(
+    logs: DataFrame, scopes: Mapping[str, Sequence[str]], earlier: DataFrame | None = None, **steps: Running
+) -> DataFrame:
     """Add ``at``, the attempt's time in microseconds, and a column ``<scope>_<step>`` per scope and step.
 
     A scope names the columns that attempts must share, such as the account or the address. A step may use
-    ``at`` and sees strictly earlier attempts only, so no outcome leaks into its own features.
+    ``at`` and sees strictly earlier attempts only, so no outcome leaks into its own features. ``earlier`` stands in for
+    all attempts before those of ``logs``, as their :func:`history_totals`. ``logs`` is read once.
     """
-    described = timed = logs.withColumn("at", epoch_micros("attempted_at"))
+    described = timed = materialize(logs).withColumn("at", epoch_micros("attempted_at"))
     for scope, keys in scopes.items():
         named = {f"{scope}_{name}": step for name, step in steps.items()}
         described = scan_before(described, Cuts(timed, keys, ["at"]), source=timed, **named)
+        if earlier is not None:
+            merged = {own: named[own].merge(F.col(own), F.col(name)) for own, name in zip(named, steps)}
+            described = lookup(described, _rolled_up(earlier, keys, steps), keys).withColumns(merged).drop(*steps)
     return described
+
+
+def history_totals(
+    logs: DataFrame, keys: Sequence[str], earlier: DataFrame | None = None, **steps: Running
+) -> DataFrame:
+    """One row per value of ``keys`` with each step's final value, over ``logs`` and the totals ``earlier``."""
+    timed = logs.withColumn("at", epoch_micros("attempted_at"))
+    values = timed.select(*keys, *(step.value.alias(name) for name, step in steps.items()))
+    return _rolled_up(values if earlier is None else values.unionByName(earlier), keys, steps)
+
+
+def _rolled_up(totals: DataFrame, keys: Sequence[str], steps: Mapping[str, Running]) -> DataFrame:
+    return totals.groupBy(*keys).agg(*(step.aggregate(F.col(name)).alias(name) for name, step in steps.items()))

@@ -1,20 +1,25 @@
 """Which accounts belong to one person, despite misspelt names and changed contact details.
 
-This is the record-linkage model of Fellegi and Sunter (1969), learned without labels. Each pair is described
-by how far it agrees on every trait. How often strangers agree is measured on random pairs, and how often one
-person's accounts do is found by expectation maximisation.
+This is the record-linkage model of Fellegi and Sunter (1969), learned without labels. Each pair is described by how
+far it agrees on every trait, and is of one of three kinds: one person, two people of one household, or strangers. How
+often strangers agree is measured on random pairs, and the rest is found by expectation maximisation.
+
+Accounts with the same traits are one record, and every two records that share a block are scored.
 """
 
+from functools import reduce
+from typing import NamedTuple
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gatebook.functions.text import phone_key, text_key
-from gatebook.operators.matching import with_cluster_sizes, with_typo_forms
+from gatebook.operators.matching import with_cluster_sizes
 from gatebook.plans.frames import union_all
 from gatebook.plans.graphs import connected_components
-from gatebook.plans.joins import with_count
+from gatebook.plans.joins import join_groups, lookup, with_count
 from gatebook.plans.ordered import previous, scan
 from gatebook.plans.scratch import materialize
 
@@ -24,15 +29,8 @@ CONTACTS = ("phone", "home")
 # The traits compared, and the edits within which two values count as near.
 TRAITS = {**dict.fromkeys(NAMES, 2), **dict.fromkeys(CONTACTS, 1)}
 
-# Accounts that share the first trait of an order form a block, sorted by the other two.
-SORT_ORDERS = (
-    ("phone", "first_name", "last_name"),
-    ("phone", "last_name", "first_name"),
-    ("home", "first_name", "last_name"),
-    ("home", "last_name", "first_name"),
-    ("first_name", "last_name", "phone"),
-    ("last_name", "first_name", "home"),
-)
+# A block with more records than this is split by a further trait.
+MAX_BLOCK = 64
 
 # Text that people enter in place of a value.
 PLACEHOLDERS = ("", "-", "null")
@@ -42,33 +40,62 @@ DIFFERENT, NEAR, EQUAL, UNKNOWN = range(4)
 
 EM_ITERATIONS = 100
 
-# The first guess at how often one person's accounts are different, near and equal on a trait.
-_FIRST_GUESS = (0.1, 0.1, 0.8)
-_RANDOM_BLOCK = 0
+# How often two accounts of one person have quite different first names.
+_NEW_FIRST_NAME = 0.001
+
+
+class _Scored(NamedTuple):
+    """Each account's ``record`` with its number of ``accounts``, and the likely pairs of records ``a`` and ``b``."""
+
+    members: DataFrame
+    pairs: DataFrame
 
 
 def fuzzy_person_matching(users: DataFrame, min_probability: float = 0.5) -> DataFrame:
-    """``(user_a, user_b, match_probability)`` for likely pairs, with the traits on which they agree.
+    """``(user_a, user_b, match_probability)`` for every likely pair, with the traits on which it agrees."""
+    members, pairs = _scored(users, min_probability)
+    side_a, side_b = members.toDF("one", "a", "accounts").drop("accounts"), members.toDF("other", "b", "accounts")
+    return (
+        join_groups(pairs.join(side_a, "a"), side_b, "b", size="accounts")
+        .filter((F.col("a") != F.col("b")) | (F.col("one") < F.col("other")))
+        .select(
+            F.least("one", "other").alias("user_a"),
+            F.greatest("one", "other").alias("user_b"),
+            "match_probability",
+            "agrees_on",
+        )
+    )
 
-    A person's accounts come out as a chain of pairs, which :func:`fuzzy_person_clusters` closes. That keeps the
-    work and the result linear, however many accounts share a name or a phone.
-    """
-    people = materialize(_with_counts(_traits(users)))
-    pairs = materialize(_compared(_neighbours(people), people))
+
+def fuzzy_person_clusters(users: DataFrame, min_probability: float = 0.9) -> DataFrame:
+    """``(user_id, cluster_id, cluster_size)``: the accounts that chains of likely pairs join, without listing those."""
+    members, pairs = _scored(users, min_probability)
+    matched = pairs.select(F.explode(F.array("a", "b")).alias("record")).distinct()
+    own_records = lookup(members, matched, "record", "left_semi").select("user_id", "record")
+    return with_cluster_sizes(connected_components(pairs.select("a", "b").union(own_records), "a", "b"))
+
+
+def _scored(users: DataFrame, min_probability: float) -> _Scored:
+    people = _traits(users)
+    merged = people.groupBy("traits").agg(F.min("user_id").alias("record"), F.count("*").alias("accounts"))
+    members = materialize(lookup(people, merged, "traits"))
+    distinct = members.filter(F.col("user_id") == F.col("record")).select("record", "accounts", "traits.*")
+    records = materialize(with_count(with_count(distinct, NAMES[0], "first_count"), NAMES[1], "last_count", distinct))
+
+    with_itself = records.filter(F.col("accounts") > 1).select("record", "record")
+    candidates = _pairs_in_blocks(records).union(with_itself).withColumn("random", F.lit(False))
+    pairs = materialize(_compared(candidates.union(_random_pairs(records)), records))
     # A few levels per trait and whole-numbered logarithms: some thousands of rows, whatever the size of the table.
-    patterns = pairs.groupBy("random", *TRAITS, F.round("rarity").alias("rarity")).count().toArrow().to_pandas()
-    chance = _learn(patterns, people.count())
-    agreeing = F.concat_ws(",", *(F.when(_agrees(name), name) for name in TRAITS))
-    return (
+    rarities = (F.round(name).alias(name) for name in ("first_rarity", "last_rarity"))
+    patterns = pairs.groupBy("random", *TRAITS, *rarities).count().toArrow().to_pandas()
+    agreeing = F.concat_ws(",", *(F.when(F.col(name).isin(NEAR, EQUAL), name) for name in TRAITS))
+    chance = _learn(patterns, records.count())
+    likely = (
         pairs.filter(~F.col("random"))
-        .select("user_a", "user_b", chance.alias("match_probability"), agreeing.alias("agrees_on"))
+        .select("a", "b", "accounts", chance.alias("match_probability"), agreeing.alias("agrees_on"))
         .filter(F.col("match_probability") >= min_probability)
     )
-
-
-def fuzzy_person_clusters(matches: DataFrame) -> DataFrame:
-    """``(user_id, cluster_id, cluster_size)``: the accounts that chains of ``matches`` join."""
-    return with_cluster_sizes(connected_components(matches, "user_a", "user_b"))
+    return _Scored(members.select("user_id", "record", "accounts"), likely)
 
 
 def _traits(users: DataFrame) -> DataFrame:
@@ -76,96 +103,127 @@ def _traits(users: DataFrame) -> DataFrame:
         return F.when(~text_key(column).isin(*PLACEHOLDERS), text_key(column))
 
     names = (given(name).alias(name) for name in NAMES)
-    return users.select("user_id", *names, phone_key("phone_number").alias("phone"), given("address").alias("home"))
-
+    traits = F.struct(*names, phone_key("phone_number").alias("phone"), given("address").alias("home"))
+    return users.select("user_id", traits.alias("traits"))
 
-def _with_counts(people: DataFrame) -> DataFrame:
-    counted = people
-    for trait in TRAITS:
-        counted = with_count(counted, trait, f"{trait}_count", among=people)
-    return counted
 
+def _pairs_in_blocks(records: DataFrame) -> DataFrame:
+    """All pairs of records that share a phone, a home, or a full name but for one slip.
 
-def _neighbours(people: DataFrame) -> DataFrame:
-    """The candidate pairs: accounts that are adjacent in one of the sorted :func:`_blocks`."""
-    adjacent = scan(_blocks(people), ["block"], ["place", "user_id"], other=previous(F.col("user_id")))
-    return (
-        adjacent.filter(F.col("other") != F.col("user_id"))
-        .select(
-            F.least("user_id", "other").alias("user_a"),
-            F.greatest("user_id", "other").alias("user_b"),
-            (F.col("block") == _RANDOM_BLOCK).alias("random"),
-        )
-        .distinct()
-    )
+    A large block, such as a call centre's number, says little by itself. It is split into the records whose first
+    names are near, and then by last name; a block of namesakes is split by their contacts. No block is ever cut short.
+    """
+    full_name = F.concat("first_name", F.lit(" "), "last_name")
+    by_contact = F.array_compact(F.array(*(F.concat(F.lit(f"{name}:"), name) for name in CONTACTS)))
+    near_contacts = F.flatten(F.array_compact(F.array(*(_shortened(F.col(name), TRAITS[name]) for name in CONTACTS))))
+    keys = [
+        (by_contact, _shortened(full_name, 1)),
+        (_shortened(F.col("first_name"), TRAITS["first_name"]), near_contacts),
+        (_shortened(F.col("last_name"), TRAITS["last_name"]), F.array(F.lit(""))),
+    ]
+    crowded = records.withColumn("namesakes", F.explode(F.lit([False, True]))).withColumn("block", F.col("namesakes"))
+    settled = []
+    for depth, (of_contacts, of_namesakes) in enumerate(keys, start=1):
+        key = F.explode(F.when(F.col("namesakes"), of_namesakes).otherwise(of_contacts))
+        listed = crowded.withColumn("key", key).select("record", "namesakes", F.xxhash64("block", "key").alias("block"))
+        sizes = listed.groupBy("block").count().filter(F.col("count") > 1)
+        blocks = materialize(lookup(listed, sizes, "block", "inner"))
+        is_large = (F.col("count") > MAX_BLOCK) & F.lit(depth < len(keys))
+        settled.append(blocks.filter(~is_large).select("block", "count", "record"))
+        if blocks.filter(is_large).isEmpty():
+            break
+        crowded = blocks.filter(is_large).join(records, "record")
+    side_a, side_b = (union_all(settled).withColumnRenamed("record", side) for side in "ab")
+    pairs = join_groups(side_a, side_b, "block", size="count")
+    return pairs.filter(F.col("a") < F.col("b")).select("a", "b").distinct()
+
+
+def _shortened(text: Column, edits: int) -> Column:
+    """``text`` with up to ``edits`` code points left out, in all ways. Texts that many edits apart share a form."""
+
+    def without_one(form: Column) -> Column:
+        gaps = F.sequence(F.lit(0), F.length(form))
+        return F.transform(gaps, lambda gap: F.concat(F.left(form, gap - 1), F.substr(form, gap + 1)))
+
+    forms = F.array(text)
+    for _ in range(edits):
+        forms = F.array_distinct(F.flatten(F.transform(forms, without_one)))
+    return forms
+
+
+def _random_pairs(records: DataFrame) -> DataFrame:
+    """Each record with the one before it in a random order, which pairs up strangers."""
+    shuffled = records.select("record", F.xxhash64("record").alias("place"))
+    adjacent = scan(shuffled, [], ["place", "record"], other=previous(F.col("record")))
+    return adjacent.dropna().select("record", "other", F.lit(True))
+
+
+def _compared(pairs: DataFrame, records: DataFrame) -> DataFrame:
+    """Each pair's level per trait, and each equal name's rarity: the log of one over how many records bear it."""
+    for side in "ab":
+        pairs = pairs.join(records.select(F.col("record").alias(side), F.struct("*").alias(f"of_{side}")), side)
+    levels = {}
+    for name, edits in TRAITS.items():
+        distance = F.levenshtein(f"of_a.{name}", f"of_b.{name}", edits)
+        level = F.when(distance == 0, EQUAL).when(distance > 0, NEAR).when(distance < 0, DIFFERENT)
+        levels[name] = level.otherwise(UNKNOWN)
+    rarities = {
+        f"{part}_rarity": F.when(F.col(f"{part}_name") == EQUAL, -F.log(f"of_a.{part}_count")).otherwise(0)
+        for part in ("first", "last")
+    }
+    described = pairs.withColumns(levels).withColumns(rarities)
+    return described.select("a", "b", "random", "of_b.accounts", *levels, *rarities)
 
 
-def _blocks(people: DataFrame) -> DataFrame:
-    """``(user_id, block, place)``: groups of accounts with something in common, and an order within each.
+def _learn(patterns: pd.DataFrame, records: int) -> Column:
+    """The chance that a compared pair is one person, fitted to how often each pattern of levels occurs.
 
-    * Those that share a trait, sorted by the others. Whichever trait changed, another leads some block.
-    * Those that share a contact and have full names one slip apart, so that no relative can sort between them.
-    * Everyone, in random order, which pairs up strangers.
+    The person and the household each have a table of log odds against strangers, by the levels of all four traits.
     """
+    cells = tuple(patterns[name].to_numpy() for name in TRAITS)
+    counts, is_random, first_rarity, last_rarity = (
+        patterns[name].to_numpy() for name in ("count", "random", "first_rarity", "last_rarity")
+    )
 
-    def entry(block: Column, *place: str | Column) -> Column:
-        return F.struct(block.alias("block"), F.concat_ws("\t", *place).alias("place"))
+    def tabled(weights: np.ndarray) -> np.ndarray:
+        table = np.zeros((UNKNOWN + 1,) * len(TRAITS))
+        np.add.at(table, cells, weights)
+        return table
+
+    strangers = np.array([_shares(tabled(counts * is_random), trait) for trait in range(len(TRAITS))])
+    # A stranger bears a given name as often as records do: once in so many, times the count in its rarity.
+    strangers[: len(NAMES), EQUAL] = 1 / max(records, 1)
+    candidates, all_pairs = counts * ~is_random, records * (records - 1) / 2
+    first, last, phone, home = (np.isin(levels, (NEAR, EQUAL)) for levels in cells)
+    members = candidates * (phone | home) * np.array([first & last, ~first])
+    for _ in range(EM_ITERATIONS):
+        person = _log_odds(tabled(members[0]), strangers, all_pairs, is_household=False)
+        household = _log_odds(tabled(members[1]), strangers, all_pairs, is_household=True)
+        odds = np.exp([person[cells] + first_rarity + last_rarity, household[cells] + last_rarity])
+        members = candidates * odds / (1 + odds.sum(axis=0))
 
-    def sharing(trait: str, label: str, at_least: int, *also: str) -> Column:
-        return F.when(F.col(f"{trait}_count") >= at_least, F.xxhash64(F.lit(label), trait, *also))
+    cell = reduce(lambda index, name: index * (UNKNOWN + 1) + F.col(name), TRAITS, F.lit(0))
+    for_person, for_household = (F.lit(table.ravel())[cell] + F.col("last_rarity") for table in (person, household))
+    for_person += F.col("first_rarity")
+    return 1 / (1 + F.exp(-for_person) + F.exp(for_household - for_person))
 
-    by_trait = [entry(sharing(order[0], " ".join(order), 2), *order[1:]) for order in SORT_ORDERS]
-    at_random = entry(F.lit(_RANDOM_BLOCK), F.hex(F.xxhash64("user_id")))
-    by_spelling = [entry(sharing(contact, contact, 3, "form"), "full_name") for contact in CONTACTS]
-    crowded = people.filter(F.greatest(*(f"{contact}_count" for contact in CONTACTS)) >= 3)
-    spellings = with_typo_forms(crowded.withColumn("full_name", F.concat_ws(" ", *NAMES)), "full_name")
-    listings = ((people, [*by_trait, at_random]), (spellings, by_spelling))
-    return union_all(rows.select("user_id", F.inline(F.array(*entries))) for rows, entries in listings).dropna()
 
+def _log_odds(pairs: np.ndarray, strangers: np.ndarray, all_pairs: float, is_household: bool) -> np.ndarray:
+    """The table for one kind of ``pairs``. An unknown trait weighs nothing, and the two contacts are weighed together.
 
-def _compared(pairs: DataFrame, people: DataFrame) -> DataFrame:
-    """Each pair's level per trait, and ``rarity``: the log of one over how many accounts bear its equal names."""
-    for side in ("a", "b"):
-        records = people.select(F.col("user_id").alias(f"user_{side}"), F.struct("*").alias(side))
-        pairs = pairs.join(records, f"user_{side}")
-    levels = {}
-    for name, edits in TRAITS.items():
-        distance = F.levenshtein(f"a.{name}", f"b.{name}", edits)
-        level = F.when(distance == 0, EQUAL).when(distance > 0, NEAR).when(distance < 0, DIFFERENT)
-        levels[name] = level.otherwise(UNKNOWN)
-    rarity = sum(F.when(F.col(name) == EQUAL, -F.log(f"a.{name}_count")).otherwise(0) for name in NAMES)
-    # Relatives share a phone, a home and a last name. Only a like first and last name tells a person from them.
-    namesakes = _agrees("first_name") & _agrees("last_name")
-    return pairs.withColumns(levels).withColumn("rarity", rarity).filter(F.col("random") | namesakes).drop("a", "b")
-
-
-def _agrees(trait: str) -> Column:
-    return F.col(trait).isin(NEAR, EQUAL)
-
-
-def _learn(patterns: pd.DataFrame, accounts: int) -> Column:
-    """The chance that a compared pair is one person, fitted to how often each pattern of levels occurs."""
-    levels = patterns[list(TRAITS)].to_numpy()
-    counts, is_random, rarity = (patterns[name].to_numpy() for name in ("count", "random", "rarity"))
-    strangers = _level_shares(levels, counts * is_random)
-    # A stranger bears a given name as often as accounts do: once in so many, times the count in ``rarity``.
-    strangers[: len(NAMES), EQUAL] = 1 / max(accounts, 1)
-    all_pairs = accounts * (accounts - 1) / 2
-    candidates = counts * ~is_random
-    same_person = np.tile(_FIRST_GUESS, (len(TRAITS), 1))
-    matches = candidates / 2
-    for _ in range(EM_ITERATIONS):
-        prior = np.log((matches.sum() + 1) / (all_pairs + 1))
-        # One weight per trait and level; an unknown trait weighs nothing.
-        weights = np.column_stack([np.log(same_person / strangers), np.zeros(len(TRAITS))])
-        log_odds = prior + rarity + weights[np.arange(len(TRAITS)), levels].sum(axis=1)
-        matches = candidates / (1 + np.exp(-log_odds))
-        same_person = _level_shares(levels, matches)
-    evidence = sum(F.lit(row.tolist())[F.col(name)] for name, row in zip(TRAITS, weights))
-    return 1 / (1 + F.exp(-(float(prior) + F.col("rarity") + evidence)))
-
-
-def _level_shares(levels: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """Per trait, the smoothed share of each level among the pairs on which the trait is known."""
-    totals = np.array([[counts[column == level].sum() + 1 for level in range(UNKNOWN)] for column in levels.T])
-    return totals / totals.sum(axis=1, keepdims=True)
+    Relatives share a phone, a home and a last name, but their first names are as unlike as those of strangers. That is
+    what tells the household from the person, so how seldom a person takes a new first name is given, not learned.
+    """
+    ratios = (_shares(pairs, trait) / by_chance for trait, by_chance in enumerate(strangers))
+    first, last, phone, home = (np.append(np.log(ratio), 0) for ratio in ratios)
+    first[DIFFERENT] = np.log(_NEW_FIRST_NAME)
+    contacts = np.add.outer(phone, home)
+    contacts[:UNKNOWN, :UNKNOWN] = np.log(_shares(pairs, 2, 3) / np.outer(*strangers[len(NAMES) :]))
+    names = np.add.outer(np.zeros_like(first) if is_household else first, last)
+    return np.log((pairs.sum() + 1) / (all_pairs + 1)) + np.add.outer(names, contacts)
+
+
+def _shares(pairs: np.ndarray, *traits: int) -> np.ndarray:
+    """The smoothed share of each level of ``traits`` among the pairs on which they are known."""
+    totals = pairs.sum(axis=tuple(set(range(pairs.ndim)) - set(traits)))[(slice(UNKNOWN),) * len(traits)] + 1
+    return totals / totals.sum()

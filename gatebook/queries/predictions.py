@@ -55,4 +55,4 @@ def fuzzy_person_matching(spark: SparkSession, data_dir: str, min_probability: f
 
 def fuzzy_person_clusters(spark: SparkSession, data_dir: str, min_probability: float = 0.9) -> DataFrame:
     """The groups of accounts that confident fuzzy matches join into one person."""
-    return people.fuzzy_person_clusters(people.fuzzy_person_matching(users(spark, data_dir), min_probability))
+    return people.fuzzy_person_clusters(users(spark, data_dir), min_probability)

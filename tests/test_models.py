@@ -3,6 +3,7 @@
 import random
 import string
 from datetime import datetime, timedelta
+from itertools import combinations
 
 import numpy as np
 import pandas as pd
@@ -83,6 +84,20 @@ def test_a_stored_failure_model_scores_another_log(spark, sample_dir, odd_dir, o
     assert values(scores.filter("failure_score BETWEEN 0 AND 1"), "log_id") == values(odd_table("login_logs"), "log_id")
 
 
+def test_scores_from_stored_totals_equal_those_from_the_whole_log(spark, odd_dir, odd_table, tmp_path, monkeypatch):
+    warehouse, model, totals = Warehouse(spark, odd_dir), str(tmp_path / "model"), str(tmp_path / "totals")
+    scoring.train_failure_model(warehouse, model, NEW_YEAR)
+    examples = failures.failure_examples(odd_table("login_logs"), odd_table("users"))
+    expected = failures.score_failures(examples.filter(F.col("attempted_at") >= time_literal(minutes(0))), model)
+    scoring.score_attempts(warehouse, model, str(tmp_path / "first"), NEW_YEAR, totals)
+
+    starts, read = [], warehouse.login_logs
+    monkeypatch.setattr(warehouse, "login_logs", lambda start, end=None: starts.append(start) or read(start, end))
+    scores = scoring.score_attempts(warehouse, model, str(tmp_path / "second"), minutes(0), totals)
+    assert values(scores) == values(expected) != []
+    assert min(starts) == NEW_YEAR
+
+
 def test_an_accounts_own_lock_does_not_change_its_risk(odd_table):
     users, logs = odd_table("users"), odd_table("login_logs")
     own = F.col("user_id") == 3
@@ -158,6 +173,20 @@ def test_a_login_that_breaks_a_habit_scores_highest_on_it(spark):
     assert highest("anomaly_score", 3) == {100, 101, 102}
 
 
+def test_the_forecast_learns_from_weeks_long_past(spark):
+    logs = table(spark, "login_logs", [attempt(1, -30 * 7 * DAY_MINUTES, True), attempt(2, -5, True)])
+    # After the empty weeks, one login lifts the level to a half, and adds 0.7 of a trend of 0.2.
+    next_week = forecast.login_volume_forecast(logs, datetime(2024, 1, 11), 168)
+    assert sum(values(next_week, "forecast")) == pytest.approx(0.64, abs=0.001)
+
+
+def test_a_new_address_surprises_more_than_a_rare_one_on_a_busy_account(spark):
+    rows = [attempt(n, n, True, ip_address={9: "rare", 5000: "rare", 5001: "new"}.get(n, "usual")) for n in range(5002)]
+    scores = anomalies.login_anomaly_scores(table(spark, "login_logs", rows), table(spark, "users", [user(1)]))
+    (_, rare), (_, new) = values(scores.filter("log_id >= 5000"), "log_id", "address_surprise")
+    assert new == pytest.approx(rare + 1, abs=0.01)
+
+
 def test_anomaly_scores_are_finite_on_odd_rows(odd_table):
     logs = odd_table("login_logs")
     scores = anomalies.login_anomaly_scores(logs, odd_table("users")).filter("anomaly_score BETWEEN 0 AND 30")
@@ -190,4 +219,25 @@ def test_fuzzy_matching_finds_planted_people_and_spares_relatives_and_namesakes(
     matches = people.fuzzy_person_matching(users)
     found, planted = set(values(matches, "user_a", "user_b")), {(n, n + 1500) for n in range(150)}
     assert len(found & planted) >= 0.95 * max(len(planted), len(found))
-    assert set(values(people.fuzzy_person_clusters(matches), "user_id")) == {n for pair in found for n in pair}
+    assert set(values(people.fuzzy_person_clusters(users, 0.5), "user_id")) == {n for pair in found for n in pair}
+
+
+def test_every_pair_of_a_person_is_found_and_a_shared_phone_is_not_paired_up(spark, monkeypatch):
+    rng = random.Random(6)
+
+    def word(alphabet: str = string.ascii_lowercase) -> str:
+        return "".join(rng.choices(alphabet, k=8))
+
+    phones = [word(string.digits) if n % 3 else "5550100" for n in range(3000)]
+    crowd = [dict(first_name=word(), last_name=word(), address=word(), phone_number=phone) for phone in phones]
+    moved = [{**one, "address": word(), "last_name": one["last_name"][n % 2 :]} for n, one in enumerate(crowd[1:60])]
+    name = crowd[0]["first_name"]
+    aliases = [{**crowd[0], "first_name": spelling} for spelling in (name, name[1:], name + "x", name[:-1])]
+    users = table(spark, "users", [user(n, **row) for n, row in enumerate(crowd + aliases + moved)])
+    compared, compare = [], people._compared
+    monkeypatch.setattr(people, "_compared", lambda pairs, rest: compared.append(pairs.count()) or compare(pairs, rest))
+
+    own = [0, 3000, 3001, 3002, 3003]
+    assert set(combinations(own, 2)) <= set(values(people.fuzzy_person_matching(users), "user_a", "user_b"))
+    assert values(people.fuzzy_person_clusters(users).filter("cluster_id = 0"), "user_id") == own
+    assert max(compared) < 2 * len(crowd)
