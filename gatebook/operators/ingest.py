@@ -1,16 +1,18 @@
 """Deciding which rows of a raw batch enter a stored table, and under which ids."""
 
 from datetime import datetime
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gatebook.functions.text import text_key
 from gatebook.functions.times import time_literal
 from gatebook.operators.conform import TYPE_ERRORS, assign_identity, coerce_types, conform
 from gatebook.operators.constraints import REASONS, is_valid, not_null_rule, row_rules, type_rules, with_reasons
-from gatebook.plans.joins import lookup, with_match, within_key_range
-from gatebook.plans.scratch import materialize
+from gatebook.plans.frames import union_all
+from gatebook.plans.joins import lookup, within_key_range
+from gatebook.plans.scratch import ScratchTable, materialize
 from gatebook.schema import LOGIN_LOGS, ROW_REF, TableSpec
 
 
@@ -62,21 +64,48 @@ def _check_alone(rows: DataFrame, spec: TableSpec, parent: DataFrame | None) ->
 
 
 def _check_keys(rows: DataFrame, existing: DataFrame, spec: TableSpec) -> DataFrame:
+    """Reject the valid rows whose key a stored or an earlier accepted row holds. A rejected row holds no key."""
+    keys = {}
     if spec.identity in rows.columns:
         nearby = within_key_range(existing, rows.filter(is_valid()), spec.identity)
-        rows = _reject_repeats(rows, nearby, F.col(spec.identity), f"primary_key:{spec.identity}")
+        keys[f"primary_key:{spec.identity}"] = (F.col(spec.identity), nearby)
     if spec.unique:
-        rows = _reject_repeats(rows, existing, text_key(spec.unique), f"unique:{spec.unique}")
-    return rows
-
-
-def _reject_repeats(rows: DataFrame, existing: DataFrame, key: Column, reason: str) -> DataFrame:
-    """A stored row keeps its key; a free key goes to the first valid row that asks for it."""
-    claims = rows.filter(is_valid()).groupBy(key.alias("key")).agg(F.min(ROW_REF).alias(ROW_REF))
-    granted = claims.join(existing.select(key.alias("key")), "key", "left_anti")
-    refused = is_valid() & ~F.col("_granted")
-    marked = with_match(rows, granted, ROW_REF, "_granted")
-    return marked.withColumn(REASONS, F.when(refused, reason).otherwise(F.col(REASONS))).drop("_granted")
+        keys[f"unique:{spec.unique}"] = (text_key(spec.unique), existing)
+    if not keys:
+        return rows
+    claims = free = rows.filter(is_valid()).select(ROW_REF, *(key.alias(name) for name, (key, _) in keys.items()))
+    stored = {name: table.select(key.alias(name)) for name, (key, table) in keys.items()}
+    for name, taken in stored.items():
+        free = free.join(taken, name, "left_anti")
+    accepted = _first_come(free, list(keys))
+
+    first, last = list(keys)[0], list(keys)[-1]
+    refused, reason = claims.join(accepted.select(ROW_REF), ROW_REF, "left_anti"), F.lit(last)
+    if first != last:
+        holders = union_all([stored[first].distinct(), accepted]).select(first, F.struct(ROW_REF).alias("_holder"))
+        refused = lookup(refused, holders, first)
+        # A stored holder has no ``row_ref``, which inside a struct compares as earlier than any.
+        reason = F.when(F.col("_holder") < F.struct(ROW_REF), first).otherwise(last)
+    marked = rows.join(refused.select(ROW_REF, reason.alias("_refusal")), ROW_REF, "left")
+    return marked.withColumn(REASONS, F.coalesce("_refusal", REASONS)).select(rows.columns)
+
+
+def _first_come(claims: DataFrame, keys: list[str]) -> DataFrame:
+    """The claims that inserting one row at a time, in ``row_ref`` order, would accept.
+
+    A claim that is the first for each of its keys is accepted, and puts out its rivals. That may make others first.
+    """
+    if len(keys) == 1:
+        return claims.groupBy(keys).agg(F.min(ROW_REF).alias(ROW_REF))
+    undecided, accepted = ScratchTable(claims), []
+    while not accepted or not undecided.rows.isEmpty():
+        firsts = (undecided.rows.groupBy(key).agg(F.min(ROW_REF).alias(ROW_REF)) for key in keys)
+        accepted.append(materialize(reduce(lambda left, right: left.join(right, ROW_REF), firsts)))
+        remaining = undecided.rows
+        for key in keys:
+            remaining = remaining.join(accepted[-1].select(key), key, "left_anti")
+        undecided.replace(remaining)
+    return union_all(accepted)
 
 
 def decide_export_lines(lines: DataFrame, logs: DataFrame, users: DataFrame) -> DataFrame:

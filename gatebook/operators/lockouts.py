@@ -29,7 +29,8 @@ def detect_lockouts(
 
 
 def _failures_in_windows(logs: DataFrame, keys: Sequence[str], windows: Mapping[str, timedelta]) -> DataFrame:
-    failures = logs.filter(failed()).select(*keys, "log_id", "attempted_at")
+    """The log is read once. Sampling and counting work on a narrow copy of its failures."""
+    failures = materialize(logs.filter(failed()).select(*keys, "log_id", "attempted_at"))
     widths = {name: micros(window) for name, window in windows.items()}
     return count_in_windows(failures, epoch_micros("attempted_at"), keys, widths)
 
@@ -75,9 +76,8 @@ def distributed_guessing(logs: DataFrame, min_addresses: int, window: timedelta)
     A failure stands for its address until the window ends or the same address fails again. An address then
     has one failure standing at a time, so counting those gives the exact number of addresses.
     """
-    failures = logs.filter(failed()).select(
-        "log_id", "user_id", "attempted_at", "ip_address", epoch_micros("attempted_at").alias("start")
-    )
+    narrow = materialize(logs.filter(failed()).select("log_id", "user_id", "attempted_at", "ip_address"))
+    failures = narrow.withColumn("start", epoch_micros("attempted_at"))
     repeats = scan(failures, ["user_id", "ip_address"], LOG_ORDER, again=following(F.col("start")))
     end = F.col("start") + micros(window) + 1
     ends = {"failures_in_window": end, "distinct_ips": F.least(end, "again")}

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from gatebook.functions.states import LOG_ORDER, failed, outcome_counts, succeeded, summed_counts
 from gatebook.functions.text import text_key
-from gatebook.functions.times import duration_text
+from gatebook.functions.times import duration_text, epoch_micros
 from gatebook.plans.frames import union_all
 from gatebook.plans.joins import lookup
 from gatebook.plans.ordered import previous, running_count, scan
@@ -85,11 +85,17 @@ def running_ip_totals(logs: DataFrame) -> DataFrame:
 def recent_attempts(logs: DataFrame, n: int) -> DataFrame:
     """Each account's last ``n`` attempts, with ``recency`` 1 for the latest.
 
-    Spark keeps only ``n`` rows per account in each task before it shuffles, so a busy account is no hazard.
-    That holds for ``n`` up to ``spark.sql.optimizer.windowGroupLimitThreshold``, 1000 by default.
+    Spark keeps only ``n`` rows per account in each task before it shuffles, so a busy account is no hazard. It does
+    not for a very large ``n``, and the account's rows are then numbered in slices.
     """
-    latest_first = Window.partitionBy("user_id").orderBy(*(F.desc(name) for name in LOG_ORDER))
-    return logs.withColumn("recency", F.row_number().over(latest_first)).filter(F.col("recency") <= n)
+    if n <= int(logs.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        latest_first = Window.partitionBy("user_id").orderBy(*(F.desc(name) for name in LOG_ORDER))
+        ranked = logs.withColumn("recency", F.row_number().over(latest_first))
+    else:
+        backwards = {"_age": -epoch_micros("attempted_at"), "_id": F.bitwise_not("log_id")}
+        counted = scan(logs.withColumns(backwards), ["user_id"], list(backwards), recency=running_count())
+        ranked = counted.filter(F.col("recency") <= n).select(*logs.columns, F.col("recency").cast("int"))
+    return ranked.filter(F.col("recency") <= n)
 
 
 def failure_streaks(logs: DataFrame, min_length: int) -> DataFrame:

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gatebook.functions.states import LOG_ORDER, failed, flag, outcome_counts, succeeded, summed_counts
-from gatebook.functions.text import joined_labels, text_key
+from gatebook.functions.text import joined_labels, parse_text, text_key
 from gatebook.functions.times import in_period, time_literal, week_of
 from gatebook.plans.joins import lookup, with_match
 from gatebook.plans.scratch import materialize
-from gatebook.schema import ADMIN_ROLE
+from gatebook.schema import ADMIN_ROLE, Kind
 
 
 def attempts_outside_validity(users: DataFrame, logs: DataFrame) -> DataFrame:
@@ -69,14 +69,14 @@ def admin_access_review(users: DataFrame, logs: DataFrame, role: str = ADMIN_ROL
 def logins_despite_state(users: DataFrame, logs: DataFrame) -> DataFrame:
     """The accounts that got in although they were ``locked``, ``inactive`` or ``unverified``, and how often.
 
-    Only successes after ``updated_at`` count, because the state may have been another before. Each row is a
-    check that the front end failed to make.
+    Only successes after ``updated_at`` count, because the state may have been another before; a missing time is
+    older than any. Each row is a check that the front end failed to make.
     """
     states = {"locked": flag("is_locked_out"), "inactive": ~flag("is_active"), "unverified": ~flag("is_verified")}
     barred = users.select("user_id", "updated_at", joined_labels(states).alias("states")).filter(F.col("states") != "")
     return (
         lookup(logs.filter(succeeded()), barred, "user_id", "inner")
-        .filter(F.col("attempted_at") > F.col("updated_at"))
+        .filter(F.col("updated_at").isNull() | (F.col("attempted_at") > F.col("updated_at")))
         .groupBy("user_id", "states")
         .agg(F.count("*").alias("successes"), F.max("attempted_at").alias("last_success_at"))
     )
@@ -104,17 +104,21 @@ def token_submission_outcomes(users: DataFrame, submissions: DataFrame) -> DataF
     """Per week, the uses of verification links by how they stand against the tokens now stored.
 
     Many ``too_late`` uses call for a longer lifetime. An ``other_account`` use is a leaked or shared link.
+    Verifying spends the token, so a well-formed one of a verified account that holds none is ``already_verified``.
     """
-    holders = users.select("user_id", text_key("verification_token").alias("held"), "verification_token_expiry")
+    held = text_key("verification_token").alias("held")
+    holders = users.select("user_id", "is_verified", held, "verification_token_expiry")
     uses = submissions.withColumn("token", text_key("token"))
     uses = lookup(uses, holders.withColumn("known", F.lit(True)), "user_id")
     own = F.col("token") == F.col("held")
+    spent = flag("is_verified") & F.col("held").isNull() & parse_text("token", Kind.TOKEN).isNotNull()
     outcome = (
         F.when(F.col("user_id").isNull() | F.col("token").isNull() | F.col("submitted_at").isNull(), "incomplete")
         .when(~flag("known"), "unknown_account")
         .when(own & (F.col("submitted_at") < F.col("verification_token_expiry")), "in_time")
         .when(own, "too_late")
         .when(F.col("is_held"), "other_account")
+        .when(spent, "already_verified")
         .otherwise("unknown_token")
     )
     return (

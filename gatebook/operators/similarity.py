@@ -1,11 +1,13 @@
 """Addresses that work through nearly the same list of accounts, found exactly and without comparing all pairs."""
 
 from fractions import Fraction
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gatebook.functions.states import failed
+from gatebook.plans.frames import union_all
 from gatebook.plans.joins import join_groups, lookup, with_count
 from gatebook.plans.ordered import running_count, scan
 from gatebook.plans.scratch import materialize
@@ -59,31 +61,55 @@ def _candidate_lists(entries: DataFrame, threshold: Fraction) -> DataFrame:
     while enough of both is left to make up the overlap (Xiao et al., "Efficient Similarity Joins for Near
     Duplicate Detection", 2008). Popular accounts sort last and are therefore not joined on.
     """
-
-    def at_least(part: Column, whole: Column, share: Fraction) -> Column:
-        return part * share.denominator >= whole * share.numerator
-
     overlap_share = threshold / (1 + threshold)
-    ranked = scan(entries, ["list"], ["popularity", "user_id"], rank=running_count())
-    rest = (F.col("size") - F.col("rank") + 1).alias("rest")
-    early = materialize(
-        ranked.filter(F.col("popularity") > 1)
-        .select("user_id", "popularity", "list", "size", rest)
-        .filter(at_least(F.col("rest"), F.col("size"), threshold))
-    )
-    smaller = early.filter(at_least(F.col("rest"), F.col("size"), 2 * overlap_share))
-    side_a = smaller.withColumnsRenamed({"list": "list_a", "size": "size_a", "rest": "rest_a"})
-    side_b = early.withColumnsRenamed({"list": "list_b", "size": "size_b", "rest": "rest_b"})
+    meetings = _meetings(entries, threshold).select("meeting", "crowd", "list", "size", "most")
+    smaller = meetings.filter(_at_least(F.col("most"), F.col("size"), 2 * overlap_share))
+    side_a = smaller.withColumnsRenamed({"list": "list_a", "size": "size_a", "most": "most_a"})
+    side_b = meetings.withColumnsRenamed({"list": "list_b", "size": "size_b", "most": "most_b"})
     size_a, size_b = F.col("size_a"), F.col("size_b")
     return (
-        join_groups(side_a, side_b, "user_id", size="popularity")
+        join_groups(side_a, side_b, "meeting", size="crowd")
         .filter((size_a < size_b) | ((size_a == size_b) & (F.col("list_a") < F.col("list_b"))))
-        .filter(at_least(F.least("rest_a", "rest_b"), size_a + size_b, overlap_share))
+        .filter(_at_least(F.least("most_a", "most_b"), size_a + size_b, overlap_share))
         .select("list_a", "size_a", "list_b", "size_b")
         .distinct()
     )
 
 
+def _meetings(entries: DataFrame, threshold: Fraction) -> DataFrame:
+    """Each list at each ``meeting``: a hash of the first accounts that it could share with another, in their order.
+
+    ``most`` is the greatest overlap that can start so, and ``crowd`` the number of lists there. A meeting starts as one
+    account. Where very many lists draw on one pool of accounts, as in a botnet, pairing its crowd would be quadratic.
+    It is then split by the next shared account, again and again while that is cheaper. No pair is lost, since every
+    pair in it has to share that many.
+    """
+    ranked = scan(entries, ["list"], ["popularity", "user_id"], rank=running_count())
+    ranked = materialize(ranked.filter(F.col("popularity") > 1).select("list", "size", "rank", "user_id"))
+    size, rank = F.col("size"), F.col("rank")
+    spare = F.floor(size * (threshold.denominator - threshold.numerator) / threshold.denominator)
+    attending = ranked.filter(rank <= spare + 1).select(F.xxhash64("user_id").alias("meeting"), "list", size, rank)
+    settled = []
+    for shared in count(1):
+        must_share_more = ~_at_least(F.lit(shared), F.min(size), 2 * threshold / (1 + threshold))
+        pairs, rows_if_split = F.pow(F.count("*"), 2) / 2, F.sum(spare + shared + 1 - rank)
+        crowds = attending.groupBy("meeting").agg(
+            F.count("*").alias("crowd"), (must_share_more & (pairs > rows_if_split)).alias("split")
+        )
+        judged = materialize(lookup(attending, crowds.filter(F.col("crowd") > 1), "meeting", "inner"))
+        settled.append(judged.filter(~F.col("split")).withColumn("most", size - rank + shared))
+        if judged.filter("split").isEmpty():
+            return union_all(settled)
+        later = judged.filter("split").withColumn("rank", F.explode(F.sequence(rank + 1, spare + shared + 1)))
+        attending = later.join(ranked.drop("size"), ["list", "rank"]).select(
+            F.xxhash64("meeting", "user_id").alias("meeting"), "list", size, rank
+        )
+
+
+def _at_least(part: Column, whole: Column, share: Fraction) -> Column:
+    return part.cast("long") * share.denominator >= whole * share.numerator
+
+
 def _with_shared_users(candidates: DataFrame, entries: DataFrame) -> DataFrame:
     """Count each pair's overlap by intersecting arrays, which is far cheaper than a joined row per account.
 

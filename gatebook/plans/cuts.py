@@ -9,7 +9,7 @@ from itertools import groupby
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-MAX_SLICES = 8192
+MAX_SLICES = 65_536
 SLICES_PER_PARTITION = 4
 SAMPLES_PER_SLICE = 16
 

@@ -5,8 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gatebook.plans.joins import lookup, with_count
-from gatebook.plans.scratch import ScratchTable
+from gatebook.plans.frames import union_all
+from gatebook.plans.joins import lookup
+from gatebook.plans.scratch import ScratchTable, materialize
 
 
 def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
@@ -59,18 +60,20 @@ def components_by_shared_key(members: DataFrame, node: str, keys: Sequence[str])
 def bipartite_core(edges: DataFrame, left: str, right: str, degree: int) -> DataFrame:
     """The largest set of the distinct ``edges`` in which every node keeps at least ``degree`` of them.
 
-    Adds ``left_degree`` and ``right_degree``. Nodes below the degree are peeled until none is left. They are
-    written out first, so that Spark knows when they are few and removes them without shuffling the edges.
+    Adds ``left_degree`` and ``right_degree``. Nodes below the degree are peeled until none is left. The edges are
+    stored once. A step looks up only those of the nodes just peeled, and takes them off a table of degrees.
     """
-
-    def weak_nodes(remaining: DataFrame) -> DataFrame:
-        degrees = remaining.groupingSets([[left], [right]], left, right).count()
-        return degrees.filter(F.col("count") < degree)
-
-    core = ScratchTable(edges.select(left, right))
-    weak = ScratchTable(weak_nodes(core.rows))
-    while weak.rows.count():
-        peeled = lookup(core.rows, weak.rows.select(left), left, "left_anti")
-        core.replace(lookup(peeled, weak.rows.select(right), right, "left_anti"))
-        weak.replace(weak_nodes(core.rows))
-    return with_count(with_count(core.rows, left, "left_degree"), right, "right_degree", among=core.rows)
+    stored, is_weak = materialize(edges.select(left, right)), F.col("count") < degree
+    nodes = ScratchTable(stored.groupingSets([[left], [right]], left, right).count())
+    while not nodes.rows.filter(is_weak).isEmpty():
+        # Written out, so that Spark knows when they are few and finds their edges without a shuffle.
+        weak = ScratchTable(nodes.rows.filter(is_weak))
+        losses = (
+            lookup(stored, weak.rows.select(own), own, "left_semi").select(other, F.lit(-1).alias("count"))
+            for own, other in ((left, right), (right, left))
+        )
+        counted = union_all([nodes.rows.filter(~is_weak), *losses]).groupBy(left, right)
+        nodes.replace(counted.agg(F.sum("count").alias("count")).filter(F.col("count") > 0))
+        weak.drop()
+    with_left = lookup(stored, nodes.rows.select(left, F.col("count").alias("left_degree")), left, "inner")
+    return lookup(with_left, nodes.rows.select(right, F.col("count").alias("right_degree")), right, "inner")

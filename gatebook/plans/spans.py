@@ -38,7 +38,8 @@ def count_in_windows(rows: DataFrame, at: Column, keys: Sequence[str], widths: M
     """
     ends = {name: F.col("start") + width + 1 for name, width in widths.items()}
     events = _events(rows, at, rows.withColumn("start", at).withColumns(ends), list(widths))
-    cuts = Cuts(events, keys, [_POSITION])
+    positions = F.explode(F.array(at, at - 1, *(at + width for width in widths.values())))
+    cuts = Cuts(rows.withColumn(_POSITION, positions), keys, [_POSITION])
     busy = _sweep(events.filter(cuts.is_busy), cuts, list(widths))
     by_key = Window.partitionBy(*keys).orderBy(_POSITION)
 

@@ -3,5 +3,5 @@ SELECT user_id,
                  if(is_verified, NULL, 'unverified')) AS states,
        count(*) AS successes, max(attempted_at) AS last_success_at
 FROM users JOIN login_logs USING (user_id)
-WHERE is_success AND attempted_at > updated_at AND states <> ''
+WHERE is_success AND (attempted_at > updated_at OR updated_at IS NULL) AND states <> ''
 GROUP BY ALL

@@ -5,6 +5,9 @@ WITH decided AS (
         WHEN lower(trim(s.token, ' ')) = lower(trim(u.verification_token, ' '))
             THEN if(s.submitted_at < u.verification_token_expiry, 'in_time', 'too_late')
         WHEN lower(trim(s.token, ' ')) IN (SELECT lower(trim(verification_token, ' ')) FROM users) THEN 'other_account'
+        WHEN u.is_verified AND u.verification_token IS NULL
+         AND regexp_full_match(trim(s.token, ' '), '[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}')
+            THEN 'already_verified'
         ELSE 'unknown_token' END AS outcome
     FROM token_submissions s LEFT JOIN users u ON u.user_id = s.user_id
 )

@@ -1,4 +1,4 @@
-WITH checked AS (
+WITH RECURSIVE checked AS (
     SELECT *, lower(trim(email, ' ')) AS email_key, concat_ws(',',
         CASE WHEN role NOT IN ('A', 'C') THEN 'domain:role' END,
         CASE WHEN length(address) > 255 THEN 'length:address' END,
@@ -23,20 +23,26 @@ WITH checked AS (
                                         '[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}')
              THEN 'type:verification_token' END) AS broken
     FROM user_imports
-), keyed AS (
+), contests AS (
+    SELECT row_ref, user_id, email_key, false AS won FROM checked
+    WHERE broken = '' AND user_id NOT IN (SELECT user_id FROM users)
+      AND email_key NOT IN (SELECT lower(trim(email, ' ')) FROM users)
+    UNION ALL
+    SELECT * FROM (
+        SELECT row_ref, user_id, email_key,
+               row_ref = least(min(row_ref) OVER (PARTITION BY user_id),
+                               min(row_ref) OVER (PARTITION BY email_key)) AS wins
+        FROM contests WHERE NOT won)
+    QUALIFY wins OR NOT (bool_or(wins) OVER (PARTITION BY user_id) OR bool_or(wins) OVER (PARTITION BY email_key))
+), decided AS (
     SELECT *, CASE
         WHEN broken <> '' THEN broken
+        WHEN row_ref IN (SELECT row_ref FROM contests WHERE won) THEN ''
         WHEN user_id IN (SELECT user_id FROM users)
-          OR row_number() OVER (PARTITION BY user_id, broken ORDER BY row_ref) > 1 THEN 'primary_key:user_id'
-        ELSE '' END AS so_far
+          OR user_id IN (SELECT user_id FROM contests c WHERE won AND c.row_ref < checked.row_ref)
+            THEN 'primary_key:user_id'
+        ELSE 'unique:email' END AS reasons
     FROM checked
-), decided AS (
-    SELECT *, CASE
-        WHEN so_far <> '' THEN so_far
-        WHEN email_key IN (SELECT lower(trim(email, ' ')) FROM users)
-          OR row_number() OVER (PARTITION BY email_key, so_far ORDER BY row_ref) > 1 THEN 'unique:email'
-        ELSE '' END AS reasons
-    FROM keyed
 )
 SELECT row_ref, if(reasons = '', 'accepted', 'rejected') AS outcome, reasons, user_id, email,
        created_at + INTERVAL 6 MONTH AS valid_to
