@@ -16,28 +16,35 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from gatebook import queries
-from gatebook.jobs import accounts, exports, logs, scoring, summaries
+from gatebook.jobs import accounts, compaction, erasure, exports, logs, scoring, summaries
 from gatebook.plans.scratch import scratch_scope
 from gatebook.schema import INPUT_SCHEMAS, LOGIN_LOGS
 from gatebook.session import build_session
 from gatebook.sources.warehouse import Warehouse
-from gatebook.streaming import activity, alerts, upserts
+from gatebook.streaming import activity, alerts, ingest, upserts
 from gatebook.streaming.runner import Destination, read_stream
 
 JOBS = (
     accounts.load_accounts,
     accounts.upsert_accounts,
     accounts.apply_changes,
+    accounts.change_credentials,
+    accounts.merge_duplicate_accounts,
     accounts.issue_tokens,
     accounts.verify_accounts,
     accounts.apply_lockouts,
+    accounts.unlock_accounts,
+    accounts.relock_accounts,
     accounts.nightly_account_maintenance,
     accounts.delete_accounts,
     accounts.purge_and_erase,
+    erasure.complete_erasure,
     logs.record_login_attempts,
     logs.import_log_export,
     logs.merge_feed_into_log,
     logs.compact_log,
+    compaction.compact_login_log,
+    compaction.compact_stream_tables,
     summaries.update_daily_summary,
     summaries.update_daily_sketches,
     summaries.store_email_filter,
@@ -49,7 +56,8 @@ JOBS = (
 )
 
 STREAMS = (
-    upserts.stream_ingest_logins,
+    ingest.stream_ingest_logins,
+    ingest.stream_renumber_logins,
     upserts.stream_contact_upserts,
     upserts.stream_account_login_state,
     activity.stream_login_counts,

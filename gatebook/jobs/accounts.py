@@ -9,11 +9,14 @@ from gatebook.functions.keyed import random_tokens
 from gatebook.functions.times import in_period
 from gatebook.operators import contacts, lifecycle
 from gatebook.operators.constraints import REASONS, check_keyed_rows, is_valid
+from gatebook.operators.credentials import changed_credentials, decide_credential_changes
 from gatebook.operators.deletion import deletion_outcomes, purge_outcomes
 from gatebook.operators.ingest import decide_batch
 from gatebook.operators.lockouts import detect_lockouts
+from gatebook.operators.matching import duplicate_account_clusters, merged_accounts
 from gatebook.operators.merging import winning_imports
-from gatebook.plans.joins import replace_rows, update_rows
+from gatebook.plans.joins import lookup, replace_rows, update_rows
+from gatebook.plans.scratch import materialize
 from gatebook.schema import ROW_REF, USERS
 from gatebook.sources.files import read_input
 from gatebook.sources.warehouse import Warehouse
@@ -58,6 +61,39 @@ def apply_changes(warehouse: Warehouse, run_name: str, changes_path: str) -> Dat
         return run.publish_users(contacts.apply_changes(warehouse.users(), changes))
 
 
+def change_credentials(warehouse: Warehouse, run_name: str, imports_path: str) -> DataFrame:
+    """Apply the newer emails and passwords of imported accounts, and return the snapshot with what ``changed``.
+
+    The run's ``refused`` record lists the other requests with their reasons, and shows no hash or salt.
+    """
+    imports = read_input(warehouse.spark, "user_imports", imports_path)
+    with warehouse.run("change_credentials", run_name) as run:
+        users = warehouse.users()
+        decisions = run.record("decisions", lambda: decide_credential_changes(users, imports))
+        run.record("refused", lambda: decisions.filter(~is_valid()))
+        changed = materialize(changed_credentials(users, imports, decisions))
+        labels = run.record("changes", lambda: changed.select("user_id", "changed"))
+        snapshot = run.publish_users(replace_rows(users, changed, "user_id"))
+    return snapshot.join(labels, "user_id", "left").fillna({"changed": ""})
+
+
+def merge_duplicate_accounts(warehouse: Warehouse, run_name: str) -> DataFrame:
+    """Merge each person's accounts into the first, and return the ``merges``: each removed id with its ``survivor_id``.
+
+    The log, with the moved attempts, is published before the accounts, so a stop in between leaves no attempt without
+    its account. Removed ids are not used again.
+    """
+    with warehouse.run("merge_duplicate_accounts", run_name) as run:
+        users = warehouse.users()
+        clusters = run.record("clusters", lambda: duplicate_account_clusters(users))
+        removed = clusters.filter(F.col("user_id") != F.col("cluster_id"))
+        merges = run.record("merges", lambda: removed.select("user_id", F.col("cluster_id").alias("survivor_id")))
+        moved = lookup(warehouse.login_logs(), merges, "user_id")
+        run.publish_logs(moved.withColumn("user_id", F.coalesce("survivor_id", "user_id")))
+        run.publish_users(merged_accounts(users, clusters))
+    return merges
+
+
 def issue_tokens(
     warehouse: Warehouse, run_name: str, as_of: datetime, ttl: timedelta, token: Column | None = None
 ) -> DataFrame:
@@ -94,6 +130,30 @@ def apply_lockouts(
         return run.publish_users(lifecycle.apply_lockouts(warehouse.users(), lockouts, as_of))
 
 
+def unlock_accounts(warehouse: Warehouse, run_name: str, as_of: datetime, quiet: timedelta) -> DataFrame:
+    """Unlock the accounts that have had no failure for ``quiet``, and return the new snapshot.
+
+    Each release is published with the snapshot. From then on, only later failures can lock the account, in any job.
+    """
+    with warehouse.run("unlock_accounts", run_name) as run:
+        users, recent = warehouse.users(), warehouse.login_logs(start=as_of - quiet)
+        released = run.record("releases", lambda: lifecycle.due_for_release(users, recent, quiet, as_of))
+        unlocked = released.withColumns({"is_locked_out": F.lit(False), "updated_at": F.col("released_at")})
+        return run.publish_users(update_rows(users, unlocked, "user_id"), releases=warehouse.releases().union(released))
+
+
+def relock_accounts(
+    warehouse: Warehouse, run_name: str, as_of: datetime, threshold: int, window: timedelta
+) -> DataFrame:
+    """Like :func:`apply_lockouts`, but only for released accounts. It reads no day before the first release."""
+    with warehouse.run("relock_accounts", run_name) as run:
+        releases = warehouse.releases()
+        first = releases.agg(F.min("released_at")).toArrow()[0][0].as_py()
+        logs = lifecycle.since_release(warehouse.login_logs(start=first or as_of), releases)
+        lockouts = detect_lockouts(logs.dropna(subset="released_at"), threshold, window)
+        return run.publish_users(lifecycle.apply_lockouts(warehouse.users(), lockouts, as_of))
+
+
 def nightly_account_maintenance(
     warehouse: Warehouse,
     run_name: str,
@@ -152,7 +212,8 @@ def purge_and_erase(warehouse: Warehouse, run_name: str, requests_path: str, cut
 
 def _lockouts(warehouse: Warehouse, threshold: int, window: timedelta, since: datetime | None) -> DataFrame:
     logs = warehouse.login_logs(start=None if since is None else since - window)
-    return detect_lockouts(logs, threshold, window).filter(in_period("attempted_at", since, None))
+    counted = lifecycle.since_release(logs, warehouse.releases())
+    return detect_lockouts(counted, threshold, window).filter(in_period("attempted_at", since, None))
 
 
 def _without_deleted(users: DataFrame, decisions: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gatebook.functions.states import flag, has_live_token, is_expired
+from gatebook.functions.states import failed, flag, has_live_token, is_expired
 from gatebook.functions.text import joined_labels, text_key
 from gatebook.functions.times import time_literal
 from gatebook.plans.joins import lookup
@@ -93,6 +93,20 @@ def apply_lockouts(users: DataFrame, lockouts: DataFrame, as_of: datetime) -> Da
     return _lockout().apply(_with_trigger(users, lockouts, as_of), time_literal(as_of)).select(users.columns)
 
 
+def due_for_release(users: DataFrame, logs: DataFrame, quiet: timedelta, as_of: datetime) -> DataFrame:
+    """``(user_id, released_at)`` of the locked accounts without a failure from ``as_of - quiet`` to ``as_of``."""
+    recent = F.col("attempted_at").between(time_literal(as_of - quiet), time_literal(as_of))
+    tried = logs.filter(failed() & recent).select("user_id").distinct()
+    locked = users.filter("is_locked_out").select("user_id", time_literal(as_of).alias("released_at"))
+    return locked.join(tried, "user_id", "left_anti")
+
+
+def since_release(logs: DataFrame, releases: DataFrame) -> DataFrame:
+    """The attempts after their account's latest release, with its time as ``released_at``; null if it had none."""
+    latest = releases.groupBy("user_id").agg(F.max("released_at").alias("released_at"))
+    return lookup(logs, latest, "user_id").filter(~(F.col("attempted_at") <= F.col("released_at")).eqNullSafe(True))
+
+
 def maintain_accounts(
     users: DataFrame, submissions: DataFrame, lockouts: DataFrame, as_of: datetime
 ) -> DataFrame:

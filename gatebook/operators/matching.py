@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from gatebook.functions.text import phone_key, text_key
 from gatebook.plans.graphs import components_by_shared_key
-from gatebook.plans.joins import lookup, with_count
+from gatebook.plans.joins import lookup, update_rows, with_count
+from gatebook.schema import CONTACT_COLUMNS
 
 
 def mistyped_email_matches(attempts: DataFrame, users: DataFrame) -> DataFrame:
@@ -56,6 +57,25 @@ def duplicate_account_clusters(users: DataFrame) -> DataFrame:
     return with_cluster_sizes(components_by_shared_key(contacts, "user_id", contacts.columns[1:]))
 
 
+def merged_accounts(users: DataFrame, clusters: DataFrame) -> DataFrame:
+    """``users`` with only the first account of each of the ``clusters`` left, and that with the newest contact details.
+
+    The phone number comes from the last updated member that has one, and the whole address from the last that has an
+    address; a missing time is the oldest, and ties go to the higher id. All else stays the survivor's own.
+    """
+
+    def newest(*names: str) -> Column:
+        own = F.col("user_id") == F.col("cluster_id")
+        rank = F.when(F.col(names[0]).isNotNull(), F.struct("updated_at", "user_id"))
+        return F.max_by(F.struct(*names), F.struct(rank, own))
+
+    contacts = users.join(clusters, "user_id").groupBy("cluster_id").agg(
+        newest(*CONTACT_COLUMNS[:1]).alias("phone"), newest(*CONTACT_COLUMNS[1:]).alias("home")
+    )
+    survivors = users.join(clusters.filter(F.col("user_id") != F.col("cluster_id")), "user_id", "left_anti")
+    return update_rows(survivors, contacts.select(F.col("cluster_id").alias("user_id"), "phone.*", "home.*"), "user_id")
+
+
 def with_cluster_sizes(components: DataFrame) -> DataFrame:
     """Components of accounts as ``(user_id, cluster_id, cluster_size)``."""
     return with_count(components.toDF("user_id", "cluster_id"), "cluster_id", "cluster_size")

@@ -5,7 +5,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from gatebook.operators import accounts, contacts, engagement, matching, reviews
-from gatebook.queries.settings import AS_OF, IDLE_PERIOD
+from gatebook.queries.settings import AS_OF, IDLE_PERIOD, QUIET_PERIOD
 from gatebook.queries.tables import logs, raw, users
 
 
@@ -64,7 +64,7 @@ def expiring_accounts(
 
 
 def unlock_candidates(
-    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, quiet: timedelta = timedelta(days=14)
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, quiet: timedelta = QUIET_PERIOD
 ) -> DataFrame:
     """The locked accounts on which the failures have stopped."""
     return reviews.unlock_candidates(users(spark, data_dir), logs(spark, data_dir), quiet, as_of)

@@ -5,15 +5,17 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gatebook.functions.states import failed
+from gatebook.functions.times import date_of
 from gatebook.jobs import accounts as account_jobs
-from gatebook.jobs import exports
+from gatebook.jobs import compaction, exports
 from gatebook.jobs import logs as log_jobs
 from gatebook.operators import conform, ingest
 from gatebook.operators.constraints import REASONS, is_valid
 from gatebook.plans.frames import union_all
 from gatebook.plans.scratch import scratch_folder
 from gatebook.queries.settings import AS_OF
-from gatebook.queries.tables import TRIAL_RUN, input_path, raw, sandbox, users
+from gatebook.queries.tables import TRIAL_RUN, input_path, logs, raw, sandbox, successive_loads, users
 from gatebook.schema import LOGIN_LOGS, ROW_REF, USERS, Kind
 from gatebook.sources import files
 from gatebook.sources.warehouse import Warehouse
@@ -60,6 +62,23 @@ def merge_feed_into_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return merged.select(*LOGIN_LOGS.names, origin.alias("origin"), F.zeroifnull("conflicts").alias("conflicts"))
 
 
+def compact_login_log(spark: SparkSession, data_dir: str, loads: int = 10) -> DataFrame:
+    """Store the log in successive loads and compact it: each day as read back, with its files before and after."""
+    root = scratch_folder(spark, "warehouse")
+    root.create()
+    warehouse = Warehouse(spark, root.path)
+    for load in successive_loads(logs(spark, data_dir), loads):
+        warehouse.append_logs(load)
+    file_counts = compaction.compact_login_log(warehouse)
+    days = warehouse.login_logs().groupBy(date_of("attempted_at").alias(files.DAY)).agg(
+        F.count("*").alias("attempts"),
+        F.count_if(failed()).alias("failures"),
+        F.min("log_id").alias("first_log_id"),
+        F.max("log_id").alias("last_log_id"),
+    )
+    return days.join(file_counts, files.DAY)
+
+
 def validated_append(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Check a second system's accounts as plain inserts under their own ids: accepted, or rejected and why."""
     imports = raw(spark, data_dir, "user_imports")

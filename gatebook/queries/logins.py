@@ -3,18 +3,14 @@
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from gatebook.jobs import exports, summaries
 from gatebook.operators import engagement, logins, matching, reviews, sketches
 from gatebook.plans.scratch import scratch_folder
-from gatebook.queries.tables import logs, raw, users
+from gatebook.queries.tables import logs, raw, successive_loads, users
 from gatebook.schema import ROW_REF
 from gatebook.sources.warehouse import Warehouse
 
-# Public, and so only good for seeing what an export looks like. The export job has no default secret.
-PREVIEW_SECRET = b"preview"
-
 
 def user_login_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every account: logins that succeeded and failed, from how many addresses, and the last of each."""
@@ -76,16 +72,13 @@ def logins_by_country_at_time(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def incremental_daily_summary(spark: SparkSession, data_dir: str, loads: int = 3) -> DataFrame:
     """Logins per day and account, from a stored table that catches up with the log in successive loads."""
-    log = logs(spark, data_dir)
     summary = summaries.DailySummary(spark, scratch_folder(spark, "summary").path)
-    lowest, highest = log.agg(F.min("log_id"), F.max("log_id")).first()
-    if lowest is not None:
-        for load in range(1, loads + 1):
-            summary.load(log.filter(F.col("log_id") <= lowest + (highest - lowest) * load // loads))
+    for load in successive_loads(logs(spark, data_dir), loads):
+        summary.load(load)
     return summary.read()
 
 
-def pseudonymised_log_export(spark: SparkSession, data_dir: str, secret: bytes = PREVIEW_SECRET) -> DataFrame:
+def pseudonymised_log_export(spark: SparkSession, data_dir: str, secret: bytes) -> DataFrame:
     """The log as exported for analysts: stable aliases for accounts and addresses, and no emails."""
     return exports.export_pseudonymised_log(Warehouse(spark, data_dir), scratch_folder(spark, "export").path, secret)
 

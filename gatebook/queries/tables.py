@@ -1,6 +1,9 @@
 """The tables of a data folder: a warehouse, with each raw input beside it as ``<name>.parquet``."""
 
+from itertools import pairwise
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gatebook.sources.files import read_input
 from gatebook.sources.warehouse import Warehouse
@@ -18,6 +21,13 @@ def logs(spark: SparkSession, data_dir: str) -> DataFrame:
     return Warehouse(spark, data_dir).login_logs()
 
 
+def successive_loads(log: DataFrame, loads: int) -> list[DataFrame]:
+    """``log`` cut into ``loads`` parts of rising ``log_id`` and similar size."""
+    cuts = [int(cut) for cut in log.approxQuantile("log_id", [load / loads for load in range(1, loads)], 0.001)]
+    reached = [F.lit(True), *(F.col("log_id") > min(cut, 2**63 - 1) for cut in cuts), F.lit(False)]
+    return [log.filter(own & ~later) for own, later in pairwise(reached)]
+
+
 def input_path(data_dir: str, name: str) -> str:
     """Where the raw input ``name`` lies."""
     return f"{data_dir}/{name}.parquet"

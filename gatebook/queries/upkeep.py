@@ -3,12 +3,23 @@
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gatebook.functions.keyed import random_tokens
+from gatebook.functions.states import succeeded
 from gatebook.jobs import accounts as jobs
+from gatebook.jobs import erasure
 from gatebook.operators import lifecycle
-from gatebook.queries.settings import AS_OF, LOCKOUT_THRESHOLD, LOCKOUT_WINDOW, LOG_RETENTION, TOKEN_LIFETIME
+from gatebook.queries.settings import (
+    AS_OF,
+    LOCKOUT_THRESHOLD,
+    LOCKOUT_WINDOW,
+    LOG_RETENTION,
+    QUIET_PERIOD,
+    TOKEN_LIFETIME,
+)
 from gatebook.queries.tables import TRIAL_RUN, input_path, sandbox, users
+from gatebook.schema import CONTACT_COLUMNS
 
 
 def apply_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -16,6 +27,24 @@ def apply_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.apply_changes(sandbox(spark, data_dir), TRIAL_RUN, input_path(data_dir, "profile_changes"))
 
 
+def change_credentials(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The next account snapshot after the imported changes of email and password, with what changed."""
+    return jobs.change_credentials(sandbox(spark, data_dir), TRIAL_RUN, input_path(data_dir, "user_imports"))
+
+
+def merge_duplicate_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One account per person, with the newest contact details and the logins of all the accounts merged into it."""
+    warehouse = sandbox(spark, data_dir)
+    merges = jobs.merge_duplicate_accounts(warehouse, TRIAL_RUN)
+    absorbed = merges.groupBy(F.col("survivor_id").alias("user_id")).count()
+    activity = warehouse.login_logs().groupBy("user_id").agg(
+        F.count("*").alias("attempts"), F.max(F.when(succeeded(), F.col("attempted_at"))).alias("last_success_at")
+    )
+    merged = warehouse.users().join(absorbed, "user_id", "left").join(activity, "user_id", "left").fillna(0)
+    accounts = (F.col("count") + 1).alias("accounts")
+    return merged.select("user_id", "email", *CONTACT_COLUMNS, accounts, "attempts", "last_success_at")
+
+
 def issue_tokens(
     spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, ttl: timedelta = TOKEN_LIFETIME
 ) -> DataFrame:
@@ -49,6 +78,24 @@ def apply_lockouts(
     return jobs.apply_lockouts(sandbox(spark, data_dir), TRIAL_RUN, as_of, threshold, window)
 
 
+def unlock_accounts(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: datetime = AS_OF,
+    quiet: timedelta = QUIET_PERIOD,
+    threshold: int = LOCKOUT_THRESHOLD,
+    window: timedelta = LOCKOUT_WINDOW,
+) -> DataFrame:
+    """The accounts after unlocking the quiet ones and, a day later, locking those again that had a new burst."""
+    warehouse = sandbox(spark, data_dir)
+    jobs.unlock_accounts(warehouse, TRIAL_RUN, as_of, quiet)
+    snapshot = jobs.relock_accounts(warehouse, TRIAL_RUN, as_of + timedelta(days=1), threshold, window)
+    latest = warehouse.releases().groupBy("user_id").agg(F.max("released_at").alias("released_at"))
+    if_released = F.when(F.col("is_locked_out"), "relocked").otherwise("unlocked")
+    action = F.when(F.col("released_at").isNull(), "kept").otherwise(if_released)
+    return snapshot.join(latest, "user_id", "left").select(*snapshot.columns, action.alias("action"), "released_at")
+
+
 def nightly_account_maintenance(
     spark: SparkSession,
     data_dir: str,
@@ -74,3 +121,10 @@ def purge_and_erase(
     """Purge old attempts, then delete the requested accounts left without any: each account's outcome."""
     requests = input_path(data_dir, "deletion_requests")
     return jobs.purge_and_erase(sandbox(spark, data_dir), TRIAL_RUN, requests, as_of - retention)
+
+
+def complete_erasure(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, retention: timedelta = LOG_RETENTION
+) -> DataFrame:
+    """Sweep the erased accounts out of every table and raw input: how many rows each had where, and what remains."""
+    return erasure.complete_erasure(sandbox(spark, data_dir), TRIAL_RUN, data_dir, as_of - retention)

@@ -35,4 +35,4 @@ def test_every_required_parameter_of_a_job_is_an_option(job, capsys):
         cli.main(["job", job.__name__, "--help"])
     usage = capsys.readouterr().out
     required = [p.name for p in inspect.signature(job).parameters.values() if p.default is p.empty]
-    assert all(f"--{name.replace('_', '-')}" in usage for name in required)
+    assert all(f"--{name.replace('_', '-')}" in usage for name in required if name != "spark")

@@ -6,9 +6,9 @@ from pathlib import Path
 import pytest
 
 from gatebook import LOGIN_LOGS, USERS, Warehouse, queries
-from gatebook.jobs import accounts, exports, logs, summaries
+from gatebook.jobs import accounts, compaction, erasure, exports, logs, summaries
 from gatebook.sources.warehouse import UnfinishedRunError
-from tests.builders import CLOCK, MORNING, TOKEN, attempt, minutes, records, user, values, write_tables
+from tests.builders import CLOCK, MORNING, TICK, TOKEN, attempt, minutes, records, table, user, values, write_tables
 from tests.compare import assert_matches_sql
 
 QUARTER_HOUR = timedelta(minutes=15)
@@ -101,6 +101,92 @@ def test_lockouts_since_a_time_still_count_the_failures_just_before(warehouse, s
     assert values(users.filter("is_locked_out"), "user_id") == locked
 
 
+def test_a_released_account_is_locked_only_by_a_new_burst(warehouse, stopped_before):
+    def locked() -> list[int]:
+        return values(warehouse.users().filter("is_locked_out"), "user_id")
+
+    accounts.apply_lockouts(warehouse, "first", minutes(2), 3, QUARTER_HOUR)
+    accounts.unlock_accounts(warehouse, "early", minutes(3), quiet=timedelta(minutes=1))
+    assert locked() == [1]
+    with stopped_before("*/finished/*"):
+        accounts.unlock_accounts(warehouse, "first", minutes(3), quiet=timedelta(minutes=1) - TICK)
+    accounts.unlock_accounts(warehouse, "first", minutes(3), quiet=timedelta(minutes=1) - TICK)
+    assert (locked(), values(warehouse.releases())) == ([], [(1, minutes(3))])
+
+    warehouse.append_logs(table(warehouse.spark, "login_logs", [attempt(10 + n, n) for n in (3, 4, 5, 6)]))
+    submissions = path(warehouse, "token_submissions")
+    accounts.nightly_account_maintenance(warehouse, "first", submissions, minutes(5), 3, QUARTER_HOUR)
+    assert locked() == []
+    relocked = accounts.relock_accounts(warehouse, "first", minutes(6), 3, QUARTER_HOUR)
+    assert values(relocked.filter("is_locked_out"), "user_id", "updated_at") == [(1, minutes(6))]
+
+
+def test_credentials_change_and_emails_stay_unique(spark, tmp_path):
+    stored = [user(n, is_verified=True, verification_token=TOKEN, updated_at=minutes(0)) for n in range(1, 6)]
+    imports = [
+        user(1, email="new@shop.example", password_hash="new", salt=None, updated_at=minutes(1)),
+        user(2, email="NEW@shop.example ", password_hash="new", salt="new", updated_at=minutes(2)),
+        user(3, email="user1@shop.example", updated_at=minutes(3)),
+        user(4, email="USER4@shop.example", updated_at=minutes(4)),
+        user(5, email="stale@shop.example", updated_at=minutes(0)),
+    ]
+    warehouse = Warehouse(spark, write_tables(tmp_path, users=stored, user_imports=imports))
+    for _ in range(2):
+        changed = accounts.change_credentials(warehouse, "first", path(warehouse, "user_imports"))
+        assert values(changed, "user_id", "email", "salt", "verification_token", "updated_at", "changed") == [
+            (1, "new@shop.example", "salt1", None, minutes(1), "email"),
+            (2, "user2@shop.example", "new", TOKEN, minutes(2), "password"),
+            (3, "user3@shop.example", "salt3", TOKEN, minutes(0), ""),
+            (4, "USER4@shop.example", "salt4", TOKEN, minutes(4), "email"),
+            (5, "user5@shop.example", "salt5", TOKEN, minutes(0), ""),
+        ]
+    refused = record(warehouse, "refused")
+    assert values(refused, "user_id", "reasons") == [(1, "not_null:salt"), (2, "unique:email"), (3, "unique:email")]
+    assert not {"password_hash", "salt"} & set(refused.columns)
+
+
+def test_a_merge_moves_the_attempts_before_it_removes_an_account(spark, tmp_path, stopped_before):
+    same = {"last_name": "Same", "phone_number": "555 0100"}
+    stored = [user(1, **same, city="Old"), user(2), user(9, **same, role="A", address="New St", updated_at=CLOCK)]
+    warehouse = Warehouse(spark, write_tables(tmp_path, users=stored, login_logs=[attempt(1), attempt(2, user_id=9)]))
+    with stopped_before("*/users/000001-*"):
+        accounts.merge_duplicate_accounts(warehouse, "first")
+    assert (values(warehouse.login_logs(), "user_id"), values(warehouse.users(), "user_id")) == ([1, 1], [1, 2, 9])
+
+    assert values(accounts.merge_duplicate_accounts(warehouse, "first")) == [(9, 1)]
+    assert values(warehouse.users(), "user_id", "role", "address", "city")[0] == (1, "C", "New St", None)
+    assert (warehouse.users().count(), warehouse.last_id(USERS)) == (2, 9)
+
+
+def test_an_erasure_sweeps_every_copy_and_names_the_old_folders(spark, tmp_path, stopped_before):
+    tables = {
+        "users": [user(1), user(2), user(3, email="USER1@shop.example")],
+        "login_logs": [attempt(1), attempt(2, -1, user_id=2)],
+        "signups": [user(2), user(1)],
+        "log_export_lines": [{"line_text": "7	 +3	::1	User2@shop.example"}, {"line_text": None}],
+        "deletion_requests": [{"user_id": user_id} for user_id in (1, 2, 3)],
+    }
+    warehouse = Warehouse(spark, write_tables(tmp_path, **tables))
+    accounts.load_accounts(warehouse, "old", path(warehouse, "signups"), CLOCK)
+    with stopped_before("*/users/000002-*"):
+        erasure.complete_erasure(warehouse, "first", str(tmp_path), MORNING)
+    assert values(erasure.complete_erasure(warehouse, "first", str(tmp_path), MORNING)) == [
+        ("log_export_lines", 2, 1, 1),
+        ("log_export_lines", 3, 1, 1),
+        ("login_logs", 2, 1, 1),
+        ("signups", 2, 1, 1),
+        ("users", 2, 1, 1),
+        ("users", 3, 1, 1),
+    ]
+    holders = {folder.removeprefix(f"{tmp_path}/"): copy for folder, copy in values(record(warehouse, "holders"))}
+    assert [folder for folder, copy in holders.items() if copy is None] == [
+        "login_logs.parquet",
+        "users.parquet",
+        "users/000001-load_accounts-old",
+    ]
+    assert values(record(warehouse, holders["runs/load_accounts-old/quarantine"]), "email") == ["user1@shop.example"]
+
+
 def test_issued_tokens_are_stored_once(warehouse):
     first, again = (values(accounts.issue_tokens(warehouse, "first", CLOCK, QUARTER_HOUR)) for _ in range(2))
     assert first == again == values(warehouse.users().dropna(subset="verification_token"))
@@ -162,6 +248,38 @@ def test_compacting_keeps_the_log_and_leaves_one_file_a_day(warehouse):
     assert len(warehouse.login_logs().inputFiles()) == 3
 
 
+def test_compaction_rewrites_only_the_days_with_too_many_files(spark, tmp_path, stopped_before):
+    warehouse = Warehouse(spark, tmp_path)
+    for rows in ([attempt(1), attempt(2, 3000)], [attempt(3, 1)], [attempt(4, 2)]):
+        warehouse.append_logs(table(spark, "login_logs", rows))
+    before = values(warehouse.login_logs())
+    with stopped_before("*/batch=2.1"):
+        compaction.compact_login_log(warehouse)
+    assert values(compaction.compact_login_log(warehouse), "files_before", "files_after") == [(1, 1), (3, 1)]
+    assert values(compaction.compact_login_log(warehouse), "files_before", "files_after") == [(1, 1), (1, 1)]
+    assert values(warehouse.login_logs()) == before
+    assert sorted(Path(file).parts[-3] for file in warehouse.login_logs().inputFiles()) == ["batch=0", "batch=2.1"]
+    assert len(warehouse.stored_log().superseded()) == 3
+
+
+def test_the_compacted_log_holds_every_row_in_one_file_a_day(spark, odd_dir):
+    days = queries.loading.compact_login_log(spark, odd_dir).toArrow()
+    statement = """
+        SELECT attempted_at::DATE AS attempt_date, count(*) AS attempts, count(*) FILTER (NOT is_success) AS failures,
+               min(log_id) AS first_log_id, max(log_id) AS last_log_id, 1::BIGINT AS files_after
+        FROM login_logs GROUP BY ALL"""
+    assert_matches_sql(days.drop_columns("files_before"), odd_dir, statement)
+    assert max(days["files_before"].to_pylist()) > 1
+
+
+def test_each_of_many_loads_writes_only_its_own_day(spark, tmp_path):
+    summary = summaries.DailySummary(spark, tmp_path)
+    for day in range(30):
+        summary.load(table(spark, "login_logs", [attempt(day, day * 1440)]))
+    assert [len(list(load.glob("attempt_date=*"))) for load in tmp_path.glob("batch=*")] == [1] * 30
+    assert values(summary.read(), "attempts") == [1] * 30
+
+
 def test_a_named_query_leaves_the_data_folder_alone(warehouse, tmp_path):
     before = sorted(tmp_path.rglob("*"))
     queries.upkeep.purge_and_erase(warehouse.spark, warehouse.root.path)

@@ -1,13 +1,15 @@
 """Every named query on the sample tables, on awkward tables and on empty ones, against its SQL statement."""
 
 import re
+from collections import defaultdict
 from concurrent.futures import ThreadPoolExecutor
 from typing import NamedTuple
 
 import pyarrow as pa
 import pytest
 
-from gatebook import queries
+from gatebook import LOGIN_LOGS, Warehouse, queries
+from gatebook.plans import scratch
 from tests.builders import write_tables
 from tests.compare import assert_matches_sql
 
@@ -16,6 +18,12 @@ STATEMENTS = queries.sql_statements()
 
 UNWANTED_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "InPandas", "collect_list")
 
+# This query collects lists, in chunks of a bounded size.
+ALLOWED_OPERATORS = {"similar_attack_addresses": {"collect_list"}}
+
+# The secret is made up for the test.
+ARGUMENTS = {"pseudonymised_log_export": {"secret": b"test"}}
+
 
 class Outcome(NamedTuple):
     rows: pa.Table
@@ -32,22 +40,34 @@ def data_dir(request, tmp_path_factory) -> str:
 @pytest.fixture(scope="module")
 def outcomes(request, spark, data_dir):
     """The selected queries, run a few at a time: on tables this small, one alone leaves the cores idle."""
+    stored, store = defaultdict(list), scratch._stored
+
+    def noting(rows, folder):
+        stored[rows.sparkSession.conf.get("test.query", "")].append(rows)
+        return store(rows, folder)
 
     def run(name: str) -> Outcome:
-        result = QUERIES[name](spark.newSession(), data_dir)
-        return Outcome(result.toArrow(), result._jdf.queryExecution().executedPlan().toString())
+        """The rows, and the plans of the result and of every table that was materialized for it."""
+        session = spark.newSession()
+        session.conf.set("test.query", name)
+        result = QUERIES[name](session, data_dir, **ARGUMENTS.get(name, {}))
+        plans = (step._jdf.queryExecution().executedPlan().toString() for step in [*stored.pop(name, []), result])
+        return Outcome(result.toArrow(), "".join(plans))
 
     tests = (item for item in request.session.items if "outcomes" in item.fixturenames)
     names = dict.fromkeys(test.callspec.params["name"] for test in tests)
     pool = ThreadPoolExecutor(max_workers=4)
-    yield {name: pool.submit(run, name) for name in names}
-    pool.shutdown(cancel_futures=True)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(scratch, "_stored", noting)
+        yield {name: pool.submit(run, name) for name in names}
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", QUERIES)
 def test_query(name, data_dir, outcomes):
     outcome = outcomes[name].result()
-    assert [operator for operator in UNWANTED_OPERATORS if operator in outcome.plan] == []
+    found = {operator for operator in UNWANTED_OPERATORS if operator in outcome.plan}
+    assert found <= ALLOWED_OPERATORS.get(name, set())
     if name in STATEMENTS:
         assert_matches_sql(outcome.rows, data_dir, STATEMENTS[name])
 
@@ -67,5 +87,29 @@ def test_columns_and_filters_reach_the_log_scan(spark, sample_dir, capsys, query
     assert re.findall(r"(\w+):", scan[2]) == columns
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "detect_lockouts",
+        "apply_lockouts",
+        "nightly_account_maintenance",
+        "lockout_policy_comparison",
+        "login_failure_model",
+        "login_anomaly_scores",
+    ],
+)
+def test_the_log_is_read_at_most_twice(spark, odd_dir, monkeypatch, name):
+    rows_read, read = spark.sparkContext.accumulator(0), Warehouse.login_logs
+
+    def counting(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    monkeypatch.setattr(Warehouse, "login_logs", lambda *a, **k: read(*a, **k).mapInArrow(counting, LOGIN_LOGS.schema))
+    QUERIES[name](spark, odd_dir).toArrow()
+    assert 0 < rows_read.value <= 2 * read(Warehouse(spark, odd_dir)).count()
+
+
 def test_every_statement_belongs_to_a_query():
     assert set(STATEMENTS) <= set(QUERIES)
