@@ -9,15 +9,17 @@ The result is the connected groups, so a pair that is already connected needs no
 group of near copies from costing all its pairs.
 """
 
+import math
 from dataclasses import dataclass
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from gatebook.llm.rows import attach_kept, document_key, require_positive, text_of
-from gatebook.llm.shingles import name_sets, set_size, shared_shingles
-from gatebook.plans.frames import union_all
+from gatebook.llm.shingles import set_size, shingle_sets
+from gatebook.plans.frames import empty_frame
 from gatebook.plans.graphs import connected_components
 from gatebook.plans.joins import join_groups, lookup
 from gatebook.plans.scratch import materialize, materialize_result
@@ -69,10 +71,10 @@ def mark_near_duplicates(
     texts = docs.select(key.alias("document"), text_of(text_col).alias("text"))
 
     def join() -> DataFrame:
-        named = materialize(name_sets(texts, shingle_words))
-        sets = materialize(_with_prefixes(shared_shingles(texts, named, shingle_words), bound, orders))
+        named, shared = shingle_sets(texts, shingle_words)
+        sets = materialize(_with_prefixes(shared, bound, orders))
         linked = sets.select("set", "node").join(_components(sets, bound), "node").drop("node")
-        return _groups(named.select("document", "set").distinct(), linked)
+        return _groups(named, linked)
 
     return attach_kept(docs, key, materialize_result(docs.sparkSession, join), text_col)
 
@@ -105,19 +107,22 @@ def _components(sets: DataFrame, bound: _Threshold) -> DataFrame:
     placed = sets.select("*", F.posexplode(F.col("prefixes")[0]).alias("position", "token"))
     reach = bound.reach(F.col("size"), F.size("shingles") - F.col("position")).alias("reach")
     postings = materialize(_contested(placed.select("token", "node", "size", reach, F.col("node").alias("component"))))
-    tried, links, before = [], [], None
+    components = tried = empty_frame(sets.sparkSession, StructType.fromDDL("a long, b long"))
+    before = math.inf
     while True:
         open_pairs, rows = postings.agg(F.sum(F.when(F.col("outside"), F.col("crowd"))), F.count("*")).first()
-        is_last = bool(links) and not _OPEN_PAIRS_PER_POSTING * rows < (open_pairs or 0) <= before / 2
-        pairs = _open_pairs(postings) if is_last else _hub_pairs(postings, from_outside=bool(links))
-        tried.append(materialize(pairs.join(union_all(tried), ["a", "b"], "left_anti") if tried else pairs))
-        links.append(materialize(_verified(materialize(_passing_all_orders(tried[-1], sets)), sets, bound)))
-        components = connected_components(union_all(links), "a", "b")
+        if not open_pairs:
+            return components.toDF("node", "component")
+        is_first = before == math.inf
+        is_last = not is_first and not _OPEN_PAIRS_PER_POSTING * rows < open_pairs <= before / 2
+        pairs = _open_pairs(postings) if is_last else _hub_pairs(postings, from_outside=not is_first)
+        passed = materialize(_passing_all_orders(pairs.join(tried, ["a", "b"], "left_anti"), sets))
+        components = connected_components(_verified(passed, sets, bound).union(components), "a", "b")
         if is_last:
             return components
         labelled = lookup(postings.select("token", "node", "size", "reach"), components, "node")
         postings = materialize(_contested(labelled.withColumn("component", F.coalesce("component", "node"))))
-        links, before = [components.toDF("a", "b")], open_pairs or 0
+        tried, before = tried.union(passed), open_pairs
 
 
 def _contested(postings: DataFrame) -> DataFrame:

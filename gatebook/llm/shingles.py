@@ -1,4 +1,4 @@
-"""Sets of word shingles, and which of their members other sets hold too.
+"""Sets of word shingles, and which of their members occur elsewhere too.
 
 A shingle is a 64-bit hash of its words. A set is named by a 96-bit hash of its shingles followed by their number, so
 all the documents with one set, however many, are one set from here on.
@@ -14,34 +14,35 @@ import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, LongType
-
-from gatebook.llm.batches import (
-    hash_strings,
-    lists_of,
-    ngram_hashes,
-    offsets_of,
-    owners_of,
-    run_starts,
-    split_words,
-    text_slices,
-)
+
+from gatebook.llm.batches import hash_strings, lists_of, ngram_hashes, offsets_of, owners_of, run_starts
 from gatebook.llm.rows import shuffle_partitions
+from gatebook.llm.word_blocks import (
+    Block,
+    document_schema,
+    hash_range,
+    packed_runs,
+    read_blocks,
+    store_blocks,
+    total_words,
+    unpacked_runs,
+)
+from gatebook.plans.scratch import materialize
 
-SHINGLES_PER_BUCKET = 2_000_000
+SHINGLES_PER_BUCKET = 1_000_000
 MAX_COMMON_SHINGLES = 1_000_000
 
-# A shingle that this many different sets of one slice hold may be common enough to crowd a bucket.
-_REPEATS_IN_SLICE = 4
+# A shingle that this many different sets of one block hold may be common enough to crowd a bucket.
+_REPEATS_IN_BLOCK = 4
 
 
 class _Sets(NamedTuple):
-    """The distinct sets of some texts: their ``names``, ``sizes`` and ``shingles``, and each text's set."""
+    """The distinct sets of a block by slot: their ``names``, ``sizes`` and ``shingles``, and each document's slot."""
 
     names: pa.Array
     sizes: np.ndarray
     shingles: np.ndarray
-    of_text: np.ndarray
+    slots: np.ndarray
 
 
 def set_size(name: Column) -> Column:
@@ -49,108 +50,125 @@ def set_size(name: Column) -> Column:
     return F.conv(F.hex(F.substring(name, 13, 4)), 16, 10).cast("long")
 
 
-def name_sets(texts: DataFrame, words: int) -> DataFrame:
-    """``(document, set, repeats)`` for rows ``(document, text)``.
+def shingle_sets(texts: DataFrame, words: int) -> tuple[DataFrame, DataFrame]:
+    """For rows ``(document, text)``, the tables ``(document, set)`` and ``(set, shingles, tiers)``.
 
-    ``repeats`` lists the set's shingles that are frequent among the rows around it, on the first of its documents.
+    The second leaves out the shingles that occur only once in the corpus. A shingle's tier is the binary logarithm of
+    its count, and the same wherever it occurs.
     """
+    blocks = store_blocks(texts, pc.ascii_lower)
+    named = materialize(_named(blocks.rows, words))
+    repeated = materialize(_repeated(blocks.rows, _common_shingles(named), words))
+    blocks.drop()
+    one_of_each = named.select("set", "block", "slot").dropDuplicates(["set"])
+    by_block = repeated.groupBy("block").cogroup(one_of_each.groupBy("block"))
+    shared = by_block.applyInArrow(_by_set, "set binary, shingles array<long>, tiers array<byte>")
+    return named.select("document", "set").distinct(), shared
+
+
+def _named(blocks: DataFrame, words: int) -> DataFrame:
+    """``(document, block, slot, set, repeats)``, with the shingles that the block repeats on a set's first document."""
 
     def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
-            sets = _sets_of(batch["text"], words)
-            ordered, ahead = np.sort(sets.shingles), _REPEATS_IN_SLICE - 1
+        for block in read_blocks(batches):
+            sets = _sets_of(block, words)
+            ordered, ahead = np.sort(sets.shingles), _REPEATS_IN_BLOCK - 1
             is_repeat = _among(sets.shingles, pa.array(ordered[ahead:][ordered[ahead:] == ordered[:-ahead]]))
             repeats = lists_of(sets.shingles[is_repeat], offsets_of(is_repeat)[offsets_of(sets.sizes)])
-            is_later = np.diff(np.maximum.accumulate(sets.of_text), prepend=-1) == 0
-            listed = repeats.take(pa.array(sets.of_text, mask=is_later))
-            yield pa.record_batch({"document": batch["document"], "set": sets.names.take(sets.of_text), "repeats": listed})
+            is_later = np.diff(np.maximum.accumulate(sets.slots), prepend=-1) == 0
+            yield pa.record_batch(
+                {
+                    "document": block.documents,
+                    "block": np.full(len(sets.slots), block.number, np.int64),
+                    "slot": sets.slots,
+                    "set": sets.names.take(sets.slots),
+                    "repeats": repeats.take(pa.array(sets.slots, mask=is_later)),
+                }
+            )
 
-    schema = texts.select("document").schema.add("set", BinaryType()).add("repeats", ArrayType(LongType()))
-    return texts.mapInArrow(name, schema)
+    return blocks.mapInArrow(name, document_schema(blocks, "block long, slot int, set binary, repeats array<long>"))
 
 
-def shared_shingles(texts: DataFrame, named: DataFrame, words: int) -> DataFrame:
-    """``(set, shingles, tiers)``: each set's shingles that another set holds too, given :func:`name_sets` as ``named``.
+def _common_shingles(named: DataFrame) -> pa.Table:
+    """``(shingle, count)`` for those with a share of all repeats that at most ``MAX_COMMON_SHINGLES`` can have."""
+    repeats = named.select(F.explode("repeats").alias("shingle"))
+    return repeats.groupBy("shingle").count().filter(F.col("count") >= repeats.count() / MAX_COMMON_SHINGLES).toArrow()
 
-    A shingle's tier is the binary logarithm of the number of sets that hold it, and the same wherever it occurs.
 
-    Shingles are counted in buckets of a fixed size, to which a set sends one array each. The most common ones, at most
-    ``MAX_COMMON_SHINGLES``, would crowd their buckets. They are dealt by set instead, and take their tier from the
-    count of their ``repeats``. Which shingles those are changes the cost of a join, never its result.
+def _repeated(blocks: DataFrame, common: pa.Table, words: int) -> DataFrame:
+    """``(block, slots, shingles, tiers)``, packed: the occurrences of every shingle that has more than one.
+
+    Shingles are counted in buckets of a fixed size. The ``common`` ones would crowd theirs, so they are dealt by set
+    instead, and keep the count that they have. Which those are changes the cost of a join, never its result.
     """
-    total = named.agg(F.zeroifnull(F.sum(set_size(F.col("set"))))).first()[0]
-    buckets = max(shuffle_partitions(texts), math.ceil(total / SHINGLES_PER_BUCKET))
-    repeats = named.select(F.explode("repeats").alias("shingle")).groupBy("shingle").count()
-    least = (repeats.agg(F.sum("count")).first()[0] or 0) / MAX_COMMON_SHINGLES
-    common = texts.sparkSession.sparkContext.broadcast(repeats.filter(F.col("count") >= least).toArrow())
+    buckets = max(shuffle_partitions(blocks), math.ceil(total_words(blocks) / SHINGLES_PER_BUCKET))
+    known = blocks.sparkSession.sparkContext.broadcast(common)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
-            yield _parcels(_sets_of(batch["text"], words), common.value, buckets)
-
-    return (
-        texts.select("text")
-        .mapInArrow(deal, "bucket int, set binary, shingles array<long>")
-        .groupBy("bucket")
-        .applyInArrow(lambda parcels: _shared(parcels, common.value), "set binary, shingles array<long>, tiers array<byte>")
-        .groupBy("set")
-        .agg(F.collect_list(F.struct("shingles", "tiers")).alias("parts"))
-        .select("set", F.flatten("parts.shingles").alias("shingles"), F.flatten("parts.tiers").alias("tiers"))
-    )
+        return (_parcels(block.number, _sets_of(block, words), known.value, buckets) for block in read_blocks(batches))
+
+    def count(parcels: pa.Table) -> pa.Table:
+        return _without_singletons(parcels, known.value)
+
+    dealt = blocks.mapInArrow(deal, "bucket long, block long, slots binary, shingles binary")
+    return dealt.groupBy("bucket").applyInArrow(count, "block long, slots binary, shingles binary, tiers binary")
 
 
-def _sets_of(texts: pa.Array, words: int) -> _Sets:
-    split = split_words(pc.ascii_lower(texts))
-    hashes = ngram_hashes(hash_strings(split.vocabulary)[split.codes], split.lengths, words).view(np.int64)
-    numbers: dict[bytes, int] = {}
-    members, of_text = [], []
-    for own in np.split(hashes, np.cumsum(split.lengths)[:-1]):
+def _sets_of(block: Block, words: int) -> _Sets:
+    hashes = ngram_hashes(block.words, block.lengths, words).view(np.int64)
+    slot_of: dict[bytes, int] = {}
+    members, slots = [], []
+    for own in np.split(hashes, np.cumsum(block.lengths)[:-1]):
         ordered = np.sort(own[min(words, len(own)) - 1 :])
         distinct = ordered[run_starts(ordered)]
         name = xxhash.xxh3_128_digest(distinct.tobytes())[:12] + len(distinct).to_bytes(4, "big")
-        if name not in numbers:
-            numbers[name] = len(members)
+        if name not in slot_of:
+            slot_of[name] = len(members)
             members.append(distinct)
-        of_text.append(numbers[name])
-    return _Sets(pa.array(list(numbers)), np.array([*map(len, members)]), np.concatenate(members), np.array(of_text))
+        slots.append(slot_of[name])
+    sizes = np.array([*map(len, members)])
+    return _Sets(pa.array(list(slot_of)), sizes, np.concatenate(members), np.array(slots, np.int32))
 
 
-def _parcels(sets: _Sets, common: pa.Table, buckets: int) -> pa.RecordBatch:
-    """One row for each set and bucket, with the set's shingles that are counted there."""
-    owners = owners_of(sets.sizes)
-    homes = hash_strings(sets.names).view(np.int64)[owners]
-    bucket = np.where(_among(sets.shingles, common["shingle"]), homes, sets.shingles) % buckets
+def _parcels(block: int, sets: _Sets, common: pa.Table, buckets: int) -> pa.RecordBatch:
+    """A row for each bucket, with the block's shingles that are counted there and the slots of their sets."""
+    slots = owners_of(sets.sizes)
+    is_common = _among(sets.shingles, common["shingle"])
+    bucket = hash_range(np.where(is_common, hash_strings(sets.names)[slots], sets.shingles.view(np.uint64)), buckets)
     order = np.argsort(bucket.astype(np.min_scalar_type(buckets)), kind="stable")
-    bucket, owners = bucket[order], owners[order]
-    starts = run_starts(bucket, owners)
+    starts = run_starts(bucket[order])
     return pa.record_batch(
         {
-            "bucket": bucket[starts].astype(np.int32),
-            "set": sets.names.take(owners[starts]),
-            "shingles": lists_of(sets.shingles[order], np.append(starts, len(order))),
+            "bucket": bucket[order[starts]],
+            "block": np.full(len(starts), block, np.int64),
+            "slots": packed_runs(slots[order], [*starts, len(order)]),
+            "shingles": packed_runs(sets.shingles[order], [*starts, len(order)]),
         }
     )
 
 
-def _shared(parcels: pa.Table, common: pa.Table) -> pa.Table:
-    """Count the sets behind each shingle of a bucket, and give back those shingles that have several."""
-    _, first_of_set = np.unique(parcels["set"].combine_chunks().dictionary_encode().indices, return_index=True)
-    distinct = parcels.take(first_of_set)
-    lists = distinct["shingles"].combine_chunks()
-    shingles = lists.flatten()
-
-    order = np.argsort(shingles.to_numpy())
-    run_lengths = np.diff(run_starts(shingles.to_numpy()[order]), append=len(order))
-    holders = np.empty(len(order), np.int64)
-    holders[order] = np.repeat(run_lengths, run_lengths)
-    known = common["count"].take(pc.index_in(shingles, common["shingle"].combine_chunks()))
-    holders = pc.coalesce(pc.add(known, 1), pa.array(holders)).to_numpy()
-
-    is_shared = holders > 1
-    offsets = offsets_of(is_shared)[lists.offsets.to_numpy()]
-    tiers = np.log2(holders[is_shared]).astype(np.int8)
-    columns = {"shingles": lists_of(shingles.filter(is_shared), offsets), "tiers": lists_of(tiers, offsets)}
-    return pa.table({"set": distinct["set"], **columns}).filter(np.diff(offsets) > 0)
+def _without_singletons(parcels: pa.Table, common: pa.Table) -> pa.Table:
+    (shingles, offsets), (slots, _) = unpacked_runs(parcels["shingles"]), unpacked_runs(parcels["slots"], np.int32)
+    _, numbers, counts = np.unique(shingles, return_inverse=True, return_counts=True)
+    known = common["count"].take(pc.index_in(shingles, common["shingle"]))
+    holders = pc.coalesce(known, pa.array(counts[numbers])).to_numpy()
+    is_repeated = holders > 1
+    columns = {"slots": slots, "shingles": shingles, "tiers": np.log2(holders).astype(np.int8)}
+    offsets = offsets_of(is_repeated)[offsets]
+    packed = {name: packed_runs(values[is_repeated], offsets) for name, values in columns.items()}
+    return pa.table({"block": parcels["block"], **packed}).filter(np.diff(offsets) > 0)
+
+
+def _by_set(parcels: pa.Table, wanted: pa.Table) -> pa.Table:
+    """Sort a block's repeated shingles back into its ``wanted`` sets."""
+    slots, _ = unpacked_runs(parcels["slots"], np.int32)
+    order = np.argsort(slots, kind="stable")
+    offsets = offsets_of(np.bincount(slots, minlength=wanted["slot"].to_numpy().max(initial=0) + 1))
+    columns = {
+        name: lists_of(unpacked_runs(parcels[name], dtype)[0][order], offsets).take(wanted["slot"])
+        for name, dtype in (("shingles", np.int64), ("tiers", np.int8))
+    }
+    return pa.table({"set": wanted["set"], **columns})
 
 
 def _among(values: np.ndarray, members: pa.Array | pa.ChunkedArray) -> np.ndarray:
