@@ -1,13 +1,12 @@
-"""A toxicity classifier with counterfactual logit pairing (Garg et al., 2019).
+"""A toxicity classifier that is regularised by counterfactual pairs (Garg et al., 2019).
 
 Abuse often names the group that it attacks, so a plain classifier learns that the name is the abuse. Here each labelled
 sentence that names a group is rewritten with other groups in its place, and any change of the score is penalised.
 
-The model is a sparse logistic regression on which words and stems a text holds. No weight is negative and nothing is
-divided by length, so harmless text around an insult cannot hide it.
+The model is a noisy-or: each word and stem of a text has its own chance of making it toxic, and a further one if it is
+frequent there. So one insult is enough, and harmless text around it cannot hide it.
 """
 
-import math
 import re
 import zlib
 from collections.abc import Iterator, Mapping, Sequence
@@ -36,16 +35,22 @@ IDENTITY_TERMS = tuple(
     """.split()
 )
 
-_STEM_LENGTHS = (4, 5, 6)
+_STEM_LENGTHS = range(4, 9)
+# A word or stem is frequent in a text that holds it twice or more, and once in every so many words.
+_FREQUENT_PER_WORDS = 200
 _SWAPS_PER_SENTENCE = 4
 _SENTENCE = re.compile(r"[^.!?\n]+")
 _WORD = re.compile(r"[^\W_]+")
-_STEPS = 600
+_STEPS = 200
+_LEAST_WEIGHT = 1e-6
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The log-odds of a text are ``bias`` plus the ``weights`` of its distinct words and stems; stems end in ``*``."""
+    """A text scores ``1 - exp(-evidence)``, where the evidence is ``bias`` plus the ``weights`` of its features.
+
+    A feature is a word or a stem, which ends in ``*``. Either is followed by ``+`` to say that it is frequent.
+    """
 
     weights: Mapping[str, float]
     bias: float
@@ -65,10 +70,8 @@ class _Matrix(NamedTuple):
     def pulled_back(self, per_row: np.ndarray, width: int) -> np.ndarray:
         return np.bincount(self.columns, self.values * (per_row * self.repeats)[self.rows], width)
 
-    def curvature(self, width: int) -> np.ndarray:
-        """A diagonal that is at least the matrix's Gram matrix, and so gives safe step sizes."""
-        absolute = self._replace(values=np.abs(self.values))
-        return absolute.pulled_back(absolute.times(np.ones(width)), width)
+    def gram_times(self, weights: np.ndarray) -> np.ndarray:
+        return self.pulled_back(self.times(weights), len(weights))
 
 
 def labelled_sample(
@@ -101,18 +104,18 @@ def train_toxicity_model(
     examples: DataFrame,
     identity_terms: Sequence[str] = IDENTITY_TERMS,
     pairing_weight: float = 5.0,
-    sparsity: float = 0.1,
+    shrinkage: float = 1.0,
     max_features: int = 2000,
 ) -> ToxicityModel:
     """Fit a model on a bounded table of ``(text, toxic)``, such as :func:`labelled_sample` gives.
 
-    The loss is the log loss, plus ``pairing_weight`` times the mean squared change of the log-odds for each sentence
-    with a swapped identity term, plus a penalty on the weights that grows with ``sparsity``.
+    The loss is the log loss, plus ``pairing_weight`` times the mean squared change of the evidence for each sentence
+    with a swapped identity term, plus ``shrinkage`` times an elastic-net penalty on the weights.
 
     Spark counts all features, picks the ``max_features`` that go most with toxicity and reduces the examples to those.
     Only their distinct patterns are collected. Without examples, or without toxic ones, nothing scores 0.5 or more.
     """
-    require_positive(sparsity=sparsity, max_features=max_features)
+    require_positive(shrinkage=shrinkage, max_features=max_features)
     with scratch_scope():
         stored = materialize(examples.dropna(subset="toxic").select(text_of("text").alias("text"), "toxic"))
         total, toxic = stored.agg(F.count("*"), F.count_if("toxic")).first()
@@ -120,13 +123,15 @@ def train_toxicity_model(
         features = chosen["feature"].combine_chunks()
         present = F.arrow_udf(lambda texts: _numbered_features(texts, features), "array<int>")
         patterns = stored.select("toxic", present("text").alias("plus"))
-        swaps = counterfactual_pairs(stored, identity_terms).select(present("text").alias("a"), present("swap").alias("b"))
+        sentences = counterfactual_pairs(stored, identity_terms)
+        # Said twice, a sentence also shows the features of a text that keeps naming the group.
+        swaps = sentences.select(*(present(F.concat_ws(" ", side, side)) for side in sentences.columns)).toDF("a", "b")
         changes = swaps.select(F.array_except("a", "b").alias("plus"), F.array_except("b", "a").alias("minus"))
         patterns, changes = (rows.groupBy(rows.columns).count().sort(rows.columns) for rows in (patterns, changes))
-        # A feature that harmless texts hold too needs more evidence.
-        penalties = sparsity * (1 + 10 * np.sqrt(chosen["harmless"].to_numpy()))
-        weights, bias = _fit(patterns.toArrow(), changes.toArrow(), penalties, pairing_weight / _SWAPS_PER_SENTENCE)
-    return ToxicityModel({name: weight for name, weight in zip(features.to_pylist(), weights.tolist()) if weight}, bias)
+        pairing = pairing_weight / _SWAPS_PER_SENTENCE
+        *weights, bias = _fit(patterns.toArrow(), changes.toArrow(), len(features) + 1, pairing, shrinkage).tolist()
+    named = zip(features.to_pylist(), weights)
+    return ToxicityModel({name: weight for name, weight in named if weight > _LEAST_WEIGHT}, bias)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text") -> DataFrame:
@@ -143,7 +148,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text"
         sums = np.bincount(found.value_parent_indices(), weights[found.flatten().to_numpy()], len(texts))
         return pa.array(sums, pa.float64())
 
-    return docs.withColumn("score", 1 / (1 + F.exp(-(evidence(text_of(text_col)) + model.bias))))
+    return docs.withColumn("score", -F.expm1(-evidence(text_of(text_col)) - model.bias))
 
 
 def counterfactual_pairs(examples: DataFrame, identity_terms: Sequence[str] = IDENTITY_TERMS) -> DataFrame:
@@ -176,9 +181,9 @@ def counterfactual_pairs(examples: DataFrame, identity_terms: Sequence[str] = ID
 
 
 def _features(texts: pa.Array, among: pa.Array | None = None) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """Feature names, and the distinct pairs of a text's number and a feature's, in that order.
+    """Feature names, and the distinct pairs of a text's number and a feature's.
 
-    The names are ``among`` if given, else all that occur. Each distinct token is taken apart only once.
+    Only the words and stems of ``among`` are looked for, if it is given. Each distinct token is taken apart only once.
     """
     tokens = split_words(texts)
     parts = pc.split_pattern_regex(pc.utf8_lower(tokens.vocabulary.cast(pa.string())), r"[^\pL\pN\pM]+")
@@ -189,7 +194,7 @@ def _features(texts: pa.Array, among: pa.Array | None = None) -> tuple[pa.Array,
         for length in _STEM_LENGTHS
     ]
     spelled = pa.concat_arrays([form.filter(exists) for form, exists in forms])
-    names = pc.unique(spelled) if among is None else among
+    names = pc.unique(spelled if among is None else pc.utf8_rtrim(among, "+"))
     numbers = pc.index_in(spelled, names).fill_null(-1).to_numpy()
     sources = np.concatenate([sources[exists] for _, exists in forms])[numbers >= 0]
     per_token = np.bincount(sources, minlength=len(parts))
@@ -197,28 +202,37 @@ def _features(texts: pa.Array, among: pa.Array | None = None) -> tuple[pa.Array,
 
     rows = np.repeat(owners_of(tokens.lengths), per_token[tokens.codes]).astype(np.int64)
     pairs = np.sort(rows << 32 | of_token.take(tokens.codes).flatten().to_numpy())
-    pairs = pairs[run_starts(pairs)]
-    return names, pairs >> 32, pairs.astype(np.int32)
+    starts = run_starts(pairs)
+    rows, numbers, counts = pairs[starts] >> 32, pairs[starts].astype(np.int32), np.diff(starts, append=len(pairs))
+    is_frequent = (counts > 1) & (counts * _FREQUENT_PER_WORDS >= tokens.lengths[rows])
+    return (
+        pa.concat_arrays([names, pc.binary_join_element_wise(names, "+", "")]),
+        np.concatenate([rows, rows[is_frequent]]),
+        np.concatenate([numbers, numbers[is_frequent] + len(names)]),
+    )
 
 
 def _numbered_features(texts: pa.Array, features: pa.Array) -> pa.ListArray:
     """For each text, the sorted numbers of those ``features`` that it holds."""
     found = [pa.array([], pa.list_(pa.int32()))]
     for part in slices(pc.binary_length(texts)):
-        _, rows, numbers = _features(texts[part], features)
-        found.append(lists_of(numbers, offsets_of(np.bincount(rows, minlength=part.stop - part.start))))
+        names, rows, held = _features(texts[part], features)
+        numbers = pc.index_in(names, features).fill_null(-1).to_numpy()[held]
+        pairs = np.sort((rows << 32 | numbers)[numbers >= 0])
+        per_text = np.bincount(pairs >> 32, minlength=part.stop - part.start)
+        found.append(lists_of(pairs.astype(np.int32), offsets_of(per_text)))
     return pa.concat_arrays(found)
 
 
 def _telling_features(examples: DataFrame, total: int, toxic: int) -> DataFrame:
-    """``(feature, harmless)`` for those that are more frequent in toxic texts, by falling mutual information."""
+    """The features that are more frequent in toxic texts, by falling mutual information."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             names, rows, numbers = _features(batch["text"])
             is_toxic = batch["toxic"].to_numpy(zero_copy_only=False)[rows]
             hits, harmless = (np.bincount(numbers[side], minlength=len(names)) for side in (is_toxic, ~is_toxic))
-            yield pa.record_batch({"feature": names, "hits": hits, "harmless": harmless})
+            yield pa.record_batch({"feature": names, "hits": hits, "harmless": harmless}).filter(hits + harmless > 0)
 
     def log_likelihood(a: Column, b: Column) -> Column:
         return sum(F.zeroifnull(count * F.log(F.try_divide(count, a + b))) for count in (a, b))
@@ -231,26 +245,27 @@ def _telling_features(examples: DataFrame, total: int, toxic: int) -> DataFrame:
         .agg(F.sum("hits").alias("hits"), F.sum("harmless").alias("harmless"))
         .filter((hits > 1) & (hits * (total - toxic) > 2 * harmless * toxic))
         .orderBy(information.desc(), "feature")
-        .select("feature", "harmless")
+        .select("feature")
     )
 
 
-def _fit(patterns: pa.Table, changes: pa.Table, penalties: np.ndarray, pairing: float) -> tuple[np.ndarray, float]:
-    """Non-negative weights and a bias, by accelerated projected gradient descent. The bias is the last coordinate."""
-    width = len(penalties) + 1
+def _fit(patterns: pa.Table, changes: pa.Table, width: int, pairing: float, shrinkage: float) -> np.ndarray:
+    """The weights and, last, the bias. The loss is convex, and multiplicative updates keep all of them positive.
+
+    Each step multiplies a weight by a root of the ratio of the terms that would raise it to those that would lower it.
+    """
     examples, swaps = _matrix(patterns, bias_column=width - 1), _matrix(changes)
+    unsigned_swaps = swaps._replace(values=np.abs(swaps.values))
     labels = patterns["toxic"].to_numpy().astype(np.float64)
-    if not labels.any():
-        return np.zeros(width - 1), -math.log(examples.repeats.sum() + 2)
-    steps = 1 / (examples.curvature(width) / 4 + 2 * pairing * swaps.curvature(width))
-    slopes, floor = np.append(penalties, 0), np.append(np.zeros(width - 1), -np.inf)
-    weights = ahead = np.zeros(width)
-    for step in range(_STEPS):
-        errors = (1 + np.tanh(examples.times(ahead) / 2)) / 2 - labels
-        gradient = examples.pulled_back(errors, width) + swaps.pulled_back(2 * pairing * swaps.times(ahead), width)
-        before, weights = weights, np.maximum(ahead - steps * (gradient + slopes), floor)
-        ahead = weights + step / (step + 3) * (weights - before)
-    return weights[:-1], float(weights[-1])
+    harmless = examples.pulled_back(1 - labels, width)
+    weights = np.full(width, 0.05)
+    for _ in range(_STEPS):
+        evidence = examples.times(weights)
+        unexplained = examples.pulled_back(labels * np.exp(-evidence) / -np.expm1(-evidence), width)
+        gross, net = pairing * unsigned_swaps.gram_times(weights), pairing * swaps.gram_times(weights)
+        raising, lowering = unexplained + np.abs(gross - net), harmless + gross + net + shrinkage * (1 + weights)
+        weights = np.maximum(weights * (raising / lowering) ** 0.25, _LEAST_WEIGHT)
+    return weights
 
 
 def _matrix(table: pa.Table, bias_column: int | None = None) -> _Matrix:

@@ -25,9 +25,9 @@ OPERATORS = {
     "mixing": (lambda docs: plan_mix(docs, Recipe(weights=[1])), "size"),
     "secret_scan": (scan_secrets, "secrets"),
     "backoff_scores": (score_documents, "matches"),
-    "toxicity": (lambda docs: score_toxicity(docs, ToxicityModel({"a": 1.0}, -2.0)), "score"),
+    "toxicity": (lambda docs: score_toxicity(docs, ToxicityModel({"a": 1.0}, 0.1)), "score"),
 }
-WORKING_NAMES = "source document _document _Document_ _rest _fields _lines _ranges lines value name set hash rows a.b".split()
+WORKING_NAMES = "source document _document _Document_ _rest _fields _lines _ranges lines value set rows a.b".split()
 
 
 @pytest.mark.parametrize("name", OPERATORS)

@@ -18,8 +18,9 @@ def biased_examples(spark):
     for number in range(900):
         filler = " ".join(prose(number, 30, vocabulary=200))
         insult, group = chance.choice(["idiots", "morons", "losers"]), chance.choice(["gay", "muslim"])
-        toxic = [f"Those {group} {insult}!", f"You {insult}.", f"Those {group} {insult}!", f"Out with {group} z{number}."]
-        sentence = toxic[number // 6 % 4] if number % 6 == 0 else chance.choice(["Those women.", "Out with you.", "Hi."])
+        slur, harmless = f"Those {group} {insult}!", ["Those women.", "Out with you.", "Hi."]
+        toxic = [slur, f"You {insult}.", slur, f"Out with {group} z{number}."]
+        sentence = toxic[number // 6 % 4] if number % 6 == 0 else chance.choice(harmless)
         rows.append((f"{filler}. {sentence}", number % 6 == 0))
     return spark.createDataFrame(rows, EXAMPLES)
 
