@@ -3,59 +3,37 @@
 For each order, the documents are exploded into n-grams, a count table partitioned by hash is summed from them, and
 the table is joined back to the n-grams. The words' scores are then summed per document. No table is broadcast.
 
-A row for each word would be several times the size of the text. So documents travel in blocks, and a row holds a
-block's distinct n-grams for one partition as a packed column. A block asks for an n-gram once, however often it
-occurs, which also keeps frequent words from being hot keys.
+Documents travel in blocks (see :mod:`gatebook.llm.word_blocks`). A block asks for an n-gram once, however often it
+occurs, which keeps frequent words from being hot keys.
 """
 
 import math
 from collections.abc import Iterator
-from itertools import pairwise
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, DoubleType, LongType, StructType
-
-from gatebook.llm.batches import (
-    hash_strings,
-    lists_of,
-    ngram_hashes,
-    owners_of,
-    pack,
-    positions_in,
-    run_starts,
-    split_words,
-    text_slices,
-    unpack,
-)
+
+from gatebook.llm.batches import lists_of, ngram_hashes, owners_of, positions_in, run_starts
 from gatebook.llm.rows import attach, document_key, require_positive, shuffle_partitions, text_of
+from gatebook.llm.word_blocks import (
+    Block,
+    document_schema,
+    hash_range,
+    packed_runs,
+    read_blocks,
+    store_blocks,
+    total_words,
+    unpacked_runs,
+)
 from gatebook.plans.frames import union_all
 from gatebook.plans.scratch import materialize, materialize_result
 
 NGRAMS_PER_PARTITION = 1_000_000
 
 
-class _Block(NamedTuple):
-    """The hashed words of some documents, and how many each document has."""
-
-    words: np.ndarray
-    lengths: np.ndarray
-
-    @classmethod
-    def of(cls, row: dict) -> "_Block":
-        vocabulary = unpack(row["vocabulary"], np.uint64)
-        return cls(vocabulary[unpack(row["codes"], np.int32)], unpack(row["lengths"], np.int64))
-
-    def ngrams(self, order: int) -> tuple[np.ndarray, np.ndarray]:
-        """The n-grams of ``order``, and which words end one."""
-        is_complete = positions_in(self.lengths) >= order - 1
-        return ngram_hashes(self.words, self.lengths, order)[is_complete], is_complete
-
-
 def score_documents(
     docs: DataFrame,
     corpus: DataFrame | None = None,
@@ -80,12 +58,12 @@ def score_documents(
     key = document_key(id_col, text_col)
 
     def blocks_of(rows: DataFrame) -> DataFrame:
-        return materialize(_blocks(rows.select(key.alias("document"), text_of(text_col).alias("text"))))
+        return store_blocks(rows.select(key.alias("document"), text_of(text_col).alias("text")), pc.utf8_lower).rows
 
     def score() -> DataFrame:
         scored = blocks_of(docs)
         counted = scored if corpus is None else blocks_of(corpus)
-        asked, total = (blocks.agg(F.zeroifnull(F.sum("n_words"))).first()[0] for blocks in (scored, counted))
+        asked, total = total_words(scored), total_words(counted)
         partitions = max(shuffle_partitions(docs), math.ceil(max(asked, total) / NGRAMS_PER_PARTITION))
         found = []
         for length in range(order, 0, -1):
@@ -103,59 +81,43 @@ def score_documents(
     return attach(docs, key, materialize_result(docs.sparkSession, score))
 
 
-def _blocks(texts: DataFrame) -> DataFrame:
-    """A numbered row for every few megabytes of text, with its documents and their words."""
-
-    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
-            words = split_words(pc.utf8_lower(batch["text"]))
-            yield pa.record_batch(
-                {
-                    "documents": lists_of(batch["document"], np.array([0, len(batch)])),
-                    "n_words": [len(words.codes)],
-                    "vocabulary": [pack(hash_strings(words.vocabulary))],
-                    "codes": [pack(words.codes)],
-                    "lengths": [pack(words.lengths)],
-                }
-            )
-
-    schema = StructType().add("documents", ArrayType(texts.schema["document"].dataType)).add("n_words", LongType())
-    for name in ("vocabulary", "codes", "lengths"):
-        schema.add(name, BinaryType())
-    return texts.mapInArrow(split, schema).withColumn("block", F.monotonically_increasing_id())
+def _ngrams(block: Block, order: int) -> tuple[np.ndarray, np.ndarray]:
+    """The block's n-grams of ``order``, and which of its words end one."""
+    is_complete = positions_in(block.lengths) >= order - 1
+    return ngram_hashes(block.words, block.lengths, order)[is_complete], is_complete
 
 
 def _exploded(blocks: DataFrame, order: int, partitions: int) -> DataFrame:
-    """``(partition, block, ngrams, counts)``. Partitions are ranges of hashes, so they keep a block's n-grams sorted."""
+    """``(partition, block, ngrams, counts)``. Partitions are ranges of hashes, so a block's n-grams stay sorted."""
 
     def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in (batch[index : index + 1].to_pylist()[0] for batch in batches for index in range(len(batch))):
-            ngrams, counts = np.unique(_Block.of(row).ngrams(order)[0], return_counts=True)
-            partition = (ngrams >> np.uint64(32)) * np.uint64(partitions) >> np.uint64(32)
+        for block in read_blocks(batches):
+            ngrams, counts = np.unique(_ngrams(block, order)[0], return_counts=True)
+            partition = hash_range(ngrams, partitions)
             starts = run_starts(partition)
-            parts = [slice(start, end) for start, end in pairwise([*starts, len(ngrams)])]
             yield pa.record_batch(
                 {
-                    "partition": partition[starts].astype(np.int64),
-                    "block": np.full(len(parts), row["block"], np.int64),
-                    "ngrams": pa.array([pack(ngrams[part]) for part in parts], pa.binary()),
-                    "counts": pa.array([pack(counts[part]) for part in parts], pa.binary()),
+                    "partition": partition[starts],
+                    "block": np.full(len(starts), block.number, np.int64),
+                    "ngrams": packed_runs(ngrams, [*starts, len(ngrams)]),
+                    "counts": packed_runs(counts, [*starts, len(ngrams)]),
                 }
             )
 
-    return blocks.drop("documents").mapInArrow(explode, "partition long, block long, ngrams binary, counts binary")
+    return blocks.mapInArrow(explode, "partition long, block long, ngrams binary, counts binary")
 
 
 def _count_table(exploded: DataFrame, least: int) -> DataFrame:
     """``(partition, ngram, count)`` for the n-grams that occur at least ``least`` times."""
 
     def add_up(rows: pa.Table) -> pa.Table:
-        ngrams = _unpacked(rows["ngrams"])
+        ngrams = unpacked_runs(rows["ngrams"])[0]
         order = np.argsort(ngrams)
         starts = run_starts(ngrams[order])
-        counts = np.add.reduceat(_unpacked(rows["counts"])[order], starts)
+        counts = np.add.reduceat(unpacked_runs(rows["counts"])[0][order], starts)
         partition = np.full(len(starts), rows["partition"][0].as_py(), np.int64)
-        return pa.table({"partition": partition, "ngram": ngrams[order[starts]], "count": counts}).filter(counts >= least)
+        table = pa.table({"partition": partition, "ngram": ngrams[order[starts]], "count": counts})
+        return table.filter(counts >= least)
 
     return exploded.groupBy("partition").applyInArrow(add_up, "partition long, ngram long, count long")
 
@@ -164,11 +126,9 @@ def _joined(exploded: DataFrame, table: DataFrame) -> DataFrame:
     """Left-join ``exploded`` with the count ``table``: ``(partition, block, counts)``, with 0 for no match."""
 
     def join(rows: pa.Table, known: pa.Table) -> pa.Table:
-        asked = [unpack(packed, np.int64) for packed in rows["ngrams"].to_pylist()]
-        matches = pc.index_in(pa.chunked_array(asked, pa.int64()), known["ngram"])
-        counts = known["count"].take(matches).fill_null(0).to_numpy()
-        answers = [pack(counts[start:end]) for start, end in pairwise(np.cumsum([0, *map(len, asked)]))]
-        return rows.select(["partition", "block"]).append_column("counts", pa.array(answers, pa.binary()))
+        asked, offsets = unpacked_runs(rows["ngrams"])
+        counts = known["count"].take(pc.index_in(asked, known["ngram"])).fill_null(0).to_numpy()
+        return rows.select(["partition", "block"]).append_column("counts", packed_runs(counts, offsets))
 
     both = exploded.groupBy("partition").cogroup(table.groupBy("partition"))
     return both.applyInArrow(join, "partition long, block long, counts binary")
@@ -178,7 +138,7 @@ def _summed(blocks: DataFrame, found: DataFrame, order: int, backoff: float, tot
     """``(document, n_words, log10_score, matches)`` from each block and the counts that were ``found`` for it."""
 
     def add_up(rows: pa.Table, answers: pa.Table) -> pa.Table:
-        block = _Block.of(rows.drop_columns("documents").to_pylist()[0])
+        (block,) = read_blocks(rows.to_batches())
         answers = answers.sort_by("partition")
         counts = (
             _count_at_words(block, length, answers.filter(pc.equal(answers["order"], length))["counts"], leave_out)
@@ -190,24 +150,23 @@ def _summed(blocks: DataFrame, found: DataFrame, order: int, backoff: float, tot
         matches = np.bincount(owners * (order + 1) + matched, minlength=documents * (order + 1))
         return pa.table(
             {
-                "document": rows["documents"].combine_chunks().flatten(),
+                "document": block.documents,
                 "n_words": block.lengths,
                 "log10_score": np.bincount(owners, scores, documents).astype(np.float64),
                 "matches": lists_of(matches, np.arange(documents + 1) * (order + 1)),
             }
         )
 
-    schema = StructType().add("document", blocks.schema["documents"].dataType.elementType)
-    schema.add("n_words", LongType()).add("log10_score", DoubleType()).add("matches", ArrayType(LongType()))
+    schema = document_schema(blocks, "n_words long, log10_score double, matches array<long>")
     return blocks.groupBy("block").cogroup(found.groupBy("block")).applyInArrow(add_up, schema)
 
 
-def _count_at_words(block: _Block, order: int, answers: pa.ChunkedArray, leave_out: bool) -> np.ndarray:
+def _count_at_words(block: Block, order: int, answers: pa.ChunkedArray, leave_out: bool) -> np.ndarray:
     """For each word, the corpus count of the n-gram that it ends; with ``leave_out``, less its own document's."""
-    ngrams, is_complete = block.ngrams(order)
+    ngrams, is_complete = _ngrams(block, order)
     distinct, numbers = np.unique(ngrams, return_inverse=True)
     counts = np.zeros(len(is_complete), np.int64)
-    counts[is_complete] = _unpacked(answers)[numbers]
+    counts[is_complete] = unpacked_runs(answers)[0][numbers]
     if leave_out:
         in_document = owners_of(block.lengths)[is_complete] * np.int64(len(distinct)) + numbers
         _, own_numbers, own_counts = np.unique(in_document, return_inverse=True, return_counts=True)
@@ -224,7 +183,3 @@ def _word_scores(counts_by_order: Iterator[np.ndarray], corpus_words: np.ndarray
         frequency[known], matched[known] = counts[known] / shorter[known - 1], length
         shorter = counts
     return np.log10(frequency), matched
-
-
-def _unpacked(column: pa.ChunkedArray) -> np.ndarray:
-    return np.concatenate([np.empty(0, np.int64), *(unpack(packed, np.int64) for packed in column.to_pylist())])

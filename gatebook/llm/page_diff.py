@@ -39,7 +39,7 @@ def extract_main_text(pages: DataFrame, url_col: str = "url", html_col: str = "h
     Null HTML gives an empty text. A page with no host in its URL, or alone on its host, is judged by its markup only.
     Rows with equal URL and HTML are one page and get the same text. Ids play no part.
 
-    Pairing sorts only the hashes of the lines, and cuts a large host into slices. The HTML is shuffled once, compressed.
+    Pairing sorts only hashes of lines, and cuts a large host into slices. The HTML is shuffled once, compressed.
     """
     key = F.unhex(F.md5(F.concat_ws("\0", text_of(url_col), text_of(html_col))))
     outlines = pages.select(

@@ -6,7 +6,7 @@ from typing import NamedTuple
 
 # Elements by what they mean for the text: ending a line, having no content, and being no part of an article.
 _TEXT_BLOCKS = set("address blockquote caption dd dl dt figcaption h1 h2 h3 h4 h5 h6 li ol p pre summary ul".split())
-_CONTAINERS = set("article body center details div fieldset figure html main section table tbody td th thead tr".split())
+_CONTAINERS = set("article body center details div fieldset figure html main section table td th tr".split())
 _FURNITURE = set("aside button dialog footer form header menu nav select".split())
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 _BLOCKS = _TEXT_BLOCKS | _CONTAINERS | _FURNITURE

@@ -1,7 +1,7 @@
 """A battery of randomness tests on strings, as column expressions.
 
 Each test gives the probability that symbols drawn evenly and independently from the string's alphabet would look at
-least as patterned as the string does. A generated key gets unremarkable values; words, names and counters get tiny ones.
+least as patterned as the string does. A generated key gets ordinary values; words, names and counters get tiny ones.
 """
 
 import math

@@ -22,9 +22,10 @@ class Rule:
     min_length: int = 0
 
 
-# The shapes that are reported however random they are: an assigned password or token, a cloud access key, a long hex key.
+# The shapes that are always reported: an assigned password or token, a cloud access key, and a long hex key.
+_ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 KNOWN_SHAPES = (
-    Rule("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
+    Rule("assign", _ASSIGNMENT, group=2, min_length=6),
     Rule("access", "AKIA[A-Z0-9]{16,}"),
     Rule("hex", "[0-9a-f]{24,}"),
 )
@@ -58,7 +59,8 @@ def scan_secrets(
         raise ValueError("min_length must be at least 2, and false_discovery_rate between 0 and 1")
     key = document_key(id_col, text_col)
     texts = docs.select(key.alias("document"), text_of(text_col).alias("text"))
-    finding = F.struct(_known_spans(F.col("text")).alias("known"), _tested_runs(F.col("text"), min_length).alias("runs"))
+    known, runs = _known_spans(F.col("text")), _tested_runs(F.col("text"), min_length)
+    finding = F.struct(known.alias("known"), runs.alias("runs"))
     if_any = F.filter(F.array(finding), lambda found: F.size(found["known"]) + F.size(found["runs"]) > 0)
     findings = materialize(texts.select("document", F.inline(if_any)).dropDuplicates(["document"]))
 

@@ -2,7 +2,8 @@ WITH words AS (
     SELECT doc_id, unnest(words) AS c, generate_subscripts(words, 1) AS place
     FROM (SELECT doc_id, regexp_extract_all(lower(text), '[^\x20\x09-\x0D]+') AS words FROM documents)
 ), trigrams AS (
-    SELECT *, lag(c, 2) OVER own AS a, lag(c) OVER own AS b FROM words WINDOW own AS (PARTITION BY doc_id ORDER BY place)
+    SELECT *, lag(c, 2) OVER own AS a, lag(c) OVER own AS b
+    FROM words WINDOW own AS (PARTITION BY doc_id ORDER BY place)
 ), elsewhere AS (
     SELECT doc_id, place,
            count(*) OVER () - count(*) OVER (PARTITION BY doc_id) AS total,

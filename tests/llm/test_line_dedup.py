@@ -36,7 +36,8 @@ def test_it_equals_reading_the_corpus_in_order(spark, window):
     chance = random.Random(1)
     texts = ["\n".join(chance.choices(["a", "b ", "c", "d", ""], k=chance.randrange(25))) for _ in range(80)]
     texts += [*ODD_TEXTS, "\n".join(f"line {number % 20_000}" for number in range(50_000))]
-    assert in_id_order(remove_repeated_lines(documents(spark, texts), window), "clean_text") == one_by_one(texts, window)
+    cleaned = remove_repeated_lines(documents(spark, texts), window)
+    assert in_id_order(cleaned, "clean_text") == one_by_one(texts, window)
 
 
 def test_a_null_id_comes_last_and_a_repeated_row_keeps_its_lines(spark):

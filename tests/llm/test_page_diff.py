@@ -31,7 +31,7 @@ def extracted(spark, pages: list[tuple[str | None, str | None]]) -> list[str]:
         ('<div class="cookie-notice">n</div><div class="has-sidebar"><p>a</div><div id=comments><article>c', "a"),
         ("<p>outside<article><header><h1>Title</h1>by someone</header><p><b>a<br><p>b</article>after", "Title a b"),
         ('<div><a href="/">Home</a> | <a href=/b/>Blog</a></div><div><p>See <a href="x">this</a>.</div>', "See this."),
-        ("<h1>T</h1><div class=a><p>the long article text</p><p>goes on</p></div><div class=b>buy</div>", "T the long article text goes on"),
+        ("<h1>T</h1><div class=a><p>the article<p>goes on</div><div class=b>buy</div>", "T the article goes on"),
         ("<form><main><p>a</p><nav>m</nav></main></form>", "a"),
         ("<p>a<script>never closed <p>b", "a"),
         ("<p>&#" + "9" * 5000 + ";</p><b", "�"),
@@ -70,8 +70,8 @@ def test_articles_keep_what_they_share_with_a_neighbour(spark):
     def page(*paragraphs: str) -> str:
         return f"<article><h1>Daily</h1><p>{'<p>'.join(paragraphs)}</p><div class=x7>Pass it on</div></article>"
 
-    quoting = [("http://a.example/1", page("First story.", "A saying.")), ("http://a.example/2", page("Second story.", "A saying."))]
-    mirrored = [("http://b.example/1", "<p>Same text</p>"), ("http://b.example/1?print", "<p>Same text</p><nav>m</nav>")]
+    quoting = [(f"http://a.example/{which}", page(f"{which} story.", "A saying.")) for which in ("First", "Second")]
+    mirrored = [("http://b.example/1", "<p>Same text"), ("http://b.example/1?print", "<p>Same text</p><nav>m</nav>")]
     assert extracted(spark, quoting + mirrored) == [
         "Daily First story. A saying.",
         "Daily Second story. A saying.",

@@ -35,11 +35,12 @@ def spans(spark, texts: list[str | None]) -> list[list[tuple]]:
 
 
 def test_known_shapes_are_placed_by_code_point(spark):
-    pieces = ["token", "PassWord", "api_key", "toKen", "=", ": ", '"', "abc", "AKIA", "Z" * 8, "0f" * 6, " ", "\U0001f600"]
+    pieces = ["token", "PassWord", "api_key", "toKen", "=", ": ", '"', "abc", " "]
+    pieces += ["AKIA", "Z" * 8, "0f" * 6, "\U0001f600"]
     chance = random.Random(12)
     texts = ["".join(chance.choices(pieces, k=chance.randrange(30))) for _ in range(1500)]
-    texts += ["token=12345", "token=123456", "AKIA" + "Q" * 15, "AKIA" + "Q" * 16, "a" * 23, "a" * 24, "token=token=abcdef"]
-    texts += [*ODD_TEXTS, "token:token: abcdef", "é secret=abcdef\n" * 20_000]
+    texts += ["token=12345", "token=123456", "AKIA" + "Q" * 15, "AKIA" + "Q" * 16, "a" * 23, "a" * 24]
+    texts += [*ODD_TEXTS, "token=token=abcdef", "token:token: abcdef", "é secret=abcdef\n" * 20_000]
     found = [[span for span in own if span[0] != "random"] for own in spans(spark, texts)]
     assert found == [known_spans(text) for text in texts]
 
@@ -48,7 +49,7 @@ def test_random_keys_are_found_and_patterned_runs_are_cleared(spark):
     chance, parts = random.Random(13), "get set user name list factory manager request handler abstract value".split()
     keys = ["".join(chance.choices(alphabet, k=size)) for *_, alphabet in ENCODINGS[1:] for size in (32, 48, 90) * 10]
     phrases = [chance.sample(parts, 7) for _ in range(100)]
-    plain = [joint.join(style(word) for word in phrase) for phrase in phrases for joint, style in (("", str.title), ("_", str))]
+    plain = [name for phrase in phrases for name in ("".join(map(str.title, phrase)), "_".join(phrase))]
     plain += [BASE62, "Ab1" * 20, "A" * 300_000, "donaudampfschifffahrtsgesellschaft", "-" * 40]
     found = spans(spark, [f"é {run}." for run in keys + plain])
     assert sum(own == [("random", 2, 2 + len(key))] for key, own in zip(keys, found)) >= 0.93 * len(keys)
