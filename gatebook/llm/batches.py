@@ -8,10 +8,13 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+from pyspark.sql import SparkSession
 
 # The text that a task works on at a time. Its working memory is a small multiple of this, or of its longest text.
 SLICE_BYTES = 4 << 20
 
+_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 class Words(NamedTuple):
     """The words of some texts, in order, as ``codes`` into ``vocabulary``; text ``i`` has ``lengths[i]`` of them."""
@@ -21,10 +24,18 @@ class Words(NamedTuple):
     lengths: np.ndarray
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Have Spark send a task one slice at a time, unless the session has a limit of its own.
+
+    A batch is buffered several times outside the heap, so at Spark's default of 64 MB it can end a small executor.
+    """
+    spark.conf.set(_BATCH_LIMIT, spark.conf.get(_BATCH_LIMIT, str(SLICE_BYTES)))
+
+
 def slices(sizes: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
     """Cut rows of the given ``sizes`` into runs of about ``limit`` in total. No row is split or left out."""
-    ends = np.cumsum(sizes.fill_null(0).to_numpy(), dtype=np.int64)
-    return (slice(start, stop) for start, stop in pairwise([*run_starts(ends // limit), len(ends)]))
+    starts = offsets_of(sizes.fill_null(0).to_numpy())[:-1]
+    return (slice(start, stop) for start, stop in pairwise([*run_starts(starts // limit), len(starts)]))
 
 
 def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -3,18 +3,19 @@
 import base64
 import json
 from collections.abc import Iterator, Mapping
-from itertools import pairwise
+from itertools import chain, pairwise
 from pathlib import Path
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models, pre_tokenizers
 
-from gatebook.llm.batches import SLICE_BYTES, lists_of, offsets_of, slices
+from gatebook.llm.batches import lists_of, offsets_of, slices, use_small_batches
 from gatebook.llm.rows import text_of, with_fields
 
 # The usual byte-to-character table: printable Latin-1 bytes stand for themselves, the others follow from U+0100 on.
@@ -28,7 +29,10 @@ BYTE_OF_CHARACTER = {character: byte for byte, character in CHARACTER_OF_BYTE.it
 # The bytes with which a white-space character can begin in UTF-8.
 _WHITE_SPACE_LEADS = [*range(0x09, 0x0E), 0x20, 0xC2, 0xE1, 0xE2, 0xE3]
 _REPLACEMENT = "\N{REPLACEMENT CHARACTER}".encode()
-_WORDS_PER_CALL = 2048
+_SLICE_BYTES = 1 << 20
+_WORDS_PER_CALL = 256
+_MAX_REMEMBERED_WORDS = 1_000_000
+_TOKEN_COLUMNS = "token_ids array<int>, token_starts array<int>, token_ends array<int>"
 
 
 class ByteBpe(NamedTuple):
@@ -75,21 +79,6 @@ class ByteBpe(NamedTuple):
         merges = [(_spelled(parts[0]), _spelled(parts[1])) for parts in halves if len(parts) == 2]
         return cls.from_merges({_spelled(token): rank for token, rank in ranks.items()}, merges)
 
-    def encode(self, texts: pa.Array) -> pa.StructArray:
-        """The ``token_ids`` of each text, with their ``token_starts`` and ``token_ends`` in code points.
-
-        The library encodes each distinct word once, and the texts are put together from the words' tokens.
-        """
-        words, first_words = _cut_before_spaces(texts)
-        distinct = words.dictionary_encode()
-        tokens = self._encode_words(distinct.dictionary).take(distinct.indices)
-        ids, first_tokens = tokens.values.to_numpy(), tokens.offsets.to_numpy()[first_words]
-        begun = self.characters_begun[ids]
-        characters = offsets_of(begun)
-        ends = (characters[1:] - np.repeat(characters[first_tokens[:-1]], np.diff(first_tokens))).astype(np.int32)
-        columns = {"token_ids": ids, "token_starts": ends - begun - self.begins_inside[ids], "token_ends": ends}
-        return pa.StructArray.from_arrays([lists_of(values, first_tokens) for values in columns.values()], [*columns])
-
     def decode(self, token_ids: pa.ListArray) -> pa.Array:
         """The bytes of each list of ids. Tokens are joined as bytes, which makes split characters whole again."""
         ids, unknown = token_ids.flatten().fill_null(-1).to_numpy(), len(self.token_bytes) - 1
@@ -97,14 +86,48 @@ class ByteBpe(NamedTuple):
         offsets, data = _buffers(pieces)
         return _binary(offsets[offsets_of(token_ids.value_lengths().fill_null(0).to_numpy())], data)
 
-    def _encode_words(self, words: pa.Array) -> pa.ListArray:
-        ids, counts = [np.empty(0, np.int32)], [np.empty(0, np.int64)]
-        for start in range(0, len(words), _WORDS_PER_CALL):
-            some = words[start : start + _WORDS_PER_CALL].cast(pa.large_string()).to_numpy(zero_copy_only=False)
-            encoding = self.tokenizer.encode(some.tolist(), is_pretokenized=True, add_special_tokens=False)
-            ids.append(np.array(encoding.ids, np.int32))
-            counts.append(np.bincount(encoding.word_ids))
-        return lists_of(np.concatenate(ids), offsets_of(np.concatenate(counts)))
+
+class Encoder:
+    """Encodes batch after batch. The library sees each distinct word once, and texts are put together from words."""
+
+    def __init__(self, bpe: ByteBpe):
+        self._bpe = bpe
+        self._token_lengths = pc.binary_length(bpe.token_bytes).to_numpy()
+        self._words, self._tokens = pa.array([], pa.large_binary()), pa.array([], pa.list_(pa.int32()))
+
+    def encode(self, texts: pa.Array) -> pa.RecordBatch:
+        """The ``token_ids`` of each text, with their ``token_starts`` and ``token_ends`` in code points."""
+        offsets, data = _buffers(texts.cast(pa.large_binary()))
+        cuts = np.flatnonzero(_word_starts(offsets, data, at_offsets=True))
+        words = _binary(cuts, data).dictionary_encode()
+        tokens = self._tokens_of(words.dictionary).take(words.indices)
+        ids, firsts = tokens.values.to_numpy(), tokens.offsets.to_numpy()[np.searchsorted(cuts, offsets)]
+
+        begun = self._bpe.characters_begun[ids]
+        characters = offsets_of(begun).astype(np.int32)
+        ends = characters[1:] - np.repeat(characters[firsts[:-1]], np.diff(firsts))
+        columns = {"token_ids": ids, "token_starts": ends - begun - self._bpe.begins_inside[ids], "token_ends": ends}
+        return pa.record_batch({name: lists_of(values, firsts) for name, values in columns.items()})
+
+    def _tokens_of(self, words: pa.Array) -> pa.ListArray:
+        places = pc.index_in(words, self._words)
+        is_new = places.is_null().to_numpy(zero_copy_only=False)
+        new = words.filter(is_new)
+        tokens = pa.concat_arrays([self._tokens, self._tokenized(new)])
+        found = tokens.take(np.where(is_new, len(self._words) + np.cumsum(is_new) - 1, places.fill_null(0)))
+        if len(tokens) <= _MAX_REMEMBERED_WORDS:
+            self._words, self._tokens = pa.concat_arrays([self._words, new]), tokens
+        return found
+
+    def _tokenized(self, words: pa.Array) -> pa.ListArray:
+        """Words go to the library many in a row, where it would split them apart again, since each call is costly."""
+        offsets, data = _buffers(words)
+        opens_run = ~_word_starts(offsets, data, at_offsets=False)[offsets]
+        opens_run[::_WORDS_PER_CALL] = True
+        runs = _binary(offsets[opens_run], data).cast(pa.large_string()).to_pylist()
+        encodings = (self._bpe.tokenizer.encode_batch_fast([run], add_special_tokens=False)[0] for run in runs)
+        ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), np.int32)
+        return lists_of(ids, np.searchsorted(offsets_of(self._token_lengths[ids]), offsets))
 
 
 def encode_texts(docs: DataFrame, bpe: ByteBpe, text_col: str = "text") -> DataFrame:
@@ -113,48 +136,74 @@ def encode_texts(docs: DataFrame, bpe: ByteBpe, text_col: str = "text") -> DataF
     The tokens over which a character is split all cover that character. A null or empty text has no tokens. Each
     row is encoded whole and by itself, so ids and repeats do not matter and nothing is shuffled.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(tuple(bpe))
+    shared = _shared(docs.sparkSession, bpe)
 
-    @F.arrow_udf("token_ids array<int>, token_starts array<int>, token_ends array<int>")
+    @F.arrow_udf(_TOKEN_COLUMNS)
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
-            for part in slices(pc.binary_length(texts)):
-                yield ByteBpe(*shared.value).encode(texts[part])
+        return (tokens.to_struct_array() for tokens in _encoded(batches, ByteBpe(*shared.value)))
 
     return with_fields(docs, encode(text_of(text_col)))
 
 
+def encode_and_decode(docs: DataFrame, bpe: ByteBpe, text_col: str = "text") -> DataFrame:
+    """:func:`encode_texts`, and in the same worker a check that nothing was lost.
+
+    Also adds ``packed_ids``, the ids as little-endian unsigned 32-bit integers, and the ``decoded_bytes`` of the ids.
+    """
+    shared = _shared(docs.sparkSession, bpe)
+
+    @F.arrow_udf(f"{_TOKEN_COLUMNS}, packed_ids binary, decoded_bytes binary")
+    def there_and_back(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        own = ByteBpe(*shared.value)
+        for tokens in _encoded(batches, own):
+            ids = tokens["token_ids"]
+            packed = _binary(ids.offsets.to_numpy() * np.int64(4), ids.values.to_numpy().astype("<u4"))
+            checked = tokens.append_column("packed_ids", packed).append_column("decoded_bytes", own.decode(ids))
+            yield checked.to_struct_array()
+
+    return with_fields(docs, there_and_back(text_of(text_col)))
+
+
 def decode_tokens(rows: DataFrame, bpe: ByteBpe, ids_col: str = "token_ids") -> DataFrame:
     """Add ``decoded_bytes`` and ``decoded_text``, the same bytes read as UTF-8.
 
     A character that the ids hold only in part, as at the edge of a training window, is U+FFFD in the text and stays
     as it is in the bytes. A null or unknown id is U+FFFD in both. A null list is empty.
     """
-    shared = rows.sparkSession.sparkContext.broadcast(tuple(bpe))
+    shared = _shared(rows.sparkSession, bpe)
 
     @F.arrow_udf("binary")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for token_ids in batches:
-            for part in slices(token_ids.value_lengths(), SLICE_BYTES // 8):
+            for part in slices(token_ids.value_lengths(), _SLICE_BYTES // 4):
                 yield ByteBpe(*shared.value).decode(token_ids[part])
 
     decoded = rows.withColumn("decoded_bytes", decode(ids_col))
     return decoded.withColumn("decoded_text", F.make_valid_utf8(F.col("decoded_bytes").cast("string")))
 
 
-def _cut_before_spaces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Cut ``texts`` into words, and give the index of each text's first one.
+def _shared(spark: SparkSession, bpe: ByteBpe) -> Broadcast:
+    """The tokenizer's parts, which a worker loads once for all its tasks. The vocabulary bounds their size."""
+    use_small_batches(spark)
+    return spark.sparkContext.broadcast(tuple(bpe))
+
+
+def _encoded(batches: Iterator[pa.Array], bpe: ByteBpe) -> Iterator[pa.RecordBatch]:
+    encoder = Encoder(bpe)
+    return (encoder.encode(texts[part]) for texts in batches for part in slices(pc.binary_length(texts), _SLICE_BYTES))
+
+
+def _word_starts(offsets: np.ndarray, data: np.ndarray, at_offsets: bool) -> np.ndarray:
+    """Mark each space in some consecutive strings that other than white space follows; on request, their edges too.
 
-    A cut is made before a space that other than white space follows. The split pattern starts a match at every such
-    place, so it splits the words exactly as it would the whole text.
+    The split pattern starts a match at every such space, so it splits the pieces exactly as it would the whole.
     """
-    offsets, data = _buffers(texts.cast(pa.large_binary()))
     spaces = np.flatnonzero(data[:-1] == 0x20)
-    is_cut = np.zeros(len(data) + 1, dtype=bool)
-    is_cut[spaces[~np.isin(data[spaces + 1], _WHITE_SPACE_LEADS)]] = True
-    is_cut[offsets] = True
-    cuts = np.flatnonzero(is_cut)
-    return _binary(cuts, data), np.searchsorted(cuts, offsets)
+    marks = np.zeros(len(data) + 1, dtype=bool)
+    marks[spaces[~np.isin(data[spaces + 1], _WHITE_SPACE_LEADS)]] = True
+    marks[offsets - 1] = False
+    marks[offsets] |= at_offsets
+    return marks
 
 
 def _buffers(values: pa.LargeBinaryArray) -> tuple[np.ndarray, np.ndarray]:

@@ -16,7 +16,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gatebook.llm.batches import compress, decompress
+from gatebook.llm.batches import compress, decompress, use_small_batches
 from gatebook.llm.page_lines import Line, visible_lines
 from gatebook.llm.rows import attach, text_of, unused_name, with_fields
 from gatebook.plans.ordered import following, previous, scan
@@ -41,6 +41,7 @@ def extract_main_text(pages: DataFrame, url_col: str = "url", html_col: str = "h
 
     Pairing sorts only hashes of lines, and cuts a large host into slices. The HTML is shuffled once, compressed.
     """
+    use_small_batches(pages.sparkSession)
     key = F.unhex(F.md5(F.concat_ws("\0", text_of(url_col), text_of(html_col))))
     outlines = pages.select(
         key.alias("document"),

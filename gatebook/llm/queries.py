@@ -1,16 +1,14 @@
 """Each corpus operator with its production settings, as a function of a session and a folder of Parquet tables."""
 
-import hashlib
 import os
 from importlib.resources import files
 from pathlib import Path
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gatebook.llm.backoff_scores import score_documents
-from gatebook.llm.byte_bpe import ByteBpe, decode_tokens, encode_texts
+from gatebook.llm.byte_bpe import ByteBpe, encode_and_decode
 from gatebook.llm.exact_dedup import mark_exact_duplicates, without_white_space
 from gatebook.llm.jaccard_join import mark_near_duplicates
 from gatebook.llm.kd_search import quantized, top_inner_products
@@ -131,16 +129,10 @@ def tokenize_and_verify(docs: DataFrame, tokenizer_dir: str | None = None) -> Da
     if not folder:
         raise ValueError(f"pass tokenizer_dir, or set TOKENIZER_DIR, to the folder that holds {VOCABULARY_FILE}")
     bpe = ByteBpe.from_file(Path(folder) / VOCABULARY_FILE)
-
-    @F.arrow_udf("string")
-    def digest(token_ids: pa.Array) -> pa.Array:
-        digests = [hashlib.sha256(ids.values.to_numpy().astype("<u4")).hexdigest() for ids in token_ids]
-        return pa.array(digests, pa.string())
-
-    return decode_tokens(encode_texts(docs, bpe), bpe).withColumns(
+    return encode_and_decode(docs, bpe).withColumns(
         {
             "n_tokens": F.size("token_ids").cast("long"),
-            "ids_sha256": digest("token_ids"),
+            "ids_sha256": F.sha2("packed_ids", 256),
             "decoded_sha256": F.sha2("decoded_bytes", 256),
         }
     )

@@ -19,7 +19,16 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gatebook.llm.batches import lists_of, offsets_of, owners_of, run_starts, slices, split_words, text_slices
+from gatebook.llm.batches import (
+    lists_of,
+    offsets_of,
+    owners_of,
+    run_starts,
+    slices,
+    split_words,
+    text_slices,
+    use_small_batches,
+)
 from gatebook.llm.rows import require_positive, text_of
 from gatebook.plans.scratch import materialize, scratch_scope
 
@@ -116,6 +125,7 @@ def train_toxicity_model(
     Only their distinct patterns are collected. Without examples, or without toxic ones, nothing scores 0.5 or more.
     """
     require_positive(shrinkage=shrinkage, max_features=max_features)
+    use_small_batches(examples.sparkSession)
     with scratch_scope():
         stored = materialize(examples.dropna(subset="toxic").select(text_of("text").alias("text"), "toxic"))
         total, toxic = stored.agg(F.count("*"), F.count_if("toxic")).first()
@@ -140,6 +150,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text"
     Only the text goes into it, so repeated rows score alike. A null or empty text gets the model's lowest score.
     The model is bounded by its number of features, and nothing is shuffled.
     """
+    use_small_batches(docs.sparkSession)
     features, weights = pa.array(model.weights, pa.string()), np.array([*model.weights.values()], np.float64)
 
     @F.arrow_udf("double")

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StructType
 
-from gatebook.llm.batches import hash_strings, lists_of, pack, split_words, text_slices, unpack
+from gatebook.llm.batches import hash_strings, lists_of, pack, split_words, text_slices, unpack, use_small_batches
 from gatebook.plans.scratch import ScratchTable
 
 
@@ -29,6 +29,7 @@ class Block(NamedTuple):
 
 def store_blocks(texts: DataFrame, fold_case: Callable[[pa.Array], pa.Array]) -> ScratchTable:
     """Split rows ``(document, text)`` into words. Being stored, a block keeps its number and content in every retry."""
+    use_small_batches(texts.sparkSession)
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):

@@ -8,7 +8,7 @@ import pytest
 import tiktoken
 from tokenizers import Tokenizer
 
-from gatebook.llm.byte_bpe import ByteBpe, decode_tokens, encode_texts
+from gatebook.llm.byte_bpe import ByteBpe, Encoder, decode_tokens, encode_texts
 from gatebook.llm.queries import VOCABULARY_FILE
 from tests.llm.corpora import ODD_TEXTS, documents, in_id_order, prose
 
@@ -31,6 +31,12 @@ def jumbles(count: int) -> list[str]:
     return ["".join(chance.choices(PIECES, k=chance.randrange(12))) for _ in range(count)]
 
 
+def ids_of(texts: list[str], bpe: ByteBpe) -> list[list[int]]:
+    """Encoded in several batches, so that later ones meet words of earlier ones."""
+    encoder, batches = Encoder(bpe), (pa.array(texts[at : at + 5000]) for at in range(0, len(texts), 5000))
+    return [ids for batch in batches for ids in encoder.encode(batch)["token_ids"].to_pylist()]
+
+
 @pytest.fixture(scope="module")
 def bpe() -> ByteBpe:
     return ByteBpe.from_file(vocabulary())
@@ -38,9 +44,10 @@ def bpe() -> ByteBpe:
 
 def test_ids_equal_those_of_merging_by_rank(bpe):
     encoder, chance = rank_encoder(), random.Random(8)
-    texts = jumbles(20_000) + [encoder.decode(chance.choices(range(50_256), k=6)).replace(" ", "") for _ in range(30_000)]
+    texts = jumbles(20_000)
+    texts += [encoder.decode(chance.choices(range(50_256), k=6)).replace(" ", "") for _ in range(30_000)]
     texts += [mark * count for mark in ("a", "-", " ", "ha", "0", "!", "\n", "ㅋ") for count in range(70)]
-    ids = bpe.encode(pa.array(texts)).field("token_ids").to_pylist()
+    ids = ids_of(texts, bpe)
     assert [text for text, own in zip(texts, ids) if own != encoder.encode_ordinary(text)] == []
 
 
@@ -48,7 +55,7 @@ def test_every_character_is_split_as_the_pattern_says(bpe):
     encoder = rank_encoder()
     characters = [chr(point) for point in range(0x34000) if not 0xD800 <= point < 0xE000]
     texts = ["".join(f"{one}'s " for one in characters[at : at + 16]) for at in range(0, len(characters), 16)]
-    ids = bpe.encode(pa.array(texts)).field("token_ids").to_pylist()
+    ids = ids_of(texts, bpe)
     assert [text for text, own in zip(texts, ids) if own != encoder.encode_ordinary(text)] == []
 
 
@@ -56,7 +63,8 @@ def test_ids_and_offsets_equal_the_library_on_whole_texts():
     path, texts = vocabulary("byte_bpe_50k.json"), jumbles(3000)
     whole = Tokenizer.from_file(str(path))
     whole.encode_special_tokens, whole.post_processor = True, None
-    for own, expected in zip(ByteBpe.from_file(path).encode(pa.array(texts)).to_pylist(), map(whole.encode, texts)):
+    found = Encoder(ByteBpe.from_file(path)).encode(pa.array(texts)).to_pylist()
+    for own, expected in zip(found, map(whole.encode, texts)):
         assert own["token_ids"] == expected.ids
         assert list(zip(own["token_starts"], own["token_ends"])) == expected.offsets
 
@@ -68,13 +76,18 @@ def test_odd_and_long_texts_come_back_unchanged(spark, bpe):
 
 
 def test_a_split_character_and_unknown_ids_are_replaced_in_the_text(spark, bpe):
-    (ids,) = bpe.encode(pa.array(["a\U00013000"])).field("token_ids").to_pylist()
+    (ids,) = ids_of(["a\U00013000"], bpe)
     lists = [ids, ids[:-1], [ids[0], None, -1, 10**6], None, []]
     decoded = decode_tokens(spark.createDataFrame(list(enumerate(lists)), "doc_id long, token_ids array<int>"), bpe)
     assert in_id_order(decoded, "decoded_text") == ["a\U00013000", "a�", "a���", "", ""]
     assert "a\U00013000".encode().startswith(in_id_order(decoded, "decoded_bytes")[1])
 
 
+def test_spaces_at_the_end_of_a_text_stay_together_whatever_text_follows():
+    bpe = ByteBpe.from_ranks({bytes([byte]): byte for byte in range(256)} | {b"  ": 256})
+    assert ids_of(["a  ", "b", "a  b", " ", "  ", ""], bpe) == [[97, 256], [98], [97, 32, 32, 98], [32], [256], []]
+
+
 def test_a_vocabulary_must_cover_every_byte():
     with pytest.raises(ValueError, match="256 bytes"):
         ByteBpe.from_ranks({b"a": 0})
