@@ -38,9 +38,9 @@ def slices(sizes: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
     return (slice(start, stop) for start, stop in pairwise([*run_starts(starts // limit), len(starts)]))
 
 
-def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The rows of ``batches`` in pieces whose column ``text`` holds about ``SLICE_BYTES``."""
-    return (batch[part] for batch in batches for part in slices(pc.binary_length(batch["text"])))
+def text_slices(batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batches`` in pieces whose column ``text`` holds about ``limit`` bytes."""
+    return (batch[part] for batch in batches for part in slices(pc.binary_length(batch["text"]), limit))
 
 
 def run_starts(*columns: np.ndarray) -> np.ndarray:

@@ -50,6 +50,8 @@ _FREQUENT_PER_WORDS = 200
 _SWAPS_PER_SENTENCE = 4
 _SENTENCE = re.compile(r"[^.!?\n]+")
 _WORD = re.compile(r"[^\W_]+")
+# A word has up to six features, so texts are taken apart in smaller slices than usual.
+_SLICE_BYTES = 1 << 20
 _STEPS = 200
 _LEAST_WEIGHT = 1e-6
 
@@ -133,7 +135,8 @@ def train_toxicity_model(
         features = chosen["feature"].combine_chunks()
         present = F.arrow_udf(lambda texts: _numbered_features(texts, features), "array<int>")
         patterns = stored.select("toxic", present("text").alias("plus"))
-        sentences = counterfactual_pairs(stored, identity_terms)
+        # Stored, since two Python steps in one task take two workers, and an executor keeps both for good.
+        sentences = materialize(counterfactual_pairs(stored, identity_terms))
         # Said twice, a sentence also shows the features of a text that keeps naming the group.
         swaps = sentences.select(*(present(F.concat_ws(" ", side, side)) for side in sentences.columns)).toDF("a", "b")
         changes = swaps.select(F.array_except("a", "b").alias("plus"), F.array_except("b", "a").alias("minus"))
@@ -226,7 +229,7 @@ def _features(texts: pa.Array, among: pa.Array | None = None) -> tuple[pa.Array,
 def _numbered_features(texts: pa.Array, features: pa.Array) -> pa.ListArray:
     """For each text, the sorted numbers of those ``features`` that it holds."""
     found = [pa.array([], pa.list_(pa.int32()))]
-    for part in slices(pc.binary_length(texts)):
+    for part in slices(pc.binary_length(texts), _SLICE_BYTES):
         names, rows, held = _features(texts[part], features)
         numbers = pc.index_in(names, features).fill_null(-1).to_numpy()[held]
         pairs = np.sort((rows << 32 | numbers)[numbers >= 0])
@@ -239,7 +242,7 @@ def _telling_features(examples: DataFrame, total: int, toxic: int) -> DataFrame:
     """The features that are more frequent in toxic texts, by falling mutual information."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, _SLICE_BYTES):
             names, rows, numbers = _features(batch["text"])
             is_toxic = batch["toxic"].to_numpy(zero_copy_only=False)[rows]
             hits, harmless = (np.bincount(numbers[side], minlength=len(names)) for side in (is_toxic, ~is_toxic))
