@@ -21,9 +21,11 @@ _LEAST_SUPPORT = 1e-4
 
 def without_white_space(text: Column) -> Column:
     """The form in which texts are compared: all ASCII white space deleted."""
+    stripped = text
     for character in WHITE_SPACE:
-        text = F.replace(text, F.lit(character))
-    return text
+        # Looking for a character is several times faster than replacing it, and most texts lack four of the six.
+        stripped = F.replace(stripped, F.when(text.contains(character), character).otherwise(""))
+    return stripped
 
 
 def mark_exact_duplicates(
@@ -59,32 +61,33 @@ def _pairs(documents: DataFrame) -> DataFrame:
     return documents.select("document", "rows", F.posexplode(pairs).alias("position", "value"))
 
 
-def _identities(pieces: DataFrame) -> DataFrame:
+def _identities(blocks: DataFrame) -> DataFrame:
     """``(document, rows, level, name)``, where two documents share a level and name only if their texts are equal.
 
     A document is done when it is down to one name, or as soon as it holds a name that occurs nowhere else. So only
     likely copies go beyond the first level.
     """
     identity = F.when(F.size("names") == 1, F.col("names")[0]).otherwise(F.col("own_name"))
-    done = []
+    named, done = _named_blocks(blocks), []
     for level in count():
-        documents = materialize(_by_document(_named(pieces)))
+        documents = materialize(_by_document(named))
         identified = documents.select("document", "rows", F.lit(level).alias("level"), identity.alias("name"))
         done.append(identified.dropna(subset="name"))
-        pieces = _pairs(documents.filter(identity.isNull()))
-        if pieces.isEmpty():
+        unfinished = documents.filter(identity.isNull())
+        if unfinished.isEmpty():
             return union_all(done)
+        named = _named_pairs(_pairs(unfinished))
 
 
-def _named(pieces: DataFrame) -> DataFrame:
+def _named_blocks(blocks: DataFrame) -> DataFrame:
     """Replace ``value`` by an integer ``name``, and flag as ``alone`` the values that are known to occur once.
 
     Values are sorted in lanes and named by lane and rank. One that is frequent enough to crowd a lane is dealt over
     all of them, and then takes the lowest of the names that it got.
     """
-    partitions = shuffle_partitions(pieces)
+    partitions = shuffle_partitions(blocks)
     lanes = partitions * _LANES_PER_PARTITION
-    hashed = pieces.withColumn("hash", F.xxhash64("value"))
+    hashed = blocks.withColumn("hash", F.xxhash64("value"))
     (frequent,) = hashed.freqItems(["hash"], max(0.25 / partitions, _LEAST_SUPPORT)).first()
     is_frequent = F.col("hash").isin(frequent)
     lane = F.pmod(F.when(is_frequent, F.xxhash64("document", "position")).otherwise(F.col("hash")), F.lit(lanes))
@@ -108,6 +111,15 @@ def _named(pieces: DataFrame) -> DataFrame:
     return lookup(named.drop("dealt"), aliases, "name").withColumn("name", F.coalesce("lowest", "name"))
 
 
+def _named_pairs(pairs: DataFrame) -> DataFrame:
+    """The same for pairs. Being small, they are counted before the shuffle, and only the distinct ones are sorted.
+
+    A name is a partition and a rank in it, so a task that is run again gives the same names.
+    """
+    distinct = pairs.groupBy("value").agg((F.count("*") == 1).alias("alone")).sortWithinPartitions("value")
+    return lookup(pairs, distinct.withColumn("name", F.monotonically_increasing_id()), "value")
+
+
 def _by_document(named: DataFrame) -> DataFrame:
     return named.groupBy("document").agg(
         F.sum(F.when(F.col("position") == 0, F.col("rows"))).alias("rows"),
