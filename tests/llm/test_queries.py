@@ -51,6 +51,10 @@ def sha256(data: bytes) -> str:
     return hashlib.sha256(data).hexdigest()
 
 
+def up_to_rounding(value):
+    return pytest.approx(value, rel=1e-9) if isinstance(value, float) else value
+
+
 @pytest.mark.parametrize("name", WITH_SQL)
 def test_a_query_matches_its_statement(results, sample_dir, name):
     with duckdb.connect() as connection:
@@ -59,7 +63,7 @@ def test_a_query_matches_its_statement(results, sample_dir, name):
         expected = connection.sql(queries.sql_statement(name)).to_arrow_table()
     found = results[name].result()
     assert (found.schema.names, found.schema.types) == (expected.schema.names, expected.schema.types)
-    assert sorted_rows(found) == [pytest.approx(row, rel=1e-9) for row in sorted_rows(expected)]
+    assert sorted_rows(found) == [tuple(map(up_to_rounding, row)) for row in sorted_rows(expected)]
 
 
 def test_empty_tables_give_the_usual_columns_and_no_rows(spark, empty_dir, results):
