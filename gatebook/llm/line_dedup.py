@@ -32,7 +32,9 @@ def remove_repeated_lines(
     covered = materialize_result(docs.sparkSession, lambda: _covered_ranges(materialize(_windows(lined, window))))
 
     lines, ranges = unused_name(docs, "_lines"), unused_name(docs, "_ranges")
-    joined = attach(docs, key, covered.withColumnRenamed("ranges", ranges)).withColumn(lines, split)
+    # A partition's ranges are tiny beside its texts. Hashing them spares the sort of the texts that a merge would need.
+    hashed = covered.withColumnRenamed("ranges", ranges).hint("shuffle_hash")
+    joined = attach(docs, key, hashed).withColumn(lines, split)
     removed = F.coalesce(ranges, F.array().cast(_RANGES))
     results = {
         "clean_text": F.array_join(_outside(F.col(lines), removed), "\n"),
