@@ -67,7 +67,7 @@ def plan_mix(
         shards = F.greatest(F.ceil(F.col("source_size") / recipe.shard_words), F.lit(1))
         shard = F.pmod(_draw(recipe, "shard", "document"), shards)
         sharded = materialize(lookup(sizes, sources, "source").withColumn("shard", shard))
-        return _select_blocks(sharded, _shard_quotas(sharded), recipe)
+        return _select_blocks(sharded, materialize(_shard_quotas(sharded)), recipe)
 
     return attach(docs, key, materialize_result(docs.sparkSession, plan))
 
@@ -113,10 +113,12 @@ def _source_quotas(sizes: DataFrame, recipe: Recipe) -> DataFrame:
     totals = materialize(sizes.groupBy("source").agg(F.sum("words").alias("source_size")).select("*", "source.*"))
     numbered = scan(totals, [], ["unnamed", "name"], number=running_count())
     ceiling = F.col("source_size") * recipe.max_epochs
-    sources = materialize(numbered.withColumns({"weight": _weight(recipe.weights), "ceiling": ceiling}))
+    weighted = numbered.withColumns({"weight": _weight(recipe.weights), "ceiling": ceiling})
+    # The one house is stored as a column, since Spark would turn a join on a constant into a nested loop.
+    sources = materialize(weighted.withColumn("mix", F.lit(0)))
     level, words = _water_level(sources, recipe.budget)
     target = F.when(F.col("weight") > 0, F.least(F.col("weight") * level, "ceiling")).otherwise(0.0)
-    parties = sources.withColumns({"target": target, "mix": F.lit(0), "all": F.lit(round(words / recipe.block_words))})
+    parties = sources.withColumns({"target": target, "all": F.lit(round(words / recipe.block_words))})
     apportioned = sainte_lague(parties, house="mix", party="number", votes="target", seats="all")
     return apportioned.select("source", "source_size", "target", F.col("quota").alias("blocks"))
 
