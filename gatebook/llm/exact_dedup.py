@@ -44,7 +44,7 @@ def mark_exact_duplicates(
     preference = F.struct((-F.length(text)).alias("shortness"), document_key(id_col, text_col).alias("key"))
     contents = docs.select(preference.alias("document"), without_white_space(text).cast("binary").alias("content"))
     groups = materialize_result(docs.sparkSession, lambda: _groups(_identities(_blocks(contents, block_bytes))))
-    return attach_kept(docs, preference, groups, text_col)
+    return attach_kept(docs, preference, groups)
 
 
 def _blocks(contents: DataFrame, block_bytes: int) -> DataFrame:
@@ -133,6 +133,7 @@ def _groups(identities: DataFrame) -> DataFrame:
     groups = identities.groupBy("level", "name").agg(F.min("document").alias("keeper"), F.sum("rows").alias("size"))
     return lookup(identities, groups, ["level", "name"]).select(
         "document",
+        "rows",
         F.col("keeper.key.id").alias("keep_id"),
         F.col("size").alias("group_size"),
         (F.col("keeper") == F.col("document")).alias("kept"),

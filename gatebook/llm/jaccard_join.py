@@ -76,7 +76,7 @@ def mark_near_duplicates(
         linked = sets.select("set", "node").join(_components(sets, bound), "node").drop("node")
         return _groups(named, linked)
 
-    return attach_kept(docs, key, materialize_result(docs.sparkSession, join), text_col)
+    return attach_kept(docs, key, materialize_result(docs.sparkSession, join))
 
 
 def _with_prefixes(shared: DataFrame, bound: _Threshold, orders: int) -> DataFrame:
@@ -201,10 +201,12 @@ def _groups(documents: DataFrame, linked: DataFrame) -> DataFrame:
         F.when(F.col("component").isNull(), F.col("set")).alias("set"),
         F.when(size == 0, F.col("document")).alias("document"),
     )
-    members = materialize(lookup(documents, linked, "set").select("document", size.alias("size"), group.alias("group")))
+    placed = lookup(documents, linked, "set")
+    members = materialize(placed.select("document", "rows", size.alias("size"), group.alias("group")))
     groups = members.groupBy("group").agg(F.min("document").alias("first"), F.count("*").alias("component_size"))
     return lookup(members, groups, "group").select(
         "document",
+        "rows",
         F.col("size").alias("n_shingles"),
         F.col("first.id").alias("component_id"),
         "component_size",

@@ -1,9 +1,10 @@
 """How documents are told apart, and how results get back onto the caller's rows."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gatebook.plans.joins import lookup
+from gatebook.plans.scratch import materialize
 
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
@@ -30,26 +31,42 @@ def unused_name(rows: DataFrame, stem: str) -> str:
     return stem
 
 
-def attach(rows: DataFrame, key: Column, results: DataFrame) -> DataFrame:
+def attach(rows: DataFrame, key: Column, results: DataFrame, how: str = "left") -> DataFrame:
     """Add the columns of ``results`` to the rows whose ``key`` is its unique ``document``; null on the others."""
     joint = unused_name(rows, "_document")
     replaced = [name for name in results.columns if name != "document"]
     keyed = rows.withColumn(joint, key).drop(*replaced)
-    return lookup(keyed, results.withColumnRenamed("document", joint), joint).drop(joint)
+    return lookup(keyed, results.withColumnRenamed("document", joint), joint, how).drop(joint)
 
 
-def attach_kept(rows: DataFrame, key: Column, results: DataFrame, text_col: str) -> DataFrame:
-    """Like :func:`attach` for ``results`` with a flag ``kept``, which stays true on one repeat of a row only.
+def attach_kept(rows: DataFrame, key: Column, results: DataFrame) -> DataFrame:
+    """Like :func:`attach` for stored ``results`` with a flag ``kept``, which stays true on one repeat of a row only.
 
-    That one is chosen by its other columns. The window shares the join's partitioning, and adds no shuffle.
+    ``results`` must hold every document, with its number of ``rows``. Only the repeats of a kept one need a choice.
     """
-    joint, rest = unused_name(rows, "_document"), unused_name(rows, "_rest")
-    others = [f"`{name.replace('`', '``')}`" for name in rows.columns if name != text_col]
-    keyed = rows.withColumns({joint: key, rest: F.xxhash64(F.struct(*others).cast("string"))})
-    replaced = [name for name in results.columns if name != "document"]
-    joined = keyed.drop(*replaced).join(results.withColumnRenamed("document", joint), joint, "left")
-    is_first_repeat = F.row_number().over(Window.partitionBy(joint).orderBy(rest)) == 1
-    return joined.withColumn("kept", F.col("kept") & is_first_repeat).drop(joint, rest)
+    needs_choice = F.col("kept") & (F.col("rows") > 1)
+    decided, undecided = (results.filter(side).drop("rows") for side in (~needs_choice, needs_choice))
+    # A partition's results are tiny beside its texts. Hashing them spares the sort that a merge would need.
+    marked = attach(rows, key, decided.hint("shuffle_hash"), "inner")
+    if undecided.isEmpty():
+        return marked
+    group = unused_name(rows, "_group")
+    repeats = attach(rows.withColumn(group, key), F.col(group), undecided, "inner")
+    return marked.union(_with_one_kept(repeats, group).drop(group))
+
+
+def _with_one_kept(repeats: DataFrame, group: str) -> DataFrame:
+    """Keep one row of each ``group``, chosen by its values. Being aggregated, a group never meets in one task.
+
+    Rows that are equal throughout are told apart by a number, which is stored so that a retried task sees the same.
+    """
+    place, first = unused_name(repeats, "_place"), unused_name(repeats, "_first")
+    values = F.xxhash64(F.struct("*").cast("string"))
+    numbered = repeats.withColumn(place, F.struct(values, F.monotonically_increasing_id()))
+    plain_names = [f"c{number}" for number in range(len(numbered.columns))]
+    stored = materialize(numbered.toDF(*plain_names)).toDF(*numbered.columns)
+    firsts = stored.groupBy(group).agg(F.min(place).alias(first))
+    return lookup(stored, firsts, group).withColumn("kept", F.col(place) == F.col(first)).drop(place, first)
 
 
 def with_fields(rows: DataFrame, struct: Column) -> DataFrame:

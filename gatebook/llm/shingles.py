@@ -51,7 +51,7 @@ def set_size(name: Column) -> Column:
 
 
 def shingle_sets(texts: DataFrame, words: int) -> tuple[DataFrame, DataFrame]:
-    """For rows ``(document, text)``, the tables ``(document, set)`` and ``(set, shingles, tiers)``.
+    """For rows ``(document, text)``, the tables ``(document, set, rows)`` and ``(set, shingles, tiers)``.
 
     The second leaves out the shingles that occur only once in the corpus. A shingle's tier is the binary logarithm of
     its count, and the same wherever it occurs.
@@ -63,7 +63,7 @@ def shingle_sets(texts: DataFrame, words: int) -> tuple[DataFrame, DataFrame]:
     one_of_each = named.select("set", "block", "slot").dropDuplicates(["set"])
     by_block = repeated.groupBy("block").cogroup(one_of_each.groupBy("block"))
     shared = by_block.applyInArrow(_by_set, "set binary, shingles array<long>, tiers array<byte>")
-    return named.select("document", "set").distinct(), shared
+    return named.groupBy("document", "set").agg(F.count("*").alias("rows")), shared
 
 
 def _named(blocks: DataFrame, words: int) -> DataFrame:
