@@ -106,8 +106,8 @@ def _named_blocks(blocks: DataFrame) -> DataFrame:
         )
     )
     # At most one row per lane and frequent value.
-    lowest = F.min("name").over(Window.partitionBy("dealt"))
-    aliases = named.dropna(subset="dealt").select("name", lowest.alias("lowest"))
+    dealt = named.dropna(subset="dealt").select("dealt", "name")
+    aliases = lookup(dealt, dealt.groupBy("dealt").agg(F.min("name").alias("lowest")), "dealt").drop("dealt")
     return lookup(named.drop("dealt"), aliases, "name").withColumn("name", F.coalesce("lowest", "name"))
 
 
