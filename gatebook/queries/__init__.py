@@ -12,9 +12,9 @@ from importlib import resources
 
 from pyspark.sql import DataFrame
 
-from gatebook.queries import accounts, checks, loading, logins, predictions, streams, threats, upkeep
+from gatebook.queries import accounts, checks, feedback, loading, logins, predictions, streams, threats, upkeep
 
-TOPICS = (loading, checks, upkeep, accounts, logins, threats, streams, predictions)
+TOPICS = (loading, checks, upkeep, accounts, logins, threats, streams, predictions, feedback)
 
 _SQL = resources.files(__name__) / "sql"
 

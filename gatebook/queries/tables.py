@@ -5,7 +5,8 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gatebook.sources.files import read_input
+from gatebook.schema import ANSWER_SCHEMAS
+from gatebook.sources.files import read_files, read_input
 from gatebook.sources.warehouse import Warehouse
 
 TRIAL_RUN = "trial"
@@ -38,6 +39,11 @@ def raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_input(spark, name, input_path(data_dir, name))
 
 
+def answers(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The table ``name`` of answers by staff or owners, in its declared schema."""
+    return read_files(spark, input_path(data_dir, name), ANSWER_SCHEMAS[name])
+
+
 def sandbox(spark: SparkSession, data_dir: str) -> Warehouse:
     """A scratch warehouse that starts as the data folder's, for the queries that run a job."""
     return Warehouse(spark, data_dir).sandbox()

@@ -177,3 +177,19 @@ INPUT_SCHEMAS: dict[str, StructType] = {
     "token_submissions": _struct(user_id=LongType(), token=StringType(), submitted_at=TimestampNTZType()),
     "deletion_requests": _struct(user_id=LongType(), requested_at=TimestampNTZType()),
 }
+
+# Answers to questions about stored rows, which they name by id only. A null answer is none.
+ANSWER_SCHEMAS: dict[str, StructType] = {
+    # Staff on whether two accounts, in either order, belong to one person.
+    "person_reviews": _struct(
+        review_id=LongType(),
+        user_a=LongType(),
+        user_b=LongType(),
+        reviewed_at=TimestampNTZType(),
+        same_person=BooleanType(),
+    ),
+    # Owners on whether a successful login was somebody else's.
+    "login_reviews": _struct(
+        review_id=LongType(), log_id=LongType(), reviewed_at=TimestampNTZType(), disowned=BooleanType()
+    ),
+}

@@ -9,9 +9,9 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from gatebook.schema import INPUT_SCHEMAS, LOGIN_LOGS, USERS
+from gatebook.schema import ANSWER_SCHEMAS, INPUT_SCHEMAS, LOGIN_LOGS, USERS
 
-SCHEMAS = {USERS.name: USERS.schema, LOGIN_LOGS.name: LOGIN_LOGS.schema, **INPUT_SCHEMAS}
+SCHEMAS = {USERS.name: USERS.schema, LOGIN_LOGS.name: LOGIN_LOGS.schema, **INPUT_SCHEMAS, **ANSWER_SCHEMAS}
 
 CLOCK = datetime(2024, 1, 31)
 MORNING = datetime(2024, 1, 10, 10)

@@ -122,6 +122,10 @@ class _Maker:
             "value": self.pick("Norland", "Sudland", None, "", "é" * 10, "é" * 61),
         }
 
+    def answer(self, review_id: int, question: str, **subject) -> dict:
+        row = {**subject, "reviewed_at": self.time(), question: self.pick(True, False)}
+        return {**self.damaged(row), "review_id": review_id}
+
 
 def write_odd_tables(folder: Path, seed: int = 7) -> str:
     make = _Maker(seed)
@@ -148,4 +152,12 @@ def write_odd_tables(folder: Path, seed: int = 7) -> str:
             make.damaged({"user_id": make.pick(*ACCOUNT_IDS, *UNKNOWN_IDS), "requested_at": make.time()})
             for _ in range(40)
         ],
+        person_reviews=[
+            make.answer(review_id, "same_person", user_a=make.user_id(), user_b=make.user_id())
+            for review_id in range(200)
+        ],
+        login_reviews=[
+            make.answer(review_id, "disowned", log_id=make.mostly(make.pick(*logs[:150])["log_id"], 9999))
+            for review_id in range(200)
+        ],
     )
