@@ -13,8 +13,9 @@ from gatebook.plans.ordered import running_count, running_max, running_min
 
 DAY_PART_HOURS = 3
 
-# An account starts out with this many logins' worth of everyone's habits.
+# An account starts out as if it had this many more logins: at everyone's hours, from its own addresses, this far apart.
 PRIOR_LOGINS = 4
+PRIOR_GAP = timedelta(days=1)
 
 _DAY_PARTS = 24 // DAY_PART_HOURS
 _SHORTEST_GAP = micros(timedelta(hours=1))
@@ -24,7 +25,7 @@ def login_anomaly_scores(logs: DataFrame, users: DataFrame) -> DataFrame:
     """Every success with its surprise in bits by hour, address and pace; ``anomaly_score`` is their sum.
 
     An account's habits are learned from its earlier successes only, so an intruder's later logins cannot
-    make the first look normal.
+    make the first look normal. Its very first login comes from a new address and has no pace.
 
     * Hour: the account's share of logins in this part of the day, smoothed towards everyone's.
     * Address: its share from this address. A new address surprises more the more logins came before it.
@@ -45,12 +46,14 @@ def login_anomaly_scores(logs: DataFrame, users: DataFrame) -> DataFrame:
     logins = F.col("account_logins")
     age = F.col("account_last") - F.least(epoch_micros("created_at"), "account_first")
     gap = F.col("at") - F.col("account_last") + _SHORTEST_GAP
-    due = gap * logins.cast("double") / (age + logins * float(_SHORTEST_GAP))
+    weight = logins.cast("double") + PRIOR_LOGINS
+    due = gap * weight / (age + logins * float(_SHORTEST_GAP) + PRIOR_LOGINS * micros(PRIOR_GAP))
+    from_address = F.zeroifnull(F.try_divide("device_logins", logins)) * weight
     too_soon, too_late = F.log2(1 + 1 / due), F.log2(1 + due)
     surprises = {
-        "hour_surprise": F.log2((logins + PRIOR_LOGINS) / (F.col("part_logins") + PRIOR_LOGINS * usual)),
-        "address_surprise": F.log2((logins + 1) / (F.col("device_logins") + 1)),
-        "pace_surprise": F.when(logins >= PRIOR_LOGINS, F.greatest(too_soon, too_late) - 1).otherwise(0),
+        "hour_surprise": F.log2(weight / (F.col("part_logins") + PRIOR_LOGINS * usual)),
+        "address_surprise": F.log2((weight + 1) / (from_address + 1)),
+        "pace_surprise": F.zeroifnull(F.greatest(too_soon, too_late) - 1),
     }
     return (
         lookup(history, users.select("user_id", "created_at"), "user_id")

@@ -14,7 +14,7 @@ from gatebook import Warehouse
 from gatebook.functions.times import time_literal
 from gatebook.jobs import scoring
 from gatebook.models import addresses, anomalies, dormancy, failures, forecast, lockouts, people
-from gatebook.queries import predictions
+from gatebook.queries import feedback, predictions
 from tests.builders import attempt, minutes, records, table, user, values
 from tests.compare import sql_rows
 from tests.patterned_tables import write_patterned_tables
@@ -187,6 +187,24 @@ def test_a_new_address_surprises_more_than_a_rare_one_on_a_busy_account(spark):
     assert new == pytest.approx(rare + 1, abs=0.01)
 
 
+def test_an_account_with_two_logins_already_has_a_pace_and_an_address(spark):
+    rows = [attempt(0, 0, True), attempt(1, DAY_MINUTES, True), attempt(2, 61 * DAY_MINUTES, True, ip_address="new")]
+    scores = anomalies.login_anomaly_scores(table(spark, "login_logs", rows), table(spark, "users", [user(1)]))
+    first, usual, intruder = values(scores, "log_id", "address_surprise", "pace_surprise")
+    assert first == pytest.approx((0, np.log2(5), 0))
+    # Gaps count an hour more: 25 hours against 97 for five logins, then 1441 against 122 for six.
+    assert usual == pytest.approx((1, 0, np.log2(1 + 25 * 5 / 97) - 1))
+    assert intruder == pytest.approx((2, np.log2(7), np.log2(1 + 1441 * 6 / 122) - 1))
+
+
+def test_disowned_logins_outrank_confirmed_ones(spark, sample_dir):
+    answered = feedback.takeover_model(spark, sample_dir).dropna(subset="disowned")
+    scored = answered.join(predictions.login_anomaly_scores(spark, sample_dir), "log_id")
+    disowned, learned, unusual = zip(*values(scored, "disowned", "takeover_score", "anomaly_score"))
+    assert area_under_curve(disowned, learned) >= 0.85
+    assert area_under_curve(disowned, unusual) >= 0.7
+
+
 def test_anomaly_scores_are_finite_on_odd_rows(odd_table):
     logs = odd_table("login_logs")
     scores = anomalies.login_anomaly_scores(logs, odd_table("users")).filter("anomaly_score BETWEEN 0 AND 30")
