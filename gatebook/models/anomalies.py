@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from gatebook.functions.states import succeeded
 from gatebook.functions.times import epoch_micros, micros
 from gatebook.models.history import with_history
-from gatebook.plans.joins import lookup
 from gatebook.plans.ordered import running_count, running_max, running_min
 
 DAY_PART_HOURS = 3
@@ -38,6 +37,7 @@ def login_anomaly_scores(logs: DataFrame, users: DataFrame) -> DataFrame:
     usual = F.lit([count / sum(everyone) for count in everyone])[F.col("day_part")]
     history = with_history(
         successes,
+        users.select("user_id", "created_at"),
         {"account": ["user_id"], "part": ["user_id", "day_part"], "device": ["user_id", "ip_address"]},
         logins=running_count(),
         last=running_max(F.col("at")),
@@ -56,8 +56,7 @@ def login_anomaly_scores(logs: DataFrame, users: DataFrame) -> DataFrame:
         "pace_surprise": F.zeroifnull(F.greatest(too_soon, too_late) - 1),
     }
     return (
-        lookup(history, users.select("user_id", "created_at"), "user_id")
-        .withColumns(surprises)
+        history.withColumns(surprises)
         .select("log_id", "user_id", "ip_address", "attempted_at", *surprises)
         .withColumn("anomaly_score", sum(F.col(name) for name in surprises))
     )

@@ -8,7 +8,6 @@ from gatebook.functions.states import failed, succeeded
 from gatebook.functions.times import MICROS_PER_SECOND
 from gatebook.models.classifier import feature_array, fit_classifier, log_odds, probability
 from gatebook.models.history import history_totals, with_history
-from gatebook.plans.joins import lookup
 from gatebook.plans.ordered import Running, running_count, running_max
 from gatebook.schema import ADMIN_ROLE
 
@@ -27,8 +26,8 @@ def failure_examples(logs: DataFrame, users: DataFrame, earlier: DataFrame | Non
 
     ``earlier`` holds the :func:`failure_totals` of the attempts before those of ``logs``, if there are any.
     """
-    history = with_history(logs.drop("email"), SCOPES, earlier, **_steps())
-    described = lookup(history, users.select("user_id", "role", "created_at", "valid_to"), "user_id")
+    accounts = users.select("user_id", "role", "created_at", "valid_to")
+    described = with_history(logs.drop("email"), accounts, SCOPES, earlier, **_steps())
     return described.select("log_id", "attempted_at", failed().alias("failed"), feature_array(_features()))
 
 

@@ -1,34 +1,41 @@
 """What was known about an account or address just before each attempt."""
 
 from collections.abc import Mapping, Sequence
+from functools import cache
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gatebook.functions.times import epoch_micros
 from gatebook.plans.cuts import Cuts
-from gatebook.plans.joins import lookup
+from gatebook.plans.joins import spread_lookup
 from gatebook.plans.ordered import Running, scan_before
 from gatebook.plans.scratch import materialize
 
 
 def with_history(
-    logs: DataFrame, scopes: Mapping[str, Sequence[str]], earlier: DataFrame | None = None, **steps: Running
+    logs: DataFrame,
+    accounts: DataFrame,
+    scopes: Mapping[str, Sequence[str]],
+    earlier: DataFrame | None = None,
+    **steps: Running,
 ) -> DataFrame:
-    """Add ``at``, the attempt's time in microseconds, and a column ``<scope>_<step>`` per scope and step.
+    """Add ``at``, the time in microseconds, ``<scope>_<step>`` per scope and step, and the columns of ``accounts``.
 
     A scope names the columns that attempts must share, such as the account or the address. A step may use
     ``at`` and sees strictly earlier attempts only, so no outcome leaks into its own features. ``earlier`` stands in for
     all attempts before those of ``logs``, as their :func:`history_totals`. ``logs`` is read once.
     """
     described = timed = materialize(logs).withColumn("at", epoch_micros("attempted_at"))
+    cuts_by = cache(lambda *keys: Cuts(timed, keys, ["at"]))
     for scope, keys in scopes.items():
         named = {f"{scope}_{name}": step for name, step in steps.items()}
-        described = scan_before(described, Cuts(timed, keys, ["at"]), source=timed, **named)
+        described = scan_before(described, cuts_by(*keys), source=timed, **named)
         if earlier is not None:
             merged = {own: named[own].merge(F.col(own), F.col(name)) for own, name in zip(named, steps)}
-            described = lookup(described, _rolled_up(earlier, keys, steps), keys).withColumns(merged).drop(*steps)
-    return described
+            with_totals = spread_lookup(described, _rolled_up(earlier, keys, steps), cuts_by(*keys))
+            described = with_totals.withColumns(merged).drop(*steps)
+    return spread_lookup(described, accounts, cuts_by("user_id"))
 
 
 def history_totals(

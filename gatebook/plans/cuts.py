@@ -2,6 +2,7 @@
 
 import json
 import operator
+from collections import Counter
 from collections.abc import Sequence
 from functools import reduce
 from itertools import groupby
@@ -35,6 +36,7 @@ class Cuts:
         ]
         self.is_busy = self._key_hash.isin({int(cut[KEY_HASH]) for cut in cuts}) if cuts else F.lit(False)
         self._count = len(cuts)
+        self._per_key = Counter(cut[KEY_HASH] for cut in cuts)
         self._arrays = {name: _constant_array([cut[name] for cut in cuts], kind) for name, kind in points.dtypes}
 
     def slice(self, rows: DataFrame) -> DataFrame:
@@ -50,6 +52,12 @@ class Cuts:
         last_reached = F.when(self.is_busy, F.aggregate(strides, F.lit(-1), advance)).otherwise(-1)
         return rows.withColumn(KEY_HASH, self._key_hash).withColumn(SLICE, last_reached)
 
+    def slice_count(self) -> Column:
+        """Into how many slices a row's key is cut; 1 unless it is busy."""
+        hashes = _constant_array(list(self._per_key), "bigint")
+        counts = _constant_array([str(cuts + 1) for cuts in self._per_key.values()], "int")
+        return F.when(self.is_busy, F.map_from_arrays(hashes, counts)[self._key_hash]).otherwise(1)
+
     def is_on_cut(self) -> Column:
         """Whether a sliced row equals the cut that opens its slice."""
         equal = [F.get(cuts, SLICE).eqNullSafe(F.col(name)) for name, cuts in self._arrays.items()]

@@ -7,6 +7,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gatebook.plans.cuts import Cuts
+
 ROWS_PER_PIECE = 1000
 
 
@@ -27,6 +29,20 @@ def lookup(rows: DataFrame, table: DataFrame, keys: str | Sequence[str], how: st
     return rows.join(keyed, same_key, how).drop(*renamed.values())
 
 
+def spread_lookup(rows: DataFrame, table: DataFrame, cuts: Cuts) -> DataFrame:
+    """A left :func:`lookup` by the keys of ``cuts`` that deals the rows of each busy key over several tasks.
+
+    Adaptive execution splits a key only once it fills hundreds of megabytes. Here a busy key is joined in as many
+    pieces as it has slices, whatever its size. That repeats its row of ``table`` once per cut.
+    """
+    pieces = cuts.slice_count()
+    scattered = rows.withColumn("_piece", F.pmod(F.hash(*rows.columns), pieces) + 1)
+    # A busy key is known by its hash, which depends on its type.
+    alike = table.withColumns({key: F.col(key).try_cast(rows.schema[key].dataType) for key in cuts.keys})
+    repeated = alike.withColumn("_piece", F.explode(F.sequence(F.lit(1), pieces)))
+    return lookup(scattered, repeated, [*cuts.keys, "_piece"]).drop("_piece")
+
+
 def with_match(rows: DataFrame, table: DataFrame, key: str, name: str) -> DataFrame:
     """Add flag ``name``: whether ``key``, which may be skewed, occurs in ``table``, which must hold each key once."""
     found = lookup(rows, table.select(key, F.lit(True).alias(name)), key)

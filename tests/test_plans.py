@@ -11,14 +11,17 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from gatebook.models.anomalies import login_anomaly_scores
+from gatebook.models.failures import failure_examples
 from gatebook.plans.cuts import Cuts
 from gatebook.plans.graphs import bipartite_core, connected_components
-from gatebook.plans.joins import join_groups, lookup
+from gatebook.plans.joins import join_groups, lookup, spread_lookup
 from gatebook.plans.ordered import following, previous, running_count, running_max, running_sum, scan, scan_before
 from gatebook.plans.scratch import materialize, materialize_result, scratch_folder, scratch_scope
 from gatebook.plans.spans import count_covering, count_in_windows
 from gatebook.session import overriding
-from tests.builders import records, values
+from tests import builders
+from tests.builders import attempt, records, user, values
 
 NO_COALESCING = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
@@ -134,6 +137,21 @@ def test_lookup_matches_no_null_keys(spark):
     assert values(lookup(keyed.select("key"), keyed, "key")) == [(None, None), (1, "one")]
 
 
+def test_spread_lookup_equals_a_left_join_for_busy_null_and_repeated_keys(spark):
+    rows = spark.range(3000).selectExpr("id", "CASE id % 3 WHEN 0 THEN 1 WHEN 1 THEN id END AS key")
+    names = spark.range(200).selectExpr("int(nullif(id % 100, 0)) AS key", "string(id) AS name")
+    found, expected = spread_lookup(rows, names, Cuts(rows, ["key"], ["id"])), rows.join(names, "key", "left")
+    assert values(found) == values(expected, "id", "key", "name")
+
+
+@pytest.mark.parametrize("describe", [failure_examples, login_anomaly_scores])
+def test_the_attempts_of_a_busy_account_are_described_in_several_tasks(spark, describe):
+    logs = builders.table(spark, "login_logs", [attempt(n, n, True, user_id=max(n - 3600, 0)) for n in range(4000)])
+    users = builders.table(spark, "users", [user(n) for n in range(400)])
+    with overriding(spark, {**NO_COALESCING, "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert largest_task_share(describe(logs, users)) < 0.35
+
+
 def test_a_large_group_is_joined_whole_but_in_several_tasks(spark):
     groups = spark.range(20_000).selectExpr("id", "id DIV 20000 AS key", "20000 AS size")
     with overriding(spark, {**NO_COALESCING, "spark.sql.autoBroadcastJoinThreshold": "-1"}):
