@@ -4,15 +4,17 @@ This is the record-linkage model of Fellegi and Sunter (1969), learned without l
 far it agrees on every trait, and is of one of three kinds: one person, two people of one household, or strangers. How
 often strangers agree is measured on random pairs, and the rest is found by expectation maximisation.
 
-Accounts with the same traits are one record, and every two records that share a block are scored.
+Accounts with the same traits are one record, and every two records that share a block are scored. Such pairs grow
+much faster than the accounts, so they are compared in the task that holds their block, and only likely ones are stored.
 """
 
+from collections.abc import Mapping
 from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gatebook.functions.text import phone_key, text_key
@@ -51,6 +53,13 @@ class _Scored(NamedTuple):
     pairs: DataFrame
 
 
+class _Blocks(NamedTuple):
+    """``(record, block)`` for the blocks that are paired as they are, and for those that must be split first."""
+
+    small: DataFrame
+    large: DataFrame
+
+
 def fuzzy_person_matching(users: DataFrame, min_probability: float = 0.5) -> DataFrame:
     """``(user_a, user_b, match_probability)`` for every likely pair, with the traits on which it agrees."""
     members, pairs = _scored(users, min_probability)
@@ -82,20 +91,22 @@ def _scored(users: DataFrame, min_probability: float) -> _Scored:
     distinct = members.filter(F.col("user_id") == F.col("record")).select("record", "accounts", "traits.*")
     records = materialize(with_count(with_count(distinct, NAMES[0], "first_count"), NAMES[1], "last_count", distinct))
 
-    with_itself = records.filter(F.col("accounts") > 1).select("record", "record")
-    candidates = _pairs_in_blocks(records).union(with_itself).withColumn("random", F.lit(False))
-    pairs = materialize(_compared(candidates.union(_random_pairs(records)), records))
+    candidates = _pairs_in_blocks(records).withColumn("random", F.lit(False))
+    pairs = _compared(candidates.unionByName(_random_pairs(records)), TRAITS)
     # A few levels per trait and whole-numbered logarithms: some thousands of rows, whatever the size of the table.
     rarities = (F.round(name).alias(name) for name in ("first_rarity", "last_rarity"))
     patterns = pairs.groupBy("random", *TRAITS, *rarities).count().toArrow().to_pandas()
     agreeing = F.concat_ws(",", *(F.when(F.col(name).isin(NEAR, EQUAL), name) for name in TRAITS))
     chance = _learn(patterns, records.count())
+    # As a filter, the threshold would move into the join of the blocks and repeat every comparison many times there.
+    if_likely = F.explode(F.filter(F.array("chance"), lambda value: value >= min_probability))
     likely = (
         pairs.filter(~F.col("random"))
-        .select("a", "b", "accounts", chance.alias("match_probability"), agreeing.alias("agrees_on"))
-        .filter(F.col("match_probability") >= min_probability)
+        .withColumn("chance", chance)
+        .withColumn("match_probability", if_likely)
+        .select("a", "b", "accounts", "match_probability", agreeing.alias("agrees_on"))
     )
-    return _Scored(members.select("user_id", "record", "accounts"), likely)
+    return _Scored(members.select("user_id", "record", "accounts"), materialize(likely))
 
 
 def _traits(users: DataFrame) -> DataFrame:
@@ -108,34 +119,122 @@ def _traits(users: DataFrame) -> DataFrame:
 
 
 def _pairs_in_blocks(records: DataFrame) -> DataFrame:
-    """All pairs of records that share a phone, a home, or a full name but for one slip.
+    """``(of_a, of_b)``, once for every two records that share a phone, a home, or a full name but for one slip.
 
     A large block, such as a call centre's number, says little by itself. It is split into the records whose first
     names are near, and then by last name; a block of namesakes is split by their contacts. No block is ever cut short.
+    A record of several accounts is also paired with itself.
     """
-    full_name = F.concat("first_name", F.lit(" "), "last_name")
-    by_contact = F.array_compact(F.array(*(F.concat(F.lit(f"{name}:"), name) for name in CONTACTS)))
-    near_contacts = F.flatten(F.array_compact(F.array(*(_shortened(F.col(name), TRAITS[name]) for name in CONTACTS))))
-    keys = [
-        (by_contact, _shortened(full_name, 1)),
-        (_shortened(F.col("first_name"), TRAITS["first_name"]), near_contacts),
-        (_shortened(F.col("last_name"), TRAITS["last_name"]), F.array(F.lit(""))),
-    ]
-    crowded = records.withColumn("namesakes", F.explode(F.lit([False, True]))).withColumn("block", F.col("namesakes"))
-    settled = []
-    for depth, (of_contacts, of_namesakes) in enumerate(keys, start=1):
-        key = F.explode(F.when(F.col("namesakes"), of_namesakes).otherwise(of_contacts))
-        listed = crowded.withColumn("key", key).select("record", "namesakes", F.xxhash64("block", "key").alias("block"))
-        sizes = listed.groupBy("block").count().filter(F.col("count") > 1)
-        blocks = materialize(lookup(listed, sizes, "block", "inner"))
-        is_large = (F.col("count") > MAX_BLOCK) & F.lit(depth < len(keys))
-        settled.append(blocks.filter(~is_large).select("block", "count", "record"))
-        if blocks.filter(is_large).isEmpty():
-            break
-        crowded = blocks.filter(is_large).join(records, "record")
-    side_a, side_b = (union_all(settled).withColumnRenamed("record", side) for side in "ab")
-    pairs = join_groups(side_a, side_b, "block", size="count")
-    return pairs.filter(F.col("a") < F.col("b")).select("a", "b").distinct()
+
+    def texts(blocks: _Blocks, text: Column) -> DataFrame:
+        return blocks.large.join(records, "record").select("record", "block", text.alias("text"))
+
+    contact = F.explode(F.array_compact(F.array(*(F.concat(F.lit(f"{name}:"), name) for name in CONTACTS))))
+    listed = records.select("record", contact.alias("key")).select("record", F.xxhash64("key").alias("block"))
+    sizes = listed.groupBy("block").count().filter(F.col("count") > 1)
+    by_contact = _by_size(lookup(listed, sizes, "block", "inner").withColumn("is_large", F.col("count") > MAX_BLOCK))
+    by_first_name = _by_size(_near_blocks(texts(by_contact, F.col("first_name")), TRAITS["first_name"]))
+    full_names = records.select("record", F.lit(0).alias("block"), _full_name(F.struct(*NAMES)).alias("text"))
+    by_full_name = _by_size(_near_blocks(full_names, 1))
+
+    housemates = _near_pairs(texts(by_first_name, F.col("last_name")), TRAITS["last_name"])
+    namesakes = _near_pairs(texts(by_full_name, F.explode(F.array(*CONTACTS))), max(map(TRAITS.get, CONTACTS)))
+    from_large = (
+        union_all([housemates.withColumn("housemates", F.lit(True)), namesakes.withColumn("namesakes", F.lit(True))])
+        .groupBy("a", "b")
+        .agg(*(F.bool_or(kind).alias(kind) for kind in ("housemates", "namesakes")))
+    )
+    small = union_all(blocks.small for blocks in (by_contact, by_first_name, by_full_name))
+    own_blocks = small.groupBy("record").agg(F.collect_set("block").alias("blocks"))
+    placed = materialize(records.join(own_blocks, "record", "left"))
+    with_itself = records.filter(F.col("accounts") > 1).select(_described("of_a"), _described("of_b"))
+    return union_all([_pairs_in_small_blocks(placed), materialize(_further_pairs(from_large, placed)), with_itself])
+
+
+def _by_size(blocks: DataFrame) -> _Blocks:
+    stored, is_large = materialize(blocks.select("record", "block", "is_large")), F.col("is_large")
+    return _Blocks(*(stored.filter(kind).drop("is_large") for kind in (~is_large, is_large)))
+
+
+def _near_blocks(texts: DataFrame, edits: int, is_final: bool = False) -> DataFrame:
+    """Split each ``block`` into the records whose ``text`` shares a :func:`_shortened` form.
+
+    Only distinct spellings are shortened, so the rows of a form are the ways to spell it, however many records bear
+    them. Forms with the same spellings give one block, of ``count`` records. Unless the split ``is_final``, the large
+    forms that have the same commonest spelling are united, so that its records are split once and not once per form.
+    """
+    spelt = texts.dropna(subset="text").withColumn("spelling", F.xxhash64("block", "text"))
+    forms = (
+        spelt.groupBy("block", "text")
+        .count()
+        .withColumn("form", F.explode(_shortened(F.col("text"), edits)))
+        .select(F.xxhash64("block", "form").alias("form"), F.xxhash64("block", "text").alias("spelling"), "count")
+    )
+    same_form = Window.partitionBy("form")
+    shared = forms.select(
+        "spelling",
+        F.sum("count").over(same_form).alias("count"),
+        F.bit_xor("spelling").over(same_form).alias("spellings"),
+        F.max(F.struct("count", "spelling")).over(same_form)["spelling"].alias("commonest"),
+    ).filter(F.col("count") > 1)
+    is_large = (F.col("count") > MAX_BLOCK) & F.lit(not is_final)
+    blocks = shared.select(
+        "spelling",
+        F.when(is_large, F.col("commonest")).otherwise(F.col("spellings")).alias("block"),
+        F.when(~is_large, F.col("count")).alias("count"),
+        is_large.alias("is_large"),
+    )
+    # A block of one spelling adds no pair if that spelling is also paired up in a wider block.
+    needed = (
+        blocks.repartition("spelling")
+        .distinct()
+        .withColumn("paired_in", F.count_if(~F.col("is_large")).over(Window.partitionBy("spelling")))
+        .filter(F.col("is_large") | (F.col("block") != F.col("spelling")) | (F.col("paired_in") == 1))
+    )
+    return lookup(spelt.select("record", "spelling"), needed, "spelling", "inner").drop("spelling", "paired_in")
+
+
+def _near_pairs(texts: DataFrame, edits: int) -> DataFrame:
+    """``(a, b)``, maybe more than once, for the records of a ``block`` whose ``text`` shares a shortened form."""
+    blocks = materialize(_near_blocks(texts, edits, is_final=True).drop("is_large"))
+    side_a, side_b = (blocks.withColumnRenamed("record", side) for side in "ab")
+    return join_groups(side_a, side_b, "block", size="count").filter(F.col("a") < F.col("b")).select("a", "b")
+
+
+def _pairs_in_small_blocks(placed: DataFrame) -> DataFrame:
+    """Each block is stored as one row of at most ``MAX_BLOCK`` records, and its pairs are made as it is read.
+
+    Two records are paired only in the lowest of the ``blocks`` that they share, so there are no repeats to remove.
+    """
+    listed = placed.select(F.struct(_described("own"), "blocks").alias("member"), F.explode("blocks").alias("block"))
+    pairs = materialize(listed.repartition("block").groupBy("block").agg(F.collect_list("member").alias("members")))
+    for side in "ab":
+        pairs = pairs.select("*", F.inline("members").alias(f"of_{side}", f"blocks_{side}"))
+    is_lowest = F.col("block") == F.array_min(F.array_intersect("blocks_a", "blocks_b"))
+    return pairs.filter((F.col("of_a.record") < F.col("of_b.record")) & is_lowest).select("of_a", "of_b")
+
+
+def _further_pairs(pairs: DataFrame, placed: DataFrame) -> DataFrame:
+    """The ``pairs`` from large blocks, without those that share a small one or met only because forms were united."""
+    for side in "ab":
+        own = F.col("record").alias(side), _described(f"of_{side}"), F.col("blocks").alias(f"blocks_{side}")
+        pairs = pairs.join(placed.select(*own), side)
+    sides = F.col("of_a"), F.col("of_b")
+    near_first = F.arrays_overlap(*(_shortened(side["first_name"], TRAITS["first_name"]) for side in sides))
+    near_full = F.arrays_overlap(*(_shortened(_full_name(side), 1) for side in sides))
+    same_first, same_last = (sides[0][name] == sides[1][name] for name in NAMES)
+    housemates = F.col("housemates") & (same_first | near_first)
+    namesakes = F.col("namesakes") & ((same_first & same_last) | near_full)
+    is_new = ~F.arrays_overlap("blocks_a", "blocks_b").eqNullSafe(True)
+    return pairs.filter(is_new & (housemates | namesakes)).select(*sides)
+
+
+def _described(name: str) -> Column:
+    return F.struct("record", "accounts", *TRAITS, "first_count", "last_count").alias(name)
+
+
+def _full_name(record: Column) -> Column:
+    return F.concat(record["first_name"], F.lit(" "), record["last_name"])
 
 
 def _shortened(text: Column, edits: int) -> Column:
@@ -153,17 +252,15 @@ def _shortened(text: Column, edits: int) -> Column:
 
 def _random_pairs(records: DataFrame) -> DataFrame:
     """Each record with the one before it in a random order, which pairs up strangers."""
-    shuffled = records.select("record", F.xxhash64("record").alias("place"))
-    adjacent = scan(shuffled, [], ["place", "record"], other=previous(F.col("record")))
-    return adjacent.dropna().select("record", "other", F.lit(True))
+    shuffled = records.select("record", F.xxhash64("record").alias("place"), _described("of_a"))
+    adjacent = scan(shuffled, [], ["place", "record"], of_b=previous(F.col("of_a")))
+    return adjacent.filter(F.col("of_b.record").isNotNull()).select("of_a", "of_b", F.lit(True).alias("random"))
 
 
-def _compared(pairs: DataFrame, records: DataFrame) -> DataFrame:
+def _compared(pairs: DataFrame, traits: Mapping[str, int]) -> DataFrame:
     """Each pair's level per trait, and each equal name's rarity: the log of one over how many records bear it."""
-    for side in "ab":
-        pairs = pairs.join(records.select(F.col("record").alias(side), F.struct("*").alias(f"of_{side}")), side)
     levels = {}
-    for name, edits in TRAITS.items():
+    for name, edits in traits.items():
         distance = F.levenshtein(f"of_a.{name}", f"of_b.{name}", edits)
         level = F.when(distance == 0, EQUAL).when(distance > 0, NEAR).when(distance < 0, DIFFERENT)
         levels[name] = level.otherwise(UNKNOWN)
@@ -172,7 +269,8 @@ def _compared(pairs: DataFrame, records: DataFrame) -> DataFrame:
         for part in ("first", "last")
     }
     described = pairs.withColumns(levels).withColumns(rarities)
-    return described.select("a", "b", "random", "of_b.accounts", *levels, *rarities)
+    ids = (F.col(f"of_{side}.record").alias(side) for side in "ab")
+    return described.select(*ids, "random", "of_b.accounts", *levels, *rarities)
 
 
 def _learn(patterns: pd.DataFrame, records: int) -> Column:
