@@ -2,12 +2,14 @@
 
 import random
 import string
+from collections import defaultdict
+from itertools import combinations
 
 import pytest
 
 from gatebook.models import people
 from gatebook.queries import feedback
-from tests.builders import user, values, write_tables
+from tests.builders import table, user, values, write_tables
 
 
 def namesakes(groups: int, size: int) -> list[dict]:
@@ -44,3 +46,61 @@ def test_match_quality_stores_no_row_per_pair_of_namesakes(spark, tmp_path, stor
     quality = feedback.person_match_quality(spark, write_tables(tmp_path, users=users, person_reviews=reviews))
     assert values(quality.filter("threshold = 0.1"), "right_matches") == [10]
     assert sum(stored_rows) < 6 * len(users)
+
+
+def shortened(text: str | None, edits: int) -> set[str]:
+    lengths = range(max(len(text) - edits, 0), len(text) + 1) if text else []
+    return {"".join(kept) for length in lengths for kept in combinations(text, length)}
+
+
+def pairs_by_splitting(users: list[dict], keys_of, *further_keys) -> set[tuple]:
+    blocks, pairs = defaultdict(list), set()
+    for row in users:
+        for key in keys_of(row):
+            blocks[key].append(row)
+    for block in blocks.values():
+        if further_keys and len(block) > people.MAX_BLOCK:
+            pairs |= pairs_by_splitting(block, *further_keys)
+        else:
+            pairs |= set(combinations((row["user_id"] for row in block), 2))
+    return pairs
+
+
+def test_every_pair_of_overlapping_and_split_blocks_is_scored_once(spark):
+    rng = random.Random(8)
+
+    def misspelt(*texts: str) -> str:
+        text = rng.choice(texts)
+        while rng.random() < 0.5:
+            place = rng.randrange(len(text))
+            text = text[:place] + rng.choice("789") + text[place + rng.randrange(2) :]
+        return text
+
+    def traits() -> tuple:
+        contacts = misspelt("5550100", "5553344", "5556262"), misspelt("elm 1", "oak 22", "yew 33")
+        names = misspelt("anna", "hanna", "olof"), misspelt("berg", "lund")
+        return *names, *(contact if rng.random() < 0.9 else None for contact in contacts)
+
+    contacts = ("phone_number", "address")
+    distinct = dict.fromkeys(traits() for _ in range(3000))
+    users = [user(n, **dict(zip(people.NAMES + contacts, row))) for n, row in enumerate(distinct)]
+    by_contact = pairs_by_splitting(
+        users,
+        lambda row: [(name, row[name]) for name in contacts if row[name]],
+        lambda row: shortened(row["first_name"], 2),
+        lambda row: shortened(row["last_name"], 2),
+    )
+    by_name = pairs_by_splitting(
+        users,
+        lambda row: shortened(f"{row['first_name']} {row['last_name']}", 1),
+        lambda row: shortened(row["phone_number"], 1) | shortened(row["address"], 1),
+    )
+    scored = people.fuzzy_person_matching(table(spark, "users", users), min_probability=0)
+    assert values(scored, "user_a", "user_b") == sorted(by_contact | by_name)
+
+
+def test_a_common_name_is_split_once_and_not_once_per_possible_slip(spark, stored_rows):
+    users = namesakes(groups=10, size=100)
+    found = values(people.fuzzy_person_matching(table(spark, "users", users)), "user_a", "user_b")
+    assert found == [(n, n + 10) for n in range(10)]
+    assert sum(stored_rows) < 6 * len(users)
