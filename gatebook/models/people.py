@@ -202,15 +202,11 @@ def _near_pairs(texts: DataFrame, edits: int) -> DataFrame:
 
 
 def _pairs_in_small_blocks(placed: DataFrame) -> DataFrame:
-    """Each block is stored as one row of at most ``MAX_BLOCK`` records, and its pairs are made as it is read.
-
-    Two records are paired only in the lowest of the ``blocks`` that they share, so there are no repeats to remove.
-    """
-    listed = placed.select(F.struct(_described("own"), "blocks").alias("member"), F.explode("blocks").alias("block"))
-    pairs = materialize(listed.repartition("block").groupBy("block").agg(F.collect_list("member").alias("members")))
-    for side in "ab":
-        pairs = pairs.select("*", F.inline("members").alias(f"of_{side}", f"blocks_{side}"))
+    """Two records are paired only in the lowest of the ``blocks`` that they share, so no repeats need removing."""
+    listed = placed.select(_described("own"), "blocks", F.explode("blocks").alias("block"))
+    side_a, side_b = (listed.toDF(f"of_{side}", f"blocks_{side}", "block") for side in "ab")
     is_lowest = F.col("block") == F.array_min(F.array_intersect("blocks_a", "blocks_b"))
+    pairs = side_a.join(side_b.hint("merge"), "block")
     return pairs.filter((F.col("of_a.record") < F.col("of_b.record")) & is_lowest).select("of_a", "of_b")
 
 

@@ -104,3 +104,10 @@ def test_a_common_name_is_split_once_and_not_once_per_possible_slip(spark, store
     found = values(people.fuzzy_person_matching(table(spark, "users", users)), "user_a", "user_b")
     assert found == [(n, n + 10) for n in range(10)]
     assert sum(stored_rows) < 6 * len(users)
+
+
+def test_clusters_store_no_row_per_pair_of_namesakes(spark, stored_rows):
+    users = namesakes(groups=20, size=60)
+    clusters = values(people.fuzzy_person_clusters(table(spark, "users", users)), "user_id", "cluster_id")
+    assert clusters == [(n + offset, n) for offset in (0, 10) for n in range(10)]
+    assert sum(stored_rows) < 6 * len(users)
