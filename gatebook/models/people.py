@@ -6,6 +6,7 @@ often strangers agree is measured on random pairs, and the rest is found by expe
 
 Accounts with the same traits are one record, and every two records that share a block are scored. Such pairs grow
 much faster than the accounts, so they are compared in the task that holds their block, and only likely ones are stored.
+Learning notes which patterns each block holds, so scoring returns only to the blocks that have a likely one.
 """
 
 from collections.abc import Mapping
@@ -34,6 +35,9 @@ TRAITS = {**dict.fromkeys(NAMES, 2), **dict.fromkeys(CONTACTS, 1)}
 # A block with more records than this is split by a further trait.
 MAX_BLOCK = 64
 
+# The splitting of a block is shared among one task per so many records.
+RECORDS_PER_SPLIT = 10_000
+
 # Text that people enter in place of a value.
 PLACEHOLDERS = ("", "-", "null")
 
@@ -45,16 +49,18 @@ EM_ITERATIONS = 100
 # How often two accounts of one person have quite different first names.
 _NEW_FIRST_NAME = 0.001
 
+_RARITIES = ("first_rarity", "last_rarity")
+
 
 class _Scored(NamedTuple):
-    """Each account's ``record`` with its number of ``accounts``, and the likely pairs of records ``a`` and ``b``."""
+    """The likely pairs of records ``a`` and ``b``, and the ``record`` and its ``accounts`` for each account in them."""
 
     members: DataFrame
     pairs: DataFrame
 
 
 class _Blocks(NamedTuple):
-    """``(record, block)`` for the blocks that are paired as they are, and for those that must be split first."""
+    """``(record, block)`` for the blocks that are paired as they are, and with ``size`` for those to be split first."""
 
     small: DataFrame
     large: DataFrame
@@ -79,34 +85,47 @@ def fuzzy_person_matching(users: DataFrame, min_probability: float = 0.5) -> Dat
 def fuzzy_person_clusters(users: DataFrame, min_probability: float = 0.9) -> DataFrame:
     """``(user_id, cluster_id, cluster_size)``: the accounts that chains of likely pairs join, without listing those."""
     members, pairs = _scored(users, min_probability)
-    matched = pairs.select(F.explode(F.array("a", "b")).alias("record")).distinct()
-    own_records = lookup(members, matched, "record", "left_semi").select("user_id", "record")
+    own_records = members.select("user_id", "record")
     return with_cluster_sizes(connected_components(pairs.select("a", "b").union(own_records), "a", "b"))
 
 
 def _scored(users: DataFrame, min_probability: float) -> _Scored:
     people = _traits(users)
     merged = people.groupBy("traits").agg(F.min("user_id").alias("record"), F.count("*").alias("accounts"))
-    members = materialize(lookup(people, merged, "traits"))
-    distinct = members.filter(F.col("user_id") == F.col("record")).select("record", "accounts", "traits.*")
-    records = materialize(with_count(with_count(distinct, NAMES[0], "first_count"), NAMES[1], "last_count", distinct))
+    records = materialize(merged.select("record", "accounts", "traits.*"))
+    placed, further = _blocked(records)
+    listed = _listed_by_block(placed)
 
-    candidates = _pairs_in_blocks(records).withColumn("random", F.lit(False))
-    pairs = _compared(candidates.unionByName(_random_pairs(records)), TRAITS)
-    # A few levels per trait and whole-numbered logarithms: some thousands of rows, whatever the size of the table.
-    rarities = (F.round(name).alias(name) for name in ("first_rarity", "last_rarity"))
-    patterns = pairs.groupBy("random", *TRAITS, *rarities).count().toArrow().to_pandas()
+    in_blocks = _compared(_pairs_in_small_blocks(listed), TRAITS)
+    by_block = materialize(in_blocks.groupBy("block", *TRAITS, *_RARITIES).count())
+    chance = _learn(_patterns(by_block, further, _random_pairs(placed)), records.count())
+
+    promising = materialize(by_block.filter(chance >= min_probability).select("block").distinct())
+    candidates = union_all([_pairs_in_small_blocks(listed.join(promising, "block", "left_semi")), further])
     agreeing = F.concat_ws(",", *(F.when(F.col(name).isin(NEAR, EQUAL), name) for name in TRAITS))
-    chance = _learn(patterns, records.count())
     # As a filter, the threshold would move into the join of the blocks and repeat every comparison many times there.
     if_likely = F.explode(F.filter(F.array("chance"), lambda value: value >= min_probability))
-    likely = (
-        pairs.filter(~F.col("random"))
+    likely = materialize(
+        _compared(candidates, TRAITS)
         .withColumn("chance", chance)
         .withColumn("match_probability", if_likely)
         .select("a", "b", "accounts", "match_probability", agreeing.alias("agrees_on"))
     )
-    return _Scored(members.select("user_id", "record", "accounts"), materialize(likely))
+    return _Scored(_in_pairs(_members(people, records), likely), likely)
+
+
+def _members(people: DataFrame, records: DataFrame) -> DataFrame:
+    """``(user_id, record, accounts)``. A record of one account bears its id, so only the others are looked up."""
+    is_shared = F.col("accounts") > 1
+    shared = materialize(records.filter(is_shared)).select(F.struct(*TRAITS).alias("traits"), "record", "accounts")
+    single = records.filter(~is_shared).select(F.col("record").alias("user_id"), "record", "accounts")
+    return single.unionByName(lookup(people, shared, "traits", "inner").drop("traits"))
+
+
+def _in_pairs(rows: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The ``rows`` whose record is in one of the stored ``pairs``, so that joins with those leave the rest alone."""
+    paired = pairs.select(F.explode(F.array("a", "b")).alias("record")).distinct()
+    return materialize(lookup(rows, paired, "record", "left_semi"))
 
 
 def _traits(users: DataFrame) -> DataFrame:
@@ -118,59 +137,103 @@ def _traits(users: DataFrame) -> DataFrame:
     return users.select("user_id", traits.alias("traits"))
 
 
-def _pairs_in_blocks(records: DataFrame) -> DataFrame:
-    """``(of_a, of_b)``, once for every two records that share a phone, a home, or a full name but for one slip.
+def _blocked(records: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The records with their name counts and small ``blocks``, and ``(of_a, of_b)`` for the pairs outside of those.
 
+    Together they give, once, every two records that share a phone, a home, or a full name but for one slip.
     A large block, such as a call centre's number, says little by itself. It is split into the records whose first
     names are near, and then by last name; a block of namesakes is split by their contacts. No block is ever cut short.
     A record of several accounts is also paired with itself.
     """
 
-    def texts(blocks: _Blocks, text: Column) -> DataFrame:
-        return blocks.large.join(records, "record").select("record", "block", text.alias("text"))
+    def split(blocks: _Blocks, text: Column, edits: int, is_final: bool = False) -> DataFrame:
+        texts = blocks.large.join(records, "record").select("record", "block", "size", text.alias("text"))
+        return _near_blocks(texts, _forms_by_block(texts, edits), is_final)
 
     contact = F.explode(F.array_compact(F.array(*(F.concat(F.lit(f"{name}:"), name) for name in CONTACTS))))
     listed = records.select("record", contact.alias("key")).select("record", F.xxhash64("key").alias("block"))
-    sizes = listed.groupBy("block").count().filter(F.col("count") > 1)
+    sizes = _shuffled(listed.groupBy("block").count().filter(F.col("count") > 1))
     by_contact = _by_size(lookup(listed, sizes, "block", "inner").withColumn("is_large", F.col("count") > MAX_BLOCK))
-    by_first_name = _by_size(_near_blocks(texts(by_contact, F.col("first_name")), TRAITS["first_name"]))
+    by_first_name = _by_size(split(by_contact, F.col("first_name"), TRAITS["first_name"]))
     full_names = records.select("record", F.lit(0).alias("block"), _full_name(F.struct(*NAMES)).alias("text"))
-    by_full_name = _by_size(_near_blocks(full_names, 1))
+    by_full_name = _by_size(_near_blocks(full_names, _forms(full_names, 1)))
 
-    housemates = _near_pairs(texts(by_first_name, F.col("last_name")), TRAITS["last_name"])
-    namesakes = _near_pairs(texts(by_full_name, F.explode(F.array(*CONTACTS))), max(map(TRAITS.get, CONTACTS)))
-    from_large = (
+    housemates = _all_pairs(split(by_first_name, F.col("last_name"), TRAITS["last_name"], is_final=True))
+    contacts = F.explode(F.array(*CONTACTS))
+    namesakes = _all_pairs(split(by_full_name, contacts, max(map(TRAITS.get, CONTACTS)), is_final=True))
+    from_large = materialize(
         union_all([housemates.withColumn("housemates", F.lit(True)), namesakes.withColumn("namesakes", F.lit(True))])
         .groupBy("a", "b")
         .agg(*(F.bool_or(kind).alias(kind) for kind in ("housemates", "namesakes")))
     )
     small = union_all(blocks.small for blocks in (by_contact, by_first_name, by_full_name))
-    own_blocks = small.groupBy("record").agg(F.collect_set("block").alias("blocks"))
-    placed = materialize(records.join(own_blocks, "record", "left"))
-    with_itself = records.filter(F.col("accounts") > 1).select(_described("of_a"), _described("of_b"))
-    return union_all([_pairs_in_small_blocks(placed), materialize(_further_pairs(from_large, placed)), with_itself])
+    own_blocks = small.groupBy("record").agg(F.sort_array(F.collect_set("block")).alias("blocks"))
+    placed = materialize(_with_name_counts(records).join(_shuffled(own_blocks), "record", "left"))
+    with_itself = placed.filter(F.col("accounts") > 1).select(_described("of_a"), _described("of_b"))
+    return placed, with_itself.union(materialize(_further_pairs(from_large, _in_pairs(placed, from_large))))
+
+
+def _shuffled(table: DataFrame) -> DataFrame:
+    """``table``, which has about as many rows as there are records, kept from being broadcast through the driver."""
+    return table.hint("merge")
+
+
+def _with_name_counts(records: DataFrame) -> DataFrame:
+    """Add how many records bear each name. Once stored, the counts are known to be few, and the records stay put."""
+    counted = records
+    for part in ("first", "last"):
+        counts = materialize(records.groupBy(f"{part}_name").agg(F.count("*").alias(f"{part}_count")))
+        counted = lookup(counted, counts, f"{part}_name")
+    return counted
 
 
 def _by_size(blocks: DataFrame) -> _Blocks:
     stored, is_large = materialize(blocks.select("record", "block", "is_large")), F.col("is_large")
-    return _Blocks(*(stored.filter(kind).drop("is_large") for kind in (~is_large, is_large)))
+    small, large = (stored.filter(kind).drop("is_large") for kind in (~is_large, is_large))
+    return _Blocks(small, materialize(with_count(large, "block", "size")))
+
+
+def _forms(texts: DataFrame, edits: int) -> DataFrame:
+    """Each :func:`_shortened` ``form`` of the distinct ``text`` values of a ``block``, which ``count`` records bear."""
+    spellings = texts.dropna(subset="text").groupBy("block", "text").count()
+    return spellings.select("*", F.lit(0).alias("piece"), F.explode(_shortened(F.col("text"), edits)).alias("form"))
+
 
+def _forms_by_block(texts: DataFrame, edits: int) -> DataFrame:
+    """:func:`_forms`, made in the task that holds their block: a text is shuffled instead of its dozens of forms.
 
-def _near_blocks(texts: DataFrame, edits: int, is_final: bool = False) -> DataFrame:
-    """Split each ``block`` into the records whose ``text`` shares a :func:`_shortened` form.
+    The forms of a block of great ``size`` are dealt into pieces, and a text goes to the ``piece`` of each of its forms.
+    """
+    forms, pieces = _shortened(F.col("text"), edits), F.ceil(F.col("size") / RECORDS_PER_SPLIT)
+
+    def piece_of(form: Column) -> Column:
+        return F.pmod(F.xxhash64(form), pieces)
+
+    own_pieces = F.when(pieces > 1, F.array_distinct(F.transform(forms, piece_of))).otherwise(F.array(F.lit(0)))
+    # Given no number, adaptive execution would merge the partitions by their size before the forms multiply it.
+    partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (
+        texts.dropna(subset="text")
+        .groupBy("block", "size", "text")
+        .count()
+        .withColumn("piece", F.explode(own_pieces))
+        .repartition(partitions, "block", "piece")
+        .withColumn("form", F.explode(forms))
+        .filter(piece_of(F.col("form")) == F.col("piece"))
+    )
+
+
+def _near_blocks(texts: DataFrame, forms: DataFrame, is_final: bool = False) -> DataFrame:
+    """Split each ``block`` into the records whose ``text`` shares one of the ``forms``.
 
     Only distinct spellings are shortened, so the rows of a form are the ways to spell it, however many records bear
     them. Forms with the same spellings give one block, of ``count`` records. Unless the split ``is_final``, the large
     forms that have the same commonest spelling are united, so that its records are split once and not once per form.
     """
-    spelt = texts.dropna(subset="text").withColumn("spelling", F.xxhash64("block", "text"))
-    forms = (
-        spelt.groupBy("block", "text")
-        .count()
-        .withColumn("form", F.explode(_shortened(F.col("text"), edits)))
-        .select(F.xxhash64("block", "form").alias("form"), F.xxhash64("block", "text").alias("spelling"), "count")
-    )
-    same_form = Window.partitionBy("form")
+    spelling = F.xxhash64("block", "text").alias("spelling")
+    spelt = texts.dropna(subset="text").select("record", spelling)
+    forms = forms.select(F.xxhash64("form").alias("form"), "block", "piece", spelling, "count")
+    same_form = Window.partitionBy("form", "block", "piece")
     shared = forms.select(
         "spelling",
         F.sum("count").over(same_form).alias("count"),
@@ -191,23 +254,28 @@ def _near_blocks(texts: DataFrame, edits: int, is_final: bool = False) -> DataFr
         .withColumn("paired_in", F.count_if(~F.col("is_large")).over(Window.partitionBy("spelling")))
         .filter(F.col("is_large") | (F.col("block") != F.col("spelling")) | (F.col("paired_in") == 1))
     )
-    return lookup(spelt.select("record", "spelling"), needed, "spelling", "inner").drop("spelling", "paired_in")
+    return lookup(spelt, _shuffled(needed), "spelling", "inner").drop("spelling", "paired_in")
 
 
-def _near_pairs(texts: DataFrame, edits: int) -> DataFrame:
-    """``(a, b)``, maybe more than once, for the records of a ``block`` whose ``text`` shares a shortened form."""
-    blocks = materialize(_near_blocks(texts, edits, is_final=True).drop("is_large"))
+def _all_pairs(blocks: DataFrame) -> DataFrame:
+    """``(a, b)`` for every two records, once for each of the final ``blocks`` that they share."""
+    blocks = materialize(blocks.drop("is_large"))
     side_a, side_b = (blocks.withColumnRenamed("record", side) for side in "ab")
     return join_groups(side_a, side_b, "block", size="count").filter(F.col("a") < F.col("b")).select("a", "b")
 
 
-def _pairs_in_small_blocks(placed: DataFrame) -> DataFrame:
-    """Two records are paired only in the lowest of the ``blocks`` that they share, so no repeats need removing."""
-    listed = placed.select(_described("own"), "blocks", F.explode("blocks").alias("block"))
-    side_a, side_b = (listed.toDF(f"of_{side}", f"blocks_{side}", "block") for side in "ab")
-    is_lowest = F.col("block") == F.array_min(F.array_intersect("blocks_a", "blocks_b"))
-    pairs = side_a.join(side_b.hint("merge"), "block")
-    return pairs.filter((F.col("of_a.record") < F.col("of_b.record")) & is_lowest).select("of_a", "of_b")
+def _listed_by_block(placed: DataFrame) -> DataFrame:
+    """Each record once per ``block`` that it is in, with its ``lower`` blocks."""
+    listed = placed.select("*", F.posexplode("blocks").alias("place", "block"))
+    return listed.select("block", _described("own"), F.slice("blocks", 1, F.col("place")).alias("lower"))
+
+
+def _pairs_in_small_blocks(listed: DataFrame) -> DataFrame:
+    """Two records are paired only in the lowest ``block`` that they share, so no repeats need removing."""
+    side_a, side_b = (listed.toDF("block", f"of_{side}", f"lower_{side}") for side in "ab")
+    is_lowest = ~F.arrays_overlap("lower_a", "lower_b")
+    pairs = side_a.join(_shuffled(side_b), "block")
+    return pairs.filter((F.col("of_a.record") < F.col("of_b.record")) & is_lowest).select("block", "of_a", "of_b")
 
 
 def _further_pairs(pairs: DataFrame, placed: DataFrame) -> DataFrame:
@@ -250,7 +318,7 @@ def _random_pairs(records: DataFrame) -> DataFrame:
     """Each record with the one before it in a random order, which pairs up strangers."""
     shuffled = records.select("record", F.xxhash64("record").alias("place"), _described("of_a"))
     adjacent = scan(shuffled, [], ["place", "record"], of_b=previous(F.col("of_a")))
-    return adjacent.filter(F.col("of_b.record").isNotNull()).select("of_a", "of_b", F.lit(True).alias("random"))
+    return adjacent.filter(F.col("of_b.record").isNotNull()).select("of_a", "of_b")
 
 
 def _compared(pairs: DataFrame, traits: Mapping[str, int]) -> DataFrame:
@@ -260,13 +328,24 @@ def _compared(pairs: DataFrame, traits: Mapping[str, int]) -> DataFrame:
         distance = F.levenshtein(f"of_a.{name}", f"of_b.{name}", edits)
         level = F.when(distance == 0, EQUAL).when(distance > 0, NEAR).when(distance < 0, DIFFERENT)
         levels[name] = level.otherwise(UNKNOWN)
-    rarities = {
-        f"{part}_rarity": F.when(F.col(f"{part}_name") == EQUAL, -F.log(f"of_a.{part}_count")).otherwise(0)
-        for part in ("first", "last")
-    }
+    rarities = {}
+    for part in ("first", "last"):
+        # Equal names have equal counts. Reading both keeps the sides of a self-join alike, so they share one shuffle.
+        count = F.least(f"of_a.{part}_count", f"of_b.{part}_count")
+        rarities[f"{part}_rarity"] = F.when(F.col(f"{part}_name") == EQUAL, -F.log(count)).otherwise(0)
     described = pairs.withColumns(levels).withColumns(rarities)
     ids = (F.col(f"of_{side}.record").alias(side) for side in "ab")
-    return described.select(*ids, "random", "of_b.accounts", *levels, *rarities)
+    return described.select("*", *ids, "of_b.accounts").drop("of_a", "of_b")
+
+
+def _patterns(by_block: DataFrame, further: DataFrame, random: DataFrame) -> pd.DataFrame:
+    """How often each pattern occurs among the candidates, in blocks or ``further``, and among the ``random`` pairs."""
+    singly = union_all([further.withColumn("random", F.lit(False)), random.withColumn("random", F.lit(True))])
+    counted = [by_block.withColumn("random", F.lit(False)), _compared(singly, TRAITS).withColumn("count", F.lit(1))]
+    # A few levels per trait and whole-numbered logarithms: some thousands of rows, whatever the size of the table.
+    rarities = (F.round(name).alias(name) for name in _RARITIES)
+    patterns = union_all(counted).groupBy("random", *TRAITS, *rarities).agg(F.sum("count").alias("count"))
+    return patterns.toArrow().to_pandas()
 
 
 def _learn(patterns: pd.DataFrame, records: int) -> Column:

@@ -1,6 +1,7 @@
 """Person matching where many accounts share a name or a home. All names and contacts are made up."""
 
 import random
+import re
 import string
 from collections import defaultdict
 from itertools import combinations
@@ -111,3 +112,47 @@ def test_clusters_store_no_row_per_pair_of_namesakes(spark, stored_rows):
     clusters = values(people.fuzzy_person_clusters(table(spark, "users", users)), "user_id", "cluster_id")
     assert clusters == [(n + offset, n) for offset in (0, 10) for n in range(10)]
     assert sum(stored_rows) < 6 * len(users)
+
+
+@pytest.fixture
+def shuffled_rows(monkeypatch, capsys) -> list[float]:
+    """The rows of each shuffle behind the stored tables, as their final plans state them."""
+    counts, store = [], people.materialize
+
+    def counted(rows):
+        rows.collect()
+        rows.explain("formatted")
+        counts.extend(map(float, re.findall(r"ShuffleQueryStage.*rowCount=([\d.E+]+)", capsys.readouterr().out)))
+        return store(rows)
+
+    monkeypatch.setattr(people, "materialize", counted)
+    return counts
+
+
+def test_splitting_a_large_block_shuffles_no_row_per_possible_slip(spark, shuffled_rows):
+    users = namesakes(groups=10, size=100)
+    users.append({**users[-1], "user_id": 1020, "address": "elm 1"})
+    found = values(people.fuzzy_person_matching(table(spark, "users", users), min_probability=0), "user_a", "user_b")
+    assert found == [*((n, n + 10) for n in range(10)), (1019, 1020)]
+    assert len(users) <= max(shuffled_rows) <= len(people.CONTACTS) * len(users)
+
+
+def test_a_block_split_in_many_tasks_loses_and_repeats_no_pair(spark, monkeypatch):
+    rng = random.Random(9)
+    names = dict.fromkeys(tuple("".join(rng.choices("abcd", k=5)) for _ in people.NAMES) for _ in range(600))
+    users = [user(n, **dict(zip(people.NAMES, name)), phone_number="5550100") for n, name in enumerate(names)]
+    by_phone = pairs_by_splitting(
+        users, lambda row: shortened(row["first_name"], 2), lambda row: shortened(row["last_name"], 2)
+    )
+    monkeypatch.setattr(people, "RECORDS_PER_SPLIT", 50)
+    scored = people.fuzzy_person_matching(table(spark, "users", users), min_probability=0)
+    assert values(scored, "user_a", "user_b") == sorted(by_phone)
+
+
+def test_blocks_of_strangers_are_not_compared_again_for_scoring(spark, monkeypatch):
+    compared, compare = [], people._compared
+    monkeypatch.setattr(people, "_compared", lambda pairs, rest: compared.append(pairs.count()) or compare(pairs, rest))
+    matches = people.fuzzy_person_matching(table(spark, "users", namesakes(groups=20, size=60)))
+    assert values(matches, "user_a", "user_b") == [(n, n + 10) for n in range(10)]
+    for_learning, *_, for_scoring = compared
+    assert for_learning >= 20 * 60 * 59 / 2 and for_scoring == 10
