complete_erasure: count each table once before and once after the sweep

Symptom: An erasure read every table five times, once to sweep it and four times to count its rows.
Evidence: Counts per table and the list of folders each matched all rows against the erased accounts, and the read-back and the table sizes each scanned the swept tables; on 0.01 GB that made 2,518,973 rows read, 82 scans and 79 stages.
Fix: Store one count per folder and derive the table counts and the folder list from it; take the table sizes from the read-back.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 716 -> 995 s, shuffle 2.73 -> 5.87 GB, spill 0.00 -> 0.00 GB, read 3.42 -> 2.93 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 235 -> 268 MB; at 6 GB of input CPU 4599 -> 3737 s, shuffle 63.89 -> 37.70 GB, spill 0.00 -> 0.07 GB, read 19.80 -> 17.21 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 805 -> 942 MB; with hot keys, at 1 GB of input CPU 946 -> 991 s, shuffle 2.89 -> 6.07 GB, spill 0.00 -> 0.00 GB, read 3.37 -> 2.89 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 235 -> 268 MB.

@@ -4,11 +4,10 @@ from collections.abc import Iterator
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gatebook.operators.erasure import erased_accounts, erased_row_counts, names_accounts, without_erased
-from gatebook.plans.frames import union_all
 from gatebook.schema import INPUT_SCHEMAS, LOGIN_LOGS, USERS
 from gatebook.sources.files import read_input
 from gatebook.sources.folders import Folder
@@ -44,8 +43,9 @@ def complete_erasure(warehouse: Warehouse, run_name: str, inputs_dir: str, cutof
         copies = {path: read_input(spark, name, path) for path, name in names.items()} | dict(_run_records(warehouse))
         tables = {name: copies[path] for path, name in names.items()} | {LOGIN_LOGS.name: logs, USERS.name: users}
         erased = run.record("accounts", lambda: erased_accounts(users, warehouse.login_logs(start=cutoff), requests))
-        found = run.record("found", lambda: erased_row_counts(tables, erased))
-        holders = run.record("holders", lambda: _holders(dict(warehouse.versions()), copies, erased))
+        counts = run.record("counts", lambda: _folder_counts(warehouse, copies, names, erased))
+        found = run.record("found", lambda: _table_counts(counts))
+        holders = run.record("holders", lambda: _holders(counts))
 
         for path, replacement in holders.dropna().collect():
             tables[names.get(path, path)] = run.record(replacement, partial(without_erased, copies[path], erased))
@@ -53,11 +53,8 @@ def complete_erasure(warehouse: Warehouse, run_name: str, inputs_dir: str, cutof
         run.publish_users(without_erased(users, erased), releases=without_erased(warehouse.releases(), erased))
 
         tables |= {LOGIN_LOGS.name: warehouse.login_logs(), USERS.name: warehouse.users()}
-        if left := erased_row_counts(tables, erased).first():
-            raise IncompleteErasureError(f"{left.table_name} still holds rows of account {left.user_id}")
-        sizes = union_all(rows.select(F.lit(name).alias("table_name")) for name, rows in tables.items())
-        remaining = sizes.groupBy("table_name").agg(F.count("*").alias("remaining_rows"))
-        return run.record("report", lambda: found.join(remaining, "table_name", "left").fillna(0))
+        remaining = _mapped("table_name", _checked_sizes(tables, erased)).cast("long")
+        return run.record("report", lambda: found.withColumn("remaining_rows", remaining).fillna(0))
 
 
 def _run_records(warehouse: Warehouse) -> Iterator[tuple[str, DataFrame]]:
@@ -69,8 +66,39 @@ def _run_records(warehouse: Warehouse) -> Iterator[tuple[str, DataFrame]]:
                 yield record.path, rows
 
 
-def _holders(versions: dict[str, DataFrame], copies: dict[str, DataFrame], erased: DataFrame) -> DataFrame:
+def _folder_counts(
+    warehouse: Warehouse, copies: dict[str, DataFrame], names: dict[str, str], erased: DataFrame
+) -> DataFrame:
+    """The erased rows per ``folder`` and account. ``table_name`` is null for older versions and run records."""
+    versions = dict(warehouse.versions())
+    current = {path: spec.name for spec in (LOGIN_LOGS, USERS) for path in warehouse.current_folders(spec)}
+    counts = erased_row_counts(versions | copies, erased).withColumnRenamed("table_name", "folder")
+    table_name = _mapped("folder", names | current).cast("string")
+    return counts.withColumns({"table_name": table_name, "is_version": F.col("folder").isin(*versions)})
+
+
+def _table_counts(counts: DataFrame) -> DataFrame:
+    """``(table_name, user_id, erased_rows)`` over the folders that make up each current table."""
+    current = counts.dropna(subset="table_name")
+    return current.groupBy("table_name", "user_id").agg(F.sum("erased_rows").alias("erased_rows"))
+
+
+def _holders(counts: DataFrame) -> DataFrame:
     """``(folder, replacement)``. The versions of the two tables are superseded by the new ones, and need none."""
-    folders = erased_row_counts(versions | copies, erased).select(F.col("table_name").alias("folder")).distinct()
     replacement = F.concat(F.lit("swept/"), F.substring_index("folder", "/", -2))
-    return folders.withColumn("replacement", F.when(~F.col("folder").isin(*versions), replacement))
+    return counts.select("folder", F.when(~F.col("is_version"), replacement).alias("replacement")).distinct()
+
+
+def _checked_sizes(tables: dict[str, DataFrame], erased: DataFrame) -> dict[str, int]:
+    """Read the swept tables back and count their rows. Fail if one of them belongs to an erased account."""
+    counts = erased_row_counts(tables, erased, with_rest=True)
+    sizes = counts.groupBy("table_name").agg(F.sum("erased_rows"), F.min("user_id")).collect()
+    for name, _, user_id in sizes:
+        if user_id is not None:
+            raise IncompleteErasureError(f"{name} still holds rows of account {user_id}")
+    return {name: size for name, size, _ in sizes}
+
+
+def _mapped(column: str, values: dict[str, str] | dict[str, int]) -> Column:
+    """What ``values`` holds for the text in ``column``; null if nothing."""
+    return F.coalesce(*(F.when(F.col(column) == key, value) for key, value in values.items()), F.lit(None))

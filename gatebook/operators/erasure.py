@@ -39,14 +39,18 @@ def without_erased(rows: DataFrame, erased: DataFrame) -> DataFrame:
     return matched.filter(F.col("_by_id").isNull() & F.col("_by_email").isNull()).select(rows.columns)
 
 
-def erased_row_counts(tables: Mapping[str, DataFrame], erased: DataFrame) -> DataFrame:
-    """``(table_name, user_id, erased_rows)``. A row counts once for each erased account that it belongs to."""
+def erased_row_counts(tables: Mapping[str, DataFrame], erased: DataFrame, with_rest: bool = False) -> DataFrame:
+    """``(table_name, user_id, erased_rows)``. A row counts once for each erased account that it belongs to.
+
+    ``with_rest`` also counts each table's other rows in the same pass, under a null ``user_id``.
+    """
     keys = union_all(
         _with_keys(rows).select(F.lit(name).alias("table_name"), "_user_id", "_email") for name, rows in tables.items()
     )
-    matched = _matched(keys.groupBy(keys.columns).count(), erased).dropna(how="all", subset=["_by_id", "_by_email"])
+    matched = _matched(keys.groupBy(keys.columns).count(), erased)
     kinds = materialize(matched.groupBy("table_name", "_by_id", "_by_email").agg(F.sum("count").alias("count")))
-    by_id = kinds.dropna(subset="_by_id").select("table_name", F.col("_by_id").alias("user_id"), "count")
+    wanted = F.col("_by_id").isNotNull() | (F.lit(with_rest) & F.col("_by_email").isNull())
+    by_id = kinds.filter(wanted).select("table_name", F.col("_by_id").alias("user_id"), "count")
     by_email = lookup(kinds, erased.withColumnRenamed("email_digest", "_by_email"), "_by_email", "inner")
     others = by_email.filter(~F.col("_by_id").eqNullSafe(F.col("user_id"))).select(by_id.columns)
     return by_id.union(others).groupBy("table_name", "user_id").agg(F.sum("count").alias("erased_rows"))

@@ -119,6 +119,17 @@ class Warehouse:
                 rows = _log_table(version).read() if spec == LOGIN_LOGS else scan_users(self.spark, version.path)
                 yield version.path, rows
 
+    def current_folders(self, spec: TableSpec) -> list[str]:
+        """The folders among :meth:`versions` whose rows together are the current table."""
+        current = self._current(spec)
+        own = [current.path] if current else []
+        if current and current != self.root / LOGIN_LOGS.name / _FIRST_LOG:
+            return own
+        if self._base:
+            return self._base.current_folders(spec) + own
+        start = self.root / f"{spec.name}.parquet"
+        return [start.path, *own] if start.exists() else own
+
     def last_id(self, spec: TableSpec) -> int:
         """The highest id the table ever held, deleted rows included; 0 if it never held any."""
         current = self._current(spec)

@@ -4,6 +4,7 @@ from fnmatch import fnmatch
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from gatebook import build_session
 from gatebook.sources.folders import Folder
@@ -50,6 +51,14 @@ def odd_table(spark, odd_dir):
     return lambda name: spark.read.schema(SCHEMAS[name]).parquet(f"{odd_dir}/{name}.parquet")
 
 
+@pytest.fixture
+def written_frames(monkeypatch) -> list[DataFrame]:
+    """Every frame that is written during the test, in order."""
+    frames, start = [], DataFrameWriter.__init__
+    monkeypatch.setattr(DataFrameWriter, "__init__", lambda writer, rows: frames.append(rows) or start(writer, rows))
+    return frames
+
+
 class Stopped(Exception):
     """Stands for the process being killed."""
 

@@ -187,6 +187,54 @@ def test_an_erasure_sweeps_every_copy_and_names_the_old_folders(spark, tmp_path,
     assert values(record(warehouse, holders["runs/load_accounts-old/quarantine"]), "email") == ["user1@shop.example"]
 
 
+def test_an_erasure_counts_sweeps_and_reads_back_each_table_once(spark, tmp_path, written_frames):
+    tables = {"users": [user(1), user(2)], "signups": [user(1), user(2)], "deletion_requests": [{"user_id": 2}]}
+    erasure.complete_erasure(Warehouse(spark, write_tables(tmp_path, **tables)), "first", str(tmp_path), MORNING)
+
+    def passes(folder: str) -> int:
+        return sum(any(folder in file for file in frame.inputFiles()) for frame in written_frames)
+
+    assert passes(f"{tmp_path}/signups.parquet") == 2
+    assert passes(f"swept/{tmp_path.name}/signups.parquet") == 1
+
+
+@pytest.mark.parametrize("log", ["appended", "rewritten"])
+def test_an_erasure_counts_odd_rows_once_however_the_log_is_stored(spark, tmp_path, log):
+    old, by_email = attempt(2, -1, user_id=2, email="user2@shop.example"), attempt(3, email=" USER2@shop.example")
+    tables = {
+        "users": [user(1), user(2), user(3, email=None), user(3, email=None), user(None)],
+        "login_logs": [attempt(1), old],
+        "login_feed": [old, old, by_email, attempt(None, user_id=None, email=None), {**old, "user_id": None}],
+        "token_submissions": [{"user_id": 2}],
+        "deletion_requests": [{"user_id": user_id} for user_id in (2, 2, 3, None)],
+    }
+    base = Warehouse(spark, write_tables(tmp_path, **tables))
+    base.append_logs(table(spark, "login_logs", [by_email]))
+    if log == "rewritten":
+        logs.compact_log(base, "old")
+    warehouse = base.sandbox()
+    warehouse.append_logs(table(spark, "login_logs", [{**old, "log_id": 4}]))
+    assert values(erasure.complete_erasure(warehouse, "first", str(tmp_path), MORNING)) == [
+        ("login_feed", 2, 4, 1),
+        ("login_logs", 2, 3, 1),
+        ("token_submissions", 2, 1, 0),
+        ("users", 2, 1, 2),
+        ("users", 3, 4, 2),
+    ]
+
+
+def test_an_erasure_fails_if_a_swept_table_still_holds_the_account(spark, tmp_path, monkeypatch):
+    tables = {"users": [user(2)], "signups": [user(1), user(2)], "deletion_requests": [{"user_id": 2}]}
+    sweep = erasure.without_erased
+
+    def sweep_by_id_only(rows, erased):
+        return sweep(rows, erased) if "user_id" in rows.columns else rows
+
+    monkeypatch.setattr(erasure, "without_erased", sweep_by_id_only)
+    with pytest.raises(erasure.IncompleteErasureError, match="signups still holds rows of account 2"):
+        erasure.complete_erasure(Warehouse(spark, write_tables(tmp_path, **tables)), "first", str(tmp_path), MORNING)
+
+
 def test_issued_tokens_are_stored_once(warehouse):
     first, again = (values(accounts.issue_tokens(warehouse, "first", CLOCK, QUARTER_HOUR)) for _ in range(2))
     assert first == again == values(warehouse.users().dropna(subset="verification_token"))
