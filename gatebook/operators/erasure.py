complete_erasure: carry the email digest through one shuffle only

Symptom: Sweeping a table shuffled all its rows twice, both times with a 64-character digest, and deduplicated the erased emails anew for each table.
Evidence: On 0.12 GB the sweeps wrote 813 of the job's 1,100 MB of shuffle in 52 stages, 476 MB of it for the log, although Spark ended up broadcasting the erased ids.
Fix: Sweep by two anti-joins, first on the digest as bytes and then on the id, so the digest is gone before the second join and Spark plans that join knowing the size of the ids.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 716 -> 995 s, shuffle 2.73 -> 5.87 GB, spill 0.00 -> 0.00 GB, read 3.42 -> 2.93 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 235 -> 268 MB; at 6 GB of input CPU 4599 -> 3737 s, shuffle 63.89 -> 37.70 GB, spill 0.00 -> 0.07 GB, read 19.80 -> 17.21 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 805 -> 942 MB; with hot keys, at 1 GB of input CPU 946 -> 991 s, shuffle 2.89 -> 6.07 GB, spill 0.00 -> 0.00 GB, read 3.37 -> 2.89 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 235 -> 268 MB.

@@ -35,8 +35,7 @@ def names_accounts(rows: DataFrame) -> bool:
 
 def without_erased(rows: DataFrame, erased: DataFrame) -> DataFrame:
     """The rows that belong to no erased account, unchanged."""
-    matched = _matched(_with_keys(rows), erased)
-    return matched.filter(F.col("_by_id").isNull() & F.col("_by_email").isNull()).select(rows.columns)
+    return _matched(_with_keys(rows), erased, "left_anti").select(rows.columns)
 
 
 def erased_row_counts(tables: Mapping[str, DataFrame], erased: DataFrame, with_rest: bool = False) -> DataFrame:
@@ -65,11 +64,17 @@ def _with_keys(rows: DataFrame) -> DataFrame:
     return rows.withColumns({f"_{name}": value.cast(LOGIN_LOGS.types[name]) for name, value in values.items()})
 
 
-def _matched(keyed: DataFrame, erased: DataFrame) -> DataFrame:
-    """Add the row's id as ``_by_id`` and its email's digest as ``_by_email``, each if an erased account has it."""
+def _matched(keyed: DataFrame, erased: DataFrame, how: str = "left") -> DataFrame:
+    """Add the row's id as ``_by_id`` and its email's digest as ``_by_email``, each if an erased account has it.
+
+    With ``how="left_anti"``, keep the rows that have neither instead. A digest does not compress, so it is joined first
+    and as bytes, at half the size of its text. By then Spark also knows whether the ids are few enough to broadcast.
+    """
     ids = erased.select("user_id", "user_id").toDF("_user_id", "_by_id")
-    emails = erased.select("email_digest", "email_digest").distinct().toDF("_email", "_by_email")
-    return lookup(lookup(keyed.withColumn("_email", _digest(text_key("_email"))), ids, "_user_id"), emails, "_email")
+    emails = erased.select(F.unhex("email_digest"), "email_digest").toDF("_email", "_by_email")
+    digested = keyed.withColumn("_email", F.unhex(_digest(text_key("_email"))))
+    by_email = lookup(digested, emails.distinct() if how == "left" else emails, "_email", how)
+    return lookup(by_email, ids, "_user_id", how)
 
 
 def _digest(email_key: Column) -> Column:

@@ -9,8 +9,11 @@ from gatebook import LOGIN_LOGS, USERS
 from gatebook.functions.keyed import random_tokens
 from gatebook.operators import conform, constraints, contacts, ingest, lifecycle, lockouts, logins, matching, quality
 from gatebook.operators.deletion import restrict_delete
+from gatebook.operators.erasure import erased_accounts, without_erased
 from gatebook.operators.similarity import similar_attack_addresses
 from gatebook.operators.threats import failure_spikes
+from gatebook.plans.scratch import materialize
+from gatebook.session import overriding
 from tests.builders import CLOCK, MORNING, TICK, TOKEN, attempt, minutes, records, table, user, values
 
 QUARTER_HOUR = timedelta(minutes=15)
@@ -151,6 +154,21 @@ def test_recent_attempts_are_cut_down_before_the_shuffle(spark):
     assert re.search("WindowGroupLimit.*Partial", recent._jdf.queryExecution().executedPlan().toString())
 
 
+def test_a_sweep_shuffles_a_digest_with_its_row_only_once(spark, capsys):
+    users, requests = table(spark, "users", [user(1), user(2), user(2)]), table(spark, "deletion_requests", [user(2)])
+    erased = materialize(erased_accounts(users, table(spark, "login_logs", []), requests))
+    kept = [attempt(1), attempt(1), attempt(2, user_id=None, email=None), attempt(3, email="")]
+    gone = [attempt(4, user_id=2, email=None), attempt(5, user_id=None, email=" USER2@shop.example")]
+    with overriding(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        swept = without_erased(table(spark, "login_logs", kept + gone), erased)
+        swept.explain("formatted")
+        assert values(swept) == values(table(spark, "login_logs", kept))
+    plan = capsys.readouterr().out
+    shuffled = re.findall(r"\) Exchange\nInput .*log_id.*", plan)
+    assert ["_email" in columns for columns in shuffled] == [True, False]
+    assert "Aggregate" not in plan
+
+
 def test_an_hour_exactly_on_the_limit_is_no_spike(spark):
     per_hour = [1, 3, 4, 0, 7]
     rows = [attempt(10 * hour + n, 60 * hour) for hour, count in enumerate(per_hour) for n in range(count)]
