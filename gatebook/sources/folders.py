@@ -32,6 +32,13 @@ class Folder:
         entries = self._file_system().listStatus(self._hadoop_path(), matching)
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def stamp(self) -> tuple[int, int] | None:
+        """When the path last changed and how many bytes it holds; ``None`` if it is missing."""
+        if not self.exists():
+            return None
+        files, path = self._file_system(), self._hadoop_path()
+        return files.getFileStatus(path).getModificationTime(), files.getContentSummary(path).getLength()
+
     def create(self) -> None:
         self._file_system().mkdirs(self._hadoop_path())
 

@@ -62,6 +62,7 @@ class Warehouse:
         self.spark = spark
         self.root = Folder(spark, str(root))
         self._base = base
+        self._starting_last_ids: dict[tuple, int] = {}
         if not self.root.exists():
             raise FileNotFoundError(f"no warehouse at {root}")
 
@@ -138,7 +139,7 @@ class Warehouse:
             return max(int(mark.removeprefix(_LAST_ID)) for mark in marks)
         if self._base:
             return self._base.last_id(spec)
-        return self._starting_table(spec).agg(F.max(spec.identity)).first()[0] or 0
+        return self._starting_last_id(spec)
 
     def append_logs(self, rows: DataFrame) -> None:
         """Add those of ``rows`` that are not stored yet, so that a repeat adds nothing.
@@ -219,6 +220,13 @@ class Warehouse:
             return read_files(self.spark, source.path, spec.schema)
         return empty_frame(self.spark, spec.schema)
 
+    def _starting_last_id(self, spec: TableSpec) -> int:
+        """Finding it takes a scan of the whole table, which is repeated only if the table was replaced."""
+        version = (spec.name, (self.root / f"{spec.name}.parquet").stamp())
+        if version not in self._starting_last_ids:
+            self._starting_last_ids[version] = self._starting_table(spec).agg(F.max(spec.identity)).first()[0] or 0
+        return self._starting_last_ids[version]
+
     def _starting_logs(self, start: datetime | None, end: datetime | None) -> DataFrame:
         if self._base:
             return self._base.login_logs(start, end)

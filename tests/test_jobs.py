@@ -259,6 +259,23 @@ def test_a_purge_publishes_the_log_before_the_accounts(warehouse, stopped_before
     assert (values(warehouse.users(), "user_id"), warehouse.last_id(LOGIN_LOGS)) == ([1], 4)
 
 
+def test_the_starting_log_is_searched_once_for_its_last_id(warehouse, monkeypatch):
+    opened, start = [], Warehouse._starting_table
+    monkeypatch.setattr(Warehouse, "_starting_table", lambda self, spec: opened.append(spec) or start(self, spec))
+    trial = warehouse.sandbox()
+    assert trial.last_id(LOGIN_LOGS) == 4
+    logs.record_login_attempts(trial, "first", path(warehouse, "login_attempts"), CLOCK)
+    assert (trial.last_id(LOGIN_LOGS), trial.last_id(USERS), opened.count(LOGIN_LOGS)) == (6, 5, 1)
+
+
+def test_the_last_id_follows_a_starting_table_that_is_replaced(spark, tmp_path):
+    warehouse = Warehouse(spark, tmp_path)
+    assert warehouse.last_id(LOGIN_LOGS) == 0
+    for ids, last in (([3], 3), ([4], 4), ([], 0), ([7, None, 7], 7), ([None], 0), ([-9, -2], -2)):
+        write_tables(tmp_path, login_logs=map(attempt, ids))
+        assert warehouse.last_id(LOGIN_LOGS) == last
+
+
 def test_an_append_that_stopped_between_two_days_is_completed(warehouse, stopped_before, monkeypatch):
     arguments = (warehouse, "first", path(warehouse, "login_attempts"), CLOCK)
     append = warehouse.append_logs
