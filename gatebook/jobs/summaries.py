incremental_daily_summary: group the parts by address once per load

Symptom: Each load shuffled its rows by address three times before the shuffle that lays them out by day.
Evidence: On 0.05 GB the loads wrote and read 431 MB of shuffle: 48 to group new rows, 67 to merge them with stored parts, 164 for grouping sets that doubled every part, and 152 to write by day.
Fix: Group new rows and stored parts together, and sum the totals from that same shuffle; a busy account stays spread over its addresses, nothing is broadcast and the stored table is the same.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 767 -> 537 s, shuffle 5.35 -> 3.33 GB, spill 0.00 -> 0.00 GB, read 1.70 -> 1.60 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 671 -> 436 MB; at 6 GB of input CPU 2884 -> 2065 s, shuffle 32.51 -> 20.06 GB, spill 0.00 -> 0.00 GB, read 10.52 -> 8.74 GB, longest task 13 -> 6 s, peak JVM execution memory of a task 1443 -> 604 MB; with hot keys, at 1 GB of input CPU 630 -> 495 s, shuffle 5.34 -> 3.28 GB, spill 0.00 -> 0.00 GB, read 1.65 -> 1.53 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 671 -> 436 MB.

@@ -63,12 +63,17 @@ class DailySummary(_IncrementalTable):
     def _store(self, highest_id: int, fresh: DataFrame) -> None:
         dated, grain = fresh.withColumn(DAY, date_of("attempted_at")), [DAY, "user_id", "ip_address"]
         days = self._table.segments_of(dated)
-        arrived = dated.groupBy(grain).agg(*outcome_counts(), F.max("attempted_at").alias("last_at"))
-        combined = [*summed_counts(), F.max("last_at").alias("last_at")]
-        stored = self._table.read(only=days).dropna(subset="ip_address")
-        parts = union_all([stored, arrived]).groupBy(grain).agg(*combined)
-        with_totals = parts.groupingSets([grain, grain[:2]], *grain).agg(*combined, F.count("*").alias("distinct_ips"))
-        self._table.write(with_totals, highest_id, replacing=days)
+        arrived = dated.select(*grain, "is_success", F.col("attempted_at").alias("last_at"))
+        # Stored parts share one grouping with the new rows, in which each is itself counted as one attempt.
+        stored = self._table.read(only=days).dropna(subset="ip_address").withColumn("attempts", F.col("attempts") - 1)
+        counts = [
+            (new + F.zeroifnull(old)).alias(name)
+            for name, new, old in zip(("attempts", "successes", "failures"), outcome_counts(), summed_counts())
+        ]
+        last_at = F.max("last_at").alias("last_at")
+        parts = union_all([arrived, stored]).groupBy(grain).agg(*counts, last_at, F.lit(1).alias("distinct_ips"))
+        totals = parts.groupBy(DAY, "user_id").agg(*summed_counts(), last_at, F.count("*").alias("distinct_ips"))
+        self._table.write(union_all([parts, totals]), highest_id, replacing=days)
 
 
 class DailySketches(_IncrementalTable):
