@@ -34,13 +34,16 @@ def consolidate_login_log(spark: SparkSession, data_dir: str, as_of: datetime =
     """The log after the front end's batch and then the feed have been added under one sequence of ids."""
     warehouse, source_ref = sandbox(spark, data_dir), F.col(ROW_REF).alias("source_ref")
     feed, shared = _feed_replay(spark, data_dir), warehouse.last_id(LOGIN_LOGS)
+    stored = warehouse.login_logs()
     recorded = record_login_attempts(warehouse, TRIAL_RUN, input_path(data_dir, "login_attempts"), as_of)
     streamed = replayed(ingest.stream_renumber_logins, feed, warehouse=warehouse, shared_through=shared)
     origins = [
         recorded.dropna(subset="log_id").select("log_id", F.lit("front_end").alias("origin"), source_ref),
         streamed.select("log_id", F.lit("feed").alias("origin"), source_ref, "sender_log_id"),
     ]
-    return warehouse.login_logs().join(union_all(origins), "log_id", "left").fillna({"origin": "stored"})
+    # The sandbox's own files hold exactly the appended rows, and only those have an origin to look up.
+    appended = warehouse.stored_log().read().join(union_all(origins), "log_id", "left")
+    return union_all([appended, stored]).fillna({"origin": "stored"})
 
 
 def stream_contact_upserts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -143,6 +143,26 @@ def test_a_job_cannot_take_the_id_of_a_stopped_stream(spark, warehouse, tmp_path
     assert values(spark.read.parquet(f"{tmp_path}/output/quarantine"), "log_id", "outcome") == [(70, "conflict")]
 
 
+def test_consolidating_leaves_the_stored_rows_out_of_the_join(spark, tmp_path):
+    tables = {
+        "users": [user(1)],
+        "login_logs": [attempt(1), attempt(1), attempt(None, email=None)],
+        "login_attempts": [attempt(None, 7), attempt(None, email=None)],
+        "login_feed": [attempt(70, 9)],
+    }
+    log = queries.streams.consolidate_login_log(spark, write_tables(tmp_path, **tables))
+    assert log.columns == [*SCHEMAS["login_logs"].names, "origin", "source_ref", "sender_log_id"]
+    assert values(log, "log_id", "origin", "source_ref", "sender_log_id") == [
+        (None, "stored", None, None),
+        (1, "stored", None, None),
+        (1, "stored", None, None),
+        (2, "front_end", 1, None),
+        (3, "feed", 1, 70),
+    ]
+    plan = log._jdf.queryExecution().optimizedPlan()
+    assert plan.nodeName() == "Union" and "Join" not in plan.children().last().toString()
+
+
 def test_lockouts_wait_for_the_delay_then_forget_quiet_accounts_and_lose_no_late_row(spark, tmp_path):
     inbox, months = Inbox(spark, tmp_path, "login_logs"), 100 * DAY_MINUTES
 
